@@ -50,56 +50,64 @@ ALL_OUTPUTS = (
 )
 
 
+class Outcome(NamedTuple):
+    """What became of an output, with the table if it was built or the error if it failed."""
+
+    status: str
+    published: Published | None = None
+    error: Exception | None = None
+
+
 class IncompleteRun(RuntimeError):
     """Some outputs failed. ``outcomes`` says what became of each; the others are published."""
 
-    def __init__(self, run_id: str, outcomes: dict[str, str]):
-        missing = (f"{name} {how}" for name, how in outcomes.items() if how in (FAILED, BLOCKED))
+    def __init__(self, run_id: str, outcomes: dict[str, Outcome]):
+        statuses = {name: outcome.status for name, outcome in outcomes.items()}
+        missing = (f"{name} {how}" for name, how in statuses.items() if how in (FAILED, BLOCKED))
         super().__init__(f"{', '.join(missing)}. Resume with the run id {run_id}.")
         self.run_id = run_id
         self.outcomes = outcomes
 
 
-def refresh_curated(run: Run) -> dict[str, str]:
+def refresh_curated(run: Run) -> dict[str, Outcome]:
     """Rebuild reservations then client segments, and reviews then sentiment."""
     return build(run, DAILY_OUTPUTS)
 
 
-def rebuild_all_outputs(run: Run) -> dict[str, str]:
+def rebuild_all_outputs(run: Run) -> dict[str, Outcome]:
     """Rebuild all eight published outputs."""
     return build(run, ALL_OUTPUTS)
 
 
-def build(run: Run, outputs: Sequence[Output]) -> dict[str, str]:
+def build(run: Run, outputs: Sequence[Output]) -> dict[str, Outcome]:
     """Build outputs, listed after those they need, and return what became of each.
 
     A failure blocks only the outputs that depend on it, and is raised when the rest are done.
     """
     run = dataclasses.replace(run, run_id=run.run_id or uuid.uuid4().hex[:12])
     log.info("Starting run %s.", run.run_id)
-    errors: list[Exception] = []
-
-    def attempt(output: Output, needed: list[Future]) -> str:
-        upstream = {future.result() for future in needed}
-        if upstream & {FAILED, BLOCKED}:
-            return BLOCKED
-        labels = [write.label for write in run.table(output.name).writes()]
-        if run.run_id in labels and BUILT not in upstream:
-            return KEPT
-        try:
-            output.job(run)
-        except Exception as error:
-            log.exception("Building %s failed.", output.name)
-            errors.append(error)
-            return FAILED
-        return BUILT
-
     futures: dict[str, Future] = {}
     with ThreadPoolExecutor(len(outputs)) as pool:
         for output in outputs:
-            task = inheritable_thread_target(run.spark)(attempt)
-            futures[output.name] = pool.submit(task, output, [futures[n] for n in output.needs])
+            attempt = inheritable_thread_target(run.spark)(_attempt)
+            needed = [futures[name] for name in output.needs]
+            futures[output.name] = pool.submit(attempt, run, output, needed)
     outcomes = {name: future.result() for name, future in futures.items()}
-    if errors:
-        raise IncompleteRun(run.run_id, outcomes) from errors[0]
+    for outcome in outcomes.values():
+        if outcome.error:
+            raise IncompleteRun(run.run_id, outcomes) from outcome.error
     return outcomes
+
+
+def _attempt(run: Run, output: Output, needed: Sequence[Future]) -> Outcome:
+    upstream = {future.result().status for future in needed}
+    if upstream & {FAILED, BLOCKED}:
+        return Outcome(BLOCKED)
+    try:
+        labels = [write.label for write in run.table(output.name).writes()]
+        if run.run_id in labels and BUILT not in upstream:
+            return Outcome(KEPT)
+        return Outcome(BUILT, output.job(run))
+    except Exception as error:
+        log.exception("Building %s failed.", output.name)
+        return Outcome(FAILED, error=error)

@@ -48,7 +48,7 @@ def update_current_bookings(run: Run, deliveries: Iterable[DataFrame] = ()) -> P
     table = KeyedTable(run.spark, run.curated, "current_bookings", merging.BOOKING_KEY)
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
         loads.merge(table, merging.latest_bookings(load), merging.booking_changes)
-    return Published.of(table)
+    return Published(table)
 
 
 def update_reservation_months(run: Run, deliveries: Iterable[DataFrame] = ()) -> Published:
@@ -66,7 +66,7 @@ def update_reservation_months(run: Run, deliveries: Iterable[DataFrame] = ()) ->
         table = Table(run.spark, run.curated, name, cleaned.schema, partition_by=["travel_month"])
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         table.add(loads.new_rows(table, cleaned, "reservation_id").hint("rebalance", "travel_month"))
-    return Published.of(table)
+    return Published(table)
 
 
 def export_reservations(run: Run, single_file: bool = False) -> Published:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators import cleaning, sentiment, sentiment_model
 from sojourn.plans import loads
-from sojourn.plans.reviews.scorers import Scorer, word_list_scorer
+from sojourn.plans.reviews.scorers import Scorer, word_list_polarity
 from sojourn.plans.runs import Published, Run
 from sojourn.sources import dimensions, feeds
 
@@ -26,9 +26,9 @@ def publish_review_sentiment(run: Run) -> Published:
     return _with_sentiment_reports(run.publish("reviews_sentiment", scored))
 
 
-def publish_external_sentiment(run: Run, scorer: Scorer | None = None) -> Published:
+def publish_external_sentiment(run: Run, scorer: Scorer = word_list_polarity) -> Published:
     """Rebuild ``reviews_sentiment`` with a Python analyser in place of the lexicon."""
-    scored = sentiment.score_reviews_with(run.table("reviews").read(), scorer or word_list_scorer())
+    scored = sentiment.score_reviews_with(run.table("reviews").read(), scorer)
     return _with_sentiment_reports(run.publish("reviews_sentiment", scored))
 
 
@@ -40,7 +40,7 @@ def update_review_sentiment(run: Run, deliveries: Iterable[DataFrame] = ()) -> P
     lexicon = dimensions.sentiment_lexicon(run.spark, run.landing)
     for load in deliveries or [run.feed(feeds.REVIEWS)]:
         add_new_reviews(run, load, lexicon)
-    return _with_sentiment_reports(Published.of(run.table("reviews_sentiment")))
+    return _with_sentiment_reports(Published(run.table("reviews_sentiment")))
 
 
 def add_new_reviews(run: Run, load: DataFrame, lexicon: DataFrame) -> None:
@@ -62,7 +62,7 @@ def train_sentiment_model(run: Run) -> Published:
     table = run.table("reviews_learned_sentiment")
     columns = ("review_text", "rated_sentiment", "held_out", "predicted_sentiment")
     table.replace(sentiment_model.predict(model, targets).select(*columns), label=model_id)
-    published = Published.of(table)
+    published = Published(table)
     return published.with_reports(held_out=sentiment_model.held_out_accuracy(published.rows))
 
 

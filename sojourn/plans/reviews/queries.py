@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.operators import sentiment
 from sojourn.plans import inputs, loads
 from sojourn.plans.reviews import jobs
-from sojourn.plans.reviews.scorers import Scorer, word_list_scorer
+from sojourn.plans.reviews.scorers import Scorer, word_list_polarity
 from sojourn.plans.runs import Run
 from sojourn.sources import dimensions, feeds
 
@@ -28,10 +28,10 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentiment_external_scorer(
-    spark: SparkSession, data_dir: str, scorer: Scorer | None = None
+    spark: SparkSession, data_dir: str, scorer: Scorer = word_list_polarity
 ) -> DataFrame:
     """Every curated review scored by the caller's Python analyser, or by a plain word list."""
-    return sentiment.score_reviews_with(inputs.reviews(spark, data_dir), scorer or word_list_scorer())
+    return sentiment.score_reviews_with(inputs.reviews(spark, data_dir), scorer)
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

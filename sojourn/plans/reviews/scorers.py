@@ -1,28 +1,29 @@
 """Python analysers for ``publish_external_sentiment``: functions from a text to its polarity."""
 
 import re
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 
 from sojourn.sources.dimensions import POLARITIES
 
 Scorer = Callable[[str], float]
 
+# The functions below travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def textblob_scorer() -> Scorer:
+def textblob_polarity(text: str) -> float:
     """TextBlob's general English analyser. The optional package must be on every executor."""
     try:
         from textblob.sentiments import PatternAnalyzer
     except ImportError as error:
         raise ImportError("This scorer needs the optional package textblob.") from error
-    analyzer = PatternAnalyzer()
-    return lambda text: analyzer.analyze(text).polarity
-
-
-def word_list_scorer(polarities: Mapping[str, float] = POLARITIES) -> Scorer:
-    """The mean polarity of the listed words in a text: a baseline that needs no other package."""
+    return PatternAnalyzer().analyze(text).polarity
 
-    def score(text: str) -> float:
-        found = [polarities[word] for word in re.findall(r"\w+", text.lower()) if word in polarities]
-        return sum(found) / len(found) if found else 0.0
 
-    return score
+def word_list_polarity(text: str) -> float:
+    """The mean polarity of a text's built-in opinion words: a baseline that needs no package."""
+    found = [POLARITIES[word] for word in re.findall(r"\w+", text.lower()) if word in POLARITIES]
+    return sum(found) / len(found) if found else 0.0

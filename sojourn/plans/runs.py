@@ -1,7 +1,7 @@
 """What every job is given and what it gives back."""
 
-import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,29 +9,32 @@ from sojourn import scratch
 from sojourn.sources.feeds import Feed, generated_files, read_feed
 from sojourn.sources.tables import CsvTable, Table
 
-log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
 class Published:
-    """A table as a job left it. Its reports read the stored rows and run only when shown."""
+    """A table as a job left it, with reports that read the stored rows when they are asked for."""
 
-    table: Table
-    rows: DataFrame
-    row_count: int
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, table: Table):
+        self.table = table
+        self.rows = table.read()
+        self.reports: dict[str, DataFrame] = {}
 
-    @classmethod
-    def of(cls, table: Table) -> "Published":
-        """Read a table back and log its size."""
-        rows = table.read()
-        published = cls(table, rows, rows.count())
-        log.info("%s holds %d rows.", table.path, published.row_count)
-        return published
+    @cached_property
+    def row_count(self) -> int:
+        """The number of stored rows."""
+        return self.rows.count()
 
     def with_reports(self, **reports: DataFrame) -> "Published":
         """Attach named reports."""
-        return replace(self, reports=self.reports | reports)
+        self.reports.update(reports)
+        return self
+
+    def show(self, report_rows: int = 20) -> None:
+        """Print the row count, five of the rows and the start of each report."""
+        print(f"{self.table.path}: {self.row_count} rows")
+        self.rows.show(5, truncate=80)
+        for name, report in self.reports.items():
+            print(name)
+            report.show(report_rows, truncate=False)
 
 
 @dataclass(frozen=True)
@@ -70,4 +73,4 @@ class Run:
 
     def _replace(self, table: Table, rows: DataFrame) -> Published:
         table.replace(rows, self.run_id)
-        return Published.of(table)
+        return Published(table)

@@ -42,7 +42,7 @@ def update_current_weather(run: Run) -> Published:
         table.replace(merging.starting_weather(run.table("weather").read()))
     readings, unsound = _read_payloads(run)
     loads.merge(table, merging.latest_readings(readings), merging.weather_changes)
-    return Published.of(table).with_reports(unsound=unsound)
+    return Published(table).with_reports(unsound=unsound)
 
 
 def _read_payloads(run: Run) -> tuple[DataFrame, DataFrame]:

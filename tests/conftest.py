@@ -58,3 +58,17 @@ def run(spark, tmp_path) -> Run:
     """A run with an empty landing folder and an empty curated folder."""
     (tmp_path / "landing").mkdir()
     return Run(spark, str(tmp_path / "landing"), str(tmp_path / "curated"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(earlier))
