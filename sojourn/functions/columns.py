@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if a CSV header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it when a CSV header put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -25,8 +25,7 @@ def is_finite(number: Column) -> Column:
 
 def nulls_last_key(names: Iterable[str]) -> Column:
     """One comparable value that orders rows by the named columns, ascending with nulls last."""
-    parts = (part for name in names for part in (named(name).isNull(), named(name)))
-    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+    return F.expr(f"struct({', '.join(f'isnull({name}), {name}' for name in map(quoted, names))})")
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

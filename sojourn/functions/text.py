@@ -16,6 +16,11 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(straight, F.lit(_WORD), 0), lambda word: F.lower(word))
 
 
+def is_negation(word: Column) -> Column:
+    """Whether a lower-case word is ``no``, ``not``, ``never`` or ends in ``n't``; false for null."""
+    return (word.isin("no", "not", "never") | word.endswith("n't")).eqNullSafe(True)
+
+
 def format_id(prefix: str, number: Column, width: int) -> Column:
     """A prefix and a number padded with zeros to ``width``. A longer number is never cut."""
     return F.format_string(f"{prefix}%0{width}d", number)

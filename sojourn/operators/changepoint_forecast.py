@@ -28,7 +28,7 @@ _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-5
 _SMALLEST_CHANGE = 1e-3
 _SMALLEST_VARIANCE = 1e-10
-_PARTS = ("trend", "season", "slope", "slope_change", "deviation")
+_PARTS = ("trend", "season", "slope", "slope_change", "margin")
 
 # The functions below travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +41,7 @@ def forecast(
 
     An interval covers the noise, the uncertainty of the fit and further changes of trend.
     """
-    yhat, margin = F.col("trend") + F.col("season"), Z_80 * F.col("deviation")
+    yhat, margin = F.col("trend") + F.col("season"), F.col("margin")
     return (
         _fit_all(monthly, periods, min_months)
         .where(F.col("y").isNull())
@@ -112,7 +112,7 @@ def _decompose(history: np.ndarray, periods: int) -> tuple[np.ndarray, ...]:
     design = np.column_stack([np.ones(len(months)), months / span, waves, ramps])
     seasonal, changing = slice(2, 2 + waves.shape[1]), slice(2 + waves.shape[1], None)
 
-    weights, covariance, noise = _posterior_mode(design[:n], history / scale, changing)
+    weights, covariance, noise, freedom = _posterior_mode(design[:n], history / scale, changing)
     season = waves @ weights[seasonal]
     slope_change = np.zeros(len(months))
     slope_change[changepoints] = weights[changing] / span
@@ -123,10 +123,16 @@ def _decompose(history: np.ndarray, periods: int) -> tuple[np.ndarray, ...]:
     ahead = np.maximum(months - (n - 1), 0)
     drift = 2 * mean_change**2 * len(changepoints) / span * ahead**3 / 3
     deviation = np.sqrt(noise + np.abs(np.sum(design @ covariance * design, axis=1)) + drift)
-    parts = (design @ weights - season, season, slope, slope_change, deviation)
+    parts = (design @ weights - season, season, slope, slope_change, _t_80(freedom) * deviation)
     return tuple(part * scale for part in parts)
 
 
+def _t_80(freedom: float) -> float:
+    """Student's counterpart of ``Z_80`` by its Cornish-Fisher series: wider for a short history."""
+    z = Z_80
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+
+
 def _yearly_waves(months: np.ndarray, n: int) -> np.ndarray:
     """One pair of harmonics per four months of history. Monthly data has room for eleven terms."""
     harmonics = np.arange(1, min(n // 4, 6) + 1)
@@ -143,8 +149,8 @@ def _candidate_changepoints(n: int, spare: int) -> np.ndarray:
 
 def _posterior_mode(
     design: np.ndarray, target: np.ndarray, changing: slice
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The most probable weights, their covariance and the variance of the noise.
+) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """The most probable weights, their covariance, and the noise's variance and degrees of freedom.
 
     A Laplace prior acts like a normal one whose variance follows the size of the weight. Ridge
     regressions reweighted in that way converge on the mode, where most changes are zero.
@@ -170,4 +176,4 @@ def _posterior_mode(
     weights = inverse @ moments
     freedom = max(n - np.sum(inverse * gram), 1.0)
     noise = np.sum((target - design @ weights) ** 2) / freedom
-    return weights, noise * inverse, noise
+    return weights, noise * inverse, noise, freedom

@@ -8,13 +8,11 @@ so row order and partitioning never change the result. Unknown columns pass thro
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import named
+from sojourn.functions.columns import quoted
 from sojourn.functions.parsing import empty_as_null, parse_date
 from sojourn.operators.dedup import ascending, keep_first
 
@@ -32,30 +30,29 @@ BOOKING_COLUMNS = (
     "client_age",
 )
 READINGS = ("temp_max", "temp_min", "precipitation")
-MIN_REVIEW_LENGTH = 11
 
 
 @dataclass(frozen=True)
 class Rules:
     """How one feed is cleaned. The audits and the streams use the same rules.
 
-    ``checks`` gives the condition a valid row must meet under the reason for failing it.
+    ``checks`` lists the SQL conditions of a valid row, each under the reason for failing it.
     ``precedence`` lists the columns by which the smallest valid row of a key survives.
     """
 
     parse: Callable[[DataFrame], DataFrame]
-    checks: Callable[[], dict[str, Column]]
+    checks: dict[str, str]
     key: tuple[str, ...]
     precedence: tuple[str, ...]
 
     def rejection(self) -> Column:
         """The first check that a parsed row fails, or null for a valid row."""
-        checks = self.checks().items()
-        return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in checks))
+        cases = (f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in self.checks.items())
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     def valid_rows(self, raw: DataFrame) -> DataFrame:
         """The parsed rows that pass every check, repeats included."""
-        return self.parse(raw).where(reduce(and_, self.checks().values()))
+        return self.parse(raw).where(" AND ".join(f"({met})" for met in self.checks.values()))
 
     def order(self, rows: DataFrame) -> list[str]:
         """The precedence, followed by the sortable unknown columns as a last tie-break."""
@@ -78,7 +75,7 @@ class Rules:
         if needed:
             last = max((order.index(name) for name in needed if name in order), default=0)
             order = order[: last + 1]
-            valid = valid.select(*map(named, dict.fromkeys([*self.key, *order, *needed])))
+            valid = valid.selectExpr(*map(quoted, dict.fromkeys([*self.key, *order, *needed])))
         return keep_first(valid, self.key, ascending(order))
 
 
@@ -94,43 +91,38 @@ def _parse_reservations(raw: DataFrame) -> DataFrame:
     )
 
 
-def _reservation_checks() -> dict[str, Column]:
-    return {
-        "no_destination": F.col("destination") != "",
-        "bad_total_price": F.col("total_price") > 0,
-        "bad_nights": F.col("duration_nights") > 0,
-        "bad_travelers": F.col("n_travelers") > 0,
-    }
-
-
 def _parse_reviews(raw: DataFrame) -> DataFrame:
     renamed = raw.withColumnsRenamed({"review": "review_text", "Rating": "rating"})
     return renamed.withColumn("review_text", F.trim("review_text"))
 
 
-def _review_checks() -> dict[str, Column]:
-    return {
-        "short_text": F.length("review_text") >= MIN_REVIEW_LENGTH,
-        "bad_rating": F.col("rating").between(1, 5),
-    }
-
-
 def _parse_weather(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", _as_date("date"))
 
 
-def _weather_checks() -> dict[str, Column]:
-    return {
-        "no_destination": F.col("destination") != "",
-        "no_temp_max": F.col("temp_max").isNotNull(),
-    }
-
-
 RESERVATION_RULES = Rules(
-    _parse_reservations, _reservation_checks, ("reservation_id",), ("landed_at", *BOOKING_COLUMNS)
+    parse=_parse_reservations,
+    checks={
+        "no_destination": "destination != ''",
+        "bad_total_price": "total_price > 0",
+        "bad_nights": "duration_nights > 0",
+        "bad_travelers": "n_travelers > 0",
+    },
+    key=("reservation_id",),
+    precedence=("landed_at", *BOOKING_COLUMNS),
+)
+REVIEW_RULES = Rules(
+    parse=_parse_reviews,
+    checks={"short_text": "length(review_text) >= 11", "bad_rating": "rating >= 1 AND rating <= 5"},
+    key=("review_text",),
+    precedence=("landed_at", "rating"),
+)
+WEATHER_RULES = Rules(
+    parse=_parse_weather,
+    checks={"no_destination": "destination != ''", "no_temp_max": "temp_max IS NOT NULL"},
+    key=("date", "destination"),
+    precedence=READINGS,
 )
-REVIEW_RULES = Rules(_parse_reviews, _review_checks, ("review_text",), ("landed_at", "rating"))
-WEATHER_RULES = Rules(_parse_weather, _weather_checks, ("date", "destination"), READINGS)
 
 
 def lead_time_days() -> Column:

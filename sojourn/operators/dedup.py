@@ -1,41 +1,45 @@
-"""Repeatable removal of repeated keys."""
+"""Repeatable removal of repeated keys. An order is a list of SQL sort items: ``"rating DESC"``."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import named
+from sojourn.functions.columns import quoted
 
+_FINAL = -1
 
-def ascending(names: Iterable[str]) -> list[Column]:
-    """The sort order used for all tie-breaks: ascending, nulls last."""
-    return [named(name).asc_nulls_last() for name in names]
 
+def ascending(names: Iterable[str]) -> list[str]:
+    """The order used for all tie-breaks: ascending, nulls last."""
+    return [f"{quoted(name)} ASC NULLS LAST" for name in names]
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row of each key in the given order. Null counts as a key value.
 
     Spark applies this limit before the shuffle as well as after it, so a key with a billion
     copies sends one row per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", _place(key, order)).where("_place = 1").drop("_place")
 
 
-def all_but_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def all_but_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return exactly the rows that ``keep_first`` drops.
 
     The losers are the output here, so they cannot be cut before a shuffle. Each key is instead
-    ranked in two heats: first within the input partition that its rows came from, then among the
-    winners of those. The copies of a hot key stay as spread out as they were on the way in.
+    ranked twice: in heats of the rows that came from one input partition, then in a final of the
+    heats' winners. The copies of a hot key stay as spread out as they were on the way in.
     """
-    heat = Window.partitionBy(*key, "_heat").orderBy(*order)
-    final = F.lit(-1)
+    place = _place([*key, "_heat"], order)
     return (
         rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(F.row_number().over(heat) == 1, final).otherwise(F.col("_heat")))
-        .withColumn("_place", F.row_number().over(heat))
-        .where((F.col("_heat") != final) | (F.col("_place") > 1))
+        .withColumn("_heat", F.when(place == 1, _FINAL).otherwise(F.col("_heat")))
+        .withColumn("_place", place)
+        .where(f"_heat != {_FINAL} OR _place > 1")
         .drop("_heat", "_place")
     )
+
+
+def _place(key: Sequence[str], order: Sequence[str]) -> Column:
+    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import named
+from sojourn.functions.columns import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
@@ -44,7 +44,7 @@ def splittable_left_join(facts: DataFrame, details: DataFrame, key: Sequence[str
     return (
         facts.withColumn("_hash", hashed)
         .join(details.withColumn("_hash", hashed), ["_hash", *key], "left")
-        .select(*map(named, facts.columns + details.drop(*key).columns))
+        .selectExpr(*map(quoted, facts.columns + details.drop(*key).columns))
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import constant
@@ -20,8 +20,7 @@ from sojourn.functions.draws import Draws
 Centres = np.ndarray
 
 MAX_ITERATIONS = 20
-# Sums that are merged in another order differ by about this much. It is not movement.
-_STILL = 1e-14
+_NOISE = 1e-12
 
 
 class Quality(NamedTuple):
@@ -32,31 +31,43 @@ class Quality(NamedTuple):
     sizes: list[int]
 
 
-def assign(rows: DataFrame, coordinates: Sequence[str], clusterings: Sequence[Centres]) -> DataFrame:
+def assign(
+    rows: DataFrame, coordinates: Sequence[str], clusterings: Sequence[Centres]
+) -> DataFrame:
     """Repeat each row per ``clustering`` with its ``nearest`` centre and ``squared_distance``.
 
-    Ties go to the earlier centre. ``to_0``, ``to_1`` and so on are the squared distances to each.
-    The centres enter as data and not as constants, so every iteration runs the same generated
-    code, compiled once. The formulas are SQL text because a wide expression is slow to assemble
-    through the Python gateway.
+    Ties go to the earlier centre. The centres enter as data and not as constants, so every
+    iteration runs the same generated code, compiled once.
     """
     slots = range(max(map(len, clusterings)))
-    flat = constant([centres.ravel().tolist() for centres in clusterings], "array<array<double>>")
-
-    def squared_distance(slot: int) -> str:
-        places = enumerate(coordinates, start=slot * len(coordinates))
-        return " + ".join(f"pow({name} - get(_centres, {place}), 2)" for place, name in places)
-
+    repeated = rows.select("*", F.posexplode(_flat(clusterings)).alias("clustering", "_centres"))
     shortest = f"least({', '.join(f'to_{slot}' for slot in slots)}, NULL)"
     nearest = " ".join(f"WHEN to_{slot} THEN {slot}" for slot in slots)
     return (
-        rows.select("*", F.posexplode(flat).alias("clustering", "_centres"))
-        .selectExpr("* EXCEPT (_centres)", *(f"{squared_distance(s)} AS to_{s}" for s in slots))
+        _with_distances(repeated, coordinates, slots)
         .selectExpr("*", f"{shortest} AS squared_distance")
         .selectExpr("*", f"CASE squared_distance {nearest} END AS nearest")
     )
 
 
+def _flat(clusterings: Sequence) -> Column:
+    """One array of numbers per clustering."""
+    return constant([np.ravel(values).tolist() for values in clusterings], "array<array<double>>")
+
+
+def _with_distances(rows: DataFrame, coordinates: Sequence[str], slots: range) -> DataFrame:
+    """Add the squared distance to each of the row's ``_centres`` as ``to_0``, ``to_1`` and so on.
+
+    The formulas are SQL text because a wide expression is slow to assemble from Python.
+    """
+
+    def squared_distance(slot: int) -> str:
+        places = enumerate(coordinates, start=slot * len(coordinates))
+        return " + ".join(f"pow({name} - get(_centres, {place}), 2D)" for place, name in places)
+
+    return rows.selectExpr("*", *(f"{squared_distance(slot)} AS to_{slot}" for slot in slots))
+
+
 def refine(
     points: DataFrame,
     starts: Sequence[Centres],
@@ -80,16 +91,22 @@ def refine(
         means = assigned.groupBy("clustering", "nearest").agg(mean).collect()
         for place, number in enumerate(list(moving)):
             found = {slot: position for clustering, slot, position in means if clustering == place}
-            moved = np.array([found.get(slot, old) for slot, old in enumerate(centres[number])])
-            emptied = len(found) < len(moved)
+            before = centres[number]
+            after = np.array([_settled(old, found.get(slot, old)) for slot, old in enumerate(before)])
+            emptied = len(found) < len(before)
             if not emptied:
-                occupied[number] = centres[number]
-            if (keep_occupied and emptied) or np.allclose(moved, centres[number], _STILL, _STILL):
+                occupied[number] = before
+            if (keep_occupied and emptied) or np.array_equal(after, before):
                 moving.remove(number)
-            centres[number] = moved
+            centres[number] = after
     return occupied if keep_occupied else centres
 
 
+def _settled(old: np.ndarray, new: Sequence[float]) -> Sequence[float]:
+    """Ignore a move within rounding noise, which could otherwise decide between equal centres."""
+    return old if np.allclose(new, old, rtol=_NOISE, atol=_NOISE) else new
+
+
 def spread_start(points: DataFrame, k: int, seed: int) -> Centres:
     """Choose ``k`` distinct points by k-means++, or all of them if there are fewer.
 
@@ -119,39 +136,34 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
     Under squared Euclidean distance, a point's mean distance to a cluster is its distance to the
     cluster's mean plus the cluster's variance. The silhouette is exact and needs no pairs.
     """
-    coordinates = points.columns
+    coordinates, slots = points.columns, range(max(map(len, clusterings)))
     assigned = assign(points, coordinates, clusterings)
-    summaries = assigned.groupBy("clustering", "nearest").agg(
-        F.count("*").alias("size"),
-        F.sum("squared_distance").alias("cost"),
-        F.array(*map(F.avg, coordinates)).alias("mean"),
-        sum(map(F.var_pop, coordinates)).alias("variance"),
+    clusters = sorted(
+        assigned.groupBy("clustering", "nearest")
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("squared_distance").alias("cost"),
+            F.array(*map(F.avg, coordinates)).alias("mean"),
+            sum(map(F.var_pop, coordinates)).alias("variance"),
+        )
+        .collect()
     )
-    clusters: list[list[dict]] = [[] for _ in clusterings]
-    for summary in sorted(summaries.collect()):
-        clusters[summary.clustering].append(summary.asDict())
-
-    shape = "array<array<struct<size:bigint,mean:array<double>,variance:double>>>"
-    peers = constant(clusters, shape)[F.col("clustering")]
-
-    def mean_distance(cluster):
-        offsets = (F.col(name) - cluster["mean"][i] for i, name in enumerate(coordinates))
-        return sum(offset**2 for offset in offsets) + cluster["variance"]
-
-    own = peers[F.col("nearest")]
-    others = (
-        F.when(F.col("nearest") != slot, mean_distance(F.get(peers, slot)))
-        for slot in range(max(map(len, clusterings)))
+    sizes, costs, means, variances = (
+        [[c[name] for c in clusters if c.clustering == number] for number in range(len(clusterings))]
+        for name in ("size", "cost", "mean", "variance")
     )
-    distances = assigned.select(
-        "clustering",
-        F.try_divide(mean_distance(own) * own["size"], own["size"] - 1).alias("within"),
-        F.least(*others).alias("between"),
+
+    clustering, own = F.col("clustering"), F.col("nearest")
+    spreads = [F.col(f"to_{slot}") + F.get(_flat(variances)[clustering], slot) for slot in slots]
+    size = _flat(sizes)[clustering][own]
+    own_means = _flat(means)[clustering].alias("_centres")
+    to_means = assigned.select(*coordinates, clustering, own, own_means)
+    distances = _with_distances(to_means, coordinates, slots).select(
+        clustering,
+        F.try_divide(F.array(*spreads)[own] * size, size - 1).alias("within"),
+        F.least(*(F.when(own != slot, spreads[slot]) for slot in slots)).alias("between"),
     )
     # A point that is alone in its cluster has no distance within it and counts as 0.
     margin = F.try_divide(F.col("between") - F.col("within"), F.greatest("between", "within"))
-    silhouettes = dict(distances.groupBy("clustering").agg(F.avg(F.zeroifnull(margin))).collect())
-    return [
-        Quality(sum(c["cost"] for c in found), silhouettes[number], [c["size"] for c in found])
-        for number, found in enumerate(clusters)
-    ]
+    silhouettes = dict(distances.groupBy(clustering).agg(F.avg(F.zeroifnull(margin))).collect())
+    return [Quality(sum(costs[n]), silhouettes[n], sizes[n]) for n in range(len(clusterings))]

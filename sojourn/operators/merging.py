@@ -77,7 +77,7 @@ def latest_readings(fetched: DataFrame) -> DataFrame:
     usable = fetched.where(
         (F.col("destination") != "") & F.col("date").isNotNull() & F.col("temp_max").isNotNull()
     )
-    latest = keep_first(usable, WEATHER_KEY, [F.desc(name) for name in _ORIGIN])
+    latest = keep_first(usable, WEATHER_KEY, [f"{name} DESC" for name in _ORIGIN])
     return latest.select(*WEATHER_KEY, *READINGS, *_ORIGIN)
 
 

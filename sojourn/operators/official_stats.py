@@ -2,12 +2,13 @@
 
 import re
 import unicodedata
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import named, names_where
+from sojourn.functions.columns import constant, quoted
 from sojourn.functions.parsing import parse_whole_number, remove_white_space
 from sojourn.functions.pricing import guest_nights
 from sojourn.operators.ordering import with_running_total
@@ -28,30 +29,38 @@ def parse_figure(cell: Column) -> Column:
     return parse_whole_number(remove_white_space(cell.cast("string")))
 
 
+def _compact_cells(names: Iterable[str]) -> Column:
+    """The named cells as one array of texts without white space, so one expression reads all."""
+    cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in names)})")
+    return F.transform(cells, lambda cell: remove_white_space(F.coalesce(cell, F.lit(""))))
+
+
 def normalize(raw: DataFrame) -> DataFrame:
     """Drop the rows without a province and turn every other column into integers."""
-    figures = [name for name in raw.columns if name != PROVINCE]
-    compact = raw.where(F.col(PROVINCE) != "").withColumns(
-        {name: remove_white_space(named(name).cast("string")) for name in figures}
-    )
-    return compact.withColumns({name: parse_whole_number(named(name)) for name in figures})
+    names = [name for name in raw.columns if name != PROVINCE]
+    figures = F.transform(_compact_cells(names), parse_whole_number).alias("figures")
+    columns = (f"figures[{place}] AS {quoted(name)}" for place, name in enumerate(names))
+    return raw.where(F.col(PROVINCE) != "").select(PROVINCE, figures).selectExpr(PROVINCE, *columns)
 
 
 def unparsed_rows(raw: DataFrame) -> DataFrame:
     """The rows in which some year gives no integer, with the empty and the unreadable years."""
     years = year_columns(raw)
-    cells = raw.where(F.col(PROVINCE) != "").select(
-        PROVINCE,
-        *(
-            F.coalesce(remove_white_space(F.col(name).cast("string")), F.lit("")).alias(year)
-            for year, name in years.items()
-        ),
+
+    def years_where(holds: Callable[[Column], Column]) -> Column:
+        names = constant(list(years), "array<string>")
+        return F.array_join(F.zip_with("cells", names, lambda c, year: F.when(holds(c), year)), ",")
+
+    return (
+        raw.where(F.col(PROVINCE) != "")
+        .select(PROVINCE, _compact_cells(years.values()).alias("cells"))
+        .select(
+            PROVINCE,
+            years_where(lambda c: c == "").alias("empty_years"),
+            years_where(lambda c: (c != "") & parse_whole_number(c).isNull()).alias("bad_years"),
+        )
+        .where("empty_years != '' OR bad_years != ''")
     )
-    empty = {year: F.col(year) == "" for year in years}
-    bad = {year: ~empty[year] & parse_whole_number(F.col(year)).isNull() for year in years}
-    return cells.select(
-        PROVINCE, names_where(empty).alias("empty_years"), names_where(bad).alias("bad_years")
-    ).where(F.concat("empty_years", "bad_years") != "")
 
 
 def to_long(wide: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import is_finite, named, names_where
+from sojourn.functions.columns import is_finite, names_where, quoted
 from sojourn.functions.pricing import EXTRA_TRAVELER_RATE
 from sojourn.operators.cleaning import BOOKING_COLUMNS, RESERVATION_RULES, Rules
 from sojourn.operators.dedup import all_but_first, ascending
@@ -16,7 +16,7 @@ def profile_table(rows: DataFrame) -> DataFrame:
     """Each column's place, name and type, with the row count and its null or empty values."""
 
     def describe(number: int, name: str, data_type: str) -> Column:
-        value = named(name)
+        value = F.col(quoted(name))
         missing = value.isNull() | (value == "") if data_type == "string" else value.isNull()
         return F.struct(
             F.lit(number).alias("column_no"),

@@ -72,13 +72,13 @@ class SegmentModel:
 def fit(profiles: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> SegmentModel:
     """Fit segments with Spark ML's k-means. The result can vary with the partitioning.
 
-    Spark ML may leave a segment unused when few profiles are distinct. The fit is then repeated
-    from distinct points, so that all ``k`` are used whenever they can be.
+    Spark ML needs two distinct profiles, and may leave a segment unused when there are few. The
+    fit is then repeated from distinct points, so that all ``k`` are used whenever they can be.
     """
     scaling = Scaling.fit(profiles)
     with _cached_points(scaling, profiles) as points:
-        if points.isEmpty():
-            return SegmentModel.numbered(scaling, [])
+        if not any(scaling.deviations):
+            return SegmentModel.numbered(scaling, points.take(1))
         vectors = VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(points)
         model = KMeans(k=k, seed=seed, maxIter=kmeans.MAX_ITERATIONS).fit(vectors)
         centres = model.clusterCenters()

@@ -13,19 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import constant
-from sojourn.functions.text import words
+from sojourn.functions.text import is_negation, words
 from sojourn.operators.joins import lookup
 
 LABELS = ("positive", "neutral", "negative")
 # Polarities no further from zero than this are neutral.
 NEUTRAL_BAND = 0.1
-NEGATIONS = ("no", "not", "never")
-NEGATION_SUFFIX = "n't"
 NEGATION_FACTOR = -0.5
 # A lexicon of up to this many words becomes part of the plan. A larger one is joined.
-INLINE_WORDS = 5_000
+INLINE_WORDS = 20_000
 
-_ENTRIES = "map<string,struct<polarity:double,intensity:double>>"
+_BUCKETS = "array<map<string,struct<polarity:double,intensity:double>>>"
 
 
 def label(polarity: Column, threshold: float = NEUTRAL_BAND) -> Column:
@@ -44,27 +42,19 @@ def with_mentions(
     """Add ``mentions``: an array with the ``word``, ``score`` and ``negated`` of each one."""
     lexicon = lexicon.select("word", F.struct("polarity", "intensity").alias("entry"))
     text_words = words(F.col("review_text"))
-    entries = lexicon.take(inline_words + 1)
+    entries = lexicon.withColumn("hash", F.hash("word")).take(inline_words + 1)
     if len(entries) <= inline_words:
-        known = constant({word: entry.asDict() for word, entry in entries}, _ENTRIES)
-        listed = [word for word, _ in entries]
-
-        def entry_of(word: Column) -> Column:
-            # A map is searched from start to end, so a hashed membership test goes first.
-            return F.when(word.isin(listed), known[word])
-
+        # Spark searches a map from start to end, so the words are hashed into many tiny maps.
+        buckets: list[dict] = [{} for _ in range(2 * len(entries) + 1)]
+        for word, entry, hashed in entries:
+            buckets[hashed % len(buckets)][word] = entry.asDict()
+        table = constant(buckets, _BUCKETS)
+        mentions = _mentions(lambda word: table[F.pmod(F.hash(word), len(buckets))][word])
     else:
         reviews = _with_own_entries(reviews, text_words, lexicon)
-
-        def entry_of(word: Column) -> Column:
-            return F.col("_own")[word]
-
-    return (
-        reviews.withColumn("_words", text_words)
-        .withColumn("_entries", F.transform("_words", entry_of))
-        .withColumn("mentions", F.array_compact(F.transform("_entries", _mention)))
-        .drop("_words", "_entries", "_own")
-    )
+        mentions = _mentions(lambda word: F.col("_own")[word])
+    tokenized = reviews.withColumn("_words", text_words)
+    return tokenized.withColumn("mentions", mentions).drop("_words", "_own")
 
 
 def _with_own_entries(reviews: DataFrame, text_words: Column, lexicon: DataFrame) -> DataFrame:
@@ -79,22 +69,21 @@ def _with_own_entries(reviews: DataFrame, text_words: Column, lexicon: DataFrame
     return keyed.join(own, "_digest", "left").drop("_digest")
 
 
-def _mention(entry: Column, place: Column) -> Column:
-    """The mention at one place in a review's words, or null if the word there has no polarity."""
+def _mentions(entry_of: Callable[[Column], Column]) -> Column:
+    """The mentions among a review's ``_words``, given a way to look a word up."""
 
-    def negation(back: int) -> Column:
-        word = F.coalesce(F.get("_words", place - back), F.lit(""))
-        return word.isin(*NEGATIONS) | word.endswith(NEGATION_SUFFIX)
+    def mention(place: Column) -> Column:
+        word, previous = F.get("_words", place), F.get("_words", place - 1)
+        intensity = F.coalesce(entry_of(previous)["intensity"], F.lit(1.0))
+        negated_modifier = is_negation(F.get("_words", place - 2)) & (intensity != 1)
+        negated = is_negation(previous) | negated_modifier
+        scaled = entry_of(word)["polarity"] * intensity
+        strength = F.greatest(F.least(scaled, F.lit(1.0)), F.lit(-1.0))
+        score = strength * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+        return F.struct(word.alias("word"), score.alias("score"), negated.alias("negated"))
 
-    intensity = F.coalesce(F.get("_entries", place - 1)["intensity"], F.lit(1.0))
-    negated = negation(1) | ((intensity != 1) & negation(2))
-    strength = F.greatest(F.least(entry["polarity"] * intensity, F.lit(1.0)), F.lit(-1.0))
-    mention = F.struct(
-        F.get("_words", place).alias("word"),
-        (strength * F.when(negated, NEGATION_FACTOR).otherwise(1.0)).alias("score"),
-        negated.alias("negated"),
-    )
-    return F.when(entry["polarity"] != 0, mention)
+    places = F.transform("_words", lambda word, i: F.when(entry_of(word)["polarity"] != 0, i))
+    return F.transform(F.array_compact(places), mention)
 
 
 def score_reviews(

@@ -1,20 +1,23 @@
 """Sentiment learned from the star ratings, for labelling reviews without a lexicon.
 
-The model is multinomial naive Bayes over hashed words and word pairs. It trains in one pass, and
-its size is fixed by the number of hash buckets however large the vocabulary grows.
+The model is multinomial naive Bayes over the words that a review uses, with a word shortly after
+a negation counted as a word of its own. It trains in two passes, whatever the number of reviews.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.text import words
+from sojourn import scratch
+from sojourn.functions.text import is_negation, words
 
 # By class number. Ties go to the first class, so a model that has seen nothing answers neutral.
 CLASSES = ["neutral", "negative", "positive"]
-HASH_BUCKETS = 1 << 16
+# The model knows the commonest words, and none that too few reviews use to judge it by.
+VOCABULARY_SIZE = 50_000
+MIN_REVIEWS_PER_WORD = 3
 HOLD_OUT_EVERY = 5
 
 
@@ -26,19 +29,26 @@ def with_targets(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns({"rated_sentiment": rated, "held_out": held_out})
 
 
-def train(targets: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
+def train(targets: DataFrame) -> PipelineModel:
     """Learn ``rated_sentiment`` from the texts of all rows that are not held out."""
-    number = F.array_position(F.lit(CLASSES), F.col("rated_sentiment")) - 1
-    examples = _with_terms(targets.where(~F.col("held_out"))).select("_terms", number.alias("label"))
-    # One wordless example per class keeps the class numbers in place when a class has no reviews.
-    placeholders = targets.sparkSession.range(len(CLASSES), numPartitions=1).select(
-        F.array().cast("array<string>").alias("_terms"), F.col("id").alias("label")
+    label = (F.array_position(F.lit(CLASSES), F.col("rated_sentiment")) - 1).alias("label")
+    examples = _with_terms(targets.where(~F.col("held_out"))).select("_terms", label)
+    # Examples with a word that no text has keep every class, and a vocabulary, in the model.
+    placeholders = targets.sparkSession.range(0, len(CLASSES) * MIN_REVIEWS_PER_WORD, 1, 1).select(
+        F.lit([""]).alias("_terms"), (F.col("id") % len(CLASSES)).alias("label")
     )
-    stages = [
-        HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=buckets, binary=True),
-        NaiveBayes(featuresCol="_counts", predictionCol="_class", probabilityCol="", rawPredictionCol=""),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(placeholders))
+    vocabulary = CountVectorizer(
+        inputCol="_terms",
+        outputCol="_used",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=MIN_REVIEWS_PER_WORD,
+        binary=True,
+    )
+    classifier = NaiveBayes(
+        featuresCol="_used", predictionCol="_class", probabilityCol="", rawPredictionCol=""
+    )
+    training = scratch.checkpoint(examples.unionByName(placeholders))
+    return Pipeline(stages=[vocabulary, classifier]).fit(training)
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     return (
         model.transform(_with_terms(reviews))
         .withColumn("predicted_sentiment", predicted)
-        .drop("_terms", "_counts", "_class")
+        .drop("_terms", "_used", "_class")
     )
 
 
@@ -60,8 +70,11 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add each text's words and adjacent pairs. The pairs let the model learn negations."""
-    pairs = F.transform("_terms", lambda word, i: F.concat_ws(" ", F.get("_terms", i - 1), word))
-    return reviews.withColumn("_terms", words(F.col("review_text"))).withColumn(
-        "_terms", F.concat("_terms", pairs)
-    )
+    """Add each text's words, with ``not`` put before those that follow a negation closely."""
+
+    def term(word: Column, place: Column) -> Column:
+        negated = is_negation(F.get("_terms", place - 1)) | is_negation(F.get("_terms", place - 2))
+        return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
+
+    tokenized = reviews.withColumn("_terms", words(F.col("review_text")))
+    return tokenized.withColumn("_terms", F.transform("_terms", term))

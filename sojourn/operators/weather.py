@@ -4,7 +4,9 @@ Weather has one row per destination and day. It grows with the destinations, so
 broadcast by force, and a window over one destination is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import is_finite
@@ -14,6 +16,9 @@ from sojourn.operators.joins import splittable_left_join
 
 ARRIVAL = ("destination", "travel_date")
 BAND_DEGREES = 5
+BLOCK_DAYS = 16
+
+_LAST_POSSIBLE_DAY = (datetime.date.max - datetime.date(1970, 1, 1)).days
 
 
 def _dated(weather: DataFrame) -> DataFrame:
@@ -94,42 +99,43 @@ def attach_recent_weather(
     return splittable_left_join(reservations, carried, ARRIVAL)
 
 
-def attach_stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add a summary of the weather from the arrival day up to, but without, the departure day.
+def stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Sum up the weather from each reservation's arrival up to, but without, its departure day.
 
-    The summary is computed once per distinct destination, arrival and length. A stay is laid out
-    only within its destination's weather record, so an absurd length costs nothing extra.
+    The calendar is cut into blocks, and a block's readings travel as one row. A stay then meets
+    only the one or two blocks that it touches, in an equi-join.
     """
-    stay = [*ARRIVAL, "duration_nights"]
-    days = _dated(weather).select("destination", F.unix_date("date").alias("day"), *READINGS)
-    records = days.groupBy("destination").agg(F.min("day").alias("opens"), F.max("day").alias("ends"))
-    arrival = F.unix_date("travel_date")
+
+    def block(day: Column) -> Column:
+        return F.floor(day / BLOCK_DAYS)
+
+    day, arrival = F.unix_date("date"), F.unix_date("travel_date")
     last_night = arrival.cast("bigint") + F.col("duration_nights") - 1
-    stays = reservations.select(*stay).dropna().distinct()
-    stay_days = (
-        splittable_left_join(stays, records, ["destination"])
-        .where((arrival <= F.col("ends")) & (last_night >= F.col("opens")))
-        .select(
-            *stay,
-            F.explode(
-                F.sequence(F.greatest(arrival, "opens"), F.least(last_night, "ends").cast("int"))
-            ).alias("day"),
-        )
+    blocks = (
+        _dated(weather)
+        .groupBy("destination", block(day).alias("block"))
+        .agg(F.collect_list(F.struct("date", *READINGS)).alias("days"))
+    )
+    touched = F.sequence(block(arrival), block(F.least(last_night, F.lit(_LAST_POSSIBLE_DAY))))
+    stays = reservations.select(
+        "reservation_id", *ARRIVAL, "duration_nights", F.explode_outer(touched).alias("block")
     )
-    summaries = (
-        stay_days.join(days, ["destination", "day"])
-        .groupBy(*stay)
+
+    def during(name: str) -> Column:
+        return F.when(day.between(arrival, last_night), F.col(name))
+
+    return (
+        splittable_left_join(stays, blocks, ["destination", "block"])
+        .select("reservation_id", "travel_date", "duration_nights", F.inline_outer("days"))
+        .groupBy("reservation_id", "duration_nights")
         .agg(
-            F.count("*").alias("weather_days"),
-            F.avg("temp_max").alias("avg_temp_max"),
-            F.min("temp_min").alias("lowest_temp_min"),
-            F.sum("precipitation").alias("total_precipitation"),
-            F.count_if(F.col("precipitation") > 0).alias("rainy_days"),
+            F.count(during("date")).cast("int").alias("weather_days"),
+            F.avg(during("temp_max")).alias("avg_temp_max"),
+            F.min(during("temp_min")).alias("lowest_temp_min"),
+            F.sum(during("precipitation")).alias("total_precipitation"),
+            F.count_if(during("precipitation") > 0).cast("int").alias("rainy_days"),
         )
     )
-    return splittable_left_join(reservations, summaries, stay).withColumns(
-        {name: F.zeroifnull(name).cast("int") for name in ("weather_days", "rainy_days")}
-    )
 
 
 def weather_gaps(weather: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def reservations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     """The named columns of the curated reservations."""
 
     def cleaned() -> DataFrame:
-        raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS, declared_only=True)
+        raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS)
         return cleaning.clean_reservation_columns(raw, columns)
 
     return _published_or(spark, data_dir, "reservations", cleaned).select(*columns)
@@ -27,7 +27,7 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated reviews."""
 
     def cleaned() -> DataFrame:
-        raw = feeds.read_feed(spark, data_dir, feeds.REVIEWS, declared_only=True)
+        raw = feeds.read_feed(spark, data_dir, feeds.REVIEWS)
         return cleaning.clean_reviews(raw)
 
     return _published_or(spark, data_dir, "reviews", cleaned)
@@ -47,7 +47,7 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated weather."""
 
     def cleaned() -> DataFrame:
-        raw = feeds.read_feed(spark, data_dir, feeds.WEATHER, declared_only=True)
+        raw = feeds.read_feed(spark, data_dir, feeds.WEATHER)
         return cleaning.clean_weather(raw)
 
     return _published_or(spark, data_dir, "weather", cleaned)

@@ -25,7 +25,7 @@ def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of the three cleaned feeds, accounted for as invalid, duplicate or kept."""
     accounts = (
-        quality.reconcile(feeds.read_feed(spark, data_dir, feed, declared_only=True), rules).select(
+        quality.reconcile(feeds.read_feed(spark, data_dir, feed), rules).select(
             F.lit(feed.name).alias("feed"), "*"
         )
         for feed, rules in (

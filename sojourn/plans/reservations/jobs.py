@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import month_start
 from sojourn.operators import booking_reports, cleaning, merging, quality, sketches
-from sojourn.operators.dedup import ascending
 from sojourn.operators.ordering import with_running_total
 from sojourn.plans import loads
 from sojourn.plans.runs import Published, Run
@@ -78,7 +77,7 @@ def export_reservations(run: Run, single_file: bool = False) -> Published:
 def in_booking_order(reservations: DataFrame, single_file: bool = False) -> DataFrame:
     """The booking columns with dates as text, sorted within and across partitions."""
     rows = reservations.select("reservation_id", *cleaning.BOOKING_COLUMNS)
-    order = ascending(BOOKING_ORDER)
+    order = [F.asc_nulls_last(name) for name in BOOKING_ORDER]
     most_files = 1 if single_file else MAX_EXPORT_FILES
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= most_files:
         rows = rows.repartitionByRange(most_files, *order).sortWithinPartitions(*order)

@@ -36,7 +36,7 @@ def reservation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations delivered in several versions, where keeping one loses information."""
-    raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS, declared_only=True)
+    raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS)
     return quality.conflicting_reservations(raw)
 
 

@@ -71,7 +71,7 @@ def sample_distribution(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 def synthesize_reservations(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A synthetic stand-in for the booking feed: as many rows, the same market, no real client."""
-    size = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS, declared_only=True).count()
+    size = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS).count()
     destinations = dimensions.destinations(spark, data_dir)
     nationalities = dimensions.nationalities(spark, data_dir)
     return synthetic.synthesize_reservations(size, destinations, nationalities, seed=seed)
@@ -82,5 +82,5 @@ def _draws(seed: int) -> Draws:
 
 
 def _reservation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS, declared_only=True)
+    raw = feeds.read_feed(spark, data_dir, feeds.RESERVATIONS)
     return raw.select("reservation_id").where(F.col("reservation_id") != "").distinct()

@@ -19,7 +19,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored answer with its status, so that failed fetches can be repeated."""
-    payloads = feeds.read_feed(spark, data_dir, feeds.WEATHER_PAYLOADS, declared_only=True)
+    payloads = feeds.read_feed(spark, data_dir, feeds.WEATHER_PAYLOADS)
     return weather_payloads.audit(weather_payloads.classify(payloads))
 
 
@@ -70,7 +70,7 @@ def arrival_weather_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather over each reservation's whole stay."""
     stays = inputs.reservations(spark, data_dir, "reservation_id", *ARRIVAL, "duration_nights")
-    return weather.attach_stay_weather(stays, inputs.weather(spark, data_dir)).drop(*ARRIVAL)
+    return weather.stay_weather(stays, inputs.weather(spark, data_dir))
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ trimmed. Spark's defaults differ on all three, and would split or alter review t
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "null
 
 # With LF as the only separator Spark leaves line breaks inside quotes as they were written.
 _LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "lineSep": "\n"}
+# What a raw line can show about its file.
+_OPEN_QUOTE, _CRLF, _EMPTY_CRLF = "open quote", "CRLF", "empty CRLF line"
 
 
 def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",") -> DataFrame:
@@ -44,27 +46,24 @@ def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",")
     lines: if none does, large files are split over many tasks.
     """
     files = scratch.checkpoint(_describe_files(spark, path))
-    layouts = sorted(
-        files.groupBy("header")
-        .agg(F.min("file").alias("file"), *(F.max(c).alias(c) for c in ("multi_line", "crlf")))
-        .collect(),
-        key=lambda layout: layout.file,
-    )
-    lines = [layout.header for layout in layouts]
+    layouts = files.groupBy("header", "traits").agg(F.min("file").alias("file")).collect()
+    traits = {trait for layout in layouts for trait in layout.traits}
+    lines = list(dict.fromkeys(row.header for row in sorted(layouts, key=lambda row: row.file)))
     separator = next((s for s in separators if any(s in line for line in lines)), separators[0])
-    headers = {line: _column_names(line, separator) for line in lines}
+    headers = {line: next(csv.reader([line], delimiter=separator)) for line in lines}
     names = _distinct_names(headers.values())
     positions = {line: _positions(names, header) for line, header in headers.items()}
 
-    records = read_fields(
-        spark.read,
-        path,
-        width=max(map(len, headers.values()), default=1),
-        separator=separator,
-        multi_line=any(layout.multi_line for layout in layouts),
-        crlf=any(layout.crlf for layout in layouts),
-    )
-    if len(layouts) == 1:
+    width = max(map(len, headers.values()), default=1)
+    records = read_fields(spark.read, path, width, separator, _OPEN_QUOTE in traits, _CRLF in traits)
+    if _EMPTY_CRLF in traits:
+        # Spark skips such a line in place of the header that follows it.
+        written = [[name or None for name in header] for header in headers.values()]
+        padded = [header + [None] * (width - len(header)) for header in written]
+        records = records.where(
+            ~F.array_contains(constant(padded, "array<array<string>>"), F.col("fields"))
+        )
+    if len(lines) == 1:
         records = records.withColumn("positions", constant(positions[lines[0]], "array<int>"))
     else:
         own = constant(positions, "map<string,array<int>>")[F.col("header")]
@@ -123,35 +122,35 @@ def read_whole_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def _describe_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per file that has any text: its header line and the line ends it uses."""
+    """One row per file that has any text: its ``header`` line and the ``traits`` of its lines."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    traits = {_OPEN_QUOTE: quotes % 2 == 1, _CRLF: line.endswith("\r"), _EMPTY_CRLF: line == "\r"}
+    seen = (F.collect_set(F.when(shows, trait)) for trait, shows in traits.items())
     # A split is read from start to end by one task, so the rising id orders its lines.
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
         spark.read.options(**_LANDED_OPTIONS)
         .text(path)
-        .select(line, F.col("_metadata.file_path").alias("file"), place.alias("place"))
-        .where(~line.isin("", "\r"))
+        .select(
+            line,
+            F.col("_metadata.file_path").alias("file"),
+            F.when(~line.isin("", "\r"), place).alias("place"),
+        )
         .groupBy("file")
         .agg(
             F.rtrim(F.min_by(line, "place"), F.lit("\r")).alias("header"),
-            F.bool_or(quotes % 2 == 1).alias("multi_line"),
-            F.bool_or(line.endswith("\r")).alias("crlf"),
+            F.concat(*seen).alias("traits"),
         )
+        .dropna(subset=["header"])
     )
 
 
-def _column_names(header_line: str, separator: str) -> list[str]:
-    written = next(csv.reader([header_line], delimiter=separator))
-    return [name or f"_c{number}" for number, name in enumerate(written)]
-
-
-def _distinct_names(headers) -> list[str]:
-    """All column names in order of appearance, each in its first spelling."""
+def _distinct_names(headers: Iterable[Sequence[str]]) -> list[str]:
+    """The names of all named columns in order of appearance, each in its first spelling."""
     spellings: dict[str, str] = {}
     for header in headers:
-        for name in header:
+        for name in filter(None, header):
             spellings.setdefault(name.lower(), name)
     return list(spellings.values())
 

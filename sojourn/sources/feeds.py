@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sojourn.functions.columns import named
+from sojourn.functions.columns import quoted
 from sojourn.sources import csv_files, files
 from sojourn.sources.tables import CsvTable
 
@@ -98,9 +98,7 @@ def has_feed(spark: SparkSession, landing: str, feed: Feed) -> bool:
     return files.exists(spark, f"{landing}/{{{feed.name},{feed.name}.parquet}}")
 
 
-def read_feed(
-    spark: SparkSession, landing: str, feed: Feed, declared_only: bool = False
-) -> DataFrame:
+def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     """Read a feed: the declared columns first, then any others unchanged.
 
     A value that does not fit its declared type becomes null, and so does a missing column. Rows
@@ -108,12 +106,9 @@ def read_feed(
     """
     path = f"{landing}/{feed.name}"
     if files.exists(spark, f"{path}.parquet"):
-        rows = spark.read.parquet(f"{path}.parquet")
-    else:
-        generated = [write.path for write in generated_files(spark, landing, feed).writes()]
-        rows = csv_files.read_csv(spark, [path, *generated], feed.separators)
-    conformed = _conform(rows, feed)
-    return conformed.select(*feed.columns) if declared_only else conformed
+        return _conform(spark.read.parquet(f"{path}.parquet"), feed)
+    generated = [write.path for write in generated_files(spark, landing, feed).writes()]
+    return _conform(csv_files.read_csv(spark, [path, *generated], feed.separators), feed)
 
 
 def generated_files(
@@ -158,16 +153,17 @@ def _conform(rows: DataFrame, feed: Feed) -> DataFrame:
     """Give rows the feed's declared names, types and column order."""
     types = dict(rows.dtypes)
     from_csv = types.pop(csv_files.FILE_TIME, None)
-    file_time = F.col(csv_files.FILE_TIME if from_csv else "_metadata.file_modification_time")
+    file_time = csv_files.FILE_TIME if from_csv else "_metadata.file_modification_time"
     found = {feed.aliases.get(name.lower(), name.lower()): name for name in types}
     declared = []
     for name, data_type in feed.columns.items():
         source = found.pop(name, None)
-        value = named(source) if source else F.lit(None).cast("string")
-        if types.get(source) != data_type:
-            is_json = data_type.startswith("array") and types.get(source, "string") == "string"
-            value = F.from_json(value, data_type) if is_json else value.try_cast(data_type)
+        value = quoted(source) if source else "NULL"
+        if types.get(source) == "string" and data_type.startswith("array"):
+            value = f"from_json({value}, '{data_type}')"
+        elif types.get(source) != data_type:
+            value = f"try_cast({value} AS {data_type})"
             if name == "landed_at":
-                value = F.coalesce(value, file_time)
-        declared.append(value.alias(name))
-    return rows.select(*declared, *map(named, found.values()))
+                value = f"coalesce({value}, {file_time})"
+        declared.append(f"{value} AS {name}")
+    return rows.selectExpr(*declared, *map(quoted, found.values()))

@@ -162,7 +162,7 @@ class KeyedTable(Table):
             self.replace(self.read(), label)
 
     def _latest(self, numbered: DataFrame) -> DataFrame:
-        return keep_first(numbered, self.key, [F.desc("_write")]).drop("_write")
+        return keep_first(numbered, self.key, ["_write DESC"]).drop("_write")
 
     def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         keys = rows.select(*(F.col(name).alias(f"_{name}") for name in self.key))

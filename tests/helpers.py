@@ -9,7 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.sources import feeds
+from sojourn.plans.runs import Run
+from sojourn.sources import csv_files, feeds
 
 BOOKING = {
     "reservation_id": "RES1",
@@ -43,6 +44,12 @@ def write_text(path: Path | str, text: str) -> None:
     Path(path).write_bytes(text.encode())
 
 
+def land_csv(run: Run, feed: feeds.Feed, rows: DataFrame) -> None:
+    """Deliver rows to a feed's landing folder as more CSV files."""
+    writer = rows.write.mode("append").options(**csv_files.WRITE_OPTIONS, sep=feed.separators[0])
+    writer.csv(f"{run.landing}/{feed.name}")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a folder's Parquet tables."""
     with duckdb.connect() as connection:
