@@ -2,7 +2,6 @@
 
 import json
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +22,6 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
-def nulls_last_key(names: Iterable[str]) -> Column:
-    """One comparable value that orders rows by the named columns, ascending with nulls last."""
-    return F.expr(f"struct({', '.join(f'isnull({name}), {name}' for name in map(quoted, names))})")
-
-
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -6,14 +6,14 @@ with the partitioning or when a lost task is run again, and different purposes a
 
 import datetime
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sojourn.functions import pricing
+from sojourn.functions.columns import constant
 
 _MANTISSA_BITS = 52
 
@@ -68,23 +68,16 @@ class Draws:
             accepted.append(F.when(hurdle < weight, day))
         return F.coalesce(*accepted, candidates[-1])
 
-    def choice(self, purpose: str, weights: Mapping[object, int]) -> Column:
-        """One of a few values, in proportion to whole-number weights; null if none is positive."""
-        values = sorted(value for value, weight in weights.items() if weight > 0)
-        if not values:
-            return F.lit(None)
-        ends = list(accumulate(weights[value] for value in values))
-        return _bisect(self.below(purpose, ends[-1]), values, ends)
-
-
-def _bisect(ticket: Column, values: Sequence, ends: Sequence[int]) -> Column:
-    """The first value whose range of tickets ends above ``ticket``."""
-    if len(values) == 1:
-        return F.lit(values[0])
-    half = len(values) // 2
-    lower = _bisect(ticket, values[:half], ends[:half])
-    upper = _bisect(ticket, values[half:], ends[half:])
-    return F.when(ticket < ends[half - 1], lower).otherwise(upper)
+    def choice(self, purpose: str, weights: Mapping[str | int, int], data_type: str) -> Column:
+        """One of some values, in proportion to small whole weights; null if none is positive.
+
+        In the values' own order, each holds as many tickets as its weight, and one is drawn.
+        """
+        values = sorted(weights)
+        holders = [place for place, value in enumerate(values) for _ in range(weights[value])]
+        ticket = self.below(purpose, len(holders)).cast("int")
+        holder = F.get(constant(holders, "array<int>"), ticket)
+        return F.get(constant(values, f"array<{data_type}>"), holder)
 
 
 def clip_to_int(number: Column, lowest: int, highest: int) -> Column:

@@ -58,11 +58,10 @@ def parse_whole_number(text: Column) -> Column:
     decimal would round a long fraction to a whole number.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
-    zero = F.lit("0")
-    digits = F.rtrim(F.concat(whole, fraction), zero)
+    digits = F.regexp_replace(F.concat(whole, fraction), "(?<!0)0++$", "")
     power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     padding = power + F.length(whole) - F.length(digits)
-    spelled_out = F.concat(sign, digits, F.repeat(zero, padding.try_cast("int")))
+    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), padding.try_cast("int")))
     return (
         F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
         .when(~text.rlike(_DECIMAL), None)

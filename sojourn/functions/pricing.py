@@ -14,8 +14,7 @@ EXTRA_TRAVELER_RATE = Decimal("0.15")
 
 def is_peak(date: Column, peak_months: Column) -> Column:
     """Whether the date lies in a peak month; null without a date or without a list of months."""
-    listed = F.coalesce(F.array_contains(peak_months, F.month(date)), F.lit(False))
-    return F.when(date.isNotNull() & peak_months.isNotNull(), listed)
+    return F.array_contains(peak_months, F.month(date))
 
 
 def seasonal_weight(peak: Column) -> Column:

@@ -21,6 +21,11 @@ def is_negation(word: Column) -> Column:
     return (word.isin("no", "not", "never") | word.endswith("n't")).eqNullSafe(True)
 
 
+def digest(text: Column) -> Column:
+    """The text's SHA-256, a key of 32 bytes that can be shuffled in place of a long text."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def format_id(prefix: str, number: Column, width: int) -> Column:
     """A prefix and a number padded with zeros to ``width``. A longer number is never cut."""
     return F.format_string(f"{prefix}%0{width}d", number)

@@ -13,7 +13,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.demand import HORIZON_MONTHS, MIN_HISTORY_MONTHS, Z_80
+from sojourn.operators.demand import (
+    HORIZON_MONTHS,
+    MIN_HISTORY_MONTHS,
+    MIN_TRAIN_MONTHS,
+    Z_80,
+    backtest_scores,
+)
 
 # The slope may change at up to 25 evenly spaced months in the first 80% of the history.
 MAX_CHANGEPOINTS = 25
@@ -76,7 +82,17 @@ def explain(
     )
 
 
-def _fit_all(monthly: DataFrame, periods: int, min_months: int) -> DataFrame:
+def backtest(
+    monthly: DataFrame, periods: int = HORIZON_MONTHS, min_train_months: int = MIN_TRAIN_MONTHS
+) -> DataFrame:
+    """Forecast each series' last months from those before, beside repeating the year before."""
+    fitted = _fit_all(monthly, periods, min_train_months + periods, held_out=periods)
+    return backtest_scores(fitted, F.col("trend") + F.col("season"), F.col("margin"))
+
+
+def _fit_all(monthly: DataFrame, periods: int, min_months: int, held_out: int = 0) -> DataFrame:
+    """The ``_PARTS`` of every month ``t``, fitted on all but a series' last ``held_out`` months."""
+
     @F.pandas_udf(", ".join(f"{part} array<double>" for part in _PARTS))
     def decompose(histories: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_decompose(y, periods) for y in histories], columns=list(_PARTS))
@@ -95,9 +111,11 @@ def _fit_all(monthly: DataFrame, periods: int, min_months: int) -> DataFrame:
     )
     months = F.arrays_zip("y", *(f"parts.{part}" for part in _PARTS))
     return (
-        series.withColumn("parts", decompose("y"))
-        .select("destination", "first_month", F.posexplode(months).alias("t", "month"))
-        .select("destination", F.add_months("first_month", "t").alias("ds"), "month.*")
+        series.withColumn("n_months", F.size("y") - held_out)
+        .withColumn("parts", decompose(F.slice("y", 1, "n_months")))
+        .select("destination", "first_month", "n_months", F.posexplode(months).alias("t", "month"))
+        .withColumn("ds", F.add_months("first_month", "t"))
+        .select("destination", "ds", "t", "n_months", "month.*")
     )
 
 

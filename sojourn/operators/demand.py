@@ -14,9 +14,14 @@ from sojourn.functions.dates import month_number, month_start
 
 MIN_HISTORY_MONTHS = 6
 HORIZON_MONTHS = 6
+# A backtest compares with the year before, so it needs that year.
+MIN_TRAIN_MONTHS = 12
 # The 90th percentile of the standard normal distribution, which bounds an 80% interval.
 Z_80 = 1.2816
 
+# A month on the very edge of its interval counts as covered whichever way it was rounded.
+_EDGE = 1e-6
+
 
 def _booked_months(reservations: DataFrame) -> DataFrame:
     month = month_start("travel_date").alias("ds")
@@ -83,6 +88,28 @@ def history_check(
     )
 
 
+def backtest_scores(fitted: DataFrame, yhat: Column, margin: Column) -> DataFrame:
+    """Score a model on the months from ``t = n_months`` on, which it was not fitted on.
+
+    ``naive_mae`` is the error of repeating the year before, and ``covered`` counts the months
+    that lie within ``margin`` of the forecast.
+    """
+    year_before = F.lag("y", 12).over(Window.partitionBy("destination").orderBy("t"))
+    error = yhat - F.col("y")
+    return (
+        fitted.withColumn("naive", year_before)
+        .where(F.col("t") >= F.col("n_months"))
+        .groupBy("destination", F.col("n_months").alias("train_months"))
+        .agg(
+            F.sum("y").alias("actual_total"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
+            F.count_if(F.abs(error) <= margin + _EDGE).cast("int").alias("covered"),
+        )
+    )
+
+
 def seasonality(monthly: DataFrame, weather: DataFrame, destinations: DataFrame) -> DataFrame:
     """Each calendar month's demand against the destination's mean, declared peaks and climate."""
     series = Window.partitionBy("destination")

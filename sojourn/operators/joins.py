@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import quoted
@@ -48,19 +48,19 @@ def splittable_left_join(facts: DataFrame, details: DataFrame, key: Sequence[str
     )
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def not_stored(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
     """The rows whose key ``stored`` lacks. Both have one row per key; null counts as a key.
 
     The stored keys are first narrowed to the offered ones, so that a small load scans one column
     of the stored table and shuffles none of it. The last step is an outer join because Spark
     would push an anti join below the removal of repeats in ``rows``, where a key can be hot.
     """
-    offered = rows.select(F.col(key).alias("_offered"))
-    known = stored.select(F.col(key).alias("_stored"), F.lit(True).alias("_known")).join(
+    offered = rows.select(key.alias("_offered"))
+    known = stored.select(key.alias("_stored"), F.lit(True).alias("_known")).join(
         offered, F.col("_stored").eqNullSafe(F.col("_offered")), "left_semi"
     )
     return (
-        rows.join(known, F.col(key).eqNullSafe(F.col("_stored")), "left")
+        rows.join(known, key.eqNullSafe(F.col("_stored")), "left")
         .where(F.col("_known").isNull())
         .drop("_stored", "_known")
     )

@@ -154,14 +154,18 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
     )
 
     clustering, own = F.col("clustering"), F.col("nearest")
-    spreads = [F.col(f"to_{slot}") + F.get(_flat(variances)[clustering], slot) for slot in slots]
-    size = _flat(sizes)[clustering][own]
     own_means = _flat(means)[clustering].alias("_centres")
-    to_means = assigned.select(*coordinates, clustering, own, own_means)
-    distances = _with_distances(to_means, coordinates, slots).select(
-        clustering,
-        F.try_divide(F.array(*spreads)[own] * size, size - 1).alias("within"),
-        F.least(*(F.when(own != slot, spreads[slot]) for slot in slots)).alias("between"),
+    to_means = F.array(*(f"to_{slot}" for slot in slots))
+    to_clusters = F.zip_with(to_means, _flat(variances)[clustering], lambda a, b: a + b)
+    size = _flat(sizes)[clustering][own]
+    distances = (
+        _with_distances(assigned.select(*coordinates, clustering, own, own_means), coordinates, slots)
+        .withColumn("to_clusters", to_clusters)
+        .select(
+            clustering,
+            F.try_divide(F.get("to_clusters", own) * size, size - 1).alias("within"),
+            F.array_min(F.filter("to_clusters", lambda _, slot: slot != own)).alias("between"),
+        )
     )
     # A point that is alone in its cluster has no distance within it and counts as 0.
     margin = F.try_divide(F.col("between") - F.col("within"), F.greatest("between", "within"))

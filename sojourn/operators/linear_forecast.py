@@ -8,12 +8,17 @@ show each month twice and gets one common level.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.operators.demand import HORIZON_MONTHS, MIN_HISTORY_MONTHS, Z_80, with_history
+from sojourn.operators.demand import (
+    HORIZON_MONTHS,
+    MIN_HISTORY_MONTHS,
+    MIN_TRAIN_MONTHS,
+    Z_80,
+    backtest_scores,
+    with_history,
+)
 
 SEASONAL_MONTHS = 24
 COEFFICIENTS = ("destination", "month_no", "n_months", "slope", "month_level", "residual_sd")
-# A month on the very edge of its interval counts as covered whichever way it was rounded.
-_EDGE = 1e-6
 
 
 def fit(monthly: DataFrame, min_months: int = MIN_HISTORY_MONTHS) -> DataFrame:
@@ -53,27 +58,12 @@ def predict(coefficients: DataFrame, periods: int = HORIZON_MONTHS) -> DataFrame
 
 
 def backtest(
-    monthly: DataFrame, periods: int = HORIZON_MONTHS, min_train_months: int = 12
+    monthly: DataFrame, periods: int = HORIZON_MONTHS, min_train_months: int = MIN_TRAIN_MONTHS
 ) -> DataFrame:
     """Forecast each series' last months from those before, beside repeating the year before."""
-    year_before = F.lag("y", 12).over(Window.partitionBy("destination").orderBy("ds"))
-    series = with_history(monthly, min_train_months + periods).withColumns(
-        {"n_months": F.col("n_months") - periods, "naive": year_before}
-    )
-    yhat, margin = _prediction()
-    error = yhat - F.col("y")
-    return (
-        _with_fit(series)
-        .where(F.col("t") >= F.col("n_months"))
-        .groupBy("destination", F.col("n_months").alias("train_months"))
-        .agg(
-            F.sum("y").alias("actual_total"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
-            F.count_if(F.abs(error) <= margin + _EDGE).cast("int").alias("covered"),
-        )
-    )
+    series = with_history(monthly, min_train_months + periods)
+    fitted = _with_fit(series.withColumn("n_months", F.col("n_months") - periods))
+    return backtest_scores(fitted, *_prediction())
 
 
 def _with_fit(series: DataFrame) -> DataFrame:

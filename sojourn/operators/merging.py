@@ -7,9 +7,8 @@ repeated without changing the outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import nulls_last_key
 from sojourn.operators.cleaning import BOOKING_COLUMNS, READINGS, RESERVATION_RULES, lead_time_days
-from sojourn.operators.dedup import keep_first
+from sojourn.operators.dedup import ascending, keep_first
 
 BOOKING_KEY = ["reservation_id"]
 WEATHER_KEY = ["destination", "date"]
@@ -19,50 +18,35 @@ _DELIVERY = (*BOOKING_COLUMNS, "landed_at")
 _ORIGIN = {"fetched_at": "timestamp", "fetch_id": "bigint", "position": "int"}
 
 
-def _staleness() -> Column:
-    """Smallest for the delivery that counts: the latest, then the smallest by its columns."""
-    age = -F.unix_micros("landed_at")
-    return F.struct(age.alias("age"), nulls_last_key(BOOKING_COLUMNS).alias("columns"))
-
-
-def _current_booking(rows: DataFrame) -> DataFrame:
-    return rows.select(*BOOKING_KEY, "delivery.*", "first_landed_at").select(
-        *BOOKING_KEY, *_DELIVERY, lead_time_days().alias("lead_time_days"), "first_landed_at"
-    )
-
-
 def latest_bookings(raw: DataFrame) -> DataFrame:
-    """The latest valid delivery of each reservation id in a load, and when its first landed."""
-    return _current_booking(
-        RESERVATION_RULES.valid_rows(raw)
-        .dropna(subset=BOOKING_KEY)
-        .groupBy(*BOOKING_KEY)
-        .agg(
-            F.min_by(F.struct(*_DELIVERY), _staleness()).alias("delivery"),
-            F.min("landed_at").alias("first_landed_at"),
-        )
-    )
+    """The latest valid delivery of each reservation id in a load, and when its first landed.
+
+    Of deliveries that landed together the smallest by its columns counts, as in cleaning.
+    """
+    valid = RESERVATION_RULES.valid_rows(raw).where("reservation_id IS NOT NULL")
+    order = ["landed_at DESC", *ascending(BOOKING_COLUMNS)]
+    latest = keep_first(valid.select(*BOOKING_KEY, *_DELIVERY), BOOKING_KEY, order)
+    first = valid.groupBy(*BOOKING_KEY).agg(F.min("landed_at").alias("first_landed_at"))
+    return latest.withColumn("lead_time_days", lead_time_days()).join(first, BOOKING_KEY, "left")
 
 
 def booking_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The rows to write so that the stored bookings take in ``latest_bookings`` of a load."""
+    """The rows to write so that the stored bookings take in the ``latest_bookings`` of a load."""
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        delivery = F.struct(*_DELIVERY).alias("delivery")
-        version = F.struct(delivery, _staleness().alias("staleness"), "first_landed_at")
-        return rows.select(*BOOKING_KEY, version.alias(name))
+    def staleness(version: str) -> Column:
+        nulls_last = (f"isnull({version}.{name}), {version}.{name}" for name in BOOKING_COLUMNS)
+        return F.expr(f"struct(-unix_micros({version}.landed_at), {', '.join(nulls_last)})")
 
     new, old = F.col("new"), F.col("old")
-    replaces = old.isNull() | (new["staleness"] < old["staleness"])
-    return _current_booking(
-        packed(offered, "new")
-        .join(packed(stored, "old"), BOOKING_KEY, "left")
-        .where(replaces | (new["first_landed_at"] < old["first_landed_at"]))
-        .select(
-            *BOOKING_KEY,
-            F.when(replaces, new["delivery"]).otherwise(old["delivery"]).alias("delivery"),
-            F.least(new["first_landed_at"], old["first_landed_at"]).alias("first_landed_at"),
-        )
+    replaces = old.isNull() | (staleness("new") < staleness("old"))
+    first = F.least(new["first_landed_at"], old["first_landed_at"])
+    winning = (f"winner.{name}" for name in offered.drop("first_landed_at").columns)
+    return (
+        offered.select(*BOOKING_KEY, F.struct("*").alias("new"))
+        .join(stored.select(*BOOKING_KEY, F.struct("*").alias("old")), BOOKING_KEY, "left")
+        .where(replaces | (first < old["first_landed_at"]))
+        .withColumns({"winner": F.when(replaces, new).otherwise(old), "first_landed_at": first})
+        .select(*winning, "first_landed_at")
     )
 
 

@@ -8,9 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.functions.columns import constant, quoted
 from sojourn.functions.parsing import parse_whole_number, remove_white_space
 from sojourn.functions.pricing import guest_nights
+from sojourn.operators.joins import splittable_left_join
 from sojourn.operators.ordering import with_running_total
 
 PROVINCE = "provinces"
@@ -85,31 +87,29 @@ def nights_trend(official: DataFrame) -> DataFrame:
     """Each province's yearly figure with its growth, national share and rank.
 
     Of repeated lines the largest counts. A year holds a fixed share of all rows, so the rank is
-    taken from a running count over the whole table and not from a window per year.
+    taken from a running count over the distinct figures and not from a window per year.
     """
     nights, exact = F.col("nuitees"), F.col("nuitees").cast("decimal(20,0)")
-    by_year = Window.partitionBy("destination").orderBy(F.col("year").cast("int"))
-    previous = F.first(nights).over(by_year.rangeBetween(-1, -1))
-    yearly = (
-        official.groupBy("destination", "year")
-        .agg(F.max(nights).alias("nuitees"))
-        .withColumn("growth", F.when(previous > 0, (exact - previous).cast("double") / previous))
+    yearly = scratch.checkpoint(
+        official.groupBy("destination", "year").agg(F.max(nights).alias("nuitees"))
     )
-    # Ties share their count, so what remains to the end of the year is the provinces with more.
-    counted = with_running_total(yearly, "reached", F.lit(1), [F.asc("year"), nights.asc()])
+    figures = yearly.dropna(subset=["nuitees"]).groupBy("year", nights).count()
+    counted = with_running_total(figures, "reached", F.col("count"), [F.asc("year"), nights.asc()])
     # Years have four digits, which bounds this table.
     years = counted.groupBy("year").agg(
-        F.sum(exact).cast("double").alias("national"), F.max("reached").alias("year_end")
+        F.sum(exact * F.col("count")).cast("double").alias("national"),
+        F.max("reached").alias("year_end"),
     )
-    rank = F.when(nights.isNotNull(), 1 + F.col("year_end") - F.col("reached"))
-    return counted.join(F.broadcast(years), "year").select(
-        "destination",
+    standings = counted.join(F.broadcast(years), "year").select(
         "year",
-        "nuitees",
-        "growth",
+        nights,
         F.try_divide(nights, "national").alias("national_share"),
-        rank.cast("int").alias("year_rank"),
+        (1 + F.col("year_end") - F.col("reached")).cast("int").alias("year_rank"),
     )
+    by_year = Window.partitionBy("destination").orderBy(F.col("year").cast("int"))
+    previous = F.first(nights).over(by_year.rangeBetween(-1, -1))
+    growth = F.when(previous > 0, (exact - previous).cast("double") / previous)
+    return splittable_left_join(yearly.withColumn("growth", growth), standings, ["year", "nuitees"])
 
 
 def place_key(name: Column) -> Column:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.columns import is_finite, names_where, quoted
 from sojourn.functions.pricing import EXTRA_TRAVELER_RATE
+from sojourn.functions.text import digest
 from sojourn.operators.cleaning import BOOKING_COLUMNS, RESERVATION_RULES, Rules
 from sojourn.operators.dedup import all_but_first, ascending
+from sojourn.operators.joins import splittable_left_join
+from sojourn.operators.official_stats import place_key
 
 USUAL_AGES = (18, 75)
 PRICE_TOLERANCE = 0.01
@@ -51,6 +54,22 @@ def reconcile(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The landed files whose whole text their feed had delivered before, with the first of them."""
+    fingerprints = files.where(F.col("csv_text") != "").select(
+        "file_id", "feed", "file_name", "landed_at", digest(F.col("csv_text")).alias("digest")
+    )
+    first = F.min(F.struct("landed_at", "file_id"))
+    originals = fingerprints.groupBy("feed", "digest").agg(
+        first["file_id"].alias("first_file_id"), first["landed_at"].alias("first_landed_at")
+    )
+    return (
+        splittable_left_join(fingerprints, originals, ["feed", "digest"])
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .drop("digest")
+    )
+
+
 def reservation_rejects(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, as delivered, with the ``reason``.
 
@@ -117,3 +136,38 @@ def reservation_quality(reservations: DataFrame, destinations: DataFrame) -> Dat
     return counts.join(known, "destination", "left").select(
         "destination", F.col("listed").isNotNull().alias("is_known"), "reservations", *doubts
     )
+
+
+def unknown_destinations(reservations: DataFrame, destinations: DataFrame) -> DataFrame:
+    """The booked names that ``destinations`` lacks, with their reservations and a ``suggestion``.
+
+    Such reservations get no weather and no list price. A suggestion is made when exactly one
+    known name differs only in case, accents, outer spaces or what follows a hyphen.
+    """
+    key = place_key(F.col("destination"))
+    only_match = F.when(F.count("*") == 1, F.min("destination"))
+    known = destinations.groupBy(key.alias("place")).agg(only_match.alias("suggestion"))
+    listed = destinations.select("destination", F.lit(True).alias("listed"))
+    return (
+        reservations.groupBy("destination")
+        .agg(F.count("*").alias("reservations"), F.sum("total_price").alias("revenue"))
+        .join(listed, "destination", "left")
+        .where(F.col("listed").isNull())
+        .withColumn("place", key)
+        .join(known, "place", "left")
+        .select("destination", "reservations", "revenue", "suggestion")
+    )
+
+
+def weather_quality(weather: DataFrame) -> DataFrame:
+    """Per destination, how complete its curated weather is and how many readings are doubtful."""
+    span = F.datediff(F.max("date"), F.min("date")) + 1
+    return weather.groupBy("destination").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("date").alias("n_days"),
+        (F.count("date") / span).alias("coverage"),
+        F.count_if(F.col("temp_min").isNull() | F.col("precipitation").isNull()).alias("incomplete"),
+        F.count_if(F.col("temp_min") > F.col("temp_max")).alias("swapped"),
+        F.count_if(F.col("precipitation") < 0).alias("negative_rain"),
+    )

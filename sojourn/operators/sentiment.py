@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import constant
-from sojourn.functions.text import is_negation, words
+from sojourn.functions.text import digest, is_negation, words
 from sojourn.operators.joins import lookup
 
 LABELS = ("positive", "neutral", "negative")
@@ -36,6 +36,11 @@ def label(polarity: Column, threshold: float = NEUTRAL_BAND) -> Column:
     )
 
 
+def rated_label(stars: Column) -> Column:
+    """The label that a rating implies: three stars are neutral."""
+    return label(stars - 3, threshold=0)
+
+
 def with_mentions(
     reviews: DataFrame, lexicon: DataFrame, inline_words: int = INLINE_WORDS
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def with_mentions(
 
 def _with_own_entries(reviews: DataFrame, text_words: Column, lexicon: DataFrame) -> DataFrame:
     """Give each review, as the map ``_own``, the lexicon entries of the words that it uses."""
-    keyed = reviews.withColumn("_digest", F.unhex(F.sha2("review_text", 256)))
+    keyed = reviews.withColumn("_digest", digest(F.col("review_text")))
     used = keyed.select("_digest", F.explode(F.array_distinct(text_words)).alias("word"))
     own = (
         lookup(used, lexicon, "word", "inner")
@@ -160,3 +165,32 @@ def top_opinion_words(reviews: DataFrame, lexicon: DataFrame, top: int = 10) ->
     return usage.select(
         "rating", rank.alias("word_rank"), "word", "n_reviews", "mentions", "negated", "avg_score"
     ).where(F.col("word_rank") <= top)
+
+
+def rating_mismatches(scored: DataFrame) -> DataFrame:
+    """The reviews whose text says the opposite of their stars, for a person to look at."""
+    sentiment = F.col("sentiment")
+    rated = rated_label(F.col("rating"))
+    return scored.where((sentiment != rated) & (sentiment != "neutral") & (rated != "neutral"))
+
+
+def lexicon_candidates(
+    reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 20, min_shift: float = 0.5
+) -> DataFrame:
+    """Words that the lexicon lacks although the reviews that use them are rated unusually.
+
+    ``rating_shift`` is the mean rating of those reviews minus that of all reviews, in stars.
+    """
+    used = F.explode(F.array_distinct(words(F.col("review_text")))).alias("word")
+    listed = lexicon.select("word", F.lit(True).alias("listed"))
+    shift = F.col("avg_rating") - reviews.agg(F.avg("rating")).scalar()
+    return (
+        reviews.select("rating", used)
+        .groupBy("word")
+        .agg(F.count("*").alias("n_reviews"), F.avg("rating").alias("avg_rating"))
+        .withColumn("rating_shift", shift)
+        .where((F.col("n_reviews") >= min_reviews) & (F.abs("rating_shift") >= min_shift))
+        .join(listed, "word", "left")
+        .where(F.col("listed").isNull() & ~is_negation(F.col("word")))
+        .drop("listed")
+    )

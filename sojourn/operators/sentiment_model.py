@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sojourn import scratch
 from sojourn.functions.text import is_negation, words
+from sojourn.operators.sentiment import rated_label
 
 # By class number. Ties go to the first class, so a model that has seen nothing answers neutral.
 CLASSES = ["neutral", "negative", "positive"]
@@ -23,8 +24,7 @@ HOLD_OUT_EVERY = 5
 
 def with_targets(reviews: DataFrame) -> DataFrame:
     """Add the ``rated_sentiment`` that the stars imply, and whether the row is ``held_out``."""
-    stars = F.col("rating")
-    rated = F.when(stars <= 2, "negative").when(stars >= 4, "positive").otherwise("neutral")
+    rated = rated_label(F.col("rating"))
     held_out = F.col("review_length") % HOLD_OUT_EVERY == 0
     return reviews.withColumns({"rated_sentiment": rated, "held_out": held_out})
 

@@ -19,8 +19,8 @@ LAST_DAY = datetime.date(2026, 8, 1)
 RESERVATIONS_PER_CLIENT = 3
 PARTY_SIZE_WEIGHTS = {1: 15, 2: 40, 3: 15, 4: 20, 5: 5, 6: 5}
 
-# Up to this many weighted values become one expression. More are joined.
-INLINE_CHOICES = 32
+# Weights that add up to no more than this become part of the plan. Larger ones are joined.
+INLINE_TICKETS = 10_000
 
 
 def draw_lead_days(draws: Draws) -> Column:
@@ -54,7 +54,7 @@ def assign_weighted(
     draws: Draws,
     weights: DataFrame,
     name: str,
-    inline_choices: int = INLINE_CHOICES,
+    inline_tickets: int = INLINE_TICKETS,
 ) -> DataFrame:
     """Add the column ``name`` of ``weights``, drawn in proportion to its whole-number ``weight``.
 
@@ -63,9 +63,9 @@ def assign_weighted(
     cells are equally likely, so the join has no hot key however uneven the weights are.
     """
     positive = weights.where(F.col("weight") > 0).select(name, "weight")
-    few = positive.take(inline_choices + 1)
-    if len(few) <= inline_choices:
-        return rows.withColumn(name, draws.choice(name, dict(few)).cast(weights.schema[name].dataType))
+    few = positive.take(inline_tickets + 1)
+    if sum(weight for _, weight in few) <= inline_tickets:
+        return rows.withColumn(name, draws.choice(name, dict(few), dict(weights.dtypes)[name]))
 
     count, tickets = positive.agg(F.count("*"), F.sum("weight")).first()
 
@@ -92,12 +92,13 @@ def assign_market(
     """Add independent weighted draws of ``destination``, ``nationality`` and ``n_travelers``."""
     rows = assign_weighted(rows, draws, destinations, "destination")
     rows = assign_weighted(rows, draws, nationalities, "nationality")
-    return rows.withColumn("n_travelers", draws.choice("n_travelers", PARTY_SIZE_WEIGHTS))
+    return rows.withColumn("n_travelers", draws.choice("n_travelers", PARTY_SIZE_WEIGHTS, "int"))
 
 
 def with_tariff(rows: DataFrame, destinations: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``base_price`` and ``peak_months`` of each row's destination."""
-    tariffs = destinations.select("destination", "base_price", "peak_months")
+    peak_months = F.array_compact("peak_months").alias("peak_months")
+    tariffs = destinations.select("destination", "base_price", peak_months)
     return lookup(rows, tariffs, "destination", how)
 
 
@@ -128,18 +129,20 @@ def synthesize_reservations(
     draws = Draws(F.col("reservation_id"), seed)
     numbers = destinations.sparkSession.range(1, n + 1)
     keys = numbers.select(format_id("RES", F.col("id"), 6).alias("reservation_id"))
-    parties = with_tariff(assign_market(keys, draws, destinations, nationalities), destinations)
-    arrival = draws.seasonal_day("travel_date", first_day, last_day, F.col("peak_months"))
-    stays = parties.withColumn("travel_date", arrival).withColumns(
+    parties = assign_market(keys, draws, destinations, nationalities).withColumns(
         {
-            "booking_date": F.date_sub("travel_date", draw_lead_days(draws)),
-            "duration_nights": draw_nights(draws),
             "client_id": draw_client_id(draws, F.lit(n)),
             "client_age": draw_age(draws),
+            "duration_nights": draw_nights(draws),
+            "lead_days": draw_lead_days(draws),
+            "price_noise": draw_price_noise(draws),
         }
     )
+    arrival = draws.seasonal_day("travel_date", first_day, last_day, F.col("peak_months"))
+    stays = with_tariff(parties, destinations).withColumn("travel_date", arrival)
     return (
-        with_list_prices(stays, draw_price_noise(draws))
+        with_list_prices(stays, F.col("price_noise"))
+        .withColumn("booking_date", F.date_sub("travel_date", "lead_days"))
         .withColumnsRenamed(
             {"list_price_per_night": "price_per_night", "list_total_price": "total_price"}
         )

@@ -120,20 +120,17 @@ def stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
     stays = reservations.select(
         "reservation_id", *ARRIVAL, "duration_nights", F.explode_outer(touched).alias("block")
     )
-
-    def during(name: str) -> Column:
-        return F.when(day.between(arrival, last_night), F.col(name))
-
+    during = F.filter("days", lambda d: F.unix_date(d["date"]).between(arrival, last_night))
     return (
         splittable_left_join(stays, blocks, ["destination", "block"])
-        .select("reservation_id", "travel_date", "duration_nights", F.inline_outer("days"))
+        .select("reservation_id", "duration_nights", F.inline_outer(during))
         .groupBy("reservation_id", "duration_nights")
         .agg(
-            F.count(during("date")).cast("int").alias("weather_days"),
-            F.avg(during("temp_max")).alias("avg_temp_max"),
-            F.min(during("temp_min")).alias("lowest_temp_min"),
-            F.sum(during("precipitation")).alias("total_precipitation"),
-            F.count_if(during("precipitation") > 0).cast("int").alias("rainy_days"),
+            F.count("date").cast("int").alias("weather_days"),
+            F.avg("temp_max").alias("avg_temp_max"),
+            F.min("temp_min").alias("lowest_temp_min"),
+            F.sum("precipitation").alias("total_precipitation"),
+            F.count_if(F.col("precipitation") > 0).cast("int").alias("rainy_days"),
         )
     )
 

@@ -65,3 +65,10 @@ def forecast_backtest(
 ) -> DataFrame:
     """The straight-trend model's error on each destination's last six complete months."""
     return linear_forecast.backtest(monthly_demand(spark, data_dir, through))
+
+
+def forecast_backtest_changepoint(
+    spark: SparkSession, data_dir: str, through: datetime.date = LAST_COMPLETE_DAY
+) -> DataFrame:
+    """The same backtest for the changing-trend model, which is the one that gets published."""
+    return changepoint_forecast.backtest(monthly_demand(spark, data_dir, through))

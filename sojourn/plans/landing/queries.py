@@ -60,3 +60,8 @@ def union_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every landed file, to spot drift before loading."""
     return landed_files.infer_schemas(feeds.read_landed_files(spark, data_dir))
+
+
+def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a feed delivered again, each with the delivery that it repeats."""
+    return quality.repeated_files(feeds.read_landed_files(spark, data_dir))

@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators.joins import not_stored
@@ -30,7 +30,7 @@ def split_evenly(rows: DataFrame, loads: int) -> list[DataFrame]:
     return [rows.where(span) for span in (landed_at <= bounds[0], *between, landed_at > bounds[-1])]
 
 
-def new_rows(table: Table, rows: DataFrame, key: str) -> DataFrame:
+def new_rows(table: Table, rows: DataFrame, key: Column) -> DataFrame:
     """The rows whose key the table does not hold yet. Adding only these can be repeated safely."""
     return not_stored(rows, table.read(), key) if table.writes() else rows
 

@@ -63,8 +63,9 @@ def update_reservation_months(run: Run, deliveries: Iterable[DataFrame] = ()) ->
             {"load_no": load_no, "travel_month": month_start("travel_date")}
         )
         table = Table(run.spark, run.curated, name, cleaned.schema, partition_by=["travel_month"])
+        added = loads.new_rows(table, cleaned, F.col("reservation_id"))
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
-        table.add(loads.new_rows(table, cleaned, "reservation_id").hint("rebalance", "travel_month"))
+        table.add(added.hint("rebalance", "travel_month"))
     return Published(table)
 
 

@@ -46,6 +46,12 @@ def reservation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reservation_quality(reservations, dimensions.destinations(spark, data_dir))
 
 
+def unknown_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked destination names that are not on record, with the name that was probably meant."""
+    reservations = inputs.reservations(spark, data_dir, "destination", "total_price")
+    return quality.unknown_destinations(reservations, dimensions.destinations(spark, data_dir))
+
+
 def upsert_reservations(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """The current version of every booking, backfilled by merging the feed in successive loads."""
     run = Run.in_scratch(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.text import digest
 from sojourn.operators import cleaning, sentiment, sentiment_model
 from sojourn.plans import loads
 from sojourn.plans.reviews.scorers import Scorer, word_list_polarity
@@ -46,7 +47,7 @@ def update_review_sentiment(run: Run, deliveries: Iterable[DataFrame] = ()) -> P
 def add_new_reviews(run: Run, load: DataFrame, lexicon: DataFrame) -> None:
     """Clean one load and add its new texts to ``reviews_sentiment``. Only those are scored."""
     table = run.table("reviews_sentiment")
-    fresh = loads.new_rows(table, cleaning.clean_reviews(load), "review_text")
+    fresh = loads.new_rows(table, cleaning.clean_reviews(load), digest(F.col("review_text")))
     table.add(sentiment.score_reviews(fresh, lexicon))
 
 

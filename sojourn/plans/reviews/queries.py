@@ -50,6 +50,18 @@ def top_opinion_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.top_opinion_words(inputs.reviews(spark, data_dir), lexicon)
 
 
+def rating_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose text says the opposite of their stars."""
+    mismatches = sentiment.rating_mismatches(inputs.scored_reviews(spark, data_dir))
+    return mismatches.select("review_text", "rating", "polarity", "sentiment")
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words worth adding to the lexicon, going by the ratings of the reviews that use them."""
+    lexicon = dimensions.sentiment_lexicon(spark, data_dir)
+    return sentiment.lexicon_candidates(inputs.reviews(spark, data_dir), lexicon)
+
+
 def incremental_review_sentiment(
     spark: SparkSession, data_dir: str, cut: datetime.datetime = SECOND_RUN_FROM
 ) -> DataFrame:

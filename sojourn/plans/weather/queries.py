@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.operators import weather, weather_payloads
+from sojourn.operators import quality, weather, weather_payloads
 from sojourn.operators.cleaning import READINGS
 from sojourn.operators.weather import ARRIVAL
 from sojourn.plans import inputs
@@ -28,6 +28,11 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_weather(Run.in_scratch(spark, data_dir)).rows
 
 
+def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination, the coverage of its weather record and the doubtful readings in it."""
+    return quality.weather_quality(inputs.weather(spark, data_dir))
+
+
 def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated weather with all fetches merged in, and the fetch behind each changed day."""
     run = Run.in_scratch(spark, data_dir)

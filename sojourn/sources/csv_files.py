@@ -46,51 +46,49 @@ def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",")
     lines: if none does, large files are split over many tasks.
     """
     files = scratch.checkpoint(_describe_files(spark, path))
-    layouts = files.groupBy("header", "traits").agg(F.min("file").alias("file")).collect()
-    traits = {trait for layout in layouts for trait in layout.traits}
-    lines = list(dict.fromkeys(row.header for row in sorted(layouts, key=lambda row: row.file)))
+    kinds = files.groupBy("header", "traits").agg(F.min("file").alias("file")).collect()
+    traits = {trait for kind in kinds for trait in kind.traits}
+    lines = [kind.header for kind in sorted(kinds, key=lambda kind: kind.file)]
     separator = next((s for s in separators if any(s in line for line in lines)), separators[0])
     headers = {line: next(csv.reader([line], delimiter=separator)) for line in lines}
-    names = _distinct_names(headers.values())
-    positions = {line: _positions(names, header) for line, header in headers.items()}
 
-    width = max(map(len, headers.values()), default=1)
-    records = read_fields(spark.read, path, width, separator, _OPEN_QUOTE in traits, _CRLF in traits)
+    widest = max(headers.values(), key=len, default=[""])
+    multi_line, crlf = _OPEN_QUOTE in traits, _CRLF in traits
+    records = read_fields(spark.read, path, widest, separator, multi_line, crlf)
     if _EMPTY_CRLF in traits:
-        # Spark skips such a line in place of the header that follows it.
-        written = [[name or None for name in header] for header in headers.values()]
-        padded = [header + [None] * (width - len(header)) for header in written]
-        records = records.where(
-            ~F.array_contains(constant(padded, "array<array<string>>"), F.col("fields"))
-        )
-    if len(lines) == 1:
+        records = _without_headers(records, headers.values(), len(widest))
+
+    names = _distinct_names(headers.values())
+    positions = {line: _positions(names, header) for line, header in headers.items()}
+    if len(headers) == 1:
         records = records.withColumn("positions", constant(positions[lines[0]], "array<int>"))
     else:
         own = constant(positions, "map<string,array<int>>")[F.col("header")]
         records = lookup(records, files.select("file", own.alias("positions")), "file")
-    columns = (F.get("fields", F.get("positions", n)).alias(name) for n, name in enumerate(names))
-    return records.select(*columns, FILE_TIME)
+    columns = (f"get(fields, positions[{n}]) AS {quoted(name)}" for n, name in enumerate(names))
+    return records.selectExpr(*columns, FILE_TIME)
 
 
 def read_fields(
     reader: DataFrameReader | DataStreamReader,
     path: str | list[str],
-    width: int,
+    header: Sequence[str],
     separator: str = ",",
     multi_line: bool = True,
     crlf: bool = True,
 ) -> DataFrame:
-    """Read each record after a header as ``file``, ``FILE_TIME`` and ``width`` text ``fields``."""
-    names = [f"field_{number}" for number in range(width)]
+    """Read each record as its ``file``, ``FILE_TIME`` and one text in ``fields`` per header name."""
+    if _distinct_names([header]) != list(header):
+        header = [f"field_{number}" for number in range(len(header))]
     rows = reader.options(**_LANDED_OPTIONS).csv(
         path,
-        schema=", ".join(f"{name} string" for name in names),
+        schema=", ".join(f"{quoted(name)} string" for name in header),
         sep=separator,
         header=True,
         escape='"',
         multiLine=multi_line,
     )
-    fields = [F.col(name) for name in names]
+    fields = [F.expr(quoted(name)) for name in header]
     if crlf:
         following = [*fields[1:], F.lit(None)]
         rows = rows.where(~(fields[0].eqNullSafe("\r") & following[0].isNull()))
@@ -139,7 +137,7 @@ def _describe_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
         )
         .groupBy("file")
         .agg(
-            F.rtrim(F.min_by(line, "place"), F.lit("\r")).alias("header"),
+            F.regexp_replace(F.min_by(line, "place"), r"\r\z", "").alias("header"),
             F.concat(*seen).alias("traits"),
         )
         .dropna(subset=["header"])
@@ -161,6 +159,13 @@ def _positions(names: Sequence[str], header: Sequence[str]) -> list[int]:
     return [lowered.index(name.lower()) if name.lower() in lowered else -1 for name in names]
 
 
+def _without_headers(records: DataFrame, headers: Iterable[Sequence[str]], width: int) -> DataFrame:
+    """Drop the headers that Spark let through because it skipped an empty CRLF line instead."""
+    padded = [[name or None for name in names] + [None] * (width - len(names)) for names in headers]
+    is_header = F.array_contains(constant(padded, "array<array<string>>"), F.col("fields"))
+    return records.where(~is_header)
+
+
 def _without_line_end(field: Column, following: Column) -> Column:
     """Take the CR of a CRLF off a record's last field."""
     shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))

@@ -132,7 +132,7 @@ def stream_feed(
     path = f"{landing}/{feed.name}"
     if files.exists(spark, f"{path}.parquet"):
         return reader.schema(feed.schema).parquet(f"{path}.parquet")
-    records = csv_files.read_fields(reader, path, len(feed.columns), feed.separators[0])
+    records = csv_files.read_fields(reader, path, list(feed.columns), feed.separators[0])
     columns = (F.get("fields", number).alias(name) for number, name in enumerate(feed.columns))
     return _conform(records.select(*columns, csv_files.FILE_TIME), feed)
 

@@ -54,8 +54,8 @@ def stream_reservations(
     """Add newly landed bookings to ``reservations``, and update the given summaries of it."""
 
     def take_in(batch: DataFrame) -> None:
-        table = run.table("reservations")
-        table.add(loads.new_rows(table, cleaning.clean_reservations(batch), "reservation_id"))
+        table, cleaned = run.table("reservations"), cleaning.clean_reservations(batch)
+        table.add(loads.new_rows(table, cleaned, F.col("reservation_id")))
 
     return _follow(run, pace, feeds.RESERVATIONS, take_in, keep_current)
 

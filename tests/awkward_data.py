@@ -140,6 +140,10 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "weather": [(day(), reading(), reading(), reading(), pick(PLACES)) for _ in range(300)],
         "weather_payloads": [(n, pick(PLACES[:-1]), pick(TIMES), payload()) for n in range(200)],
         "tourism_stats": lines + lines[:2] + [(None,) * 10],
+        "landing_files": [
+            (n, pick(["reviews", "weather"]), "f.csv", pick(TIMES), pick(["", "a,b\n", "a,b\n1,2"]))
+            for n in range(20)
+        ],
         "destinations": [
             ("Fes", 3, 381, [2, 3], 34.0, -5.0),
             ("Agadir", 1, 400, [], 30.4, -9.6),

@@ -84,6 +84,21 @@ def test_the_backtest_never_sees_its_last_six_months(spark, data_dir):
     assert_same_rows(tuples(queries.forecast_backtest(spark, data_dir)), expected)
 
 
+def test_the_changing_trend_is_backtested_like_a_forecast_made_earlier(spark, sample_dir):
+    series = {name: y for name, _, y in histories(sample_dir, 18, datetime.date(2026, 7, 31))}
+    earlier = series_of(spark, **{name: y[:-6] for name, y in series.items()})
+    forecast = changepoint_forecast.forecast(earlier).orderBy("ds").collect()
+    expected = []
+    for name, y in series.items():
+        yhat, lower, upper = np.array([row[1:4] for row in forecast if row.destination == name]).T
+        errors, naive = yhat - y[-6:], np.subtract(y[-6:], y[-18:-12])
+        scores = (np.abs(errors).mean(), errors.mean(), np.abs(naive).mean())
+        covered = int(((lower - 1e-6 <= y[-6:]) & (y[-6:] <= upper + 1e-6)).sum())
+        expected.append((name, len(y) - 6, sum(y[-6:]), *scores, covered))
+    assert_same_rows(tuples(queries.forecast_backtest_changepoint(spark, sample_dir)), expected)
+    assert sum(row[3] for row in expected) < sum(row[5] for row in expected)
+
+
 def test_the_changing_trend_stays_near_the_straight_one(spark, data_dir):
     rows = {(r.destination, r.ds): r for r in queries.forecast_demand(spark, data_dir).collect()}
     difference = size = 0.0

@@ -38,16 +38,24 @@ def test_weighted_draws_follow_the_weights_independently(spark, sample_dir):
     assert_in_proportion([(row.nationality, row.n_travelers) for row in rows], pairs)
 
 
-def test_a_joined_weight_table_draws_like_an_inline_one(spark):
-    weights = {f"place {n}": n % 7 - 1 for n in range(60)} | {"é": 2**31 - 1, "😀": 2**30, "￿": 9}
+def drawn_places(spark, weights, **options):
+    table = spark.createDataFrame(list(weights.items()), "place string, weight int")
     keys, draws = spark.range(20_000), Draws(F.col("id"), 42)
-    for listed in (weights, {name: weight for name, weight in weights.items() if weight < 10}):
-        table = spark.createDataFrame(list(listed.items()), "place string, weight int")
-        inline, joined = (
-            tuples(synthetic.assign_weighted(keys, draws, table, "place", most)) for most in (100, 3)
-        )
-        assert_same_rows(joined, inline)
-        assert_in_proportion([row[1] for row in joined], {n: w for n, w in listed.items() if w > 0})
+    return tuples(synthetic.assign_weighted(keys, draws, table, "place", **options))
+
+
+def test_a_joined_weight_table_draws_like_an_inline_one(spark):
+    weights = {f"place {n}": n % 7 - 1 for n in range(60)} | {"é": 400, "😀": 30, "\uffff": 9}
+    joined = drawn_places(spark, weights, inline_tickets=3)
+    assert_same_rows(joined, drawn_places(spark, weights))
+    assert_in_proportion([row[1] for row in joined], {n: w for n, w in weights.items() if w > 0})
+
+
+def test_weights_may_add_up_beyond_32_bits(spark):
+    weights = {"a": 2**31 - 1, "b": 1, "c": 2**31 - 1, "d": 2**30}
+    drawn = drawn_places(spark, weights)
+    assert len(drawn) == 20_000
+    assert_in_proportion([row[1] for row in drawn], weights)
 
 
 def test_nothing_is_drawn_without_a_positive_weight(spark):
