@@ -85,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
         ("query", catalog.QUERIES, data, _run_query),
     ):
         group = commands.add_parser(name, help=_summary(handler))
-        _add_functions(group.add_subparsers(required=True, metavar="NAME"), functions, parent, handler)
+        members = group.add_subparsers(required=True, metavar="NAME")
+        _add_functions(members, functions, parent, handler)
 
     profile = commands.add_parser("profile", help=_summary(_profile))
     profile.add_argument("path", help="a Parquet table, or headed CSV files with --csv")

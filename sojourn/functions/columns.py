@@ -17,6 +17,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, shielded from filters on it. Use it as a whole output column.
+
+    To push a filter down, Spark copies a column's expression to every place that uses it, even
+    into a loop over an array. It cannot push a filter below a generator, here of a single row.
+    """
+    return F.explode(F.array(costly))
+
+
 def is_finite(number: Column) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return F.abs(number) < math.inf

@@ -17,7 +17,7 @@ def words(text: Column) -> Column:
 
 
 def is_negation(word: Column) -> Column:
-    """Whether a lower-case word is ``no``, ``not``, ``never`` or ends in ``n't``; false for null."""
+    """Whether a lower-case word is no, not or never, or ends in n't. False for null."""
     return (word.isin("no", "not", "never") | word.endswith("n't")).eqNullSafe(True)
 
 

@@ -96,7 +96,8 @@ def booking_pace(reservations: DataFrame, days_before: Sequence[int] = PACE_DAYS
         F.array(*(F.count_if(notice >= days) for days in days_before)).alias("booked"),
         F.count("*").alias("final_count"),
     )
-    year_before = Window.partitionBy("destination").orderBy(month_number("ds")).rangeBetween(-12, -12)
+    by_month = Window.partitionBy("destination").orderBy(month_number("ds"))
+    year_before = by_month.rangeBetween(-12, -12)
     return (
         months.withColumn("booked_last_year", F.first("booked").over(year_before))
         .select("*", F.posexplode(F.lit(list(days_before))).alias("place", "days_before"))

@@ -50,7 +50,7 @@ def monthly_demand(reservations: DataFrame, through: datetime.date | None = None
 
 
 def with_history(monthly: DataFrame, min_months: int = MIN_HISTORY_MONTHS) -> DataFrame:
-    """Keep the series of at least ``min_months``; add their length and each month's ``t`` from 0."""
+    """Keep the series of at least ``min_months``. Add their length and a month count ``t``."""
     series = Window.partitionBy("destination")
     return monthly.withColumns(
         {

@@ -92,7 +92,7 @@ def refine(
         for place, number in enumerate(list(moving)):
             found = {slot: position for clustering, slot, position in means if clustering == place}
             before = centres[number]
-            after = np.array([_settled(old, found.get(slot, old)) for slot, old in enumerate(before)])
+            after = np.array([_settled(old, found.get(n, old)) for n, old in enumerate(before)])
             emptied = len(found) < len(before)
             if not emptied:
                 occupied[number] = before
@@ -149,7 +149,7 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
         .collect()
     )
     sizes, costs, means, variances = (
-        [[c[name] for c in clusters if c.clustering == number] for number in range(len(clusterings))]
+        [[c[name] for c in clusters if c.clustering == n] for n in range(len(clusterings))]
         for name in ("size", "cost", "mean", "variance")
     )
 
@@ -159,7 +159,8 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
     to_clusters = F.zip_with(to_means, _flat(variances)[clustering], lambda a, b: a + b)
     size = _flat(sizes)[clustering][own]
     distances = (
-        _with_distances(assigned.select(*coordinates, clustering, own, own_means), coordinates, slots)
+        assigned.select(*coordinates, clustering, own, own_means)
+        .transform(_with_distances, coordinates, slots)
         .withColumn("to_clusters", to_clusters)
         .select(
             clustering,

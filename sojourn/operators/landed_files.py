@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions import csv_text
+from sojourn.functions.columns import evaluated_once
 from sojourn.functions.parsing import parse_as, parse_date, parse_double, parse_integer
 from sojourn.operators.official_stats import parse_figure
 
@@ -71,7 +72,7 @@ def read_stats(files: DataFrame) -> DataFrame:
     """One row of overnight stays per named province and year column of its own file."""
 
     def years(header: Column) -> Column:
-        columns = F.transform(header, lambda name, i: F.struct(name.alias("year"), i.alias("place")))
+        columns = F.transform(header, lambda h, i: F.struct(h.alias("year"), i.alias("place")))
         return F.filter(columns, lambda c: (c["place"] > 0) & c["year"].rlike(r"\A\d{4}\z"))
 
     return (
@@ -90,7 +91,8 @@ def read_stats(files: DataFrame) -> DataFrame:
 def infer_schemas(files: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits every one of its values."""
     is_stats = F.col("feed") == STATS_FEED
-    records = _records(files.where(is_stats), ";").unionByName(_records(files.where(~is_stats), ","))
+    stats, others = _records(files.where(is_stats), ";"), _records(files.where(~is_stats), ",")
+    records = stats.unionByName(others)
     in_body = F.col("record_no") > 0
     cell = F.get("fields", "place")
     cells = records.select("*", F.posexplode("header").alias("place", "column_name")).withColumn(
@@ -156,5 +158,5 @@ def _records(
         headed = headed.withColumn("header", digest(F.col("header")))
     numbered = F.posexplode(csv_text.records(text, separator)).alias("record_no", "record")
     return headed.select("file_id", "feed", "header", numbered).withColumn(
-        "fields", csv_text.fields(F.col("record"), separator)
+        "fields", evaluated_once(csv_text.fields(F.col("record"), separator))
     )

@@ -167,7 +167,7 @@ def weather_quality(weather: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count("date").alias("n_days"),
         (F.count("date") / span).alias("coverage"),
-        F.count_if(F.col("temp_min").isNull() | F.col("precipitation").isNull()).alias("incomplete"),
+        F.count_if(F.isnull("temp_min") | F.isnull("precipitation")).alias("incomplete"),
         F.count_if(F.col("temp_min") > F.col("temp_max")).alias("swapped"),
         F.count_if(F.col("precipitation") < 0).alias("negative_rain"),
     )

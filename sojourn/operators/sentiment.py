@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import constant
+from sojourn.functions.columns import constant, evaluated_once
 from sojourn.functions.text import digest, is_negation, words
 from sojourn.operators.joins import lookup
 
@@ -59,7 +59,7 @@ def with_mentions(
         reviews = _with_own_entries(reviews, text_words, lexicon)
         mentions = _mentions(lambda word: F.col("_own")[word])
     tokenized = reviews.withColumn("_words", text_words)
-    return tokenized.withColumn("mentions", mentions).drop("_words", "_own")
+    return tokenized.withColumn("mentions", evaluated_once(mentions)).drop("_words", "_own")
 
 
 def _with_own_entries(reviews: DataFrame, text_words: Column, lexicon: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def top_opinion_words(reviews: DataFrame, lexicon: DataFrame, top: int = 10) ->
     With a review's mentions sorted, the first of each word counts the review. No text and no
     review key has to be shuffled for a distinct count.
     """
-    ordered = with_mentions(reviews, lexicon).select("rating", F.sort_array("mentions").alias("all"))
+    ordered = with_mentions(reviews, lexicon).withColumn("all", F.sort_array("mentions"))
 
     def mark_first(mention: Column, place: Column) -> Column:
         repeats = F.get("all", place - 1)["word"].eqNullSafe(mention["word"])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn import scratch
+from sojourn.functions.columns import evaluated_once
 from sojourn.functions.text import is_negation, words
 from sojourn.operators.sentiment import rated_label
 
@@ -77,4 +78,4 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
         return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
     tokenized = reviews.withColumn("_terms", words(F.col("review_text")))
-    return tokenized.withColumn("_terms", F.transform("_terms", term))
+    return tokenized.withColumn("_terms", evaluated_once(F.transform("_terms", term)))

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.columns import evaluated_once
 from sojourn.functions.parsing import parse_date
 
 # The service's array names for the days and for each reading.
@@ -55,8 +56,7 @@ def classify(payloads: DataFrame) -> DataFrame:
     )
     days = F.arrays_zip(*(f"_arrays.{name}" for name in ("date", *READING_ARRAYS)))
     return (
-        # A generator keeps later filters from being pushed below it, which would parse again.
-        payloads.withColumn("_parsed", F.explode(F.array(F.from_json(framed, _SCHEMA, _STRICT_JSON))))
+        payloads.withColumn("_parsed", evaluated_once(F.from_json(framed, _SCHEMA, _STRICT_JSON)))
         .withColumn("_arrays", arrays)
         .withColumn("status", status)
         .withColumn("days", F.when(F.col("status") == "ok", days))

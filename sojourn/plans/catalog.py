@@ -48,9 +48,10 @@ JOBS: dict[str, Callable] = {
     )
 }
 
+_SUBJECTS = (reservations, reviews, weather, stats, segments, demand, landing, synthetic, refresh)
 QUERIES: dict[str, Callable] = {
     name: function
-    for module in (reservations, reviews, weather, stats, segments, demand, landing, synthetic, refresh)
+    for module in _SUBJECTS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
 }

@@ -15,7 +15,7 @@ SAMPLE_ROWS = 5
 
 
 def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw review feed's columns, types, size and missing values. A few rows are logged whole."""
+    """The raw review feed's columns, types, size and missing values. Five rows are logged."""
     raw = feeds.read_feed(spark, data_dir, feeds.REVIEWS)
     for row in raw.take(SAMPLE_ROWS):
         log.info("Sample: %s", row.asDict())

@@ -23,7 +23,8 @@ def publish_reservations(run: Run) -> Published:
     cleaned = cleaning.clean_reservations(run.feed(feeds.RESERVATIONS))
     published = run.publish("reservations", cleaned)
     counts = booking_reports.reservations_by_destination(published.rows)
-    return published.with_reports(by_destination=counts.orderBy(F.desc("reservations"), "destination"))
+    busiest_first = counts.orderBy(F.desc("reservations"), "destination")
+    return published.with_reports(by_destination=busiest_first)
 
 
 def publish_reservation_rejects(run: Run) -> Published:

@@ -28,7 +28,8 @@ def reservations_by_destination(spark: SparkSession, data_dir: str) -> DataFrame
 def reservation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined booking rows: what identifies them, what is checked and why they went."""
     rejects = jobs.publish_reservation_rejects(Run.in_scratch(spark, data_dir)).rows
-    texts = (empty_as_null(F.col(c)).alias(c) for c in ("reservation_id", "client_id", "destination"))
+    names = ("reservation_id", "client_id", "destination")
+    texts = (empty_as_null(F.col(name)).alias(name) for name in names)
     return rejects.select(
         *texts, "duration_nights", "n_travelers", "total_price", "landed_at", "reason"
     )

@@ -65,7 +65,7 @@ def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_review_sentiment(
     spark: SparkSession, data_dir: str, cut: datetime.datetime = SECOND_RUN_FROM
 ) -> DataFrame:
-    """The sentiment table built in two runs that meet at ``cut``, and the run that added each text."""
+    """The sentiment table built in two runs that meet at ``cut``, and which one added a text."""
     run = Run.in_scratch(spark, data_dir)
     table = jobs.update_review_sentiment(run, loads.split_at(run.feed(feeds.REVIEWS), cut)).table
     return table.read_numbered(table.writes(), "run_no").select(

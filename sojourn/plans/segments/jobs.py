@@ -11,7 +11,7 @@ from sojourn.plans.runs import Published, Run
 def publish_client_segments(
     run: Run, k: int = segmentation.SEGMENTS, repeatable: bool = False
 ) -> Published:
-    """Fit segments on the curated reservations; rebuild ``segment_model`` and ``client_segments``."""
+    """Rebuild ``client_segments`` and its ``segment_model`` from the curated reservations."""
     profiles = scratch.checkpoint(clients.client_profiles(run.table("reservations").read()))
     model = (segmentation.fit_repeatable if repeatable else segmentation.fit)(profiles, k)
     return publish_fitted_segments(run, model, profiles)
@@ -26,7 +26,7 @@ def publish_fitted_segments(run: Run, model: SegmentModel, profiles: DataFrame)
 
 
 def publish_segment_assignments(run: Run) -> Published:
-    """Rebuild ``segment_assignments``: today's clients in the stored segments, without refitting."""
+    """Rebuild ``segment_assignments``: today's clients in the stored segments, with no new fit."""
     profiles = clients.client_profiles(run.table("reservations").read())
     published = run.publish("segment_assignments", assign_from_stored_model(run, profiles))
     moves = published.rows.groupBy("previous_segment", "segment").count()

@@ -5,7 +5,7 @@ WITH documents AS (
 ),
 members AS (
     SELECT *, document -> '$.daily' AS daily,
-        json_extract(daily, ['time', 'temperature_2m_max', 'temperature_2m_min', 'precipitation_sum'])
+        daily -> ['time', 'temperature_2m_max', 'temperature_2m_min', 'precipitation_sum']
             AS arrays
     FROM documents
 )

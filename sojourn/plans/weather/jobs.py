@@ -11,7 +11,7 @@ from sojourn.sources.tables import KeyedTable
 
 
 def ingest_weather(run: Run) -> Published:
-    """Land the stored service answers as CSV files of the weather feed, in place of earlier ones."""
+    """Land the stored service answers as CSV files of the weather feed, replacing earlier ones."""
     readings, unsound = _read_payloads(run)
     published = run.land(feeds.WEATHER, readings.select(*feeds.WEATHER.columns))
     return published.with_reports(unsound=unsound)
@@ -23,7 +23,7 @@ def publish_weather(run: Run) -> Published:
 
 
 def publish_reservations_weather(run: Run) -> Published:
-    """Rebuild ``reservations_weather``: the curated reservations with their arrival day's weather."""
+    """Rebuild ``reservations_weather``: curated reservations with their arrival day's weather."""
     enriched = weather.attach_weather(run.table("reservations").read(), run.table("weather").read())
     published = run.publish("reservations_weather", enriched)
     return published.with_reports(

@@ -37,7 +37,8 @@ def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated weather with all fetches merged in, and the fetch behind each changed day."""
     run = Run.in_scratch(spark, data_dir)
     jobs.publish_weather(run)
-    return jobs.update_current_weather(run).rows.select("destination", "date", *READINGS, "fetch_id")
+    merged = jobs.update_current_weather(run).rows
+    return merged.select("destination", "date", *READINGS, "fetch_id")
 
 
 def reservations_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ SETTINGS = {
 }
 
 
-def create_session(name: str = "sojourn", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "sojourn", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. The master, memory and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
+    return builder.getOrCreate()

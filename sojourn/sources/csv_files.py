@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sojourn import scratch
-from sojourn.functions.columns import constant
+from sojourn.functions.columns import constant, quoted
 from sojourn.operators.joins import lookup
 
 FILE_TIME = "_file_time"
@@ -77,7 +77,7 @@ def read_fields(
     multi_line: bool = True,
     crlf: bool = True,
 ) -> DataFrame:
-    """Read each record as its ``file``, ``FILE_TIME`` and one text in ``fields`` per header name."""
+    """Read each record as its ``file``, ``FILE_TIME`` and as many ``fields`` as ``header`` has."""
     if _distinct_names([header]) != list(header):
         header = [f"field_{number}" for number in range(len(header))]
     rows = reader.options(**_LANDED_OPTIONS).csv(

@@ -35,7 +35,12 @@ SCHEMAS = {
         "precipitation": DOUBLE,
         "destination": TEXT,
     },
-    "weather_payloads": {"fetch_id": LONG, "destination": TEXT, "fetched_at": TIME, "payload": TEXT},
+    "weather_payloads": {
+        "fetch_id": LONG,
+        "destination": TEXT,
+        "fetched_at": TIME,
+        "payload": TEXT,
+    },
     "tourism_stats": dict.fromkeys(["provinces", *YEARS], TEXT),
     "landing_files": {
         "file_id": LONG,
@@ -69,11 +74,11 @@ TIMES = [
     ]
 ]
 ODD_DATES = [None, "", "2024-02-30", "03/02/2024", "2024", " 2024-02-03 ", "2024-2-3T23:00-09:00"]
-FIGURES = [None, "", "  ", "n/a", "1,5", "12.5", "12.0", "1e3", "-310", "0", "+7", "7"]
-FIGURES += ["1 234", "1 234", "9223372036854775807", "9223372036854775808", ".5e1", "5."]
+FIGURES = [None, "", " \u00a0", "n/a", "1,5", "12.5", "12.0", "1e3", "-310", "0", "+7", "7"]
+FIGURES += ["1 234", "1\u202f234", "9223372036854775807", "9223372036854775808", ".5e1", "5."]
 VOCABULARY = ["good", "GOOD", "bad", "okay", "very", "slightly", "pretty", "not", "never", "no"]
 VOCABULARY += ["isn't", "isn’t", "n't", "room", "İyi", "élégant", "good's", "'good'", "😀", "4"]
-GAPS = [" ", " ", " ", ", ", "\n", "\r\n", '"', "\\", "\t", " ", "''", "_"]
+GAPS = [" ", " ", " ", ", ", "\n", "\r\n", '"', "\\", "\t", "\u00a0", "''", "_"]
 
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -95,7 +100,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def booking() -> tuple:
         return (
-            mostly([f"RES{rng.randrange(300)}"], [None, "", "￿", "😀"]),
+            mostly([f"RES{rng.randrange(300)}"], [None, "", "\uffff", "😀"]),
             mostly([f"CLI{rng.randrange(60)}"], [None, ""]),
             pick(PLACES),
             day(),
@@ -125,7 +130,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         if rng.random() < 0.3:
             daily[pick(list(daily))] = pick([None, 4, [], ["5"], [5], [[1]], [True], [None] * days])
         text = json.dumps({"timezone": "UTC", "daily": daily}, indent=pick([None, 1]))
-        return mostly([text], [None, "", "[]", "{}", '{"daily":[]}', text[:-1], text + " x", "null"])
+        unsound = [None, "", "[]", "{}", '{"daily":[]}', text[:-1], text + " x", "null"]
+        return mostly([text], unsound)
 
     bookings = [booking() for _ in range(400)]
     texts = [review() for _ in range(200)]
@@ -136,7 +142,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     return {
         "reservations": bookings + [amended(row) for row in bookings] + bookings[:50],
-        "reviews": [(pick(texts), pick([None, 0, 1, 2, 3, 4, 5, 6]), pick(TIMES)) for _ in range(500)],
+        "reviews": [(pick(texts), pick([None, *range(7)]), pick(TIMES)) for _ in range(500)],
         "weather": [(day(), reading(), reading(), reading(), pick(PLACES)) for _ in range(300)],
         "weather_payloads": [(n, pick(PLACES[:-1]), pick(TIMES), payload()) for n in range(200)],
         "tourism_stats": lines + lines[:2] + [(None,) * 10],

@@ -41,12 +41,13 @@ def test_the_earliest_valid_delivery_survives(spark):
 
 def test_null_and_empty_ids_are_one_reservation(spark):
     raw = bookings(spark, {"reservation_id": None}, {"reservation_id": "", "client_id": "A"})
-    assert tuples(cleaning.clean_reservations(raw).select("reservation_id", "client_id")) == [(None, "A")]
+    kept = cleaning.clean_reservations(raw).select("reservation_id", "client_id")
+    assert tuples(kept) == [(None, "A")]
 
 
 def test_unknown_columns_pass_through_and_break_ties(spark):
     raw = bookings(spark, {}).withColumns(
-        {"sales.channel": F.explode(F.lit(["web", "desk"])), "tags": F.create_map(F.lit("a"), F.lit(1))}
+        {"sales.channel": F.explode(F.lit(["web", "desk"])), "tags": F.expr("map('a', 1)")}
     )
     [row] = cleaning.clean_reservations(raw).collect()
     assert (row["sales.channel"], row.tags) == ("desk", {"a": 1})
@@ -92,7 +93,8 @@ def test_order_repeats_and_partitioning_do_not_matter(spark, awkward_dir, feed,
 def test_a_narrow_clean_equals_the_full_one(spark, awkward_dir, column):
     raw = feeds.read_feed(spark, awkward_dir, feeds.RESERVATIONS)
     narrow = cleaning.clean_reservation_columns(raw, ["reservation_id", column])
-    assert_same_rows(tuples(narrow), tuples(cleaning.clean_reservations(raw).select(narrow.columns)))
+    full = cleaning.clean_reservations(raw)
+    assert_same_rows(tuples(narrow), tuples(full.select(narrow.columns)))
 
 
 def test_rejects_are_kept_as_delivered(spark):

@@ -35,7 +35,8 @@ def test_every_job_runs_in_the_listed_order(run, sojourn):
     landed = {
         "reviews": "Review,Rating\nA very good riad,5\n",
         "tourism_stats": "provinces;2019\nFès;1 000\n",
-        "weather_payloads": f'fetch_id,destination,fetched_at,payload\n1,Fes,2024-03-02,"{payload}"',
+        "weather_payloads": "fetch_id,destination,fetched_at,payload\n"
+        f'1,Fes,2024-03-02,"{payload}"',
     }
     for feed, text in landed.items():
         write_text(f"{run.landing}/{feed}/a.csv", text)
@@ -44,7 +45,8 @@ def test_every_job_runs_in_the_listed_order(run, sojourn):
     current = sojourn("tables", "--curated", run.curated)
     assert "demand_forecast/000001-full" in current
     assert "reviews_sentiment/000001-full" not in current
-    assert "reviews_sentiment/000001-full" in sojourn("tables", "--curated", run.curated, "--superseded")
+    superseded = sojourn("tables", "--curated", run.curated, "--superseded")
+    assert "reviews_sentiment/000001-full" in superseded
 
 
 def test_a_failed_chain_is_reported_in_the_exit_status(run, sojourn):
@@ -73,6 +75,6 @@ def test_a_query_is_shown_or_written_but_never_overwrites(run, sojourn, tmp_path
 
 
 def test_csv_files_are_profiled_with_inferred_types(sojourn, tmp_path):
-    write_text(tmp_path / "new" / "a.csv", "day;price;note\n2024-01-01;9.5;" + "long " * 50 + "end\n")
+    write_text(tmp_path / "new" / "a.csv", f"day;price;note\n2024-01-01;9.5;{'long ' * 50}end\n")
     printed = sojourn("profile", str(tmp_path / "new"), "--csv", ";")
     assert all(word in printed for word in ("date", "double", "string", "long end"))

@@ -29,7 +29,8 @@ def check(spark):
 def test_dates_need_year_month_and_day(check):
     day = datetime.date(2024, 3, 5)
     readable = ["2024-03-05", " 2024-03-05  ", "2024-3-5", "2024-03-05T23:59-11:00", "2024-03-05 x"]
-    unreadable = [None, "", "2024", "2024-03", "2024/03/05", "05-03-2024", "2023-02-29", "0000-01-01"]
+    unreadable = [None, "", "2024", "2024-03", "2024/03/05", "05-03-2024"]
+    unreadable += ["2023-02-29", "0000-01-01"]
     unreadable += ["+2024-03-05", "12024-03-05", "\t2024-03-05", "2024-03-05\n", "٢٠٢٤-03-05"]
     check(parsing.parse_date, dict.fromkeys(readable, day) | dict.fromkeys(unreadable))
 
@@ -47,10 +48,10 @@ def test_doubles_are_plain_decimal_numbers(check):
 
 
 def test_figures_ignore_all_white_space_and_must_be_whole(check):
-    grouped = dict.fromkeys(["1 234 567", "1\xa0234\xa0567", " 1 234 567\t"], 1234567)
+    grouped = dict.fromkeys(["1 234 567", "1\xa0234\xa0567", " 1\u202f234\u2009567\t"], 1234567)
     whole = {"12.0": 12, "1e3": 1000, "-0.0": 0, "0e99999999999": 0, "1200e-2": 12, "-.5E1": -5}
     extreme = {"-9223372036854775808": -(2**63), "9.223372036854775807e18": 2**63 - 1}
-    junk = [None, "", "n/a", "1,5", "12.5", "1.204.377", "1​234", "9223372036854775808", "1e19"]
+    junk = [None, "", "n/a", "1,5", "12.5", "1.204.377", "1\u200b234", str(2**63), "1e19"]
     junk += ["1." + "0" * 60 + "1", "1e-400", "1e2147483647", "1e99999999999999999999"]
     check(parse_figure, grouped | whole | extreme | dict.fromkeys(junk))
 
@@ -80,7 +81,7 @@ def test_words_are_letters_with_inner_apostrophes(check):
         "Isn’t it GOOD?": ["isn't", "it", "good"],
         "'rock'n'roll' a''b": ["rock'n'roll", "a", "b"],
         "4B très_bien 😀 хорошо": ["b", "très", "bien", "хорошо"],
-        "İyi": ["i̇yi"],
+        "İyi": ["i\u0307yi"],
         None: [],
     }
     check(text.words, cases)

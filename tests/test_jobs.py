@@ -108,7 +108,8 @@ def test_statistics_files_may_bring_later_years(run):
     write_text(f"{run.landing}/tourism_stats/a.csv", "provinces;2020;2019\nFès;1 000;n/d\n;;\n")
     write_text(f"{run.landing}/tourism_stats/b.csv", "provinces;2025\nAl Haouz, sud;5\xa0000\n")
     wide = stats.publish_clean_stats(run)
-    assert_same_rows(tuples(wide.rows), [("Fès", 1000, None, None), ("Al Haouz, sud", None, None, 5000)])
+    converted = [("Fès", 1000, None, None), ("Al Haouz, sud", None, None, 5000)]
+    assert_same_rows(tuples(wide.rows), converted)
     assert ("Fès", "2025", "2019") in tuples(wide.reports["unparsed"])
     figures = stats.publish_official_nights(run).rows.dropna()
     assert_same_rows(tuples(figures), [("Fès", "2020", 1000), ("Al Haouz, sud", "2025", 5000)])
@@ -121,7 +122,7 @@ def test_clean_comma_separated_statistics_are_reshaped_too(run):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_export_is_in_order_when_its_files_are_read_by_name(run, settings, awkward_dir, single_file):
+def test_an_export_is_in_order_when_read_by_file_name(run, settings, awkward_dir, single_file):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     reservations.publish_reservations(Run(run.spark, awkward_dir, run.curated))
     reservations.export_reservations(run, single_file)
@@ -129,7 +130,7 @@ def test_an_export_is_in_order_when_its_files_are_read_by_name(run, settings, aw
     exported = []
     for path in files:
         with path.open(newline="", encoding="utf-8") as file:
-            exported += [(row["reservation_id"], row["destination"]) for row in csv.DictReader(file)]
+            exported += [(r["reservation_id"], r["destination"]) for r in csv.DictReader(file)]
     expected = sorted(tuples(run_sql(awkward_dir, statement("export_reservations_sorted"))))
     assert (len(files) == 1) == single_file
     assert exported == [(row[1] or "", row[3]) for row in expected]
@@ -172,7 +173,8 @@ def test_a_load_writes_only_to_the_months_that_it_changes(run):
 
 
 def test_stored_reviews_are_never_scored_again(run, awkward_dir):
-    first, second = loads.split_at(feeds.read_feed(run.spark, awkward_dir, feeds.REVIEWS), utc(2026, 1, 1))
+    raw = feeds.read_feed(run.spark, awkward_dir, feeds.REVIEWS)
+    first, second = loads.split_at(raw, utc(2026, 1, 1))
     stored = tuples(reviews.update_review_sentiment(run, [first]).rows)
     write_text(f"{run.landing}/sentiment_lexicon/a.csv", "word,polarity,intensity\nroom,-1,1\n")
     updated = tuples(reviews.update_review_sentiment(run, [second, first, second]).rows)

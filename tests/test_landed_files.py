@@ -24,12 +24,18 @@ HEADER = ",".join(landed_files.RESERVATION_FIELDS)
 # Files damaged on purpose, made up for the test.
 DAMAGED = [
     ("reservations", ""),
-    ("reservations", "﻿"),
+    ("reservations", "\ufeff"),
     ("reservations", "\n\r\n"),
     ("reservations", HEADER),
-    ("reservations", f'﻿\r\n{HEADER}\r\nR1,, Fes ,2024-1-2,x, 3 ,2.0,1e2,,"a,b",7,more\r\n \n""'),
-    ("reviews", 'Review,Rating\n"say ""hi"",\r\n\nok\\",5\n\n,\nlone\rreturn, 4 \nshort\na,9999999999'),
-    ("reviews", '﻿"Review","Rating"\r\n"' + 'long ""text"", ' * 8000 + '",1\r\n'),
+    (
+        "reservations",
+        f'\ufeff\r\n{HEADER}\r\nR1,, Fes ,2024-1-2,x, 3 ,2.0,1e2,,"a,b",7,more\r\n \n""',
+    ),
+    (
+        "reviews",
+        'Review,Rating\n"say ""hi"",\r\n\nok\\",5\n\n,\nlone\rreturn, 4 \nshort\na,9999999999',
+    ),
+    ("reviews", '\ufeff"Review","Rating"\r\n"' + 'long ""text"", ' * 8000 + '",1\r\n'),
     ("weather", "temp_max,Date,date,temp_max,\n1,2024-01-01,2024-01-02,2,x\nwarm\n"),
     ("weather", "a,b,c,d,e\n1,3000000000,1,2024-01-01, 1\n-2,4,1e999,2024-02-30,2\n"),
     ("tourism_stats", '2011;2012;note;20134;2013;2012\n"A;B";1 000;x;5;1,5;7;8\n;1;2\nC\n'),
@@ -38,7 +44,8 @@ DAMAGED = [
 
 
 def as_integer(text, bits=32):
-    fits = re.fullmatch(r" *[+-]?[0-9]+ *", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = re.fullmatch(r" *[+-]?[0-9]+ *", text) and -limit <= int(text) < limit
     return int(text) if fits else None
 
 
@@ -60,7 +67,7 @@ def as_figure(text):
     return as_integer(str(int(Decimal(compact))), 64)
 
 
-READ = {"string": lambda text: text or None, "int": as_integer, "double": as_double, "date": as_date}
+READ = {"string": lambda t: t or None, "int": as_integer, "double": as_double, "date": as_date}
 
 
 def cell(record, place):
@@ -80,7 +87,7 @@ def parsed_files(data_dir, feed=None):
     for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist():
         separator = ";" if file["feed"] == "tourism_stats" else ","
         # Python would end a record at a lone CR, so it is hidden while the file is split.
-        text = re.sub("\r(?!\n)", "\0", file["csv_text"].removeprefix("﻿"))
+        text = re.sub("\r(?!\n)", "\0", file["csv_text"].removeprefix("\ufeff"))
         split = csv.reader(io.StringIO(text, newline=""), delimiter=separator)
         records = [[field.replace("\0", "\r") for field in record] for record in split if record]
         if records and feed in (None, file["feed"]):
@@ -154,14 +161,17 @@ def test_folders_of_files_read_like_the_table(spark, data_dir, tmp_path):
         queries.read_stats_files,
         queries.union_weather_files,
     ):
-        from_folders, from_table = (query(spark, str(d)).drop("file_id") for d in (tmp_path, data_dir))
+        from_folders = query(spark, str(tmp_path)).drop("file_id")
+        from_table = query(spark, data_dir).drop("file_id")
         assert_same_rows(tuples(from_folders), tuples(from_table))
 
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(
     files=st.lists(
-        st.lists(st.lists(st.text('a ,;"\\\r\né😀', max_size=6), min_size=1, max_size=4), max_size=5),
+        st.lists(
+            st.lists(st.text('a ,;"\\\r\né😀', max_size=6), min_size=1, max_size=4), max_size=5
+        ),
         min_size=10,
         max_size=30,
     ),

@@ -53,7 +53,8 @@ def test_a_cleaner_shuffles_once_and_drops_repeats_before_that(spark, small_dir,
 
 def test_a_report_scans_only_the_columns_that_decide_it(spark, settings, small_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    [read] = re.findall("ReadSchema: (.*)", executed_plan(QUERIES["monthly_demand"](spark, small_dir)))
+    plan = executed_plan(QUERIES["monthly_demand"](spark, small_dir))
+    [read] = re.findall("ReadSchema: (.*)", plan)
     assert not re.search("nationality|client_age|price_per_night", read)
 
 
@@ -82,15 +83,22 @@ def test_an_input_that_is_used_twice_is_scanned_once(spark, small_dir, name):
 
 
 def test_a_payload_is_parsed_once(spark, small_dir):
-    classified = weather_payloads.classify(feeds.read_feed(spark, small_dir, feeds.WEATHER_PAYLOADS))
+    payloads = feeds.read_feed(spark, small_dir, feeds.WEATHER_PAYLOADS)
+    classified = weather_payloads.classify(payloads)
     for use in (weather_payloads.audit, weather_payloads.unsound, weather_payloads.daily_readings):
         assert executed_plan(use(classified)).count("from_json") == 1
 
 
+def test_a_filter_on_sentiment_does_not_split_the_text_again(spark, small_dir):
+    plan = executed_plan(QUERIES["rating_mismatches"](spark, small_dir))
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_a_dimension_is_broadcast_only_while_small_and_salted_beyond(spark, settings, skewed):
     settings(NO_BROADCAST | NO_COALESCING)
     dimension = spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
-    small, large = (joins.lookup(skewed, dimension, "key", broadcast_bytes=n) for n in (10**6, 10**3))
+    small = joins.lookup(skewed, dimension, "key", broadcast_bytes=10**6)
+    large = joins.lookup(skewed, dimension, "key", broadcast_bytes=10**3)
     assert "BroadcastHashJoin" in executed_plan(small)
     assert "Broadcast" not in executed_plan(large)
     assert largest_share(large) < 0.25
@@ -112,7 +120,8 @@ def test_the_losers_of_a_hot_key_stay_spread_out(settings, skewed):
     settings(NO_COALESCING)
     losers = dedup.all_but_first(skewed, ["key"], ["id"])
     assert largest_share(losers) < 0.25
-    assert_same_rows(tuples(losers) + tuples(dedup.keep_first(skewed, ["key"], ["id"])), tuples(skewed))
+    winners = dedup.keep_first(skewed, ["key"], ["id"])
+    assert_same_rows(tuples(losers) + tuples(winners), tuples(skewed))
 
 
 def test_a_small_load_does_not_shuffle_the_stored_table(spark):

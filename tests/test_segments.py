@@ -55,7 +55,7 @@ def fit_in_memory(profiles: list[tuple]) -> Fitted:
 
 def profiles_of(spark, points):
     rows = [(f"c{number:04d}", *point) for number, point in enumerate(points)]
-    return spark.createDataFrame(rows, "client_id string, " + ", ".join(f"{f} double" for f in FEATURES))
+    return spark.createDataFrame(rows, ["client_id", *FEATURES])
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -182,6 +182,7 @@ def test_equal_starting_centres_keep_their_order(spark):
 
 def test_a_constant_feature_scales_to_zero_despite_rounding(spark):
     means_of_equal_values = [0.1, (0.1 + 0.1 + 0.1) / 3, 0.1]
-    profiles = profiles_of(spark, [[n + 1.0, m, 5.0, 0.0, 1.0] for n, m in enumerate(means_of_equal_values)])
+    points = [[n + 1.0, mean, 5.0, 0.0, 1.0] for n, mean in enumerate(means_of_equal_values)]
+    profiles = profiles_of(spark, points)
     scaled = sorted(Scaling.fit(profiles).apply(profiles).collect())
     assert [row[1:] for row in scaled] == [(z, 0.0, 0.0, 0.0, 0.0) for z in (-1.0, 0.0, 1.0)]

@@ -49,7 +49,8 @@ def test_a_polarity_on_the_threshold_is_neutral(spark, lexicon):
     scored = sentiment.score_reviews(reviews_of(spark, ["okay", "okay okay okay"]), lexicon)
     assert tuples(scored.select("sentiment")) == [("neutral",)] * 2
     labels = (sentiment.label(F.lit(value)) for value in (-0.11, -0.1, 0.0, 0.1, 0.11))
-    assert list(spark.range(1).select(*labels).first()) == ["negative", *["neutral"] * 3, "positive"]
+    expected = ("negative", "neutral", "neutral", "neutral", "positive")
+    assert tuple(spark.range(1).select(*labels).first()) == expected
 
 
 def test_the_end_of_a_long_text_counts(spark, lexicon):
@@ -103,7 +104,8 @@ def test_the_learned_model_beats_the_commonest_label(spark, sample_dir, tmp_path
     assert accuracy > baseline + 0.1
     assert tuple(published.reports["held_out"].first()) == (len(held_out), pytest.approx(accuracy))
 
-    later = sentiment_model.predict(jobs.load_sentiment_model(run), reviews.rows.select("review_text"))
+    saved = jobs.load_sentiment_model(run)
+    later = sentiment_model.predict(saved, reviews.rows.select("review_text"))
     assert dict(later.collect()) == {row.review_text: row.predicted_sentiment for row in rows}
 
 

@@ -1,4 +1,4 @@
-"""The streams end where the batch jobs do, however the files are batched or the stream is stopped."""
+"""The streams end where the batch jobs do, whatever the batches and the stops in between."""
 
 import datetime
 from collections import defaultdict
@@ -40,7 +40,8 @@ def test_streamed_bookings_equal_the_daily_tables(run, awkward_dir):
     for _ in waves(run, awkward_dir, feeds.RESERVATIONS):
         jobs.stream_booking_summaries(run).awaitTermination()
     assert len(run.table("reservations").writes()) == 3
-    assert_matches_sql(run.table("reservations").read(), awkward_dir, statement("clean_reservations"))
+    stored = run.table("reservations").read()
+    assert_matches_sql(stored, awkward_dir, statement("clean_reservations"))
     profiles = summaries.client_profiles().table(run).read().select("client_id", *FEATURES)
     assert_matches_sql(profiles, awkward_dir, statement("client_profiles"))
     booked = [row for row in tuples(run_sql(awkward_dir, statement("monthly_demand"))) if row[2]]
@@ -62,7 +63,7 @@ def test_streamed_reviews_count_once_in_the_month_they_first_landed(run, awkward
 
 
 @pytest.mark.parametrize("summary_written", [False, True])
-def test_a_batch_that_stopped_half_way_is_replayed_without_doubling(run, monkeypatch, summary_written):
+def test_a_half_done_batch_is_replayed_without_doubling(run, monkeypatch, summary_written):
     demand = summaries.monthly_demand()
     land_csv(run, feeds.RESERVATIONS, bookings(run.spark, {}))
     jobs.stream_reservations(run, keep_current=[demand]).awaitTermination()
@@ -96,13 +97,15 @@ def test_a_stream_and_the_daily_job_can_take_turns(run):
 
 
 def test_every_valid_delivery_gets_its_weather_once(run):
-    write_text(f"{run.landing}/weather/a.csv", "date,temp_max,destination\n2024-03-01,21,Fes\n,9,Fes\n")
+    readings = "date,temp_max,destination\n2024-03-01,21,Fes\n,9,Fes\n"
+    write_text(f"{run.landing}/weather/a.csv", readings)
     publish_weather(run)
     for deliveries in ([{}, {}, {"n_travelers": 0}], [{}, {"travel_date": None}]):
         land_csv(run, feeds.RESERVATIONS, bookings(run.spark, *deliveries))
         jobs.stream_deliveries_weather(run).awaitTermination()
     stored = run.spark.read.parquet(jobs.deliveries_weather_path(run))
-    assert_same_rows(tuples(stored.select("travel_date", "temp_max")), [(MARCH, 21.0)] * 3 + [(None, None)])
+    expected = [(MARCH, 21.0)] * 3 + [(None, None)]
+    assert_same_rows(tuples(stored.select("travel_date", "temp_max")), expected)
 
 
 def test_the_monitor_adds_up_a_day_across_batches_and_restarts(run):

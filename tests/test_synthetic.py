@@ -87,7 +87,7 @@ def test_seasonal_dates_favour_the_peak_months(spark, sample_dir):
         own = [row for row in rows if row.destination == place.destination]
         assert all(row.is_peak == (row.drawn_date.month in place.peak_months) for row in own)
         assert_in_proportion([row.drawn_date.month for row in own], months)
-        assert_in_proportion([row.is_peak for row in own], {True: peak_share, False: 1 - peak_share})
+        assert_in_proportion([r.is_peak for r in own], {True: peak_share, False: 1 - peak_share})
 
 
 def test_bounded_draws_are_clipped_and_then_truncated(spark, sample_dir):
@@ -105,7 +105,7 @@ def test_bounded_draws_are_clipped_and_then_truncated(spark, sample_dir):
         assert all(abs((values <= v).mean() - cdf(v + 1)) < margin for v in range(lowest, highest))
     noise, cdf = columns["price_noise"].to_numpy(), NormalDist(1, 0.15).cdf
     assert all(abs((noise <= x).mean() - cdf(x)) < margin for x in np.linspace(0.4, 1.6, 50))
-    correlations = np.corrcoef([columns[name].to_numpy() for name in (*whole_numbers, "price_noise")])
+    correlations = np.corrcoef([noise, *(columns[name].to_numpy() for name in whole_numbers)])
     assert np.abs(correlations - np.eye(4)).max() < 2 * margin
     lead = F.datediff("travel_date", "drawn_booking_date")
     expected = F.when(F.col("travel_date").isNotNull(), F.col("drawn_lead_days"))
