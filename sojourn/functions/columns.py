@@ -2,8 +2,9 @@
 
 import json
 import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +18,13 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], types: dict[str, str]) -> DataFrame:
+    """A few rows as part of the plan, so that Spark knows their size and needs no Python worker."""
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    records = constant([dict(zip(types, row)) for row in rows], f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def evaluated_once(costly: Column) -> Column:
     """The same value, shielded from filters on it. Use it as a whole output column.
 

@@ -99,7 +99,9 @@ def _fit_all(monthly: DataFrame, periods: int, min_months: int, held_out: int =
 
     # The series are tiny beside the work on them. Left to size partitions by their bytes, Spark
     # would fit them all in one task.
-    tasks = int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = monthly.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width // 32)
     series = (
         monthly.groupBy("destination")
         .agg(

@@ -15,17 +15,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn import scratch
+from sojourn.functions.columns import small_table
 from sojourn.operators import kmeans
 from sojourn.operators.clients import FEATURES, MEANS, SCALED, Scaling, is_complete
 
 SEGMENTS = 4
 SEED = 42
 
-_MODEL_SCHEMA = "feature string, mean double, deviation double, centres array<double>"
-_COMPARISON_SCHEMA = (
-    "k int, n_clients bigint, cost double, silhouette double, smallest_segment bigint, "
-    "is_best boolean"
-)
+_MODEL_COLUMNS = {
+    "feature": "string",
+    "mean": "double",
+    "deviation": "double",
+    "centres": "array<double>",
+}
+_COMPARISON_COLUMNS = {
+    "k": "int",
+    "n_clients": "bigint",
+    "cost": "double",
+    "silhouette": "double",
+    "smallest_segment": "bigint",
+    "is_best": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +61,7 @@ class SegmentModel:
         """One row per feature, with its scaling and its coordinate in every centre."""
         coordinates = self.centres.reshape(-1, len(FEATURES)).T.tolist()
         rows = zip(FEATURES, self.scaling.means, self.scaling.deviations, coordinates)
-        return spark.createDataFrame(list(rows), _MODEL_SCHEMA)
+        return small_table(spark, rows, _MODEL_COLUMNS)
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add the nearest ``segment`` and the ``distance`` to it, null for incomplete profiles."""
@@ -116,7 +126,7 @@ def compare_segment_counts(
         (len(q.sizes), sum(q.sizes), q.cost, q.silhouette, min(q.sizes), q is best)
         for q in qualities
     ]
-    return profiles.sparkSession.createDataFrame(rows, _COMPARISON_SCHEMA)
+    return small_table(profiles.sparkSession, rows, _COMPARISON_COLUMNS)
 
 
 @contextmanager

@@ -30,6 +30,12 @@ def daily_arrivals(reservations: DataFrame) -> DataFrame:
     return reservations.groupBy(*ARRIVAL).agg(F.count("*").alias("arrivals"))
 
 
+def on_arrival_days(weather: DataFrame, reservations: DataFrame) -> DataFrame:
+    """The weather of only those destinations and days on which one of the reservations arrives."""
+    days = reservations.select("destination", F.col("travel_date").alias("date")).distinct()
+    return weather.join(days, ["destination", "date"], "left_semi")
+
+
 def attach_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the arrival day's three readings, or nulls. No row is lost or repeated."""
     days = _dated(weather).select("destination", F.col("date").alias("travel_date"), *READINGS)

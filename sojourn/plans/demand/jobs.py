@@ -24,7 +24,7 @@ def publish_demand_forecast(
         forecast = linear_forecast.predict(linear_forecast.fit(monthly), periods)
     else:
         forecast = changepoint_forecast.forecast(monthly, periods)
-    published = run.publish_csv("demand_forecast", forecast)
+    published = run.publish("demand_forecast", forecast)
     history = demand.history_check(reservations).select("destination", "n_months")
     skipped = history.join(published.rows, "destination", "left_anti")
     return published.with_reports(skipped=skipped.orderBy(F.desc("n_months"), "destination"))

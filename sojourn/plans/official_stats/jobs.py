@@ -8,7 +8,7 @@ from sojourn.sources import feeds
 def publish_clean_stats(run: Run) -> Published:
     """Rebuild ``tourism_stats_clean``: the wide table as comma-separated plain integers."""
     raw = run.feed(feeds.TOURISM_STATS)
-    published = run.publish_csv("tourism_stats_clean", official_stats.normalize(raw))
+    published = run.publish("tourism_stats_clean", official_stats.normalize(raw))
     return published.with_reports(unparsed=official_stats.unparsed_rows(raw))
 
 

@@ -2,18 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.plans.refresh import jobs
-from sojourn.plans.runs import Run
-from sojourn.sources.tables import CsvTable, Table
+from sojourn.plans.runs import Published, Run
 
 
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tables of the daily refresh, each with its size and a total to reconcile it by."""
-    run = Run.in_scratch(spark, data_dir)
-    jobs.refresh_curated(run)
+    outcomes = jobs.refresh_curated(Run.in_scratch(spark, data_dir))
     controls = {
         "reservations": F.col("duration_nights"),
         "client_segments": F.when(F.col("segment").isNotNull(), F.col("nb_reservations")),
@@ -21,7 +19,7 @@ def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
         "reviews_sentiment": F.when(F.col("sentiment") == "positive", 1),
     }
     summaries = (
-        _summary(run.table(name), F.zeroifnull(F.sum(control)).alias("control_total"))
+        _summary(outcomes[name].published, F.zeroifnull(F.sum(control)).alias("control_total"))
         for name, control in controls.items()
     )
     return reduce(DataFrame.unionByName, summaries)
@@ -29,14 +27,10 @@ def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the eight published outputs after a full rebuild."""
-    run = Run.in_scratch(spark, data_dir)
-    tables = (
-        CsvTable(spark, run.curated, name) if name == "demand_forecast" else run.table(name)
-        for name in jobs.rebuild_all_outputs(run)
-    )
-    return reduce(DataFrame.unionByName, map(_summary, tables))
+    outcomes = jobs.rebuild_all_outputs(Run.in_scratch(spark, data_dir)).values()
+    return reduce(DataFrame.unionByName, (_summary(outcome.published) for outcome in outcomes))
 
 
-def _summary(table: Table, *totals) -> DataFrame:
-    name = F.lit(table.name).alias("table_name")
-    return table.read().agg(name, F.count("*").alias("row_count"), *totals)
+def _summary(published: Published, *totals: Column) -> DataFrame:
+    name = F.lit(published.table.name).alias("table_name")
+    return published.rows.agg(name, F.count("*").alias("row_count"), *totals)

@@ -1,6 +1,6 @@
 """Jobs that build, update and export the reservation tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from sojourn.operators.ordering import with_running_total
 from sojourn.plans import loads
 from sojourn.plans.runs import Published, Run
 from sojourn.sources import feeds
-from sojourn.sources.tables import KeyedTable, Table
 
 BOOKING_ORDER = ("booking_date", "reservation_id")
 # Spark numbers its files with five digits, so beyond this many their names no longer sort.
@@ -40,30 +39,31 @@ def publish_client_sketches(run: Run) -> Published:
     return run.publish("client_sketches", sketches.client_sketches(reservations))
 
 
-def update_current_bookings(run: Run, deliveries: Iterable[DataFrame] = ()) -> Published:
+def update_current_bookings(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
     """Merge loads into ``current_bookings``, where an amendment replaces the earlier version.
 
     Without ``deliveries`` the landed bookings are the one load.
     """
-    table = KeyedTable(run.spark, run.curated, "current_bookings", merging.BOOKING_KEY)
+    table = run.table("current_bookings")
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
         loads.merge(table, merging.latest_bookings(load), merging.booking_changes)
     return Published(table)
 
 
-def update_reservation_months(run: Run, deliveries: Iterable[DataFrame] = ()) -> Published:
+def update_reservation_months(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
     """Add new reservations to ``reservations_by_month``, partitioned by ``travel_month``.
 
     Only months that gain rows get files, and ``load_no`` tells which load brought a row. Without
     ``deliveries`` the landed bookings are the one load.
     """
+    table = run.table("reservations_by_month")
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
-        name = "reservations_by_month"
-        load_no = F.lit(len(run.table(name).writes()) + 1)
+        load_no = F.lit(len(table.writes()) + 1)
         cleaned = cleaning.clean_reservations(load).withColumns(
             {"load_no": load_no, "travel_month": month_start("travel_date")}
         )
-        table = Table(run.spark, run.curated, name, cleaned.schema, partition_by=["travel_month"])
+        # A partitioned table that has no rows yet has no file to take a schema from.
+        table = run.table(table.name, cleaned.schema)
         added = loads.new_rows(table, cleaned, F.col("reservation_id"))
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         table.add(added.hint("rebalance", "travel_month"))
@@ -73,7 +73,7 @@ def update_reservation_months(run: Run, deliveries: Iterable[DataFrame] = ()) ->
 def export_reservations(run: Run, single_file: bool = False) -> Published:
     """Rebuild ``reservations_export``: CSV files that are in booking order when read by name."""
     reservations = run.table("reservations").read()
-    return run.publish_csv("reservations_export", in_booking_order(reservations, single_file))
+    return run.publish("reservations_export", in_booking_order(reservations, single_file))
 
 
 def in_booking_order(reservations: DataFrame, single_file: bool = False) -> DataFrame:

@@ -77,7 +77,7 @@ def export_reservations_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All curated reservations as exported to CSV in booking order, numbered from 1."""
     rows = inputs.reservations(spark, data_dir, "reservation_id", *cleaning.BOOKING_COLUMNS)
     run = Run.in_scratch(spark, data_dir)
-    export = run.publish_csv("reservations_export", jobs.in_booking_order(rows))
+    export = run.publish("reservations_export", jobs.in_booking_order(rows))
     return jobs.number_exported_rows(export.rows)
 
 

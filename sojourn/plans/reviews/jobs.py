@@ -1,7 +1,7 @@
 """Jobs that build the review tables and label their sentiment."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ def publish_external_sentiment(run: Run, scorer: Scorer = word_list_polarity) ->
     return _with_sentiment_reports(run.publish("reviews_sentiment", scored))
 
 
-def update_review_sentiment(run: Run, deliveries: Iterable[DataFrame] = ()) -> Published:
+def update_review_sentiment(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
     """Score and add the texts that ``reviews_sentiment`` does not hold yet.
 
     Stored rows never change. Without ``deliveries`` the landed reviews are the one load.

@@ -4,10 +4,23 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sojourn import scratch
 from sojourn.sources.feeds import Feed, generated_files, read_feed
-from sojourn.sources.tables import CsvTable, Table
+from sojourn.sources.tables import CsvTable, KeyedTable, Table
+
+# The curated tables that are not plain Parquet.
+CSV_TABLES = ("demand_forecast", "reservations_export", "tourism_stats_clean")
+PARTITIONED_TABLES = {"reservations_by_month": ["travel_month"]}
+KEYED_TABLES = {
+    "client_profiles": ["client_id"],
+    "current_bookings": ["reservation_id"],
+    "current_weather": ["destination", "date"],
+    "landing_monitor": ["landed_day"],
+    "monthly_demand": ["destination", "ds"],
+    "monthly_sentiment": ["landed_month", "sentiment"],
+}
 
 
 class Published:
@@ -55,17 +68,16 @@ class Run:
         """The raw rows of a landed feed."""
         return read_feed(self.spark, self.landing, feed)
 
-    def table(self, name: str) -> Table:
-        """A curated Parquet table."""
-        return Table(self.spark, self.curated, name)
+    def table(self, name: str, schema: StructType | None = None) -> Table:
+        """The curated table of that name, in the form in which it is stored."""
+        if name in KEYED_TABLES:
+            return KeyedTable(self.spark, self.curated, name, KEYED_TABLES[name])
+        kind = CsvTable if name in CSV_TABLES else Table
+        return kind(self.spark, self.curated, name, schema, PARTITIONED_TABLES.get(name, ()))
 
     def publish(self, name: str, rows: DataFrame) -> Published:
-        """Replace a curated Parquet table."""
-        return self._replace(self.table(name), rows)
-
-    def publish_csv(self, name: str, rows: DataFrame) -> Published:
-        """Replace a curated folder of CSV files."""
-        return self._replace(CsvTable(self.spark, self.curated, name, rows.schema), rows)
+        """Replace a curated table."""
+        return self._replace(self.table(name, rows.schema), rows)
 
     def land(self, feed: Feed, rows: DataFrame) -> Published:
         """Replace the generated CSV files of a landed feed. Delivered files are left alone."""

@@ -7,7 +7,6 @@ from sojourn.operators import cleaning, merging, weather, weather_payloads
 from sojourn.plans import loads
 from sojourn.plans.runs import Published, Run
 from sojourn.sources import feeds
-from sojourn.sources.tables import KeyedTable
 
 
 def ingest_weather(run: Run) -> Published:
@@ -37,7 +36,7 @@ def update_current_weather(run: Run) -> Published:
 
     The table starts as a copy of the curated weather.
     """
-    table = KeyedTable(run.spark, run.curated, "current_weather", merging.WEATHER_KEY)
+    table = run.table("current_weather")
     if not table.writes():
         table.replace(merging.starting_weather(run.table("weather").read()))
     readings, unsound = _read_payloads(run)

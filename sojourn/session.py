@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library callers bring their own."""
+"""Spark sessions. The command line creates one; library callers bring their own."""
 
 from collections.abc import Mapping
 
@@ -26,3 +26,12 @@ def create_session(
     """Start a session. The master, memory and shuffle width are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
     return builder.getOrCreate()
+
+
+def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with some settings changed. ``spark`` keeps its own."""
+    fork = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if fork.conf.get(name, None) != value:
+            fork.conf.set(name, value)
+    return fork

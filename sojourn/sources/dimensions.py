@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.functions.columns import small_table
 from sojourn.sources import feeds
 
 log = logging.getLogger(__name__)
@@ -87,4 +88,4 @@ def _read_or_default(
     if folder and feeds.has_feed(spark, folder, feed):
         return feeds.read_feed(spark, folder, feed)
     log.info("Using the built-in %s.", feed.name)
-    return spark.createDataFrame(default, feed.schema)
+    return small_table(spark, default, feed.columns)

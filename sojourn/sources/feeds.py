@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sojourn.functions.columns import quoted
+from sojourn.functions.columns import quoted, small_table
 from sojourn.sources import csv_files, files
 from sojourn.sources.tables import CsvTable
 
@@ -141,7 +141,7 @@ def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row per landed CSV file: the ``landing_files`` table, or else the feeds' folders."""
     if has_feed(spark, landing, LANDING_FILES):
         return read_feed(spark, landing, LANDING_FILES)
-    landed = spark.createDataFrame([], LANDING_FILES.schema)
+    landed = small_table(spark, [], LANDING_FILES.columns)
     for feed in (RESERVATIONS, REVIEWS, WEATHER, TOURISM_STATS):
         path = f"{landing}/{feed.name}"
         if files.exists(spark, path):

@@ -124,7 +124,7 @@ class CsvTable(Table):
         writer.options(**csv_files.WRITE_OPTIONS).csv(path)
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(**csv_files.READ_BACK_OPTIONS).csv(paths)
+        return reader.options(**csv_files.READ_BACK_OPTIONS).csv(paths, inferSchema=True)
 
 
 class KeyedTable(Table):

@@ -7,7 +7,7 @@ on from a table that the daily job built.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,13 @@ from sojourn.operators.cleaning import RESERVATION_RULES
 from sojourn.plans import loads
 from sojourn.plans.reviews.jobs import add_new_reviews
 from sojourn.plans.runs import Run
+from sojourn.session import fork_session
 from sojourn.sources import dimensions, feeds
-from sojourn.sources.tables import KeyedTable
 from sojourn.streaming import summaries
 from sojourn.streaming.summaries import Summary
 
 LATE_AFTER_DAYS = 7
+MONITOR_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -78,19 +79,21 @@ def stream_review_sentiment(run: Run, pace: Pace = Pace()) -> StreamingQuery:
 def stream_deliveries_weather(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Append every valid booking delivery, with its arrival weather, to ``deliveries_weather``.
 
-    The weather is the curated table as it is when the stream starts.
+    Each batch first narrows the curated weather to its own arrival days, so a small batch does
+    not shuffle that table. Repeats are wanted here, so a replayed batch is known by its label.
     """
+    table = run.table("deliveries_weather")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if label not in (write.label for write in table.writes()[-1:]):
+            needed = weather.on_arrival_days(run.table("weather").read(), batch)
+            table.add(weather.attach_weather(batch, needed), label)
+
     deliveries = RESERVATION_RULES.valid_rows(pace.read(run, feeds.RESERVATIONS)).select(
         "reservation_id", "destination", "travel_date", "total_price", "landed_at"
     )
-    enriched = weather.attach_weather(deliveries, run.table("weather").read())
-    writer = enriched.writeStream.format("parquet").option("path", deliveries_weather_path(run))
-    return pace.start(run, "deliveries_weather", writer)
-
-
-def deliveries_weather_path(run: Run) -> str:
-    """The folder of Spark's own file sink, which ``spark.read.parquet`` reads exactly once."""
-    return f"{run.curated}/deliveries_weather"
+    return pace.start(run, table.name, deliveries.writeStream.foreachBatch(append))
 
 
 def stream_landing_monitor(
@@ -98,8 +101,11 @@ def stream_landing_monitor(
 ) -> StreamingQuery:
     """Keep ``landing_monitor``: per UTC day, all booking rows, the invalid and the late ones.
 
-    The stream's state is one row per day.
+    The stream's state is one row per day. It runs in a session of its own, since Spark would
+    otherwise open a state store for each of the shuffle partitions that the large jobs need.
     """
+    narrow = fork_session(run.spark, {"spark.sql.shuffle.partitions": str(MONITOR_PARTITIONS)})
+    run = replace(run, spark=narrow)
     day = utc_date("landed_at")
     delay = F.datediff(day, "booking_date")
     days = (
@@ -112,16 +118,11 @@ def stream_landing_monitor(
             F.max(delay).alias("max_delay_days"),
         )
     )
-    table = landing_monitor_table(run)
+    table = run.table("landing_monitor")
     writer = days.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.add(batch))
     return pace.start(run, table.name, writer)
 
 
-def landing_monitor_table(run: Run) -> KeyedTable:
-    """The daily figures that ``stream_landing_monitor`` keeps."""
-    return KeyedTable(run.spark, run.curated, "landing_monitor", ["landed_day"])
-
-
 def _follow(
     run: Run,
     pace: Pace,

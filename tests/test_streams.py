@@ -14,6 +14,7 @@ from sojourn.plans.runs import Run
 from sojourn.plans.statements import statement
 from sojourn.plans.weather.jobs import publish_weather
 from sojourn.sources import feeds
+from sojourn.sources.tables import Table
 from sojourn.streaming import jobs, summaries
 from tests.helpers import (
     assert_matches_sql,
@@ -42,10 +43,10 @@ def test_streamed_bookings_equal_the_daily_tables(run, awkward_dir):
     assert len(run.table("reservations").writes()) == 3
     stored = run.table("reservations").read()
     assert_matches_sql(stored, awkward_dir, statement("clean_reservations"))
-    profiles = summaries.client_profiles().table(run).read().select("client_id", *FEATURES)
+    profiles = run.table("client_profiles").read().select("client_id", *FEATURES)
     assert_matches_sql(profiles, awkward_dir, statement("client_profiles"))
     booked = [row for row in tuples(run_sql(awkward_dir, statement("monthly_demand"))) if row[2]]
-    assert_same_rows(tuples(summaries.monthly_demand().table(run).read().drop("revenue")), booked)
+    assert_same_rows(tuples(run.table("monthly_demand").read().drop("revenue")), booked)
 
 
 def test_streamed_reviews_count_once_in_the_month_they_first_landed(run, awkward_dir):
@@ -58,7 +59,7 @@ def test_streamed_reviews_count_once_in_the_month_they_first_landed(run, awkward
         month = row["landed_at"].astimezone(datetime.UTC).date().replace(day=1)
         scores[month, row["sentiment"]].append(row["polarity"])
     expected = [(*key, len(values), sum(values) / len(values)) for key, values in scores.items()]
-    tally = summaries.monthly_sentiment().table(run).read().drop("sum_polarity")
+    tally = run.table("monthly_sentiment").read().drop("sum_polarity")
     assert_same_rows(tuples(tally), expected)
 
 
@@ -103,18 +104,36 @@ def test_every_valid_delivery_gets_its_weather_once(run):
     for deliveries in ([{}, {}, {"n_travelers": 0}], [{}, {"travel_date": None}]):
         land_csv(run, feeds.RESERVATIONS, bookings(run.spark, *deliveries))
         jobs.stream_deliveries_weather(run).awaitTermination()
-    stored = run.spark.read.parquet(jobs.deliveries_weather_path(run))
+    stored = run.table("deliveries_weather").read()
     expected = [(MARCH, 21.0)] * 3 + [(None, None)]
     assert_same_rows(tuples(stored.select("travel_date", "temp_max")), expected)
 
 
+def test_a_replayed_batch_of_deliveries_is_not_appended_again(run, monkeypatch):
+    write_text(f"{run.landing}/weather/a.csv", "date,temp_max,destination\n2024-03-01,21,Fes\n")
+    publish_weather(run)
+    land_csv(run, feeds.RESERVATIONS, bookings(run.spark, {}, {}))
+    add = Table.add
+
+    def add_and_stop(*arguments):
+        add(*arguments)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "add", add_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            jobs.stream_deliveries_weather(run).awaitTermination()
+    jobs.stream_deliveries_weather(run).awaitTermination()
+    assert run.table("deliveries_weather").read().count() == 2
+
+
 def test_the_monitor_adds_up_a_day_across_batches_and_restarts(run):
     on_time, late = {"landed_at": utc(2024, 2, 27, 23, 59)}, {"landed_at": utc(2024, 2, 28)}
     landings = [[on_time, late], [late | {"total_price": None}, late | {"booking_date": "?"}]]
     for deliveries in landings:
         land_csv(run, feeds.RESERVATIONS, bookings(run.spark, *deliveries).coalesce(2))
         jobs.stream_landing_monitor(run, jobs.Pace(files_per_batch=1)).awaitTermination()
-    days = jobs.landing_monitor_table(run).read().withColumn("landed_day", F.day("landed_day"))
+    days = run.table("landing_monitor").read().withColumn("landed_day", F.day("landed_day"))
     assert_same_rows(tuples(days), [(27, 1, 0, 0, 7), (28, 3, 1, 2, 8)])
 
 
