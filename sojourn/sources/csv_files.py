@@ -32,8 +32,8 @@ READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "null
 
 # With LF as the only separator Spark leaves line breaks inside quotes as they were written.
 _LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "lineSep": "\n"}
-# What a raw line can show about its file.
-_OPEN_QUOTE, _CRLF, _EMPTY_CRLF = "open quote", "CRLF", "empty CRLF line"
+# The traits of a file that change how it must be read.
+_MULTI_LINE, _CRLF, _EMPTY_START = "multi-line", "CRLF", "empty start"
 
 
 def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",") -> DataFrame:
@@ -53,9 +53,9 @@ def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",")
     headers = {line: next(csv.reader([line], delimiter=separator)) for line in lines}
 
     widest = max(headers.values(), key=len, default=[""])
-    multi_line, crlf = _OPEN_QUOTE in traits, _CRLF in traits
+    multi_line, crlf = _MULTI_LINE in traits, _CRLF in traits
     records = read_fields(spark.read, path, widest, separator, multi_line, crlf)
-    if _EMPTY_CRLF in traits:
+    if _EMPTY_START in traits:
         records = _without_headers(records, headers.values(), len(widest))
 
     names = _distinct_names(headers.values())
@@ -120,26 +120,32 @@ def read_whole_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def _describe_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per file that has any text: its ``header`` line and the ``traits`` of its lines."""
+    """One row per file that has any text, with its ``header`` line and its ``traits``."""
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    traits = {_OPEN_QUOTE: quotes % 2 == 1, _CRLF: line.endswith("\r"), _EMPTY_CRLF: line == "\r"}
-    seen = (F.collect_set(F.when(shows, trait)) for trait, shows in traits.items())
     # A split is read from start to end by one task, so the rising id orders its lines.
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.options(**_LANDED_OPTIONS).text(path)
+    lines = lines.select(line, F.col("_metadata.file_path").alias("file"), place.alias("place"))
+
+    def first_line_but(*skipped: str) -> Column:
+        return F.min_by(line, F.when(~line.isin(*skipped), F.col("place")))
+
+    def on_any_line(holds: Column) -> Column:
+        # With a set among the aggregates, Spark hashes the lines by file and does not sort them.
+        return F.array_contains(F.collect_set(holds), True)
+
+    header = first_line_but("", "\r")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    multi_line = on_any_line(quotes % 2 == 1)
+    traits = {
+        _MULTI_LINE: multi_line,
+        _CRLF: header.endswith("\r") | (on_any_line(line.endswith("\r")) & ~multi_line),
+        _EMPTY_START: first_line_but("") == "\r",
+    }
+    shown = F.array_compact(F.array(*(F.when(holds, trait) for trait, holds in traits.items())))
     return (
-        spark.read.options(**_LANDED_OPTIONS)
-        .text(path)
-        .select(
-            line,
-            F.col("_metadata.file_path").alias("file"),
-            F.when(~line.isin("", "\r"), place).alias("place"),
-        )
-        .groupBy("file")
-        .agg(
-            F.regexp_replace(F.min_by(line, "place"), r"\r\z", "").alias("header"),
-            F.concat(*seen).alias("traits"),
-        )
+        lines.groupBy("file")
+        .agg(F.regexp_replace(header, r"\r\z", "").alias("header"), shown.alias("traits"))
         .dropna(subset=["header"])
     )
 
