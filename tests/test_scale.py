@@ -126,7 +126,7 @@ def test_the_losers_of_a_hot_key_stay_spread_out(settings, skewed):
 
 def test_a_small_load_does_not_shuffle_the_stored_table(spark):
     stored, load = spark.range(0, 30_000_000, 2), spark.range(6)
-    fresh = joins.not_stored(load, stored, "id")
+    fresh = joins.not_stored(load, stored, F.col("id"))
     assert re.search(r"BroadcastHashJoin[^\n]*LeftSemi", executed_plan(fresh))
     assert sorted(tuples(fresh)) == [(1,), (3,), (5,)]
 
