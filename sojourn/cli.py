@@ -97,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--curated", required=True, help="folder of the published tables")
     tables.add_argument("--superseded", action="store_true", help="list what may be expired")
     tables.set_defaults(handler=_list_tables)
+
+    compact = commands.add_parser("compact", help=_summary(_compact))
+    compact.add_argument("table", help="name of the table")
+    compact.add_argument("--curated", required=True, help="folder of the published tables")
+    compact.set_defaults(handler=_compact)
     return parser
 
 
@@ -178,3 +183,8 @@ def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
         table = Table(spark, options.curated, path.rpartition("/")[2])
         for write in table.superseded() if options.superseded else table.writes():
             print(f"{table.name}\t{write.path}")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a table that many loads have added to into one folder."""
+    Run(spark, landing="", curated=options.curated).table(options.table).compact()

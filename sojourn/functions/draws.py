@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sojourn.functions import pricing
-from sojourn.functions.columns import constant
+from sojourn.functions.literals import constant
 
 _MANTISSA_BITS = 52
 

@@ -5,9 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.functions.columns import quoted
+from sojourn.operators.joins import lookup
 
 _FINAL = -1
+# Repeated keys can be a tenth of all rows, so they are copied fewer times than a dimension is.
+_REPEAT_SALTS = 8
 
 
 def ascending(names: Iterable[str]) -> list[str]:
@@ -24,6 +28,18 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return rows.withColumn("_place", _place(key, order)).where("_place = 1").drop("_place")
 
 
+def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and at most a few others.
+
+    A first pass counts 64-bit hashes of the keys. An audit of repeats can then leave out the
+    great majority of rows before it sorts or shuffles them in full.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    repeats = scratch.checkpoint(hashed.groupBy("_key_hash").count().where("count > 1"))
+    matched = lookup(hashed, repeats.drop("count"), "_key_hash", "left_semi", salts=_REPEAT_SALTS)
+    return matched.drop("_key_hash")
+
+
 def all_but_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return exactly the rows that ``keep_first`` drops.
 
@@ -33,7 +49,8 @@ def all_but_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """
     place = _place([*key, "_heat"], order)
     return (
-        rows.withColumn("_heat", F.spark_partition_id())
+        maybe_repeated(rows, key)
+        .withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(place == 1, _FINAL).otherwise(F.col("_heat")))
         .withColumn("_place", place)
         .where(f"_heat != {_FINAL} OR _place > 1")

@@ -17,6 +17,7 @@ def lookup(
     key: str,
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join facts to a dimension that is far smaller than they are but may grow with them.
 
@@ -27,8 +28,9 @@ def lookup(
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(SALTS)).cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # The partition goes into the salt so that even identical rows are spread.
+    salted = facts.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 

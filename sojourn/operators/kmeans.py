@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import constant
+from sojourn.functions.literals import constant
 from sojourn.functions.draws import Draws
 
 # One row per centre, one column per coordinate.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.functions.columns import constant, quoted
+from sojourn.functions.columns import quoted
+from sojourn.functions.literals import constant
 from sojourn.functions.parsing import parse_whole_number, remove_white_space
 from sojourn.functions.pricing import guest_nights
 from sojourn.operators.joins import splittable_left_join

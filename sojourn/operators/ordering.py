@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.functions.columns import constant
+from sojourn.functions.literals import constant
 
 
 def with_running_total(

@@ -7,7 +7,7 @@ from sojourn.functions.columns import is_finite, names_where, quoted
 from sojourn.functions.pricing import EXTRA_TRAVELER_RATE
 from sojourn.functions.text import digest
 from sojourn.operators.cleaning import BOOKING_COLUMNS, RESERVATION_RULES, Rules
-from sojourn.operators.dedup import all_but_first, ascending
+from sojourn.operators.dedup import all_but_first, ascending, maybe_repeated
 from sojourn.operators.joins import splittable_left_join
 from sojourn.operators.official_stats import place_key
 
@@ -88,9 +88,9 @@ def reservation_rejects(raw: DataFrame) -> DataFrame:
 
 def conflicting_reservations(raw: DataFrame) -> DataFrame:
     """The reservations whose valid deliveries disagree, and the columns in which they do."""
+    repeated = maybe_repeated(raw.where(F.col("reservation_id") != ""), RESERVATION_RULES.key)
     versions = (
-        RESERVATION_RULES.valid_rows(raw)
-        .where(F.col("reservation_id").isNotNull())
+        RESERVATION_RULES.valid_rows(repeated)
         .groupBy("reservation_id", *BOOKING_COLUMNS)
         .agg(
             F.count("*").alias("deliveries"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.functions.columns import small_table
+from sojourn.functions.literals import small_table
 from sojourn.operators import kmeans
 from sojourn.operators.clients import FEATURES, MEANS, SCALED, Scaling, is_complete
 

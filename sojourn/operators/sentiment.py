@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.columns import constant, evaluated_once
+from sojourn.functions.columns import evaluated_once
+from sojourn.functions.literals import constant
 from sojourn.functions.text import digest, is_negation, words
 from sojourn.operators.joins import lookup
 

@@ -16,12 +16,11 @@ READING_ARRAYS = {
     "temp_min": "temperature_2m_min",
     "precipitation": "precipitation_sum",
 }
-# Variants keep the JSON kinds apart, where typed arrays would read the number 5 as the text "5".
-_ARRAYS = ", ".join(f"{name}: variant" for name in (TIME_ARRAY, *READING_ARRAYS.values()))
-_SCHEMA = f"array<struct<daily: struct<{_ARRAYS}>, end_marker: bigint>>"
+# An array with a reading of the wrong kind becomes null. The days are read as a variant, because
+# an array of strings would take the number 5 for the text "5".
+_READINGS = ", ".join(f"{name}: array<double>" for name in READING_ARRAYS.values())
+_SCHEMA = f"array<struct<daily: struct<{TIME_ARRAY}: variant, {_READINGS}>, end_marker: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXTS = r"^ARRAY<(VOID|STRING)>$"
-_NUMBERS = r"^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -40,17 +39,18 @@ def classify(payloads: DataFrame) -> DataFrame:
     is_json = is_object & (F.json_array_length(framed) == 2)
 
     daily = F.get(parsed, 0)["daily"]
-    kinds = {TIME_ARRAY: _TEXTS} | dict.fromkeys(READING_ARRAYS.values(), _NUMBERS)
-    well_typed = (F.schema_of_variant(daily[name]).rlike(kind) for name, kind in kinds.items())
+    only_texts = F.schema_of_variant(daily[TIME_ARRAY]).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    times = F.when(only_texts, daily[TIME_ARRAY].cast("array<string>"))
     arrays = F.struct(
-        F.transform(daily[TIME_ARRAY].try_cast("array<string>"), parse_date).alias("date"),
-        *(daily[name].try_cast("array<double>").alias(to) for to, name in READING_ARRAYS.items()),
+        F.transform(times, parse_date).alias("date"),
+        *(daily[name].alias(reading) for reading, name in READING_ARRAYS.items()),
     )
+    present = (F.isnotnull(f"_arrays.{name}") for name in ("date", *READING_ARRAYS))
     even = (F.size(f"_arrays.{name}") == F.size("_arrays.date") for name in READING_ARRAYS)
     status = (
         F.when(~is_json.eqNullSafe(True), "not_json")
         .when(daily.isNull(), "no_daily")
-        .when(~reduce(and_, well_typed).eqNullSafe(True), "bad_array")
+        .when(~reduce(and_, present), "bad_array")
         .when(~reduce(and_, even), "uneven")
         .otherwise("ok")
     )

@@ -58,7 +58,7 @@ def update_reservation_months(run: Run, deliveries: Sequence[DataFrame] = ()) ->
     """
     table = run.table("reservations_by_month")
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
-        load_no = F.lit(len(table.writes()) + 1)
+        load_no = F.lit(1 + max((write.number for write in table.writes()), default=0))
         cleaned = cleaning.clean_reservations(load).withColumns(
             {"load_no": load_no, "travel_month": month_start("travel_date")}
         )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sojourn import scratch
-from sojourn.functions.columns import constant, quoted
+from sojourn.functions.columns import quoted
+from sojourn.functions.literals import constant
 from sojourn.operators.joins import lookup
 
 FILE_TIME = "_file_time"

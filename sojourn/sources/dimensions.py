@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.functions.columns import small_table
+from sojourn.functions.literals import small_table
 from sojourn.sources import feeds
 
 log = logging.getLogger(__name__)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sojourn.functions.columns import quoted, small_table
+from sojourn.functions.columns import quoted
+from sojourn.functions.literals import small_table
 from sojourn.sources import csv_files, files
 from sojourn.sources.tables import CsvTable
 

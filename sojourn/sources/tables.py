@@ -93,6 +93,13 @@ class Table:
         """Add ``rows`` to the table without touching its files."""
         self._write(rows, "part", label)
 
+    def compact(self) -> None:
+        """Fold the table's writes into one, with the same rows and the latest label."""
+        rows = self.read()
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self.replace(rows, self.writes()[-1].label)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
@@ -159,7 +166,7 @@ class KeyedTable(Table):
         """Insert or replace the given rows, which must not repeat a key."""
         super().add(rows, label)
         if len(self.writes()) > self.max_parts:
-            self.replace(self.read(), label)
+            self.compact()
 
     def _latest(self, numbered: DataFrame) -> DataFrame:
         return keep_first(numbered, self.key, ["_write DESC"]).drop("_write")

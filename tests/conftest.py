@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests spend their time planning tiny queries, which these two settings speed up.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -7,7 +7,7 @@ import pytest
 
 from sojourn import cli
 from sojourn.plans.catalog import JOBS
-from tests.helpers import write_text
+from tests.helpers import assert_same_rows, tuples, write_text
 
 DAILY = {
     "time": ["2024-03-01"],
@@ -42,6 +42,11 @@ def test_every_job_runs_in_the_listed_order(run, sojourn):
         write_text(f"{run.landing}/{feed}/a.csv", text)
     for name in JOBS:
         assert " rows\n" in sojourn("job", name, *(["--rows", "300"] if "generate" in name else []))
+    for name in ("current_weather", "reservations_by_month"):
+        before = tuples(run.table(name).read())
+        sojourn("compact", name, "--curated", run.curated)
+        assert [write.full for write in run.table(name).writes()] == [True]
+        assert_same_rows(tuples(run.table(name).read()), before)
     current = sojourn("tables", "--curated", run.curated)
     assert "demand_forecast/000001-full" in current
     assert "reviews_sentiment/000001-full" not in current

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import random
 
 import pytest
 
@@ -9,6 +10,7 @@ from sojourn.operators import cleaning, weather, weather_payloads
 from sojourn.sources import feeds
 from tests.helpers import assert_same_rows, bookings, tuples
 
+ARRAYS = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
 SOUND = json.dumps(
     {
         "daily": {
@@ -87,3 +89,47 @@ def test_only_one_complete_strict_json_object_is_sound(spark):
     assert dict(classified.select("payload", "status").collect()) == expected
     readings = {row[:4] for row in tuples(weather_payloads.daily_readings(classified))}
     assert readings == {(datetime.date(2024, 3, 1), 21.0, None, 0.5), (None, 100.0, None, 7.0)}
+
+
+def random_json(rng: random.Random, depth: int = 0):
+    kind = rng.randrange(10 if depth < 3 else 7)
+    if kind < 7:
+        return [None, 1, 2.5, "x", "", True, "NaN"][kind]
+    values = [random_json(rng, depth + 1) for _ in range(rng.randrange(3))]
+    return values if kind < 9 else {rng.choice([*ARRAYS, "daily"]): value for value in values}
+
+
+def damaged_answer(rng: random.Random) -> str:
+    """An answer made up for the test, often with a wrong value or a wrong character in it."""
+    days = rng.randrange(1, 3)
+    daily = {name: ["day" if name == "time" else 1.5] * days for name in rng.sample(ARRAYS, 4)}
+    if rng.random() < 0.4:
+        daily[rng.choice(ARRAYS)][rng.randrange(days)] = random_json(rng)
+    if rng.random() < 0.4:
+        daily[rng.choice([*ARRAYS, "wind"])] = random_json(rng)
+    member = daily if rng.random() < 0.9 else random_json(rng)
+    text = json.dumps({"before": random_json(rng), "daily": member, "after": random_json(rng)})
+    place = rng.randrange(4 * len(text))
+    return text[:place] + rng.choice(["", " ", *']},"\n']) + text[place + 1 :]
+
+
+def status_by_python(text: str) -> str:
+    try:
+        daily = json.loads(text).get("daily")
+    except ValueError:
+        return "not_json"
+    if not isinstance(daily, dict):
+        return "no_daily"
+    for name in ARRAYS:
+        kinds = {type(None), *([str] if name == "time" else [int, float])}
+        if not isinstance(daily.get(name), list) or not set(map(type, daily[name])) <= kinds:
+            return "bad_array"
+    return "ok" if len({len(daily[name]) for name in ARRAYS}) == 1 else "uneven"
+
+
+def test_damaged_answers_are_classified_as_python_would(spark):
+    rng = random.Random(1)
+    answers = spark.createDataFrame([(damaged_answer(rng),) for _ in range(5000)], ["payload"])
+    statuses = dict(weather_payloads.classify(answers).select("payload", "status").collect())
+    assert len(set(statuses.values())) == 5
+    assert statuses == {text: status_by_python(text) for text in statuses}
