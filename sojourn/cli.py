@@ -37,10 +37,13 @@ def _instant(text: str) -> datetime.datetime:
 # A job or query that has a parameter of one of these names gets an option for it.
 _OPTIONS = {
     "cut": {"type": _instant, "help": "where the second load starts, in UTC unless stated"},
+    "first_day": {"type": datetime.date.fromisoformat, "help": "earliest travel date"},
     "fitted_at": {"type": _instant, "help": "fit on what had landed by then"},
     "k": {"type": int, "help": "number of segments"},
+    "last_day": {"type": datetime.date.fromisoformat, "help": "latest travel date"},
     "late_after_days": {"type": int, "help": "days from booking to landing that are not late"},
     "linear": {"action": "store_true", "help": "fit a straight trend"},
+    "min_months": {"type": int, "help": "shortest history that is forecast"},
     "n_loads": {"type": int, "help": "number of successive loads"},
     "periods": {"type": int, "help": "months to forecast"},
     "repeatable": {"action": "store_true", "help": "fit the same segments on any cluster"},

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.literals import constant
 from sojourn.functions.draws import Draws
+from sojourn.functions.literals import constant
 
 # One row per centre, one column per coordinate.
 Centres = np.ndarray
@@ -84,7 +84,7 @@ def refine(
     moving = list(range(len(centres)))
     mean = F.array(*map(F.avg, points.columns))
     # One more pass tells whether the last move left every centre occupied.
-    for _ in range(max_iterations + keep_occupied):
+    for _ in range(max_iterations + 1 if keep_occupied else max_iterations):
         if not moving:
             break
         assigned = assign(points, points.columns, [centres[number] for number in moving])
@@ -136,7 +136,7 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
     Under squared Euclidean distance, a point's mean distance to a cluster is its distance to the
     cluster's mean plus the cluster's variance. The silhouette is exact and needs no pairs.
     """
-    coordinates, slots = points.columns, range(max(map(len, clusterings)))
+    coordinates = points.columns
     assigned = assign(points, coordinates, clusterings)
     clusters = sorted(
         assigned.groupBy("clustering", "nearest")
@@ -152,7 +152,15 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
         [[c[name] for c in clusters if c.clustering == n] for n in range(len(clusterings))]
         for name in ("size", "cost", "mean", "variance")
     )
+    silhouettes = _mean_silhouettes(assigned, coordinates, sizes, means, variances)
+    return [Quality(sum(costs[n]), silhouettes[n], sizes[n]) for n in range(len(clusterings))]
 
+
+def _mean_silhouettes(
+    assigned: DataFrame, coordinates: Sequence[str], sizes: list, means: list, variances: list
+) -> dict[int, float]:
+    """The mean silhouette by clustering. The lists are indexed by clustering, then by cluster."""
+    slots = range(max(map(len, sizes)))
     clustering, own = F.col("clustering"), F.col("nearest")
     own_means = _flat(means)[clustering].alias("_centres")
     to_means = F.array(*(f"to_{slot}" for slot in slots))
@@ -170,5 +178,4 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> list[Quality]
     )
     # A point that is alone in its cluster has no distance within it and counts as 0.
     margin = F.try_divide(F.col("between") - F.col("within"), F.greatest("between", "within"))
-    silhouettes = dict(distances.groupBy(clustering).agg(F.avg(F.zeroifnull(margin))).collect())
-    return [Quality(sum(costs[n]), silhouettes[n], sizes[n]) for n in range(len(clusterings))]
+    return dict(distances.groupBy(clustering).agg(F.avg(F.zeroifnull(margin))).collect())

@@ -107,6 +107,7 @@ def _with_fit(series: DataFrame) -> DataFrame:
 def _prediction() -> tuple[Column, Column]:
     """The expected demand at time ``t`` and half the width of its 80% prediction interval."""
     t = F.col("t")
-    leverage = 1 / F.col("level_months") + (t - F.col("level_time")) ** 2 / F.col("time_spread")
+    remoteness = F.try_divide((t - F.col("level_time")) ** 2, "time_spread")
+    leverage = 1 / F.col("level_months") + remoteness
     yhat = F.col("slope") * t + F.col("month_level")
     return yhat, Z_80 * F.col("residual_sd") * F.sqrt(1 + leverage)

@@ -11,6 +11,7 @@ from sojourn.plans.runs import Published, Run
 def publish_demand_forecast(
     run: Run,
     periods: int = demand.HORIZON_MONTHS,
+    min_months: int = demand.MIN_HISTORY_MONTHS,
     through: datetime.date | None = None,
     linear: bool = False,
 ) -> Published:
@@ -21,9 +22,9 @@ def publish_demand_forecast(
     reservations = run.table("reservations").read()
     monthly = demand.monthly_demand(reservations, through)
     if linear:
-        forecast = linear_forecast.predict(linear_forecast.fit(monthly), periods)
+        forecast = linear_forecast.predict(linear_forecast.fit(monthly, min_months), periods)
     else:
-        forecast = changepoint_forecast.forecast(monthly, periods)
+        forecast = changepoint_forecast.forecast(monthly, periods, min_months)
     published = run.publish("demand_forecast", forecast)
     history = demand.history_check(reservations).select("destination", "n_months")
     skipped = history.join(published.rows, "destination", "left_anti")

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 
 from sojourn import scratch
 from sojourn.operators import clients, segmentation
-from sojourn.operators.segmentation import SegmentModel
+from sojourn.operators.segmentation import SEED, SEGMENTS, SegmentModel
 from sojourn.plans.runs import Published, Run
 
 
 def publish_client_segments(
-    run: Run, k: int = segmentation.SEGMENTS, repeatable: bool = False
+    run: Run, k: int = SEGMENTS, seed: int = SEED, repeatable: bool = False
 ) -> Published:
     """Rebuild ``client_segments`` and its ``segment_model`` from the curated reservations."""
     profiles = scratch.checkpoint(clients.client_profiles(run.table("reservations").read()))
-    model = (segmentation.fit_repeatable if repeatable else segmentation.fit)(profiles, k)
+    if repeatable:
+        model = segmentation.fit_repeatable(profiles, k)
+    else:
+        model = segmentation.fit(profiles, k, seed)
     return publish_fitted_segments(run, model, profiles)
 
 

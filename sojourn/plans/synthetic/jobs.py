@@ -1,5 +1,7 @@
 """A job that makes reservations for demonstrations and load tests."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from sojourn.operators import booking_reports, synthetic
@@ -11,14 +13,20 @@ RESERVATIONS = 25_000
 
 
 def generate_reservations(
-    run: Run, rows: int = RESERVATIONS, seed: int = synthetic.SEED
+    run: Run,
+    rows: int = RESERVATIONS,
+    first_day: datetime.date = synthetic.FIRST_DAY,
+    last_day: datetime.date = synthetic.LAST_DAY,
+    seed: int = synthetic.SEED,
 ) -> Published:
     """Land synthetic reservations as CSV files in booking order, in place of earlier ones."""
     made = synthetic.synthesize_reservations(
         rows,
         dimensions.destinations(run.spark, run.landing),
         dimensions.nationalities(run.spark, run.landing),
-        seed=seed,
+        first_day,
+        last_day,
+        seed,
     )
     landed = run.land(feeds.RESERVATIONS, in_booking_order(made))
     counts = booking_reports.reservations_by_destination(landed.rows)

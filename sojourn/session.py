@@ -1,7 +1,9 @@
 """Spark sessions. The command line creates one; library callers bring their own."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -33,6 +35,7 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session on the same cluster with some settings changed. ``spark`` keeps its own."""
     fork = spark.newSession()
     for name, value in (spark.conf.getAll | dict(settings)).items():
-        if fork.conf.get(name, None) != value:
+        # The settings that a session cannot change belong to the cluster, and are shared anyway.
+        with suppress(AnalysisException):
             fork.conf.set(name, value)
     return fork
