@@ -63,6 +63,7 @@ def nightly_occupancy(reservations: DataFrame) -> DataFrame:
 
     A stay's price is spread evenly over its nights. Stays with the same arrival and length are
     added up first, so the nights are laid out once per kind of stay, not once per reservation.
+    Those of one destination and month meet in one task, which adds up their nights at once.
     """
     nights = F.col("duration_nights")
     alike = (
@@ -75,7 +76,8 @@ def nightly_occupancy(reservations: DataFrame) -> DataFrame:
         )
     )
     return (
-        alike.withColumn("offset", F.explode(F.sequence(F.lit(0), nights - 1)))
+        alike.repartition("destination", month_start("travel_date"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), nights - 1)))
         .groupBy("destination", F.date_add("travel_date", "offset").alias("night"))
         .agg(
             F.sum("stays").alias("stays"),

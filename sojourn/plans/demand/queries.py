@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.operators import changepoint_forecast, demand, linear_forecast
 from sojourn.plans import inputs
-from sojourn.plans.demand import jobs
-from sojourn.plans.reservations.jobs import publish_reservations
+from sojourn.plans.refresh.jobs import rebuild_from_landing
 from sojourn.plans.runs import Run
 from sojourn.sources import dimensions
 
@@ -38,9 +37,7 @@ def destination_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecast: six months per destination from a changing trend and a season."""
-    run = Run.in_scratch(spark, data_dir)
-    publish_reservations(run)
-    return jobs.publish_demand_forecast(run).rows
+    return rebuild_from_landing(Run.in_scratch(spark, data_dir), "demand_forecast").rows
 
 
 def demand_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import datetime
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +10,21 @@ from sojourn.operators.joins import not_stored
 from sojourn.sources.tables import KeyedTable, Table
 
 
-def split_at(rows: DataFrame, cut: datetime.datetime) -> tuple[DataFrame, DataFrame]:
+def split_at(rows: DataFrame, cut: datetime.datetime | Column) -> tuple[DataFrame, DataFrame]:
     """The rows that landed before ``cut``, and all the others."""
-    earlier = F.col("landed_at") < cut
-    return rows.where(earlier), rows.where(~earlier)
+    landed_at = F.col("landed_at")
+    return rows.where(landed_at < cut), rows.where((landed_at >= cut) | landed_at.isNull())
 
 
-def split_evenly(rows: DataFrame, loads: int) -> list[DataFrame]:
+def split_evenly(rows: DataFrame, n_loads: int) -> list[DataFrame]:
     """Cut a backlog into successive loads of about equal size. Equal times stay together."""
-    time = F.unix_micros("landed_at")
-    fractions = [number / loads for number in range(loads + 1)]
-    quantiles = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
-    cuts = sorted(set(quantiles[1:-1]))
-    if not cuts:
-        return [rows]
-    landed_at, bounds = F.col("landed_at"), [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    between = [(landed_at > start) & (landed_at <= end) for start, end in pairwise(bounds)]
-    return [rows.where(span) for span in (landed_at <= bounds[0], *between, landed_at > bounds[-1])]
+    fractions = [number / n_loads for number in range(n_loads)]
+    starts = rows.agg(F.percentile_approx(F.unix_micros("landed_at"), fractions, 100)).first()[0]
+    loads = []
+    for cut in (starts or [])[1:]:
+        load, rows = split_at(rows, F.timestamp_micros(F.lit(cut)))
+        loads.append(load)
+    return [*loads, rows]
 
 
 def new_rows(table: Table, rows: DataFrame, key: Column) -> DataFrame:

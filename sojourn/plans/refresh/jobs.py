@@ -79,6 +79,16 @@ def rebuild_all_outputs(run: Run) -> dict[str, Outcome]:
     return build(run, ALL_OUTPUTS)
 
 
+def rebuild_from_landing(run: Run, name: str) -> Published:
+    """Rebuild one output together with all the outputs that it is built from."""
+    wanted = {name}
+    for output in reversed(ALL_OUTPUTS):
+        if output.name in wanted:
+            wanted.update(output.needs)
+    outcomes = build(run, [output for output in ALL_OUTPUTS if output.name in wanted])
+    return outcomes[name].published or Published(run.table(name))
+
+
 def build(run: Run, outputs: Sequence[Output]) -> dict[str, Outcome]:
     """Build outputs, listed after those they need, and return what became of each.
 

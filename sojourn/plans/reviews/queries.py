@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators import sentiment
 from sojourn.plans import inputs, loads
+from sojourn.plans.refresh.jobs import rebuild_from_landing
 from sojourn.plans.reviews import jobs
 from sojourn.plans.reviews.scorers import Scorer, word_list_polarity
 from sojourn.plans.runs import Run
@@ -22,9 +23,7 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published sentiment table: every curated review with its polarity and label."""
-    run = Run.in_scratch(spark, data_dir)
-    jobs.publish_reviews(run)
-    return jobs.publish_review_sentiment(run).rows
+    return rebuild_from_landing(Run.in_scratch(spark, data_dir), "reviews_sentiment").rows
 
 
 def review_sentiment_external_scorer(

@@ -9,7 +9,7 @@ from sojourn import scratch
 from sojourn.operators import clients, segmentation
 from sojourn.operators.clients import PROFILE_INPUTS, Scaling
 from sojourn.plans import inputs
-from sojourn.plans.reservations.jobs import publish_reservations
+from sojourn.plans.refresh.jobs import rebuild_from_landing
 from sojourn.plans.runs import Run
 from sojourn.plans.segments import jobs
 
@@ -29,9 +29,7 @@ def standardize_client_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segment_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published segment table: every client's profile and one of four segments."""
-    run = Run.in_scratch(spark, data_dir)
-    publish_reservations(run)
-    return jobs.publish_client_segments(run).rows
+    return rebuild_from_landing(Run.in_scratch(spark, data_dir), "client_segments").rows
 
 
 def segment_clients_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that build the weather tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sojourn import scratch
 from sojourn.operators import cleaning, merging, weather, weather_payloads
@@ -46,6 +47,8 @@ def update_current_weather(run: Run) -> Published:
 
 def _read_payloads(run: Run) -> tuple[DataFrame, DataFrame]:
     """Parse once, set ``unsound_weather_payloads`` aside and return the readings and a tally."""
-    classified = scratch.checkpoint(weather_payloads.classify(run.feed(feeds.WEATHER_PAYLOADS)))
+    parsed = weather_payloads.classify(run.feed(feeds.WEATHER_PAYLOADS))
+    still_needed = F.when(F.col("days").isNull(), F.col("payload"))
+    classified = scratch.checkpoint(parsed.withColumn("payload", still_needed))
     unsound = run.publish("unsound_weather_payloads", weather_payloads.unsound(classified))
     return weather_payloads.daily_readings(classified), unsound.rows.groupBy("status").count()

@@ -6,7 +6,7 @@ from sojourn.operators import quality, weather, weather_payloads
 from sojourn.operators.cleaning import READINGS
 from sojourn.operators.weather import ARRIVAL
 from sojourn.plans import inputs
-from sojourn.plans.reservations.jobs import publish_reservations
+from sojourn.plans.refresh.jobs import rebuild_from_landing
 from sojourn.plans.runs import Run
 from sojourn.plans.weather import jobs
 from sojourn.sources import feeds
@@ -43,10 +43,7 @@ def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservations_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of curated reservations with their arrival day's weather."""
-    run = Run.in_scratch(spark, data_dir)
-    publish_reservations(run)
-    jobs.publish_weather(run)
-    return jobs.publish_reservations_weather(run).rows
+    return rebuild_from_landing(Run.in_scratch(spark, data_dir), "reservations_weather").rows
 
 
 def weather_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
