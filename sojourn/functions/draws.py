@@ -16,6 +16,7 @@ from sojourn.functions import pricing
 from sojourn.functions.literals import constant
 
 _MANTISSA_BITS = 52
+_OFF_PEAK_CHANCE = pricing.OFF_PEAK_WEIGHT / pricing.PEAK_WEIGHT
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,17 @@ class Draws:
     key: Column
     seed: int
 
+    def _bits(self, purpose: str) -> Column:
+        return F.xxhash64(self.key, F.xxhash64(F.lit(f"{self.seed}:{purpose}")))
+
     def uniform(self, purpose: str) -> Column:
         """A number strictly between 0 and 1."""
-        hashed = F.xxhash64(F.lit(f"{self.seed}:{purpose}"), self.key)
-        return (F.shiftrightunsigned(hashed, 64 - _MANTISSA_BITS) + 0.5) / 2.0**_MANTISSA_BITS
+        mantissa = F.shiftrightunsigned(self._bits(purpose), 64 - _MANTISSA_BITS)
+        return (mantissa + 0.5) * 2.0**-_MANTISSA_BITS
 
     def below(self, purpose: str, count: Column | int) -> Column:
         """A whole number from 0 to ``count - 1``."""
-        return F.floor(self.uniform(purpose) * count)
+        return F.pmod(self._bits(purpose), F.lit(count))
 
     def exponential(self, purpose: str, mean: float) -> Column:
         """An exponentially distributed number."""
@@ -41,7 +45,9 @@ class Draws:
     def normal(self, purpose: str, mean: float, deviation: float) -> Column:
         """A normally distributed number, by the Box-Muller transform."""
         radius = F.sqrt(self.exponential(f"{purpose}:radius", 2.0))
-        return mean + deviation * radius * F.cos(math.tau * self.uniform(f"{purpose}:angle"))
+        standard = radius * F.cos(math.tau * self.uniform(f"{purpose}:angle"))
+        # It is never null. Saying so lets Spark drop null checks that would draw it again.
+        return mean + deviation * F.zeroifnull(standard)
 
     def day(self, purpose: str, first: datetime.date, last: datetime.date) -> Column:
         """A day from ``first`` to ``last`` inclusive."""
@@ -63,9 +69,8 @@ class Draws:
         candidates = [self.day(f"{purpose}:{number}", first, last) for number in range(tries)]
         accepted = []
         for number, day in enumerate(candidates[:-1]):
-            hurdle = self.uniform(f"{purpose}:{number}:accept") * pricing.PEAK_WEIGHT
-            weight = pricing.seasonal_weight(pricing.is_peak(day, peak_months))
-            accepted.append(F.when(hurdle < weight, day))
+            lucky = self.uniform(f"{purpose}:{number}:accept") < _OFF_PEAK_CHANCE
+            accepted.append(F.when(lucky | pricing.is_peak(day, peak_months), day))
         return F.coalesce(*accepted, candidates[-1])
 
     def choice(self, purpose: str, weights: Mapping[str | int, int], data_type: str) -> Column:
@@ -75,7 +80,7 @@ class Draws:
         """
         values = sorted(weights)
         holders = [place for place, value in enumerate(values) for _ in range(weights[value])]
-        ticket = self.below(purpose, len(holders)).cast("int")
+        ticket = self.below(purpose, max(len(holders), 1)).cast("int")
         holder = F.get(constant(holders, "array<int>"), ticket)
         return F.get(constant(values, f"array<{data_type}>"), holder)
 

@@ -28,4 +28,5 @@ def digest(text: Column) -> Column:
 
 def format_id(prefix: str, number: Column, width: int) -> Column:
     """A prefix and a number padded with zeros to ``width``. A longer number is never cut."""
-    return F.format_string(f"{prefix}%0{width}d", number)
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), width - F.length(digits)), digits)

@@ -108,25 +108,31 @@ def attach_recent_weather(
 def stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
     """Sum up the weather from each reservation's arrival up to, but without, its departure day.
 
-    The calendar is cut into blocks, and a block's readings travel as one row. A stay then meets
-    only the one or two blocks that it touches, in an equi-join.
+    The calendar is cut into blocks, and a block's readings travel as one array with a place per
+    day. A stay meets the one or two blocks that it touches in an equi-join and takes its slice.
     """
 
     def block(day: Column) -> Column:
         return F.floor(day / BLOCK_DAYS)
 
-    day, arrival = F.unix_date("date"), F.unix_date("travel_date")
-    last_night = arrival.cast("bigint") + F.col("duration_nights") - 1
+    day = F.unix_date("date")
+    reading = F.struct(F.pmod(day, BLOCK_DAYS), F.struct("date", *READINGS))
+    places = F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))
     blocks = (
         _dated(weather)
         .groupBy("destination", block(day).alias("block"))
-        .agg(F.collect_list(F.struct("date", *READINGS)).alias("days"))
+        .agg(F.map_from_entries(F.collect_list(reading)).alias("days"))
+        .withColumn("days", F.transform(places, lambda place: F.col("days")[place]))
     )
-    touched = F.sequence(block(arrival), block(F.least(last_night, F.lit(_LAST_POSSIBLE_DAY))))
-    stays = reservations.select(
-        "reservation_id", *ARRIVAL, "duration_nights", F.explode_outer(touched).alias("block")
-    )
-    during = F.filter("days", lambda d: F.unix_date(d["date"]).between(arrival, last_night))
+
+    arrival = F.unix_date("travel_date").cast("bigint")
+    last_night = F.least(arrival + F.col("duration_nights") - 1, F.lit(_LAST_POSSIBLE_DAY))
+    touched = F.explode_outer(F.sequence(block(arrival), block(last_night))).alias("block")
+    stays = reservations.select("reservation_id", *ARRIVAL, "duration_nights", touched)
+
+    opens = F.col("block") * BLOCK_DAYS
+    first = F.greatest(arrival, opens)
+    during = F.slice("days", (first - opens + 1).cast("int"), (last_night - first + 1).cast("int"))
     return (
         splittable_left_join(stays, blocks, ["destination", "block"])
         .select("reservation_id", "duration_nights", F.inline_outer(during))

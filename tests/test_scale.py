@@ -105,15 +105,24 @@ def test_a_dimension_is_broadcast_only_while_small_and_salted_beyond(spark, sett
     assert_same_rows(tuples(large), tuples(small))
 
 
-def test_a_hot_arrival_day_is_split_in_the_weather_join(spark, settings, skewed):
+@pytest.mark.parametrize(
+    ("join", "reading"),
+    [
+        (weather.attach_weather, "temp_max"),
+        (weather.attach_recent_weather, "temp_max"),
+        (weather.stay_weather, "avg_temp_max"),
+    ],
+)
+def test_a_hot_arrival_day_is_split_in_the_weather_joins(settings, skewed, join, reading):
     settings(NO_BROADCAST | SMALL_PARTITIONS)
     day = F.date_add(F.lit(datetime.date(2024, 1, 1)), F.col("key").cast("int"))
     place = F.when(F.col("key") < 500, "Fes").otherwise("Rabat").alias("destination")
     readings = (F.col("key").cast("double").alias(name) for name in cleaning.READINGS)
     days = cleaning.clean_weather(skewed.select(day.alias("date"), place, *readings))
-    enriched = weather.attach_weather(skewed.select("*", place, day.alias("travel_date")), days)
+    stays = skewed.select(F.col("id").alias("reservation_id"), place, day.alias("travel_date"))
+    enriched = join(stays.withColumn("duration_nights", F.lit(1)), days)
     assert "skew=true" in executed_plan(enriched)
-    assert enriched.where("temp_max = key").count() == 90_000
+    assert sorted(tuples(enriched.select("reservation_id", reading))) == sorted(tuples(skewed))
 
 
 def test_the_losers_of_a_hot_key_stay_spread_out(settings, skewed):
