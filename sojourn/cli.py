@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 STREAMS = {
     "reservations": streams.stream_reservations,
     "booking_summaries": streams.stream_booking_summaries,
+    "current_bookings": streams.stream_current_bookings,
+    "reservation_months": streams.stream_reservation_months,
     "review_sentiment": streams.stream_review_sentiment,
     "deliveries_weather": streams.stream_deliveries_weather,
     "landing_monitor": streams.stream_landing_monitor,

@@ -17,6 +17,7 @@ from sojourn.functions.dates import utc_date
 from sojourn.operators import cleaning, weather
 from sojourn.operators.cleaning import RESERVATION_RULES
 from sojourn.plans import loads
+from sojourn.plans.reservations.jobs import update_current_bookings, update_reservation_months
 from sojourn.plans.reviews.jobs import add_new_reviews
 from sojourn.plans.runs import Run
 from sojourn.session import fork_session
@@ -66,6 +67,20 @@ def stream_booking_summaries(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     return stream_reservations(run, pace, [summaries.monthly_demand(), summaries.client_profiles()])
 
 
+def stream_current_bookings(run: Run, pace: Pace = Pace()) -> StreamingQuery:
+    """Merge only the newly landed bookings into ``current_bookings``, where amendments win."""
+    writer = pace.read(run, feeds.RESERVATIONS).writeStream
+    merging = writer.foreachBatch(lambda batch, _: update_current_bookings(run, [batch]))
+    return pace.start(run, "current_bookings", merging)
+
+
+def stream_reservation_months(run: Run, pace: Pace = Pace()) -> StreamingQuery:
+    """Add only the newly landed bookings to ``reservations_by_month``."""
+    writer = pace.read(run, feeds.RESERVATIONS).writeStream
+    adding = writer.foreachBatch(lambda batch, _: update_reservation_months(run, [batch]))
+    return pace.start(run, "reservations_by_month", adding)
+
+
 def stream_review_sentiment(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Score new reviews into ``reviews_sentiment`` and keep the tally ``monthly_sentiment``."""
     lexicon = dimensions.sentiment_lexicon(run.spark, run.landing)

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests spend their time planning tiny queries, which these two settings speed up.
+            # The tests spend their time planning tiny queries, which these settings speed up.
+            "spark.default.parallelism": "2",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -140,6 +140,31 @@ def test_a_small_load_does_not_shuffle_the_stored_table(spark):
     assert sorted(tuples(fresh)) == [(1,), (3,), (5,)]
 
 
+def lose_all_executors(spark) -> None:
+    """Make Spark forget every shuffle file and cached block, as it does when executors are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize(
+    "name", ["reservations_by_destination", "official_nights_trend", "segment_clients_repeatable"]
+)
+def test_results_survive_the_loss_of_all_executors(spark, monkeypatch, awkward_dir, name):
+    undisturbed = tuples(QUERIES[name](spark, awkward_dir))
+    frame = type(spark.range(1))
+    collect = frame.collect
+
+    def collect_and_lose(rows):
+        collected = collect(rows)
+        lose_all_executors(spark)
+        return collected
+
+    monkeypatch.setattr(frame, "collect", collect_and_lose)
+    assert_same_rows(tuples(QUERIES[name](spark, awkward_dir)), undisturbed)
+
+
 def test_running_totals_continue_across_ranges(spark, settings):
     settings(NO_COALESCING)
     totals = with_running_total(spark.range(500), "total", F.col("id"), [F.desc("id")])

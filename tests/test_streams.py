@@ -97,6 +97,17 @@ def test_a_stream_and_the_daily_job_can_take_turns(run):
         assert tuples(demand.table(run).read()) == [("Fes", MARCH, number, 200.0 * number)]
 
 
+def test_an_amendment_changes_the_current_booking_but_not_its_stored_month(run):
+    amended = {"travel_date": "2024-05-05", "landed_at": utc(2024, 2, 25)}
+    for delivery in ({}, amended):
+        land_csv(run, feeds.RESERVATIONS, bookings(run.spark, delivery))
+        jobs.stream_current_bookings(run).awaitTermination()
+        jobs.stream_reservation_months(run).awaitTermination()
+    current, by_month = (run.table(n).read() for n in ("current_bookings", "reservations_by_month"))
+    assert tuples(current.select("lead_time_days", "first_landed_at")) == [(75, utc(2024, 2, 21))]
+    assert tuples(by_month.select("travel_month", "load_no")) == [(MARCH, 1)]
+
+
 def test_every_valid_delivery_gets_its_weather_once(run):
     readings = "date,temp_max,destination\n2024-03-01,21,Fes\n,9,Fes\n"
     write_text(f"{run.landing}/weather/a.csv", readings)
