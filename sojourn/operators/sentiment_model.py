@@ -1,7 +1,7 @@
 """Sentiment learned from the star ratings, for labelling reviews without a lexicon.
 
 The model is multinomial naive Bayes over the words that a review uses, with a word shortly after
-a negation counted as a word of its own. It trains in two passes, whatever the number of reviews.
+a negation counted as a word of its own. Training only counts and needs no iterations.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +20,7 @@ CLASSES = ["neutral", "negative", "positive"]
 # The model knows the commonest words, and none that too few reviews use to judge it by.
 VOCABULARY_SIZE = 50_000
 MIN_REVIEWS_PER_WORD = 3
+MIN_SHARE_PER_WORD = 1e-6
 HOLD_OUT_EVERY = 5
 
 
@@ -38,17 +39,17 @@ def train(targets: DataFrame) -> PipelineModel:
     placeholders = targets.sparkSession.range(0, len(CLASSES) * MIN_REVIEWS_PER_WORD, 1, 1).select(
         F.lit([""]).alias("_terms"), (F.col("id") % len(CLASSES)).alias("label")
     )
+    training = scratch.checkpoint(examples.unionByName(placeholders))
     vocabulary = CountVectorizer(
         inputCol="_terms",
         outputCol="_used",
         vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_REVIEWS_PER_WORD,
+        minDF=max(MIN_REVIEWS_PER_WORD, MIN_SHARE_PER_WORD * training.count()),
         binary=True,
     )
     classifier = NaiveBayes(
         featuresCol="_used", predictionCol="_class", probabilityCol="", rawPredictionCol=""
     )
-    training = scratch.checkpoint(examples.unionByName(placeholders))
     return Pipeline(stages=[vocabulary, classifier]).fit(training)
 
 

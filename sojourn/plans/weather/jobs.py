@@ -47,7 +47,7 @@ def update_current_weather(run: Run) -> Published:
 
 def _read_payloads(run: Run) -> tuple[DataFrame, DataFrame]:
     """Parse once, set ``unsound_weather_payloads`` aside and return the readings and a tally."""
-    parsed = weather_payloads.classify(run.feed(feeds.WEATHER_PAYLOADS))
+    parsed = weather_payloads.classify(feeds.read_weather_payloads(run.spark, run.landing))
     still_needed = F.when(F.col("days").isNull(), F.col("payload"))
     classified = scratch.checkpoint(parsed.withColumn("payload", still_needed))
     unsound = run.publish("unsound_weather_payloads", weather_payloads.unsound(classified))

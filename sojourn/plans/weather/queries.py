@@ -19,7 +19,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored answer with its status, so that failed fetches can be repeated."""
-    payloads = feeds.read_feed(spark, data_dir, feeds.WEATHER_PAYLOADS)
+    payloads = feeds.read_weather_payloads(spark, data_dir)
     return weather_payloads.audit(weather_payloads.classify(payloads))
 
 

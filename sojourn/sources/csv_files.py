@@ -37,11 +37,14 @@ _LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "lineSep": "\n"}
 _MULTI_LINE, _CRLF, _EMPTY_START = "multi-line", "CRLF", "empty start"
 
 
-def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], separators: str = ",", expected: Sequence[str] = ()
+) -> DataFrame:
     """Read files, folders or globs as text columns, matched by each file's own header.
 
     Files may reorder, lack or add columns; names match whatever their case. Fields are split at
     the first of ``separators`` that occurs in a header. ``FILE_TIME`` is when the file arrived.
+    A header with none of the ``expected`` names is an error: all its rows would read as null.
 
     One scan of the raw lines finds the headers. It also shows whether any quoted field spans
     lines: if none does, large files are split over many tasks.
@@ -52,6 +55,9 @@ def read_csv(spark: SparkSession, path: str | list[str], separators: str = ",")
     lines = [kind.header for kind in sorted(kinds, key=lambda kind: kind.file)]
     separator = next((s for s in separators if any(s in line for line in lines)), separators[0])
     headers = {line: next(csv.reader([line], delimiter=separator)) for line in lines}
+    for kind in kinds:
+        if expected and max(_positions(expected, headers[kind.header])) < 0:
+            raise ValueError(f"The header of {kind.file} has none of the columns {list(expected)}.")
 
     widest = max(headers.values(), key=len, default=[""])
     multi_line, crlf = _MULTI_LINE in traits, _CRLF in traits
@@ -114,7 +120,7 @@ def read_whole_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.lit(feed).alias("feed"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

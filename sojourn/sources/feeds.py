@@ -109,7 +109,8 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return _conform(spark.read.parquet(f"{path}.parquet"), feed)
     generated = [write.path for write in generated_files(spark, landing, feed).writes()]
-    return _conform(csv_files.read_csv(spark, [path, *generated], feed.separators), feed)
+    texts = csv_files.read_csv(spark, [path, *generated], feed.separators, list(feed.columns))
+    return _conform(texts, feed)
 
 
 def generated_files(
@@ -138,6 +139,27 @@ def stream_feed(
     return _conform(records.select(*columns, csv_files.FILE_TIME), feed)
 
 
+def read_weather_payloads(spark: SparkSession, landing: str) -> DataFrame:
+    """The stored weather answers: the feed of that name, or a JSON file per answer.
+
+    Such a file is named after its destination, as in ``Fes.json`` or ``Fes@2026-08-01.json``.
+    """
+    pattern = f"{landing}/{WEATHER_PAYLOADS.name}/*.json"
+    if not files.exists(spark, pattern):
+        return read_feed(spark, landing, WEATHER_PAYLOADS)
+    file_name = F.substring_index("path", "/", -1)
+    return (
+        spark.read.format("binaryFile")
+        .load(pattern)
+        .select(
+            F.xxhash64("path").alias("fetch_id"),
+            F.regexp_replace(file_name, r"(@.*)?\.json$", "").alias("destination"),
+            F.col("modificationTime").alias("fetched_at"),
+            F.col("content").cast("string").alias("payload"),
+        )
+    )
+
+
 def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row per landed CSV file: the ``landing_files`` table, or else the feeds' folders."""
     if has_feed(spark, landing, LANDING_FILES):

@@ -1,15 +1,20 @@
 """Look-ups on whichever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, in name order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+    return sorted(match.getPath().toString() for match in _matches(spark, pattern))
+
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Return whether any file or folder matches a path or glob pattern."""
+    return len(_matches(spark, pattern)) > 0
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Return whether a file or folder is there."""
-    return bool(find(spark, path))
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()

@@ -7,8 +7,9 @@ import random
 import pytest
 
 from sojourn.operators import cleaning, weather, weather_payloads
+from sojourn.plans.weather import queries
 from sojourn.sources import feeds
-from tests.helpers import assert_same_rows, bookings, tuples
+from tests.helpers import assert_same_rows, bookings, tuples, write_text
 
 ARRAYS = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
 SOUND = json.dumps(
@@ -91,6 +92,14 @@ def test_only_one_complete_strict_json_object_is_sound(spark):
     assert readings == {(datetime.date(2024, 3, 1), 21.0, None, 0.5), (None, 100.0, None, 7.0)}
 
 
+def test_answers_may_land_as_json_files(run):
+    write_text(f"{run.landing}/weather_payloads/El Jadida.json", SOUND)
+    write_text(f"{run.landing}/weather_payloads/Fes@2024-03-02.json", SOUND[:-1])
+    audit = queries.weather_payload_audit(run.spark, run.landing)
+    found = tuples(audit.select("destination", "status", "n_days"))
+    assert_same_rows(found, [("El Jadida", "ok", 2), ("Fes", "not_json", None)])
+
+
 def random_json(rng: random.Random, depth: int = 0):
     kind = rng.randrange(10 if depth < 3 else 7)
     if kind < 7:
