@@ -38,6 +38,7 @@ def _instant(text: str) -> datetime.datetime:
 
 # A job or query that has a parameter of one of these names gets an option for it.
 _OPTIONS = {
+    "as_of": {"type": datetime.date.fromisoformat, "help": "use the bookings made by this day"},
     "cut": {"type": _instant, "help": "where the second load starts, in UTC unless stated"},
     "first_day": {"type": datetime.date.fromisoformat, "help": "earliest travel date"},
     "fitted_at": {"type": _instant, "help": "fit on what had landed by then"},

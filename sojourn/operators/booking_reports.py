@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.functions.columns import is_finite
 from sojourn.functions.dates import month_number, month_start
 from sojourn.operators.ordering import with_running_total
 
@@ -143,6 +144,24 @@ def top_source_markets(reservations: DataFrame, top: int = 3) -> DataFrame:
     ).where(F.col("market_rank") > 0)
 
 
+def price_realization(priced: DataFrame) -> DataFrame:
+    """What each destination earned in and out of its peak season, against its list prices.
+
+    Reservations without a list price or with a total that is not a finite number are left out.
+    """
+    return (
+        priced.where(F.col("list_total_price").isNotNull() & is_finite(F.col("total_price")))
+        .groupBy("destination", "is_peak")
+        .agg(
+            F.count("*").alias("reservations"),
+            F.count_if(F.col("total_price") < F.col("list_total_price")).alias("below_list"),
+            F.sum("total_price").alias("revenue"),
+            F.sum("list_total_price").alias("list_revenue"),
+        )
+        .withColumn("realization", F.try_divide("revenue", "list_revenue"))
+    )
+
+
 def cohort_retention(reservations: DataFrame) -> DataFrame:
     """For the clients who first booked in one month, how many book in each month after it."""
     client_months = (

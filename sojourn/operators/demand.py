@@ -88,6 +88,33 @@ def history_check(
     )
 
 
+def pickup_forecast(
+    reservations: DataFrame, as_of: datetime.date, periods: int = HORIZON_MONTHS
+) -> DataFrame:
+    """Forecast the months after that of ``as_of`` from what was booked by that day.
+
+    ``yhat`` is the reservations ``on_books`` plus the ``pickup``: those that the same month still
+    gained a year earlier, from the same day on. Unlike a trend, this sees a weak season coming.
+    A month with neither has no row. Nothing booked after ``as_of`` is used.
+    """
+    today, booked = F.lit(as_of), F.col("booking_date")
+    ahead = month_number("travel_date") - month_number(today)
+    on_books = ahead.between(1, periods)
+    picked_up = (ahead + 12).between(1, periods) & (booked > F.add_months(today, -12))
+    # A reservation counts in its own month, or a year later, or with a long horizon in both.
+    shifts = F.array_compact(F.array(F.when(on_books, 0), F.when(picked_up, 12)))
+    return (
+        reservations.where(booked <= today)
+        .withColumn("shift", F.explode(shifts))
+        .groupBy("destination", F.add_months(month_start("travel_date"), "shift").alias("ds"))
+        .agg(
+            F.count_if(F.col("shift") == 0).alias("on_books"),
+            F.count_if(F.col("shift") == 12).alias("pickup"),
+            F.count("*").alias("yhat"),
+        )
+    )
+
+
 def backtest_scores(fitted: DataFrame, yhat: Column, margin: Column) -> DataFrame:
     """Score a model on the months from ``t = n_months`` on, which it was not fitted on.
 

@@ -116,6 +116,26 @@ def conflicting_reservations(raw: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(reservations: DataFrame) -> DataFrame:
+    """The arrivals that one client holds under several reservation ids, which cleaning keeps.
+
+    ``identical`` says that nights, party and price agree too: a booking probably entered twice.
+    """
+    terms = F.struct("duration_nights", "n_travelers", "total_price")
+    return (
+        reservations.dropna(subset=["reservation_id", "client_id", "travel_date"])
+        .groupBy("client_id", "destination", "travel_date")
+        .agg(
+            F.count("*").alias("reservations"),
+            F.min("reservation_id").alias("first_id"),
+            F.max("reservation_id").alias("last_id"),
+            F.sum("total_price").alias("revenue"),
+            (F.min(terms) == F.max(terms)).alias("identical"),
+        )
+        .where(F.col("reservations") > 1)
+    )
+
+
 def reservation_quality(reservations: DataFrame, destinations: DataFrame) -> DataFrame:
     """Per destination, count the doubtful values in the curated reservations."""
     nightly, total = F.col("price_per_night"), F.col("total_price")

@@ -11,6 +11,7 @@ from sojourn.plans.runs import Run
 from sojourn.sources import dimensions
 
 LAST_COMPLETE_DAY = datetime.date(2026, 7, 31)
+BOOKS_CLOSED_ON = datetime.date(2026, 1, 31)
 
 
 def monthly_demand(
@@ -57,6 +58,14 @@ def forecast_demand_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_forecast.predict(linear_forecast.fit(monthly_demand(spark, data_dir)))
 
 
+def forecast_from_bookings(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = BOOKS_CLOSED_ON
+) -> DataFrame:
+    """Six months per destination from the bookings held on a day, plus last year's late ones."""
+    columns = ("destination", "booking_date", "travel_date")
+    return demand.pickup_forecast(inputs.reservations(spark, data_dir, *columns), as_of)
+
+
 def forecast_backtest(
     spark: SparkSession, data_dir: str, through: datetime.date = LAST_COMPLETE_DAY
 ) -> DataFrame:

@@ -41,6 +41,13 @@ def conflicting_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_reservations(raw)
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients with several reservations for the same destination and arrival day."""
+    arrival = ("reservation_id", "client_id", "destination", "travel_date")
+    terms = ("duration_nights", "n_travelers", "total_price")
+    return quality.double_bookings(inputs.reservations(spark, data_dir, *arrival, *terms))
+
+
 def reservation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination, the doubtful values that cleaning lets through."""
     reservations = inputs.reservations(spark, data_dir, *cleaning.BOOKING_COLUMNS, "lead_time_days")

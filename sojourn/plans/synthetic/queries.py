@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions import pricing
 from sojourn.functions.draws import Draws
-from sojourn.operators import synthetic
+from sojourn.operators import booking_reports, synthetic
 from sojourn.operators.synthetic import FIRST_DAY, LAST_DAY, SEED
 from sojourn.plans import inputs
 from sojourn.sources import dimensions, feeds
@@ -22,6 +22,11 @@ def price_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select(*shown, "is_peak", "list_price_per_night", "list_total_price")
 
 
+def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue as a share of list revenue, per destination and season."""
+    return booking_reports.price_realization(price_stays(spark, data_dir))
+
+
 def assign_weighted(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A weighted draw of destination, nationality and party size for every reservation id."""
     return synthetic.assign_market(
