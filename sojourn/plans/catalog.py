@@ -35,6 +35,7 @@ JOBS: dict[str, Callable] = {
         review_jobs.publish_external_sentiment,
         review_jobs.update_review_sentiment,
         review_jobs.train_sentiment_model,
+        review_jobs.publish_predicted_sentiment,
         weather_jobs.ingest_weather,
         weather_jobs.publish_weather,
         weather_jobs.publish_reservations_weather,

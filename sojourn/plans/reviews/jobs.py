@@ -67,6 +67,12 @@ def train_sentiment_model(run: Run) -> Published:
     return published.with_reports(held_out=sentiment_model.held_out_accuracy(published.rows))
 
 
+def publish_predicted_sentiment(run: Run) -> Published:
+    """Rebuild ``reviews_predicted_sentiment``: today's reviews labelled by the saved model."""
+    labelled = sentiment_model.predict(load_sentiment_model(run), run.table("reviews").read())
+    return run.publish("reviews_predicted_sentiment", labelled)
+
+
 def load_sentiment_model(run: Run) -> PipelineModel:
     """The model of the last finished ``train_sentiment_model``, for labelling later reviews."""
     writes = run.table("reviews_learned_sentiment").writes()

@@ -32,7 +32,7 @@ WRITE_OPTIONS = {
 READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0null\0"}
 
 # With LF as the only separator Spark leaves line breaks inside quotes as they were written.
-_LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "lineSep": "\n"}
+_LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}", "lineSep": "\n"}
 # The traits of a file that change how it must be read.
 _MULTI_LINE, _CRLF, _EMPTY_START = "multi-line", "CRLF", "empty start"
 

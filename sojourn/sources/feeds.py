@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from sojourn.functions.columns import quoted
 from sojourn.functions.literals import small_table
 from sojourn.sources import csv_files, files
-from sojourn.sources.tables import CsvTable
+from sojourn.sources.tables import CsvTable, Table
 
 
 @dataclass(frozen=True)
@@ -108,6 +108,8 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     path = f"{landing}/{feed.name}"
     if files.exists(spark, f"{path}.parquet"):
         return _conform(spark.read.parquet(f"{path}.parquet"), feed)
+    if Table(spark, landing, feed.name).writes():
+        raise ValueError(f"{path} is a published table, but this needs the landed feed.")
     generated = [write.path for write in generated_files(spark, landing, feed).writes()]
     texts = csv_files.read_csv(spark, [path, *generated], feed.separators, list(feed.columns))
     return _conform(texts, feed)
