@@ -22,8 +22,11 @@ def is_negation(word: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """The text's SHA-256, a key of 32 bytes that can be shuffled in place of a long text."""
-    return F.unhex(F.sha2(text, 256))
+    """The text's SHA-256, a short key that can be shuffled in place of a long text.
+
+    It is base64 because Spark cannot generate code for a null-safe join on binary values.
+    """
+    return F.base64(F.unhex(F.sha2(text, 256)))
 
 
 def format_id(prefix: str, number: Column, width: int) -> Column:
