@@ -79,7 +79,9 @@ def to_long(wide: DataFrame) -> DataFrame:
         wide.where(F.col(PROVINCE) != "")
         .select(F.col(PROVINCE).alias("destination"), *cells)
         .unpivot("destination", list(years), "year", "nuitees")
-        .withColumn("nuitees", parse_figure(F.col("nuitees")))
+        # Two steps, because the code for parse_figure does not compile straight after an unpivot.
+        .withColumn("nuitees", remove_white_space(F.col("nuitees")))
+        .withColumn("nuitees", parse_whole_number(F.col("nuitees")))
     )
 
 
