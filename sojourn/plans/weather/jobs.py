@@ -1,5 +1,7 @@
 """Jobs that build the weather tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from sojourn.plans.runs import Published, Run
 from sojourn.sources import feeds
 
 
-def ingest_weather(run: Run) -> Published:
-    """Land the stored service answers as CSV files of the weather feed, replacing earlier ones."""
+def ingest_weather(run: Run, into: str | None = None) -> Published:
+    """Land the stored service answers as CSV files of the weather feed, replacing earlier ones.
+
+    ``into`` names another landing folder for the files than the one that holds the answers.
+    """
     readings, unsound = _read_payloads(run)
-    published = run.land(feeds.WEATHER, readings.select(*feeds.WEATHER.columns))
+    target = replace(run, landing=into or run.landing)
+    published = target.land(feeds.WEATHER, readings.select(*feeds.WEATHER.columns))
     return published.with_reports(unsound=unsound)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn import scratch
 from sojourn.operators import quality, weather, weather_payloads
 from sojourn.operators.cleaning import READINGS
 from sojourn.operators.weather import ARRIVAL
@@ -13,8 +14,8 @@ from sojourn.sources import feeds
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rows of all sound weather-service answers, as written to CSV."""
-    return jobs.ingest_weather(Run.in_scratch(spark, data_dir)).rows
+    """The daily rows of all sound weather-service answers, as written to a working folder."""
+    return jobs.ingest_weather(Run.in_scratch(spark, data_dir), scratch.new_folder(spark)).rows
 
 
 def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
