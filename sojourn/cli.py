@@ -47,6 +47,9 @@ _OPTIONS = {
     "late_after_days": {"type": int, "help": "days from booking to landing that are not late"},
     "linear": {"action": "store_true", "help": "fit a straight trend"},
     "min_months": {"type": int, "help": "shortest history that is forecast"},
+    "min_reviews": {"type": int, "help": "fewest reviews that must use a word"},
+    "min_shift": {"type": float, "help": "smallest shift of the mean rating, in stars"},
+    "moment": {"type": _instant, "help": "the moment at which to read the books"},
     "n_loads": {"type": int, "help": "number of successive loads"},
     "periods": {"type": int, "help": "months to forecast"},
     "repeatable": {"action": "store_true", "help": "fit the same segments on any cluster"},
@@ -55,6 +58,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the draws"},
     "single_file": {"action": "store_true", "help": "write one file, from one task"},
     "through": {"type": datetime.date.fromisoformat, "help": "leave out later months"},
+    "top": {"type": int, "help": "suggestions per client"},
 }
 
 
@@ -95,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_functions(members, functions, parent, handler)
 
     profile = commands.add_parser("profile", help=_summary(_profile))
-    profile.add_argument("path", help="a Parquet table, or headed CSV files with --csv")
+    profile.add_argument("path", help="a published or Parquet table, or headed CSV files with --csv")
     profile.add_argument("--csv", nargs="?", const=",", metavar="SEPARATOR")
     profile.set_defaults(handler=_profile)
 
@@ -175,7 +179,11 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the columns, types, size and five whole rows of any table."""
-    if options.csv:
+    folder, _, name = options.path.rstrip("/").rpartition("/")
+    table = Run(spark, landing="", curated=folder or ".").table(name)
+    if table.is_published():
+        rows = table.read()
+    elif options.csv:
         rows = csv_files.read_inferred(spark, options.path, options.csv)
     else:
         rows = spark.read.parquet(options.path)
@@ -185,12 +193,13 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _list_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that hold each published table now."""
-    for path in files.find(spark, f"{options.curated}/*"):
-        table = Table(spark, options.curated, path.rpartition("/")[2])
+    folders = files.find(spark, f"{options.curated}/{{[!_]*,_writes/*}}")
+    for name in sorted({path.rpartition("/")[2] for path in folders}):
+        table = Table(spark, options.curated, name)
         for write in table.superseded() if options.superseded else table.writes():
-            print(f"{table.name}\t{write.path}")
+            print(f"{name}/{write.name}\t{write.path}")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold a table that many loads have added to into one folder."""
+    """Publish a table that loads have added to as one plain folder."""
     Run(spark, landing="", curated=options.curated).table(options.table).compact()

@@ -9,6 +9,7 @@ stack however long a field is.
 """
 
 import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,27 @@ def fields(record: Column, separator: str) -> Column:
     )
 
 
+def ends_inside_quotes(record: Column, separator: str) -> Column:
+    """Whether a field of the record opens a quote that is never closed."""
+    escaped = re.escape(separator)
+    pattern = rf'\A(?:(?:{_QUOTED}|(?!"))[^{escaped}]*+{escaped})*+(?!{_QUOTED})"'
+    return record.contains('"') & record.rlike(pattern)
+
+
+def by_separator(
+    function: Callable[[Column, str], Column],
+    value: Column,
+    separator: Column,
+    possible: Iterable[str],
+) -> Column:
+    """Apply one of the functions above with each row's own ``separator``."""
+    first, *others = dict.fromkeys(possible)
+    result = function(value, first)
+    for other in others:
+        result = F.when(separator == other, function(value, other)).otherwise(result)
+    return result
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -50,7 +50,9 @@ def splittable_left_join(facts: DataFrame, details: DataFrame, key: Sequence[str
     )
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
+def not_stored(
+    rows: DataFrame, stored: DataFrame, key: Column, stored_key: Column | None = None
+) -> DataFrame:
     """The rows whose key ``stored`` lacks. Both have one row per key; null counts as a key.
 
     The stored keys are first narrowed to the offered ones, so that a small load scans one column
@@ -58,7 +60,8 @@ def not_stored(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
     would push an anti join below the removal of repeats in ``rows``, where a key can be hot.
     """
     offered = rows.select(key.alias("_offered"))
-    known = stored.select(key.alias("_stored"), F.lit(True).alias("_known")).join(
+    stored_key = key if stored_key is None else stored_key
+    known = stored.select(stored_key.alias("_stored"), F.lit(True).alias("_known")).join(
         offered, F.col("_stored").eqNullSafe(F.col("_offered")), "left_semi"
     )
     return (

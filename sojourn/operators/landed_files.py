@@ -1,18 +1,15 @@
-"""Readers for CSV files that are held whole, one per row: ``file_id``, ``feed``, ``csv_text``.
+"""Typed rows from the records of landed CSV files, as ``sources.landed`` gives them.
 
-They suit feeds of many small files whose layout cannot be trusted. Every file is read by its own
-header, bad records are flagged and never fail the job, and reading needs no shuffle.
+These readers suit feeds whose layout cannot be trusted. Every file is read by its own header, and
+bad records are flagged and never fail the job.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions import csv_text
-from sojourn.functions.columns import evaluated_once
 from sojourn.functions.parsing import parse_as, parse_date, parse_double, parse_integer
 from sojourn.operators.official_stats import parse_figure
 
@@ -37,47 +34,40 @@ WEATHER_FIELDS = {
     "precipitation": "double",
     "destination": "string",
 }
-STATS_FEED = "tourism_stats"
+YEAR = r"\A\d{4}\z"
 
 # The types that a value fits, one bit each. A column's type is the first that all its values fit.
 _INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
 _TYPE_BITS = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _DATE}
 
 
-def read_reservations(files: DataFrame) -> DataFrame:
+def field_under(name: str) -> Column:
+    """A record's field under the first header of exactly that name; null if there is none."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
+
+def read_reservations(records: DataFrame) -> DataFrame:
     """Typed reservation rows, read by position, with a ``malformed`` flag."""
-    return _read_by_position(files.where(F.col("feed") == "reservations"), RESERVATION_FIELDS)
+    return _read_by_position(records, RESERVATION_FIELDS)
 
 
-def read_reviews(files: DataFrame) -> DataFrame:
+def read_reviews(records: DataFrame) -> DataFrame:
     """Review texts exactly as written and their ratings, with a ``malformed`` flag."""
-    return _read_by_position(files.where(F.col("feed") == "reviews"), REVIEW_FIELDS)
+    return _read_by_position(records, REVIEW_FIELDS)
 
 
-def read_weather(files: DataFrame) -> DataFrame:
+def read_weather(records: DataFrame) -> DataFrame:
     """Typed weather rows, each column taken from under its name in the file's own header."""
-
-    def positions(header: Column) -> Column:
-        return F.array(*((F.array_position(header, n) - 1).cast("int") for n in WEATHER_FIELDS))
-
-    records = _body(files.where(F.col("feed") == "weather"), ",", positions)
-    columns = (
-        parse_as(F.get("fields", F.get("header", number)), data_type).alias(name)
-        for number, (name, data_type) in enumerate(WEATHER_FIELDS.items())
-    )
-    return records.select("file_id", *columns)
+    columns = (parse_as(field_under(name), kind).alias(name) for name, kind in WEATHER_FIELDS.items())
+    return _body(records).select("file_id", *columns)
 
 
-def read_stats(files: DataFrame) -> DataFrame:
+def read_stats(records: DataFrame) -> DataFrame:
     """One row of overnight stays per named province and year column of its own file."""
-
-    def years(header: Column) -> Column:
-        columns = F.transform(header, lambda h, i: F.struct(h.alias("year"), i.alias("place")))
-        return F.filter(columns, lambda c: (c["place"] > 0) & c["year"].rlike(r"\A\d{4}\z"))
-
     return (
-        _body(files.where(F.col("feed") == STATS_FEED), ";", years)
-        .select("file_id", "fields", F.inline("header"))
+        _body(records)
+        .select("file_id", "fields", F.posexplode("header").alias("place", "year"))
+        .where((F.col("place") > 0) & F.col("year").rlike(YEAR))
         .select(
             "file_id",
             F.get("fields", 0).alias("destination"),
@@ -88,12 +78,9 @@ def read_stats(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_schemas(files: DataFrame) -> DataFrame:
+def infer_schemas(records: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits every one of its values."""
-    is_stats = F.col("feed") == STATS_FEED
-    stats, others = _records(files.where(is_stats), ";"), _records(files.where(~is_stats), ",")
-    records = stats.unionByName(others)
-    in_body = F.col("record_no") > 0
+    in_body = ~F.col("is_header")
     cell = F.get("fields", "place")
     cells = records.select("*", F.posexplode("header").alias("place", "column_name")).withColumn(
         "value", F.when(in_body & (cell != ""), cell)
@@ -126,10 +113,10 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def _read_by_position(files: DataFrame, schema: dict[str, str]) -> DataFrame:
+def _read_by_position(records: DataFrame, schema: dict[str, str]) -> DataFrame:
     """A record is malformed if it has the wrong number of fields or a field cannot be read."""
     texts = {name: F.get("fields", number) for number, name in enumerate(schema)}
-    typed = _body(files, ",").withColumns(
+    typed = _body(records).withColumns(
         {name: parse_as(texts[name], data_type) for name, data_type in schema.items()}
     )
     unreadable = ((text != "") & F.col(name).isNull() for name, text in texts.items())
@@ -137,26 +124,5 @@ def _read_by_position(files: DataFrame, schema: dict[str, str]) -> DataFrame:
     return typed.select("file_id", *schema, malformed.alias("malformed"))
 
 
-def _body(
-    files: DataFrame, separator: str, digest: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    return _records(files, separator, digest).where(F.col("record_no") > 0)
-
-
-def _records(
-    files: DataFrame, separator: str, digest: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """Every record's ``fields`` beside its file's ``header``, which is record 0.
-
-    ``digest`` reduces the header to what the reader needs of it, once per file.
-    """
-    text = F.col("csv_text")
-    headed = files.withColumn("header", csv_text.first_record(text, separator)).withColumn(
-        "header", csv_text.fields(F.col("header"), separator)
-    )
-    if digest:
-        headed = headed.withColumn("header", digest(F.col("header")))
-    numbered = F.posexplode(csv_text.records(text, separator)).alias("record_no", "record")
-    return headed.select("file_id", "feed", "header", numbered).withColumn(
-        "fields", evaluated_once(csv_text.fields(F.col("record"), separator))
-    )
+def _body(records: DataFrame) -> DataFrame:
+    return records.where(~F.col("is_header"))

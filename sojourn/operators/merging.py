@@ -7,8 +7,9 @@ repeated without changing the outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.columns import quoted
 from sojourn.operators.cleaning import BOOKING_COLUMNS, READINGS, RESERVATION_RULES, lead_time_days
-from sojourn.operators.dedup import ascending, keep_first
+from sojourn.operators.dedup import keep_first
 
 BOOKING_KEY = ["reservation_id"]
 WEATHER_KEY = ["destination", "date"]
@@ -24,21 +25,28 @@ def latest_bookings(raw: DataFrame) -> DataFrame:
     Of deliveries that landed together the smallest by its columns counts, as in cleaning.
     """
     valid = RESERVATION_RULES.valid_rows(raw).where("reservation_id IS NOT NULL")
-    order = ["landed_at DESC", *ascending(BOOKING_COLUMNS)]
-    latest = keep_first(valid.select(*BOOKING_KEY, *_DELIVERY), BOOKING_KEY, order)
-    first = valid.groupBy(*BOOKING_KEY).agg(F.min("landed_at").alias("first_landed_at"))
-    return latest.withColumn("lead_time_days", lead_time_days()).join(first, BOOKING_KEY, "left")
+    delivery = F.struct(*_DELIVERY).alias("delivery")
+    latest = F.min_by("delivery", _staleness("delivery")).alias("latest")
+    return (
+        valid.select(*BOOKING_KEY, delivery)
+        .groupBy(*BOOKING_KEY)
+        .agg(latest, F.min("delivery.landed_at").alias("first_landed_at"))
+        .select(*BOOKING_KEY, "latest.*", "first_landed_at")
+        .select(*BOOKING_KEY, *_DELIVERY, lead_time_days().alias("lead_time_days"), "first_landed_at")
+    )
 
 
-def booking_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The rows to write so that the stored bookings take in the ``latest_bookings`` of a load."""
+def _staleness(version: str) -> Column:
+    """Smallest for the delivery that counts."""
+    nulls_last = (f"isnull({version}.{name}), {version}.{name}" for name in BOOKING_COLUMNS)
+    landed = f"isnull({version}.landed_at), -unix_micros({version}.landed_at)"
+    return F.expr(f"struct({landed}, {', '.join(nulls_last)})")
 
-    def staleness(version: str) -> Column:
-        nulls_last = (f"isnull({version}.{name}), {version}.{name}" for name in BOOKING_COLUMNS)
-        return F.expr(f"struct(-unix_micros({version}.landed_at), {', '.join(nulls_last)})")
 
+def booking_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The rows to write so that the stored bookings take in the ``latest_bookings`` of a load."""
     new, old = F.col("new"), F.col("old")
-    replaces = old.isNull() | (staleness("new") < staleness("old"))
+    replaces = old.isNull() | (_staleness("new") < _staleness("old"))
     first = F.least(new["first_landed_at"], old["first_landed_at"])
     winning = (f"winner.{name}" for name in offered.drop("first_landed_at").columns)
     return (
@@ -56,6 +64,14 @@ def starting_weather(weather: DataFrame) -> DataFrame:
     return weather.dropna(subset=["date"]).select(*WEATHER_KEY, *READINGS, *no_origin)
 
 
+def revised_weather(weather: DataFrame, merged: DataFrame) -> DataFrame:
+    """Curated weather in which the fetched readings of a merged table replace those of their day."""
+    fetched = merged.dropna(subset=["fetch_id"]).select(*WEATHER_KEY, *READINGS)
+    untouched = weather.join(fetched, WEATHER_KEY, "left_anti")
+    revised = untouched.unionByName(fetched, allowMissingColumns=True)
+    return revised.select(*map(quoted, weather.columns))
+
+
 def latest_readings(fetched: DataFrame) -> DataFrame:
     """The most recently fetched usable reading of each destination and day."""
     usable = fetched.where(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.columns import is_finite, names_where, quoted
 from sojourn.functions.pricing import EXTRA_TRAVELER_RATE
-from sojourn.functions.text import digest
 from sojourn.operators.cleaning import BOOKING_COLUMNS, RESERVATION_RULES, Rules
 from sojourn.operators.dedup import all_but_first, ascending, maybe_repeated
 from sojourn.operators.joins import splittable_left_join
@@ -54,11 +53,8 @@ def reconcile(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def repeated_files(files: DataFrame) -> DataFrame:
+def repeated_files(fingerprints: DataFrame) -> DataFrame:
     """The landed files whose whole text their feed had delivered before, with the first of them."""
-    fingerprints = files.where(F.col("csv_text") != "").select(
-        "file_id", "feed", "file_name", "landed_at", digest(F.col("csv_text")).alias("digest")
-    )
     first = F.min(F.struct("landed_at", "file_id"))
     originals = fingerprints.groupBy("feed", "digest").agg(
         first["file_id"].alias("first_file_id"), first["landed_at"].alias("first_landed_at")

@@ -1,17 +1,28 @@
 """The curated rows that queries start from.
 
-A data folder may be a curated folder or a landing folder. A published table is read as it is;
-otherwise the same rows are cleaned from the landed feed as part of the query.
+A data folder may be a curated folder or a landing folder. A published table is read as it is, and
+so is a plain Parquet folder that has a curated table's columns. Otherwise the same rows are cleaned
+from the landed feed as part of the query.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.operators import cleaning, official_stats, sentiment
-from sojourn.sources import dimensions, feeds
+from sojourn.operators import cleaning, merging, official_stats, sentiment
+from sojourn.plans.runs import Run
+from sojourn.sources import dimensions, feeds, files
 from sojourn.sources.tables import Table
 
+# The column that tells a curated table from the feed of the same name. Weather has none, and needs
+# none: cleaning it again changes nothing.
+_CURATED_COLUMN = {
+    "reservations": "lead_time_days",
+    "reviews": "review_text",
+    "reviews_sentiment": "sentiment",
+    "tourism_stats_officielles": "nuitees",
+}
+
 
 def reservations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the curated reservations."""
@@ -44,13 +55,23 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated weather."""
+    """The curated weather, with the revisions that have been merged in since."""
 
     def cleaned() -> DataFrame:
         raw = feeds.read_feed(spark, data_dir, feeds.WEATHER)
         return cleaning.clean_weather(raw)
 
-    return _published_or(spark, data_dir, "weather", cleaned)
+    return _revised(Run(spark, "", data_dir), _published_or(spark, data_dir, "weather", cleaned))
+
+
+def curated_weather(run: Run) -> DataFrame:
+    """A run's ``weather`` table, with the revisions that have been merged in since."""
+    return _revised(run, run.table("weather").read())
+
+
+def _revised(run: Run, published: DataFrame) -> DataFrame:
+    merged = run.table("current_weather")
+    return merging.revised_weather(published, merged.read()) if merged.writes() else published
 
 
 def official_nights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +87,10 @@ def _published_or(
     spark: SparkSession, data_dir: str, name: str, derive: Callable[[], DataFrame]
 ) -> DataFrame:
     table = Table(spark, data_dir, name)
-    return table.read() if table.writes() else derive()
+    if table.is_published():
+        return table.read()
+    if name in _CURATED_COLUMN and files.holds(spark, table.path, feeds.PARQUET_NAMES):
+        plain = feeds.read_parquet_folder(spark, table.path)
+        if _CURATED_COLUMN[name] in plain.columns:
+            return plain
+    return derive()

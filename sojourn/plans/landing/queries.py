@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators import cleaning, landed_files, quality
-from sojourn.sources import feeds
+from sojourn.sources import feeds, landed
 
 log = logging.getLogger(__name__)
 
@@ -39,29 +39,35 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reservation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all landed reservation files, typed, with malformed ones flagged."""
-    return landed_files.read_reservations(feeds.read_landed_files(spark, data_dir))
+    return landed_files.read_reservations(_records(spark, data_dir, feeds.RESERVATIONS))
 
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all landed review files, with every text exactly as it was written."""
-    return landed_files.read_reviews(feeds.read_landed_files(spark, data_dir))
+    return landed_files.read_reviews(_records(spark, data_dir, feeds.REVIEWS))
 
 
 def read_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed statistics files as one long table, whichever years each of them covers."""
-    return landed_files.read_stats(feeds.read_landed_files(spark, data_dir))
+    return landed_files.read_stats(_records(spark, data_dir, feeds.TOURISM_STATS))
 
 
 def union_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all landed weather files, combined by column name."""
-    return landed_files.read_weather(feeds.read_landed_files(spark, data_dir))
+    return landed_files.read_weather(_records(spark, data_dir, feeds.WEATHER))
 
 
 def infer_landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every landed file, to spot drift before loading."""
-    return landed_files.infer_schemas(feeds.read_landed_files(spark, data_dir))
+    found, stats = landed.landed_files(spark, data_dir), feeds.TOURISM_STATS.name
+    records = found.records(";", only=stats).union(found.records(",", but=stats))
+    return landed_files.infer_schemas(records)
 
 
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a feed delivered again, each with the delivery that it repeats."""
-    return quality.repeated_files(feeds.read_landed_files(spark, data_dir))
+    return quality.repeated_files(landed.landed_files(spark, data_dir).fingerprints())
+
+
+def _records(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    return landed.landed_files(spark, data_dir).records(feed.separators[0], only=feed.name)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.operators.joins import not_stored
 from sojourn.sources.tables import KeyedTable, Table
 
@@ -32,11 +33,31 @@ def new_rows(table: Table, rows: DataFrame, key: Column) -> DataFrame:
     return not_stored(rows, table.read(), key) if table.writes() else rows
 
 
+def new_rows_by_index(table: Table, index: Table, rows: DataFrame, key: Column) -> DataFrame:
+    """``new_rows`` for a key that is costly to compute, such as the digest of a text.
+
+    ``index`` holds the stored keys. It first takes in the writes that it has not seen, so each
+    stored row's key is computed once and a load reads no stored text.
+    """
+    pending, anew = table.writes_since(followed_up_to(index))
+    if pending:
+        keys = table.read_writes(pending).select(key.alias("key"))
+        (index.replace if anew else index.add)(keys, str(pending[-1].number))
+    return not_stored(rows, index.read(), key, F.col("key")) if table.writes() else rows
+
+
+def followed_up_to(follower: Table) -> int | None:
+    """The number of the last write of its source that a table has taken in: its own last label."""
+    writes = follower.writes()
+    return int(writes[-1].label) if writes else None
+
+
 def merge(
     table: KeyedTable, offered: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Write what ``changes`` makes of the offered rows and the stored rows with the same keys."""
     if table.writes():
-        table.add(changes(table.read_matching(offered), offered))
+        once = scratch.checkpoint(offered)
+        table.add(changes(table.read_matching(once), once))
     else:
         table.replace(offered)

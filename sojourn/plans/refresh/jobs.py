@@ -86,7 +86,7 @@ def rebuild_from_landing(run: Run, name: str) -> Published:
         if output.name in wanted:
             wanted.update(output.needs)
     outcomes = build(run, [output for output in ALL_OUTPUTS if output.name in wanted])
-    return outcomes[name].published or Published(run.table(name))
+    return outcomes[name].published or run.published(run.table(name))
 
 
 def build(run: Run, outputs: Sequence[Output]) -> dict[str, Outcome]:
@@ -114,8 +114,9 @@ def _attempt(run: Run, output: Output, needed: Sequence[Future]) -> Outcome:
     if upstream & {FAILED, BLOCKED}:
         return Outcome(BLOCKED)
     try:
-        labels = [write.label for write in run.table(output.name).writes()]
-        if run.run_id in labels and BUILT not in upstream:
+        table = run.table(output.name)
+        if run.run_id in (write.label for write in table.writes()) and BUILT not in upstream:
+            table.expose()
             return Outcome(KEPT)
         return Outcome(BUILT, output.job(run))
     except Exception as error:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.functions.dates import month_start
 from sojourn.operators import booking_reports, cleaning, merging, quality, sketches
 from sojourn.operators.ordering import with_running_total
@@ -18,7 +19,8 @@ MAX_EXPORT_FILES = 100_000
 
 
 def publish_reservations(run: Run) -> Published:
-    """Rebuild ``reservations`` from all landed bookings."""
+    """Rebuild ``reservations`` from all landed bookings, with the dimensions that describe them."""
+    run.carry_over(feeds.DESTINATIONS, feeds.NATIONALITIES)
     cleaned = cleaning.clean_reservations(run.feed(feeds.RESERVATIONS))
     published = run.publish("reservations", cleaned)
     counts = booking_reports.reservations_by_destination(published.rows)
@@ -47,7 +49,7 @@ def update_current_bookings(run: Run, deliveries: Sequence[DataFrame] = ()) -> P
     table = run.table("current_bookings")
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
         loads.merge(table, merging.latest_bookings(load), merging.booking_changes)
-    return Published(table)
+    return run.published(table)
 
 
 def update_reservation_months(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
@@ -67,7 +69,7 @@ def update_reservation_months(run: Run, deliveries: Sequence[DataFrame] = ()) ->
         added = loads.new_rows(table, cleaned, F.col("reservation_id"))
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         table.add(added.hint("rebalance", "travel_month"))
-    return Published(table)
+    return run.published(table)
 
 
 def export_reservations(run: Run, single_file: bool = False) -> Published:
@@ -91,12 +93,16 @@ def in_booking_order(reservations: DataFrame, single_file: bool = False) -> Data
 
 
 def number_exported_rows(exported: DataFrame) -> DataFrame:
-    """Add ``row_no`` to an export as read back: its place when the files are read in name order."""
-    rows = exported.withColumns(
-        {"file": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
-    )
-    files = with_running_total(rows.groupBy("file").count(), "end", F.col("count"), [F.asc("file")])
-    starts = files.select("file", (F.col("end") - F.col("count")).alias("start"))
-    row_no = F.col("start") + F.row_number().over(Window.partitionBy("file").orderBy("place"))
+    """Add ``row_no`` to an export as read back: its place when the files are read in name order.
+
+    One task reads a file and numbers its rows as it goes, so a shift per file is all that is
+    missing. The export is parsed once and none of its rows is shuffled.
+    """
+    placed = {"file": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
+    rows = scratch.checkpoint(exported.withColumns(placed))
+    sizes = rows.groupBy("file").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    files = with_running_total(sizes, "end", F.col("size"), [F.asc("file")])
+    starts = files.select("file", (F.col("end") - F.col("last")).alias("shift"))
+    row_no = F.col("place") + F.col("shift")
     # There are at most MAX_EXPORT_FILES starts.
     return rows.join(F.broadcast(starts), "file").select(row_no.alias("row_no"), *exported.columns)

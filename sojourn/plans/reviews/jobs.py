@@ -16,7 +16,8 @@ from sojourn.sources import dimensions, feeds
 
 
 def publish_reviews(run: Run) -> Published:
-    """Rebuild ``reviews`` from all landed reviews."""
+    """Rebuild ``reviews`` from all landed reviews, with the lexicon that has landed for them."""
+    run.carry_over(feeds.SENTIMENT_LEXICON)
     return run.publish("reviews", cleaning.clean_reviews(run.feed(feeds.REVIEWS)))
 
 
@@ -41,13 +42,14 @@ def update_review_sentiment(run: Run, deliveries: Sequence[DataFrame] = ()) -> P
     lexicon = dimensions.sentiment_lexicon(run.spark, run.landing)
     for load in deliveries or [run.feed(feeds.REVIEWS)]:
         add_new_reviews(run, load, lexicon)
-    return _with_sentiment_reports(Published(run.table("reviews_sentiment")))
+    return _with_sentiment_reports(run.published(run.table("reviews_sentiment")))
 
 
 def add_new_reviews(run: Run, load: DataFrame, lexicon: DataFrame) -> None:
     """Clean one load and add its new texts to ``reviews_sentiment``. Only those are scored."""
-    table = run.table("reviews_sentiment")
-    fresh = loads.new_rows(table, cleaning.clean_reviews(load), digest(F.col("review_text")))
+    table, index = run.table("reviews_sentiment"), run.table("review_digests")
+    key = digest(F.col("review_text"))
+    fresh = loads.new_rows_by_index(table, index, cleaning.clean_reviews(load), key)
     table.add(sentiment.score_reviews(fresh, lexicon))
 
 
@@ -63,7 +65,7 @@ def train_sentiment_model(run: Run) -> Published:
     table = run.table("reviews_learned_sentiment")
     columns = ("review_text", "rated_sentiment", "held_out", "predicted_sentiment")
     table.replace(sentiment_model.predict(model, targets).select(*columns), label=model_id)
-    published = Published(table)
+    published = run.published(table)
     return published.with_reports(held_out=sentiment_model.held_out_accuracy(published.rows))
 
 

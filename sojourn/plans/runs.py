@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sojourn import scratch
-from sojourn.sources.feeds import Feed, generated_files, read_feed
+from sojourn.sources.feeds import Feed, generated_files, has_feed, read_feed
 from sojourn.sources.tables import CsvTable, KeyedTable, Table
 
 # The curated tables that are not plain Parquet.
@@ -24,11 +24,12 @@ KEYED_TABLES = {
 
 
 class Published:
-    """A table as a job left it, with reports that read the stored rows when they are asked for."""
+    """A table as a job left it, and the job's reports, which are stored in ``report_folder``."""
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, report_folder: str | None = None):
         self.table = table
         self.rows = table.read()
+        self.report_folder = report_folder
         self.reports: dict[str, DataFrame] = {}
 
     @cached_property
@@ -37,8 +38,13 @@ class Published:
         return self.rows.count()
 
     def with_reports(self, **reports: DataFrame) -> "Published":
-        """Attach named reports."""
-        self.reports.update(reports)
+        """Attach named reports, and store each whole as CSV."""
+        for name, rows in reports.items():
+            self.reports[name] = rows
+            if self.report_folder:
+                stored = CsvTable(rows.sparkSession, self.report_folder, name, rows.schema)
+                stored.publish(rows)
+                self.reports[name] = stored.read()
         return self
 
     def show(self, report_rows: int = 20) -> None:
@@ -46,23 +52,27 @@ class Published:
         print(f"{self.table.path}: {self.row_count} rows")
         self.rows.show(5, truncate=80)
         for name, report in self.reports.items():
-            print(name)
+            print(f"{self.report_folder}/{name}" if self.report_folder else name)
             report.show(report_rows, truncate=False)
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job reads landed feeds and where it publishes. ``run_id`` labels what it writes."""
+    """Where a job reads landed feeds and where it publishes. ``run_id`` labels what it writes.
+
+    A run that is not ``lasting`` serves one query, so it stores neither reports nor dimensions.
+    """
 
     spark: SparkSession
     landing: str
     curated: str
     run_id: str = ""
+    lasting: bool = True
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, landing: str) -> "Run":
         """A run that publishes to a new working folder and so leaves all curated tables alone."""
-        return cls(spark, landing, scratch.new_folder(spark))
+        return cls(spark, landing, scratch.new_folder(spark), lasting=False)
 
     def feed(self, feed: Feed) -> DataFrame:
         """The raw rows of a landed feed."""
@@ -83,6 +93,16 @@ class Run:
         """Replace the generated CSV files of a landed feed. Delivered files are left alone."""
         return self._replace(generated_files(self.spark, self.landing, feed, rows.schema), rows)
 
+    def published(self, table: Table) -> Published:
+        """A table as it is now, ready to take reports."""
+        return Published(table, f"{self.curated}/_reports/{table.name}" if self.lasting else None)
+
+    def carry_over(self, *dimensions: Feed) -> None:
+        """Publish the landing folder's own small tables, so that curated queries use them too."""
+        for feed in dimensions:
+            if self.lasting and has_feed(self.spark, self.landing, feed):
+                self.publish(feed.name, self.feed(feed))
+
     def _replace(self, table: Table, rows: DataFrame) -> Published:
-        table.replace(rows, self.run_id)
-        return Published(table)
+        table.publish(rows, self.run_id)
+        return self.published(table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn import scratch
 from sojourn.operators import cleaning, merging, weather, weather_payloads
-from sojourn.plans import loads
+from sojourn.plans import inputs, loads
 from sojourn.plans.runs import Published, Run
 from sojourn.sources import feeds
 
@@ -30,7 +30,7 @@ def publish_weather(run: Run) -> Published:
 
 def publish_reservations_weather(run: Run) -> Published:
     """Rebuild ``reservations_weather``: curated reservations with their arrival day's weather."""
-    enriched = weather.attach_weather(run.table("reservations").read(), run.table("weather").read())
+    enriched = weather.attach_weather(run.table("reservations").read(), inputs.curated_weather(run))
     published = run.publish("reservations_weather", enriched)
     return published.with_reports(
         match_rate=weather.match_rate(published.rows),
@@ -41,14 +41,15 @@ def publish_reservations_weather(run: Run) -> Published:
 def update_current_weather(run: Run) -> Published:
     """Merge the stored service answers into ``current_weather``; the latest fetch of a day wins.
 
-    The table starts as a copy of the curated weather.
+    The table starts as a copy of the curated weather. Every job and query that uses weather sees
+    the fetched readings from then on, also after ``weather`` is rebuilt.
     """
     table = run.table("current_weather")
     if not table.writes():
         table.replace(merging.starting_weather(run.table("weather").read()))
     readings, unsound = _read_payloads(run)
     loads.merge(table, merging.latest_readings(readings), merging.weather_changes)
-    return Published(table).with_reports(unsound=unsound)
+    return run.published(table).with_reports(unsound=unsound)
 
 
 def _read_payloads(run: Run) -> tuple[DataFrame, DataFrame]:

@@ -4,17 +4,14 @@ Quotes are doubled inside quoted fields, a backslash is an ordinary character an
 trimmed. Spark's defaults differ on all three, and would split or alter review texts.
 """
 
-import csv
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from sojourn import scratch
-from sojourn.functions.columns import quoted
 from sojourn.functions.literals import constant
-from sojourn.operators.joins import lookup
+from sojourn.functions.parsing import empty_as_null
+from sojourn.sources import csv_records
 
 FILE_TIME = "_file_time"
 
@@ -31,80 +28,32 @@ WRITE_OPTIONS = {
 # null marker is some text that does not occur.
 READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0null\0"}
 
-# With LF as the only separator Spark leaves line breaks inside quotes as they were written.
-_LANDED_OPTIONS = {"pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}", "lineSep": "\n"}
-# The traits of a file that change how it must be read.
-_MULTI_LINE, _CRLF, _EMPTY_START = "multi-line", "CRLF", "empty start"
-
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], separators: str = ",", expected: Sequence[str] = ()
+    spark: SparkSession,
+    path: str | list[str],
+    separators: str = ",",
+    expected: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read files, folders or globs as text columns, matched by each file's own header.
 
-    Files may reorder, lack or add columns; names match whatever their case. Fields are split at
-    the first of ``separators`` that occurs in a header. ``FILE_TIME`` is when the file arrived.
+    Files may reorder, lack or add columns; names match whatever their case. Each file is split at
+    the first of ``separators`` that its header holds. ``FILE_TIME`` is when the file arrived.
     A header with none of the ``expected`` names is an error: all its rows would read as null.
-
-    One scan of the raw lines finds the headers. It also shows whether any quoted field spans
-    lines: if none does, large files are split over many tasks.
+    Set ``multi_line`` if quoted fields may span lines anywhere in a large file.
     """
-    files = scratch.checkpoint(_describe_files(spark, path))
-    kinds = files.groupBy("header", "traits").agg(F.min("file").alias("file")).collect()
-    traits = {trait for kind in kinds for trait in kind.traits}
-    lines = [kind.header for kind in sorted(kinds, key=lambda kind: kind.file)]
-    separator = next((s for s in separators if any(s in line for line in lines)), separators[0])
-    headers = {line: next(csv.reader([line], delimiter=separator)) for line in lines}
-    for kind in kinds:
-        if expected and max(_positions(expected, headers[kind.header])) < 0:
-            raise ValueError(f"The header of {kind.file} has none of the columns {list(expected)}.")
-
-    widest = max(headers.values(), key=len, default=[""])
-    multi_line, crlf = _MULTI_LINE in traits, _CRLF in traits
-    records = read_fields(spark.read, path, widest, separator, multi_line, crlf)
-    if _EMPTY_START in traits:
-        records = _without_headers(records, headers.values(), len(widest))
-
-    names = _distinct_names(headers.values())
-    positions = {line: _positions(names, header) for line, header in headers.items()}
-    if len(headers) == 1:
-        records = records.withColumn("positions", constant(positions[lines[0]], "array<int>"))
-    else:
-        own = constant(positions, "map<string,array<int>>")[F.col("header")]
-        records = lookup(records, files.select("file", own.alias("positions")), "file")
-    columns = (f"get(fields, positions[{n}]) AS {quoted(name)}" for n, name in enumerate(names))
-    return records.selectExpr(*columns, FILE_TIME)
-
-
-def read_fields(
-    reader: DataFrameReader | DataStreamReader,
-    path: str | list[str],
-    header: Sequence[str],
-    separator: str = ",",
-    multi_line: bool = True,
-    crlf: bool = True,
-) -> DataFrame:
-    """Read each record as its ``file``, ``FILE_TIME`` and as many ``fields`` as ``header`` has."""
-    if _distinct_names([header]) != list(header):
-        header = [f"field_{number}" for number in range(len(header))]
-    rows = reader.options(**_LANDED_OPTIONS).csv(
-        path,
-        schema=", ".join(f"{quoted(name)} string" for name in header),
-        sep=separator,
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-    )
-    fields = [F.expr(quoted(name)) for name in header]
-    if crlf:
-        following = [*fields[1:], F.lit(None)]
-        rows = rows.where(~(fields[0].eqNullSafe("\r") & following[0].isNull()))
-        fields = [_without_line_end(*pair) for pair in zip(fields, following)]
-    return rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias(FILE_TIME),
-        F.array(*fields).alias("fields"),
-    )
+    lines = csv_records.read_lines(spark, path)
+    heads = csv_records.read_heads(spark, path, separators, expected)
+    records = csv_records.read_records(lines, heads, multi_line).where("NOT is_header")
+    names = _distinct_names(heads.headers)
+    positions = zip(*(_positions(names, header) for header in heads.headers))
+    columns = []
+    for name, places in zip(names, positions):
+        varies = len(set(places)) > 1
+        place = constant(places, "array<int>")[F.col("layout")] if varies else places[0]
+        columns.append(empty_as_null(F.get("fields", place)).alias(name))
+    return records.select(*columns, F.col("landed_at").alias(FILE_TIME))
 
 
 def read_inferred(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -114,49 +63,6 @@ def read_inferred(spark: SparkSession, path: str, separator: str = ",") -> DataF
     )
 
 
-def read_whole_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read a folder of small files as rows of the ``landing_files`` table, one row per file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(feed).alias("feed"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
-def _describe_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per file that has any text, with its ``header`` line and its ``traits``."""
-    line = F.col("value")
-    # A split is read from start to end by one task, so the rising id orders its lines.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.options(**_LANDED_OPTIONS).text(path)
-    lines = lines.select(line, F.col("_metadata.file_path").alias("file"), place.alias("place"))
-
-    def first_line_but(*skipped: str) -> Column:
-        return F.min_by(line, F.when(~line.isin(*skipped), F.col("place")))
-
-    def on_any_line(holds: Column) -> Column:
-        # With a set among the aggregates, Spark hashes the lines by file and does not sort them.
-        return F.array_contains(F.collect_set(holds), True)
-
-    header = first_line_but("", "\r")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    multi_line = on_any_line(quotes % 2 == 1)
-    traits = {
-        _MULTI_LINE: multi_line,
-        _CRLF: header.endswith("\r") | (on_any_line(line.endswith("\r")) & ~multi_line),
-        _EMPTY_START: first_line_but("") == "\r",
-    }
-    shown = F.array_compact(F.array(*(F.when(holds, trait) for trait, holds in traits.items())))
-    return (
-        lines.groupBy("file")
-        .agg(F.regexp_replace(header, r"\r\z", "").alias("header"), shown.alias("traits"))
-        .dropna(subset=["header"])
-    )
-
-
 def _distinct_names(headers: Iterable[Sequence[str]]) -> list[str]:
     """The names of all named columns in order of appearance, each in its first spelling."""
     spellings: dict[str, str] = {}
@@ -170,16 +76,3 @@ def _positions(names: Sequence[str], header: Sequence[str]) -> list[int]:
     """Where each name first stands in a header, or -1."""
     lowered = [name.lower() for name in header]
     return [lowered.index(name.lower()) if name.lower() in lowered else -1 for name in names]
-
-
-def _without_headers(records: DataFrame, headers: Iterable[Sequence[str]], width: int) -> DataFrame:
-    """Drop the headers that Spark let through because it skipped an empty CRLF line instead."""
-    padded = [[name or None for name in names] + [None] * (width - len(names)) for names in headers]
-    is_header = F.array_contains(constant(padded, "array<array<string>>"), F.col("fields"))
-    return records.where(~is_header)
-
-
-def _without_line_end(field: Column, following: Column) -> Column:
-    """Take the CR of a CRLF off a record's last field."""
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(field.endswith("\r") & following.isNull(), shortened).otherwise(field)

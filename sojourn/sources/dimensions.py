@@ -1,7 +1,7 @@
 """The small tables that describe the market, with built-in defaults for Morocco.
 
-A folder that holds ``destinations``, ``nationalities`` or ``sentiment_lexicon`` as a feed
-overrides the default of that name.
+A folder that holds ``destinations``, ``nationalities`` or ``sentiment_lexicon``, as a feed or as a
+published table, overrides the default of that name.
 """
 
 import logging
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.functions.literals import small_table
 from sojourn.sources import feeds
+from sojourn.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,8 @@ def sentiment_lexicon(spark: SparkSession, folder: str | None = None) -> DataFra
 def _read_or_default(
     spark: SparkSession, folder: str | None, feed: feeds.Feed, default: list[tuple]
 ) -> DataFrame:
+    if folder and (table := Table(spark, folder, feed.name)).is_published():
+        return table.read()
     if folder and feeds.has_feed(spark, folder, feed):
         return feeds.read_feed(spark, folder, feed)
     log.info("Using the built-in %s.", feed.name)

@@ -1,30 +1,41 @@
 """The raw feeds and their declared schemas.
 
-In a landing folder a feed is either ``<name>/``, a folder of headed CSV files, or
-``<name>.parquet``, a Parquet file or folder. Both give the same typed rows. Dates stay text until
-cleaning, so that a rejected row can be shown as it was delivered.
+In a landing folder a feed is ``<name>/``, which holds headed CSV files or Parquet files at any
+depth, or ``<name>.parquet``, or both. All of it is read, by jobs and streams alike, and gives the
+same typed rows. Dates stay text until cleaning, so that a rejected row can be shown as delivered.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.functions.columns import quoted
 from sojourn.functions.literals import small_table
-from sojourn.sources import csv_files, files
+from sojourn.functions.parsing import parse_whole_number
+from sojourn.sources import csv_files, csv_records, files
 from sojourn.sources.tables import CsvTable, Table
 
+PARQUET_NAMES = "*.parquet"
+_ALL_NAMES = f"*.{{parquet,{','.join(csv_records.SUFFIXES)}}}"
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw input: its declared columns, other names they go by and its CSV separators."""
+    """A raw input: its declared columns, other names they go by and its CSV separators.
+
+    ``multi_line`` says that quoted fields are expected to span lines.
+    """
 
     name: str
     columns: dict[str, str]
     aliases: dict[str, str] = field(default_factory=dict)
     separators: str = ","
+    multi_line: bool = False
 
     @property
     def schema(self) -> str:
@@ -49,7 +60,9 @@ RESERVATIONS = Feed(
         "landed_at": "timestamp",
     },
 )
-REVIEWS = Feed("reviews", {"review": "string", "rating": "int", "landed_at": "timestamp"})
+REVIEWS = Feed(
+    "reviews", {"review": "string", "rating": "int", "landed_at": "timestamp"}, multi_line=True
+)
 WEATHER = Feed(
     "weather",
     {
@@ -64,6 +77,7 @@ WEATHER = Feed(
 WEATHER_PAYLOADS = Feed(
     "weather_payloads",
     {"fetch_id": "bigint", "destination": "string", "fetched_at": "timestamp", "payload": "string"},
+    multi_line=True,
 )
 # The year columns are left undeclared on purpose: they pass through, so a new year is never lost.
 TOURISM_STATS = Feed("tourism_stats", {"provinces": "string"}, separators=";,")
@@ -76,6 +90,7 @@ LANDING_FILES = Feed(
         "landed_at": "timestamp",
         "csv_text": "string",
     },
+    multi_line=True,
 )
 DESTINATIONS = Feed(
     "destinations",
@@ -106,13 +121,26 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     without a ``landed_at`` of their own take the time at which their file arrived.
     """
     path = f"{landing}/{feed.name}"
-    if files.exists(spark, f"{path}.parquet"):
-        return _conform(spark.read.parquet(f"{path}.parquet"), feed)
-    if Table(spark, landing, feed.name).writes():
+    if Table(spark, landing, feed.name).is_published():
         raise ValueError(f"{path} is a published table, but this needs the landed feed.")
-    generated = [write.path for write in generated_files(spark, landing, feed).writes()]
-    texts = csv_files.read_csv(spark, [path, *generated], feed.separators, list(feed.columns))
-    return _conform(texts, feed)
+    if not has_feed(spark, landing, feed):
+        raise FileNotFoundError(f"No feed has landed at {path}.")
+    parts = []
+    if files.exists(spark, f"{path}.parquet"):
+        parts.append(spark.read.parquet(f"{path}.parquet"))
+    if files.holds(spark, path, PARQUET_NAMES):
+        parts.append(read_parquet_folder(spark, path))
+    if files.holds(spark, path, csv_records.FILE_NAMES):
+        parts.append(_read_csv(spark, path, feed))
+    if not parts and files.holds(spark, path, "*"):
+        raise ValueError(f"{path} has files, but none of them is named {_ALL_NAMES}.")
+    return _combined(spark, parts, feed)
+
+
+def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All Parquet files under a folder, with the columns of ``name=value`` subfolders."""
+    nested = not files.exists(spark, f"{path}/*=*/*")
+    return spark.read.options(pathGlobFilter=PARQUET_NAMES, recursiveFileLookup=nested).parquet(path)
 
 
 def generated_files(
@@ -122,23 +150,27 @@ def generated_files(
     return CsvTable(spark, f"{landing}/{feed.name}", "generated", schema)
 
 
-def stream_feed(
+def stream_files(
     spark: SparkSession, landing: str, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a feed's files as they land, oldest first.
-
-    A stream's schema is fixed before its files exist, so only the declared columns are read, and
-    CSV files must have them in the declared order.
-    """
-    reader = spark.readStream
+    """The ``path`` of each of a feed's files as it lands, oldest first, however old it is."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{landing}/{feed.name}"
-    if files.exists(spark, f"{path}.parquet"):
-        return reader.schema(feed.schema).parquet(f"{path}.parquet")
-    records = csv_files.read_fields(reader, path, list(feed.columns), feed.separators[0])
-    columns = (F.get("fields", number).alias(name) for number, name in enumerate(feed.columns))
-    return _conform(records.select(*columns, csv_files.FILE_TIME), feed)
+    both_forms = f"{landing}/{{{feed.name},{feed.name}.parquet}}"
+    return files.listing(reader, both_forms, _ALL_NAMES).select("path")
+
+
+def read_files(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
+    """Some files of a feed, as ``read_feed`` reads them. Replaced generated files are skipped."""
+    patterns = map(files.literal, paths)
+    present = [path for path in patterns if "/generated/" not in path or files.exists(spark, path)]
+    parts = []
+    if tables := [path for path in present if path.endswith(".parquet")]:
+        parts.append(spark.read.parquet(*tables))
+    if texts := [path for path in present if not path.endswith(".parquet")]:
+        parts.append(_read_csv(spark, texts, feed))
+    return _combined(spark, parts, feed)
 
 
 def read_weather_payloads(spark: SparkSession, landing: str) -> DataFrame:
@@ -146,32 +178,31 @@ def read_weather_payloads(spark: SparkSession, landing: str) -> DataFrame:
 
     Such a file is named after its destination, as in ``Fes.json`` or ``Fes@2026-08-01.json``.
     """
-    pattern = f"{landing}/{WEATHER_PAYLOADS.name}/*.json"
-    if not files.exists(spark, pattern):
+    path = f"{landing}/{WEATHER_PAYLOADS.name}"
+    if not files.holds(spark, path, "*.json"):
         return read_feed(spark, landing, WEATHER_PAYLOADS)
     file_name = F.substring_index("path", "/", -1)
-    return (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .select(
-            F.xxhash64("path").alias("fetch_id"),
-            F.regexp_replace(file_name, r"(@.*)?\.json$", "").alias("destination"),
-            F.col("modificationTime").alias("fetched_at"),
-            F.col("content").cast("string").alias("payload"),
-        )
+    answers = files.listing(spark.read, path, "*.json").select(
+        F.xxhash64("path").alias("fetch_id"),
+        F.regexp_replace(file_name, r"(@.*)?\.json$", "").alias("destination"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("payload"),
     )
+    if files.exists(spark, f"{path}.parquet") or files.holds(spark, path, _ALL_NAMES):
+        return answers.unionByName(read_feed(spark, landing, WEATHER_PAYLOADS), True)
+    return answers
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
+    return csv_files.read_csv(spark, path, feed.separators, list(feed.columns), feed.multi_line)
 
 
-def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per landed CSV file: the ``landing_files`` table, or else the feeds' folders."""
-    if has_feed(spark, landing, LANDING_FILES):
-        return read_feed(spark, landing, LANDING_FILES)
-    landed = small_table(spark, [], LANDING_FILES.columns)
-    for feed in (RESERVATIONS, REVIEWS, WEATHER, TOURISM_STATS):
-        path = f"{landing}/{feed.name}"
-        if files.exists(spark, path):
-            landed = landed.unionByName(csv_files.read_whole_files(spark, path, feed.name))
-    return landed
+def _combined(spark: SparkSession, parts: Sequence[DataFrame], feed: Feed) -> DataFrame:
+    typed = [_conform(part, feed) for part in parts] or [small_table(spark, [], feed.columns)]
+    if len(typed) > 1:
+        # A year's column is y2019 in a table and 2019 in a file.
+        typed = [t.toDF(*(re.sub(r"^y(?=\d{4}$)", "", name) for name in t.columns)) for t in typed]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
 
 
 def _conform(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -183,12 +214,20 @@ def _conform(rows: DataFrame, feed: Feed) -> DataFrame:
     declared = []
     for name, data_type in feed.columns.items():
         source = found.pop(name, None)
-        value = quoted(source) if source else "NULL"
-        if types.get(source) == "string" and data_type.startswith("array"):
-            value = f"from_json({value}, '{data_type}')"
-        elif types.get(source) != data_type:
-            value = f"try_cast({value} AS {data_type})"
+        value = F.col(quoted(source)) if source else F.lit(None)
+        if types.get(source) != data_type:
+            is_text = types.get(source) == "string"
+            value = _from_text(value, data_type) if is_text else value.try_cast(data_type)
             if name == "landed_at":
-                value = f"coalesce({value}, {file_time})"
-        declared.append(f"{value} AS {name}")
-    return rows.selectExpr(*declared, *map(quoted, found.values()))
+                value = F.coalesce(value, file_time)
+        declared.append(value.alias(name))
+    return rows.select(*declared, *map(quoted, found.values()))
+
+
+def _from_text(text: Column, data_type: str) -> Column:
+    """Whole numbers may be written as decimals, as tools do for a column with gaps."""
+    if data_type.startswith("array"):
+        return F.from_json(text, data_type)
+    if data_type not in ("int", "bigint"):
+        return text.try_cast(data_type)
+    return F.coalesce(text.try_cast(data_type), parse_whole_number(text).try_cast(data_type))

@@ -1,8 +1,12 @@
-"""Look-ups on whichever file system a path names: local, HDFS or an object store."""
+"""Look-ups and moves on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -15,6 +19,41 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def literal(path: str) -> str:
+    """The pattern that matches this path alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listing(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
+    """The files under a path, at any depth, whose names match. Only ``content`` opens them."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": names}
+    return reader.format("binaryFile").schema(_FILE_COLUMNS).options(**options).load(path)
+
+
+def holds(spark: SparkSession, path: str, names: str) -> bool:
+    """Return whether a folder has, at any depth, a file whose name matches and that is not empty."""
+    return exists(spark, path) and not listing(spark.read, path, names).isEmpty()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    system, file = _locate(spark, path)
+    system.createNewFile(file)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    system, new = _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(_locate(spark, source)[1], new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    system, path = _locate(spark, pattern)
+    return system.globStatus(path) or ()
+
+
+def _locate(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

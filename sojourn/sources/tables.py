@@ -1,20 +1,23 @@
-"""Published tables: folders of numbered writes that are never changed once finished.
+"""Published tables: numbered writes that are never changed once finished.
 
 ::
 
-    reservations/
-        000007-full-2026-08-01/     superseded
-        000008-full-2026-08-02/     the table ...
-        000009-part/                ... and the rows added to it since
+    reservations/                       the published rows, as plain files for any tool
+    _writes/reservations/000009-part/   rows added since, and writes under way
+    _superseded/reservations/           what later writes have replaced
 
 A write counts only when Spark has put its ``_SUCCESS`` marker in it. A stopped job therefore
-leaves the earlier table readable, a running query is not disturbed by a refresh, and a job can
-read the table that it replaces. Nothing is renamed or deleted, so this holds on object stores
-too. Each table must have one writer at a time.
+leaves the earlier table readable, and a job can read the table that it replaces. Folders are moved
+but never deleted. Each table must have one writer at a time.
+
+Where a folder cannot be moved in one step, as on S3, set ``spark.sojourn.moveFolders`` to false.
+All writes then stay under ``_writes``.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -24,23 +27,41 @@ from pyspark.sql.types import StructType
 from sojourn.operators.dedup import keep_first
 from sojourn.sources import csv_files, files
 
+MOVE_FOLDERS = "spark.sojourn.moveFolders"
+# This many added parts of like extent are folded into one.
+FOLD = 10
+
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
-_FOLDER = re.compile(r"(\d{6,})-(full|part)(?:-(.+))?")
+_NAME = re.compile(r"(\d{6,})-(full|part|from\d+)(?:-(.+))?")
+# A published folder keeps the name of its write in the name of this empty file.
+_MARKER = "_WRITE-"
 
 
 class Write(NamedTuple):
-    """One folder of a table. A full write supersedes all writes before it."""
+    """One folder of a table. It supersedes the writes from ``first`` up to its own number."""
 
     number: int
-    full: bool
+    first: int
     label: str
-    path: str
+    path: str = ""
+
+    @property
+    def full(self) -> bool:
+        """Whether this write replaced the whole table."""
+        return self.first == 0
+
+    @property
+    def name(self) -> str:
+        """The name of its folder, unless that is the published one."""
+        kind = {self.number: "part", 0: "full"}.get(self.first, f"from{self.first}")
+        return f"{self.number:06d}-{kind}" + (f"-{self.label}" if self.label else "")
 
 
 class Table:
     """A Parquet table that can be replaced or added to, each all at once or not at all.
 
-    Without a ``schema`` the table is read with that of its files.
+    Without a ``schema`` the table is read with that of its files. A folder that another tool has
+    written at ``path`` is read as the table, and is never moved.
     """
 
     def __init__(
@@ -54,22 +75,40 @@ class Table:
         self.spark = spark
         self.name = name
         self.path = f"{folder}/{name}"
+        self._working = f"{folder}/_writes/{name}"
+        self._superseded = f"{folder}/_superseded/{name}"
         self.schema = schema
         self.partition_by = list(partition_by)
 
     def writes(self) -> list[Write]:
         """The finished writes that make up the table, oldest first; none if there is no table."""
-        finished = self._list(finished_only=True)
-        start = max((write.number for write in finished if write.full), default=0)
-        return [write for write in finished if write.number >= start]
+        finished = self._published() + self._list(self._working, "/_SUCCESS")
+        live: list[Write] = []
+        for write in sorted(finished, key=lambda write: (-write.number, write.first)):
+            if not live or write.number < live[-1].first:
+                live.append(write)
+        return live[::-1]
+
+    def is_published(self) -> bool:
+        """Whether this library has written the table."""
+        return any(write.number for write in self.writes())
+
+    def writes_since(self, number: int | None) -> tuple[list[Write], bool]:
+        """What a follower that has seen the writes up to ``number`` must read, and if that is all.
+
+        It starts anew when the table has been replaced, or folded across that number.
+        """
+        writes = self.writes()
+        later = [write for write in writes if number is None or write.number > number]
+        anew = number is None or any(write.first <= number for write in later)
+        return (writes if anew else later), anew
 
     def superseded(self) -> list[Write]:
         """The writes that a later one has replaced, for a retention policy to expire."""
-        current = self.writes()
-        return [write for write in self._list() if current and write.number < current[0].number]
+        return self._list(self._superseded) + self._outdated()
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+        """The table as it is now. The returned rows can be read until it is published again."""
         return self.read_writes(self.writes())
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
@@ -82,39 +121,93 @@ class Table:
     def read_numbered(self, writes: Sequence[Write], column: str) -> DataFrame:
         """Like ``read_writes``, with the number of each row's write as ``column``."""
         folder = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_by))
-        number = F.substring_index(folder, "-", 1).cast("bigint")
-        return self.read_writes(writes).withColumn(column, number)
+        number = F.substring_index(folder, "-", 1).try_cast("bigint")
+        return self.read_writes(writes).withColumn(column, F.nvl(number, F.lit(writes[0].number)))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. The label tells a later run what this write covered."""
-        self._write(rows, "full", label)
+        self._write(rows, Write(self._next_number(), 0, label))
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the table without touching its files."""
-        self._write(rows, "part", label)
+        number = self._next_number()
+        self._write(rows, Write(number, number, label))
+        self._fold()
+
+    def publish(self, rows: DataFrame, label: str = "") -> None:
+        """Replace the table, and put its files at ``path`` for other tools."""
+        if any(write.number == 0 for write in self._published()):
+            raise FileExistsError(f"{self.path} was written by another tool and is left alone.")
+        self.replace(rows, label)
+        self.expose()
+
+    def expose(self) -> None:
+        """Move the latest full write to ``path``. Doing so again finishes a stopped attempt."""
+        latest = self.writes()[0]
+        if latest.full and latest.path != self.path and self._may_move():
+            files.touch(self.spark, f"{latest.path}/{_MARKER}{latest.name}")
+            self._set_aside(self._published())
+            files.move(self.spark, latest.path, self.path)
 
     def compact(self) -> None:
-        """Fold the table's writes into one, with the same rows and the latest label."""
-        rows = self.read()
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self.replace(rows, self.writes()[-1].label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}.")
-        number = 1 + max((write.number for write in self._list()), default=0)
+        """Publish the table's rows as one write with the latest label."""
+        self.publish(self._rebalanced(self.read()), self.writes()[-1].label)
+
+    def _fold(self) -> None:
+        """Merge runs of small parts, so that n loads leave some log n folders and rewrites.
+
+        The newest part stays apart, since its label and its followers are still to be consulted.
+        """
+
+        def extent(write: Write) -> int:
+            return int(math.log(write.number - write.first + 1.5, FOLD))
+
+        while parts := [write for write in self.writes()[:-1] if not write.full]:
+            run = list(takewhile(lambda write: extent(write) <= extent(parts[-1]), parts[::-1]))
+            if len(run) < FOLD:
+                return
+            rows = self._rebalanced(self.read_writes(run))
+            self._write(rows, Write(run[0].number, run[-1].first, run[0].label))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, write: Write) -> None:
+        if not _LABEL.fullmatch(write.label):
+            raise ValueError(f"The label {write.label!r} may hold only letters, digits, _, . and -.")
+        if self._may_move():
+            self._set_aside(self._outdated())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._save(writer, f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else ""))
+        self._save(writer, f"{self._working}/{write.name}")
+
+    def _next_number(self) -> int:
+        return 1 + max((w.number for w in self._published() + self._list(self._working)), default=0)
+
+    def _outdated(self) -> list[Write]:
+        live = self.writes()
+        others = [write for write in self._list(self._working) if write not in live]
+        return [write for write in others if live and write.number <= live[-1].number]
+
+    def _set_aside(self, writes: Sequence[Write]) -> None:
+        for write in writes:
+            target = f"{self._superseded}/{write.name}"
+            # A fold that was stopped has been tried again under the same name.
+            while files.exists(self.spark, target):
+                target += "-again"
+            files.move(self.spark, write.path, target)
+
+    def _may_move(self) -> bool:
+        return self.spark.conf.get(MOVE_FOLDERS, "true") == "true"
 
-    def _list(self, finished_only: bool = False) -> list[Write]:
-        marker = "/_SUCCESS" if finished_only else ""
-        writes = []
-        for found in files.find(self.spark, f"{self.path}/[0-9]*-{{full,part}}*{marker}"):
-            path = found.removesuffix(marker)
-            if match := _FOLDER.fullmatch(path.rpartition("/")[2]):
-                writes.append(Write(int(match[1]), match[2] == "full", match[3] or "", path))
-        return sorted(writes)
+    def _published(self) -> list[Write]:
+        markers = files.find(self.spark, f"{self.path}/{_MARKER}*")
+        if not markers and files.exists(self.spark, self.path):
+            return [Write(0, 0, "", self.path)]
+        return [_parse(marker.rpartition(_MARKER)[2], self.path) for marker in markers]
+
+    def _list(self, folder: str, marker: str = "") -> list[Write]:
+        paths = (p.removesuffix(marker) for p in files.find(self.spark, f"{folder}/[0-9]*{marker}"))
+        return sorted(_parse(path.rpartition("/")[2], path) for path in paths)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path, partitionBy=self.partition_by or None)
@@ -137,8 +230,8 @@ class CsvTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, in which an added row replaces the stored row of its key.
 
-    An update writes only the rows that it changes. After ``max_parts`` updates they are folded
-    into a new full write, which keeps reading cheap. Null counts as a key value.
+    An update writes only the rows that it changes, each key once. After ``max_parts`` updates they
+    are folded into a new full write, which keeps reading cheap. Null counts as a key value.
     """
 
     def __init__(
@@ -162,9 +255,7 @@ class KeyedTable(Table):
         versions = self.read_numbered(self.writes(), "_write")
         return self._latest(self._match(versions, rows, "left_semi"))
 
-    def add(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace the given rows, which must not repeat a key."""
-        super().add(rows, label)
+    def _fold(self) -> None:
         if len(self.writes()) > self.max_parts:
             self.compact()
 
@@ -175,3 +266,9 @@ class KeyedTable(Table):
         keys = rows.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
         return stored.join(keys, same_key, how)
+
+
+def _parse(name: str, path: str) -> Write:
+    number, kind, label = _NAME.fullmatch(name).groups("")
+    first = {"full": 0, "part": number}.get(kind, kind.removeprefix("from"))
+    return Write(int(number), int(first), label, path)

@@ -4,29 +4,30 @@ A repeat can land months after the original and no late row may be lost, so no w
 The keys already seen are therefore looked up in the curated table and not kept as stream state,
 which would grow without end. This also makes a replayed batch harmless, and lets a stream carry
 on from a table that the daily job built.
+
+What streams in is the names of new files. Each batch of them is read by the daily job's reader, so
+both see the same rows whatever the files' columns, separators and compression.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from sojourn.functions.dates import utc_date
 from sojourn.operators import cleaning, weather
 from sojourn.operators.cleaning import RESERVATION_RULES
-from sojourn.plans import loads
+from sojourn.plans import inputs, loads
 from sojourn.plans.reservations.jobs import update_current_bookings, update_reservation_months
 from sojourn.plans.reviews.jobs import add_new_reviews
 from sojourn.plans.runs import Run
-from sojourn.session import fork_session
 from sojourn.sources import dimensions, feeds
+from sojourn.sources.tables import Table
 from sojourn.streaming import summaries
 from sojourn.streaming.summaries import Summary
 
 LATE_AFTER_DAYS = 7
-MONITOR_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,20 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def read(self, run: Run, feed: feeds.Feed) -> DataFrame:
-        """The feed as a stream."""
-        return feeds.stream_feed(run.spark, run.landing, feed, self.files_per_batch)
+    def start(
+        self, run: Run, name: str, feed: feeds.Feed, take_in: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Hand the rows and the number of each batch to ``take_in``.
+
+        A stream that has run before resumes from its checkpoint beside the curated tables.
+        """
+
+        def process(landed: DataFrame, batch_id: int) -> None:
+            paths = [file.path for file in landed.collect()]
+            take_in(feeds.read_files(run.spark, feed, paths), batch_id)
 
-    def start(self, run: Run, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream, or resume it from its checkpoint beside the curated tables."""
+        new_files = feeds.stream_files(run.spark, run.landing, feed, self.files_per_batch)
+        writer = new_files.writeStream.foreachBatch(process)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{run.curated}/_checkpoints/{name}"
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -54,6 +63,7 @@ def stream_reservations(
     run: Run, pace: Pace = Pace(), keep_current: Sequence[Summary] = ()
 ) -> StreamingQuery:
     """Add newly landed bookings to ``reservations``, and update the given summaries of it."""
+    run.carry_over(feeds.DESTINATIONS, feeds.NATIONALITIES)
 
     def take_in(batch: DataFrame) -> None:
         table, cleaned = run.table("reservations"), cleaning.clean_reservations(batch)
@@ -69,20 +79,25 @@ def stream_booking_summaries(run: Run, pace: Pace = Pace()) -> StreamingQuery:
 
 def stream_current_bookings(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Merge only the newly landed bookings into ``current_bookings``, where amendments win."""
-    writer = pace.read(run, feeds.RESERVATIONS).writeStream
-    merging = writer.foreachBatch(lambda batch, _: update_current_bookings(run, [batch]))
-    return pace.start(run, "current_bookings", merging)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        update_current_bookings(run, [batch])
+
+    return pace.start(run, "current_bookings", feeds.RESERVATIONS, merge)
 
 
 def stream_reservation_months(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Add only the newly landed bookings to ``reservations_by_month``."""
-    writer = pace.read(run, feeds.RESERVATIONS).writeStream
-    adding = writer.foreachBatch(lambda batch, _: update_reservation_months(run, [batch]))
-    return pace.start(run, "reservations_by_month", adding)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        update_reservation_months(run, [batch])
+
+    return pace.start(run, "reservations_by_month", feeds.RESERVATIONS, add)
 
 
 def stream_review_sentiment(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Score new reviews into ``reviews_sentiment`` and keep the tally ``monthly_sentiment``."""
+    run.carry_over(feeds.SENTIMENT_LEXICON)
     lexicon = dimensions.sentiment_lexicon(run.spark, run.landing)
 
     def take_in(batch: DataFrame) -> None:
@@ -95,47 +110,43 @@ def stream_deliveries_weather(run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Append every valid booking delivery, with its arrival weather, to ``deliveries_weather``.
 
     Each batch first narrows the curated weather to its own arrival days, so a small batch does
-    not shuffle that table. Repeats are wanted here, so a replayed batch is known by its label.
+    not shuffle that table.
     """
     table = run.table("deliveries_weather")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if label not in (write.label for write in table.writes()[-1:]):
-            needed = weather.on_arrival_days(run.table("weather").read(), batch)
-            table.add(weather.attach_weather(batch, needed), label)
+    def append(batch: DataFrame, label: str) -> None:
+        deliveries = RESERVATION_RULES.valid_rows(batch).select(
+            "reservation_id", "destination", "travel_date", "total_price", "landed_at"
+        )
+        needed = weather.on_arrival_days(inputs.curated_weather(run), deliveries)
+        table.add(weather.attach_weather(deliveries, needed), label)
 
-    deliveries = RESERVATION_RULES.valid_rows(pace.read(run, feeds.RESERVATIONS)).select(
-        "reservation_id", "destination", "travel_date", "total_price", "landed_at"
-    )
-    return pace.start(run, table.name, deliveries.writeStream.foreachBatch(append))
+    return pace.start(run, table.name, feeds.RESERVATIONS, _once_per_batch(table, append))
 
 
 def stream_landing_monitor(
     run: Run, pace: Pace = Pace(), late_after_days: int = LATE_AFTER_DAYS
 ) -> StreamingQuery:
-    """Keep ``landing_monitor``: per UTC day, all booking rows, the invalid and the late ones.
+    """Keep ``landing_monitor``: per UTC day, all booking rows, the invalid and the late ones."""
+    days = summaries.landing_monitor(late_after_days)
 
-    The stream's state is one row per day. It runs in a session of its own, since Spark would
-    otherwise open a state store for each of the shuffle partitions that the large jobs need.
-    """
-    narrow = fork_session(run.spark, {"spark.sql.shuffle.partitions": str(MONITOR_PARTITIONS)})
-    run = replace(run, spark=narrow)
-    day = utc_date("landed_at")
-    delay = F.datediff(day, "booking_date")
-    days = (
-        RESERVATION_RULES.parse(pace.read(run, feeds.RESERVATIONS))
-        .groupBy(day.alias("landed_day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(RESERVATION_RULES.rejection()).alias("n_invalid"),
-            F.count_if(delay > late_after_days).alias("n_late"),
-            F.max(delay).alias("max_delay_days"),
-        )
-    )
-    table = run.table("landing_monitor")
-    writer = days.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.add(batch))
-    return pace.start(run, table.name, writer)
+    def count(batch: DataFrame, label: str) -> None:
+        days.take_in(run, RESERVATION_RULES.parse(batch), label)
+
+    return pace.start(run, days.name, feeds.RESERVATIONS, _once_per_batch(days.table(run), count))
+
+
+def _once_per_batch(
+    table: Table, write: Callable[[DataFrame, str], None]
+) -> Callable[[DataFrame, int], None]:
+    """Where repeated rows count, a replayed batch is known by the label of the last write."""
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if label not in (done.label for done in table.writes()[-1:]):
+            write(batch, label)
+
+    return take_in
 
 
 def _follow(
@@ -156,4 +167,4 @@ def _follow(
         catch_up()
 
     catch_up()
-    return pace.start(run, feed.name, pace.read(run, feed).writeStream.foreachBatch(process))
+    return pace.start(run, feed.name, feed, process)

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import month_start, utc_date
+from sojourn.operators.cleaning import RESERVATION_RULES
 from sojourn.operators.clients import MEANS
+from sojourn.plans.loads import followed_up_to
 from sojourn.plans.runs import Run
 from sojourn.sources.tables import KeyedTable
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored aggregate of the curated table ``source``.
+    """A stored aggregate of the curated table or the feed ``source``.
 
     It holds ``sums`` and ``maxima`` per ``key``, which can take in more rows at any time. Means
     are ``derived`` from the sums, so they are over rows and not over batches.
@@ -37,18 +39,18 @@ class Summary:
         The number of the last write counted is the label of the update itself. A stop at any point
         can therefore neither lose a write nor count one twice. A rebuilt source is counted anew.
         """
-        table, source = self.table(run), run.table(self.source)
-        updates = table.writes()
-        counted = int(updates[-1].label) if updates else 0
-        pending = [write for write in source.writes() if write.number > counted]
-        if not pending:
-            return
-        terms = self.key | self.sums | self.maxima
-        rows = source.read_writes(pending).where(self.condition)
-        added = self._totals(rows.select(*(term.alias(name) for name, term in terms.items())))
-        label = str(pending[-1].number)
-        if pending[0].full or not updates:
-            table.replace(added, label)
+        source = run.table(self.source)
+        pending, anew = source.writes_since(followed_up_to(self.table(run)))
+        if pending:
+            self.take_in(run, source.read_writes(pending), str(pending[-1].number), anew)
+
+    def take_in(self, run: Run, rows: DataFrame, label: str, anew: bool = False) -> None:
+        """Count more rows, in one write with the given label; with ``anew``, only these."""
+        table, terms = self.table(run), self.key | self.sums | self.maxima
+        named = (term.alias(name) for name, term in terms.items())
+        added = self._totals(rows.where(self.condition).select(*named))
+        if anew or not table.writes():
+            table.publish(added, label)
         else:
             table.add(self._totals(table.read_matching(added).unionByName(added)), label)
 
@@ -96,3 +98,20 @@ def monthly_sentiment() -> Summary:
         sums={"n_reviews": F.lit(1), "sum_polarity": F.col("polarity")},
         derived={"avg_polarity": F.col("sum_polarity") / F.col("n_reviews")},
     )
+
+
+def landing_monitor(late_after_days: int) -> Summary:
+    """All parsed booking rows, the invalid and the late ones, per UTC day of landing."""
+    day = utc_date("landed_at")
+    delay = F.datediff(day, "booking_date")
+    return Summary(
+        "landing_monitor",
+        source="reservations",
+        key={"landed_day": day},
+        sums={
+            "n_rows": F.lit(1),
+            "n_invalid": RESERVATION_RULES.rejection().isNotNull().cast("int"),
+            "n_late": F.when(delay > late_after_days, 1).otherwise(0),
+        },
+        maxima={"max_delay_days": delay},
+    )
