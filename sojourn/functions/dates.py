@@ -1,8 +1,13 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The end of the year 9999, in days since 1970.
+LAST_POSSIBLE_DAY = (datetime.date.max - datetime.date(1970, 1, 1)).days
+
 _SECONDS_PER_DAY = 86_400
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import is_finite
-from sojourn.functions.dates import month_number, month_start
+from sojourn.functions.dates import LAST_POSSIBLE_DAY, month_number, month_start
 from sojourn.operators.ordering import with_running_total
 
 PACE_DAYS = (0, 7, 30, 60, 90, 180)
+# Stays are laid out in blocks of this many days of the calendar.
+BLOCK_DAYS = 64
 
 
 def reservations_by_destination(reservations: DataFrame) -> DataFrame:
@@ -64,9 +66,14 @@ def nightly_occupancy(reservations: DataFrame) -> DataFrame:
 
     A stay's price is spread evenly over its nights. Stays with the same arrival and length are
     added up first, so the nights are laid out once per kind of stay, not once per reservation.
-    Those of one destination and month meet in one task, which adds up their nights at once.
+    A stay is dealt out to the calendar blocks that it touches, up to the end of the year 9999, and
+    the task of a destination and block adds up its nights. No stay is too long for that.
     """
-    nights = F.col("duration_nights")
+    nights, block = F.col("duration_nights"), F.col("block")
+    first = F.unix_date("travel_date")
+    last = F.least(first.cast("bigint") + nights - 1, F.lit(LAST_POSSIBLE_DAY)).cast("int")
+    blocks = F.sequence(first - F.pmod(first, F.lit(BLOCK_DAYS)), last, F.lit(BLOCK_DAYS))
+    days = F.sequence(F.greatest(first, block), F.least(last, block + BLOCK_DAYS - 1))
     alike = (
         reservations.where(F.col("travel_date").isNotNull())
         .groupBy("destination", "travel_date", nights)
@@ -77,15 +84,17 @@ def nightly_occupancy(reservations: DataFrame) -> DataFrame:
         )
     )
     return (
-        alike.repartition("destination", month_start("travel_date"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), nights - 1)))
-        .groupBy("destination", F.date_add("travel_date", "offset").alias("night"))
+        alike.withColumn("block", F.explode(blocks))
+        .repartition("destination", block)
+        .withColumn("day", F.explode(days))
+        .groupBy("destination", block, F.date_from_unix_date("day").alias("night"))
         .agg(
             F.sum("stays").alias("stays"),
             F.sum("guests").alias("guests"),
-            F.sum(F.when(F.col("offset") == 0, F.col("stays")).otherwise(0)).alias("arrivals"),
+            F.sum(F.when(F.col("day") == first, F.col("stays")).otherwise(0)).alias("arrivals"),
             F.sum("revenue").alias("revenue"),
         )
+        .drop("block")
     )
 
 

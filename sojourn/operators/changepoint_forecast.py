@@ -30,7 +30,8 @@ CHANGE_SCALE = 0.05
 TREND_SCALE = 5.0
 SEASON_SCALE = 10.0
 
-_MAX_ITERATIONS = 300
+# Fits converge within some hundred rounds. One that has not by this many is an error.
+_MAX_ITERATIONS = 200_000
 _TOLERANCE = 1e-5
 _SMALLEST_CHANGE = 1e-3
 _SMALLEST_VARIANCE = 1e-10
@@ -190,6 +191,8 @@ def _posterior_mode(
         spread[changing] = np.sqrt(CHANGE_SCALE * np.abs(weights[changing]))
         if np.abs(weights - previous).max() < _TOLERANCE:
             break
+    else:
+        raise ArithmeticError(f"The fit of the scaled series {target.tolist()} does not converge.")
 
     spread[changing] *= np.abs(weights[changing]) >= _SMALLEST_CHANGE
     inverse = np.linalg.inv(system()) * np.outer(spread, spread)

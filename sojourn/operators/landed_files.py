@@ -41,7 +41,7 @@ _INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
 _TYPE_BITS = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _DATE}
 
 
-def field_under(name: str) -> Column:
+def field_under(name: str | Column) -> Column:
     """A record's field under the first header of exactly that name; null if there is none."""
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 

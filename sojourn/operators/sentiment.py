@@ -6,13 +6,14 @@ before the word or its modifier multiplies it by -0.5. A text's polarity is the
 mentions. All of this is computed within the review's own row, in the JVM.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import evaluated_once
+from sojourn.functions.dates import month_start, utc_date
 from sojourn.functions.literals import constant
 from sojourn.functions.text import digest, is_negation, words
 from sojourn.operators.joins import lookup
@@ -23,6 +24,16 @@ NEUTRAL_BAND = 0.1
 NEGATION_FACTOR = -0.5
 # A lexicon of up to this many words becomes part of the plan. A larger one is joined.
 INLINE_WORDS = 5_000
+# A word is suggested for the lexicon from this many reviews, and this shift of their mean stars.
+MIN_REVIEWS, MIN_SHIFT = 20, 0.5
+# The lower-case words by which a sentence mentions each topic.
+TOPICS = {
+    "room": ("room", "bed", "bathroom", "shower", "suite"),
+    "food": ("breakfast", "dinner", "buffet", "café"),
+    "staff": ("staff", "service", "desk", "host", "housekeeping"),
+    "facilities": ("pool", "spa", "garden", "lift"),
+    "location": ("location", "view", "beach", "neighbourhood"),
+}
 
 _BUCKETS = "array<map<string,struct<polarity:double,intensity:double>>>"
 
@@ -99,9 +110,12 @@ def score_reviews(
 
     The mean is rounded to nine places so that a rounding error cannot lift it over a threshold.
     """
+    return _labelled(with_mentions(reviews, lexicon, inline_words), _mean_score()).drop("mentions")
+
+
+def _mean_score() -> Column:
     total = F.aggregate("mentions", F.lit(0.0), lambda so_far, mention: so_far + mention["score"])
-    mean = F.round(total / F.greatest(F.size("mentions"), F.lit(1)), 9)
-    return _labelled(with_mentions(reviews, lexicon, inline_words), mean).drop("mentions")
+    return F.round(total / F.greatest(F.size("mentions"), F.lit(1)), 9)
 
 
 def score_reviews_with(reviews: DataFrame, scorer: Callable[[str], float]) -> DataFrame:
@@ -175,20 +189,65 @@ def rating_mismatches(scored: DataFrame) -> DataFrame:
     return scored.where((sentiment != rated) & (sentiment != "neutral") & (rated != "neutral"))
 
 
+def topic_sentiment(
+    reviews: DataFrame, lexicon: DataFrame, topics: Mapping[str, Sequence[str]] = TOPICS
+) -> DataFrame:
+    """Per topic and UTC month of landing, how the sentences that mention the topic score.
+
+    A sentence ends at a full stop, exclamation mark, question mark or line feed. Only sentences
+    with a topic are scored, and only a digest of their review is shuffled.
+    """
+
+    def topics_of(used: Column) -> Column:
+        hits = (F.when(F.arrays_overlap(used, F.lit(list(w))), name) for name, w in topics.items())
+        return F.array_compact(F.array(*hits))
+
+    text = F.col("review_text")
+    month = month_start(utc_date("landed_at")).alias("landed_month")
+    sentences = (
+        reviews.select(digest(text).alias("review"), month, text)
+        .withColumn("review_text", F.explode(F.split(text, "[.!?\n]")))
+        .withColumn("topics", F.explode(F.transform(F.array(words(text)), topics_of)))
+        .where(F.size("topics") > 0)
+    )
+    positive, _, negative = (label(F.col("polarity")) == name for name in LABELS)
+    return (
+        with_mentions(sentences, lexicon)
+        .withColumn("polarity", _mean_score())
+        .withColumn("topic", F.explode("topics"))
+        .groupBy("topic", "landed_month")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.count_distinct("review").alias("n_reviews"),
+            F.count_if(positive).alias("n_positive"),
+            F.count_if(negative).alias("n_negative"),
+            F.avg("polarity").alias("avg_polarity"),
+        )
+    )
+
+
+def word_ratings(reviews: DataFrame) -> DataFrame:
+    """For every word, the number of reviews that use it and their mean rating."""
+    used = F.explode(F.array_distinct(words(F.col("review_text")))).alias("word")
+    by_word = reviews.select("rating", used).groupBy("word")
+    return by_word.agg(F.count("*").alias("n_reviews"), F.avg("rating").alias("avg_rating"))
+
+
 def lexicon_candidates(
-    reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 20, min_shift: float = 0.5
+    reviews: DataFrame,
+    lexicon: DataFrame,
+    min_reviews: int = MIN_REVIEWS,
+    min_shift: float = MIN_SHIFT,
 ) -> DataFrame:
     """Words that the lexicon lacks although the reviews that use them are rated unusually.
 
-    ``rating_shift`` is the mean rating of those reviews minus that of all reviews, in stars.
+    ``rating_shift`` is the mean rating of those reviews minus that of all reviews, in stars. A word
+    is listed if ``min_reviews`` reviews use it and its shift is at least ``min_shift`` either way.
     """
-    used = F.explode(F.array_distinct(words(F.col("review_text")))).alias("word")
     listed = lexicon.select("word", F.lit(True).alias("listed"))
     shift = F.col("avg_rating") - reviews.agg(F.avg("rating")).scalar()
     return (
-        reviews.select("rating", used)
-        .groupBy("word")
-        .agg(F.count("*").alias("n_reviews"), F.avg("rating").alias("avg_rating"))
+        word_ratings(reviews)
         .withColumn("rating_shift", shift)
         .where((F.col("n_reviews") >= min_reviews) & (F.abs("rating_shift") >= min_shift))
         .join(listed, "word", "left")

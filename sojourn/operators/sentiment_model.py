@@ -1,28 +1,27 @@
 """Sentiment learned from the star ratings, for labelling reviews without a lexicon.
 
 The model is multinomial naive Bayes over the words that a review uses, with a word shortly after
-a negation counted as a word of its own. Training only counts and needs no iterations.
+a negation counted as a word of its own. It is a table with a row for every word of the training
+texts, so training is one aggregate and the vocabulary has no limit.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.functions.columns import evaluated_once
-from sojourn.functions.text import is_negation, words
+from sojourn.functions.text import digest, is_negation, words
+from sojourn.operators.joins import lookup, splittable_left_join
 from sojourn.operators.sentiment import rated_label
 
-# By class number. Ties go to the first class, so a model that has seen nothing answers neutral.
+# Ties go to the first class, so a model that has seen nothing answers neutral.
 CLASSES = ["neutral", "negative", "positive"]
-# The model knows the commonest words, and none that too few reviews use to judge it by.
-VOCABULARY_SIZE = 50_000
-MIN_REVIEWS_PER_WORD = 3
-MIN_SHARE_PER_WORD = 1e-6
+# Every word is given this many imagined uses that favour no class, so a rare word says little.
+SMOOTHING = 10.0
 HOLD_OUT_EVERY = 5
 
+# Every text has this term, so its weights are the classes' priors.
+_ANY_TEXT = ""
+
 
 def with_targets(reviews: DataFrame) -> DataFrame:
     """Add the ``rated_sentiment`` that the stars imply, and whether the row is ``held_out``."""
@@ -31,35 +30,33 @@ def with_targets(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns({"rated_sentiment": rated, "held_out": held_out})
 
 
-def train(targets: DataFrame) -> PipelineModel:
-    """Learn ``rated_sentiment`` from the texts of all rows that are not held out."""
-    label = (F.array_position(F.lit(CLASSES), F.col("rated_sentiment")) - 1).alias("label")
-    examples = _with_terms(targets.where(~F.col("held_out"))).select("_terms", label)
-    # Examples with a word that no text has keep every class, and a vocabulary, in the model.
-    placeholders = targets.sparkSession.range(0, len(CLASSES) * MIN_REVIEWS_PER_WORD, 1, 1).select(
-        F.lit([""]).alias("_terms"), (F.col("id") % len(CLASSES)).alias("label")
-    )
-    training = scratch.checkpoint(examples.unionByName(placeholders))
-    vocabulary = CountVectorizer(
-        inputCol="_terms",
-        outputCol="_used",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=max(MIN_REVIEWS_PER_WORD, MIN_SHARE_PER_WORD * training.count()),
-        binary=True,
-    )
-    classifier = NaiveBayes(
-        featuresCol="_used", predictionCol="_class", probabilityCol="", rawPredictionCol=""
-    )
-    return Pipeline(stages=[vocabulary, classifier]).fit(training)
+def train(targets: DataFrame) -> DataFrame:
+    """Each ``term`` of the rows that are not held out, with its log weight for each class."""
+    uses = _terms(targets.where(~F.col("held_out")), F.col("rated_sentiment"))
+    per_class = (F.count_if(F.col("rated_sentiment") == name).alias(name) for name in CLASSES)
+    counts = scratch.checkpoint(uses.groupBy("term").agg(F.count("*").alias("n"), *per_class))
+    totals = [(total or 0) + 1 for total in counts.agg(*map(F.sum, CLASSES)).first()]
 
+    def weight(name: str, share: float) -> Column:
+        lift = (F.col(name) / share + SMOOTHING) / (F.col("n") + SMOOTHING)
+        return F.log(F.when(F.col("term") == _ANY_TEXT, F.col(name) + 1).otherwise(lift)).alias(name)
 
-def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    return counts.select("term", *(weight(c, n / sum(totals)) for c, n in zip(CLASSES, totals)))
+
+
+def predict(model: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the model's label for each text as ``predicted_sentiment``."""
-    predicted = F.get(F.lit(CLASSES), F.col("_class").cast("int"))
+    keyed = reviews.withColumn("_digest", digest(F.coalesce("review_text", F.lit(""))))
+    scores = (
+        lookup(_terms(keyed, F.col("_digest")), model, "term", "inner")
+        .groupBy("_digest")
+        .agg(F.array(*map(F.sum, CLASSES)).alias("_scores"))
+    )
+    best = F.coalesce(F.array_position("_scores", F.array_max("_scores")) - 1, F.lit(0))
     return (
-        model.transform(_with_terms(reviews))
-        .withColumn("predicted_sentiment", predicted)
-        .drop("_terms", "_used", "_class")
+        splittable_left_join(keyed, scores, ["_digest"])
+        .withColumn("predicted_sentiment", F.get(F.lit(CLASSES), best.cast("int")))
+        .drop("_digest", "_scores")
     )
 
 
@@ -71,12 +68,13 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add each text's words, with ``not`` put before those that follow a negation closely."""
+def _terms(reviews: DataFrame, kept: Column) -> DataFrame:
+    """Each text's distinct words, with ``not`` put before those that follow a negation closely."""
 
     def term(word: Column, place: Column) -> Column:
-        negated = is_negation(F.get("_terms", place - 1)) | is_negation(F.get("_terms", place - 2))
+        negated = is_negation(F.get("_words", place - 1)) | is_negation(F.get("_words", place - 2))
         return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
-    tokenized = reviews.withColumn("_terms", words(F.col("review_text")))
-    return tokenized.withColumn("_terms", evaluated_once(F.transform("_terms", term)))
+    terms = F.array_union(F.transform("_words", term), F.lit([_ANY_TEXT]))
+    tokenized = reviews.withColumn("_words", words(F.col("review_text")))
+    return tokenized.select(kept, F.explode(terms).alias("term"))

@@ -4,12 +4,11 @@ Weather has one row per destination and day. It grows with the destinations, so
 broadcast by force, and a window over one destination is bounded by the calendar.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import is_finite
+from sojourn.functions.dates import LAST_POSSIBLE_DAY
 from sojourn.functions.pricing import guest_nights
 from sojourn.operators.cleaning import READINGS
 from sojourn.operators.joins import splittable_left_join
@@ -18,8 +17,6 @@ ARRIVAL = ("destination", "travel_date")
 BAND_DEGREES = 5
 BLOCK_DAYS = 16
 
-_LAST_POSSIBLE_DAY = (datetime.date.max - datetime.date(1970, 1, 1)).days
-
 
 def _dated(weather: DataFrame) -> DataFrame:
     return weather.where(F.col("date").isNotNull())
@@ -126,7 +123,7 @@ def stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
     arrival = F.unix_date("travel_date").cast("bigint")
-    last_night = F.least(arrival + F.col("duration_nights") - 1, F.lit(_LAST_POSSIBLE_DAY))
+    last_night = F.least(arrival + F.col("duration_nights") - 1, F.lit(LAST_POSSIBLE_DAY))
     touched = F.explode_outer(F.sequence(block(arrival), block(last_night))).alias("block")
     stays = reservations.select("reservation_id", *ARRIVAL, "duration_nights", touched)
 

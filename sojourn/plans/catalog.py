@@ -5,9 +5,11 @@ from collections.abc import Callable
 
 from sojourn.plans.demand import jobs as demand_jobs
 from sojourn.plans.demand import queries as demand
+from sojourn.plans.landing import jobs as landing_jobs
 from sojourn.plans.landing import queries as landing
 from sojourn.plans.official_stats import jobs as stats_jobs
 from sojourn.plans.official_stats import queries as stats
+from sojourn.plans.refresh import dashboards
 from sojourn.plans.refresh import queries as refresh
 from sojourn.plans.reservations import jobs as reservation_jobs
 from sojourn.plans.reservations import queries as reservations
@@ -24,14 +26,18 @@ JOBS: dict[str, Callable] = {
     job.__name__: job
     for job in (
         synthetic_jobs.generate_reservations,
+        landing_jobs.curate_landed_files,
         reservation_jobs.publish_reservations,
         reservation_jobs.publish_reservation_rejects,
         reservation_jobs.publish_client_sketches,
+        reservation_jobs.publish_reservation_history,
+        reservation_jobs.publish_bookings_as_of,
         reservation_jobs.update_current_bookings,
         reservation_jobs.update_reservation_months,
         reservation_jobs.export_reservations,
         review_jobs.publish_reviews,
         review_jobs.publish_review_sentiment,
+        review_jobs.publish_default_vocabulary,
         review_jobs.publish_external_sentiment,
         review_jobs.update_review_sentiment,
         review_jobs.train_sentiment_model,
@@ -46,6 +52,7 @@ JOBS: dict[str, Callable] = {
         segment_jobs.publish_segment_assignments,
         demand_jobs.publish_demand_forecast,
         demand_jobs.publish_demand_coefficients,
+        dashboards.publish_dashboard_tables,
     )
 }
 

@@ -1,15 +1,17 @@
-WITH held AS (
-    SELECT destination, date_trunc('month', travel_date)::DATE AS ds, count(*) AS n
+WITH books AS (
+    SELECT destination, booking_date, date_trunc('month', travel_date)::DATE AS month,
+        max(timezone('UTC', landed_at)::DATE) OVER () AS today,
+        datediff('month', today, travel_date) AS ahead
     FROM clean_reservations
-    WHERE booking_date <= '2026-01-31' AND travel_date BETWEEN '2026-02-01' AND '2026-07-31'
-    GROUP BY ALL
+    QUALIFY booking_date <= today
+),
+held AS (
+    SELECT destination, month AS ds, count(*) AS n FROM books WHERE ahead BETWEEN 1 AND 6 GROUP BY ALL
 ),
 gained AS (
-    SELECT destination, (date_trunc('month', travel_date) + INTERVAL 1 YEAR)::DATE AS ds,
-        count(*) AS n
-    FROM clean_reservations
-    WHERE booking_date BETWEEN '2025-02-01' AND '2026-01-31'
-        AND travel_date BETWEEN '2025-02-01' AND '2025-07-31'
+    SELECT destination, (month + INTERVAL 1 YEAR)::DATE AS ds, count(*) AS n
+    FROM books
+    WHERE ahead + 12 BETWEEN 1 AND 6 AND booking_date > today - INTERVAL 1 YEAR
     GROUP BY ALL
 )
 SELECT destination, ds, coalesce(held.n, 0) AS on_books, coalesce(gained.n, 0) AS pickup,

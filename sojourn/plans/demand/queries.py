@@ -3,7 +3,9 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sojourn.functions.dates import utc_date
 from sojourn.operators import changepoint_forecast, demand, linear_forecast
 from sojourn.plans import inputs
 from sojourn.plans.refresh.jobs import rebuild_from_landing
@@ -11,7 +13,6 @@ from sojourn.plans.runs import Run
 from sojourn.sources import dimensions
 
 LAST_COMPLETE_DAY = datetime.date(2026, 7, 31)
-BOOKS_CLOSED_ON = datetime.date(2026, 1, 31)
 
 
 def monthly_demand(
@@ -59,10 +60,16 @@ def forecast_demand_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_from_bookings(
-    spark: SparkSession, data_dir: str, as_of: datetime.date = BOOKS_CLOSED_ON
+    spark: SparkSession, data_dir: str, as_of: datetime.date | None = None
 ) -> DataFrame:
-    """Six months per destination from the bookings held on a day, plus last year's late ones."""
+    """Six months per destination from the bookings held on a day, plus last year's late ones.
+
+    The day is by default the latest on which a reservation landed.
+    """
     columns = ("destination", "booking_date", "travel_date")
+    if as_of is None:
+        latest = inputs.reservations(spark, data_dir, "landed_at").agg(F.max(utc_date("landed_at")))
+        as_of = latest.first()[0] or datetime.date.today()
     return demand.pickup_forecast(inputs.reservations(spark, data_dir, *columns), as_of)
 
 

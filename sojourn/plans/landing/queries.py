@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators import cleaning, landed_files, quality
+from sojourn.plans.landing import jobs
+from sojourn.plans.runs import Run
 from sojourn.sources import feeds, landed
 
 log = logging.getLogger(__name__)
@@ -64,6 +66,13 @@ def infer_landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files.infer_schemas(records)
 
 
+def curate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each landed file's records on their way into the curated tables."""
+    account = jobs.curate_landed_files(Run.in_scratch(spark, data_dir)).rows
+    counts = ("n_records", "n_invalid", "n_duplicate", "n_kept", "control_total")
+    return account.select("file_id", "feed", "broken", *counts)
+
+
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a feed delivered again, each with the delivery that it repeats."""
     return quality.repeated_files(landed.landed_files(spark, data_dir).fingerprints())

@@ -1,12 +1,19 @@
 """Queries that run a whole refresh and describe what it stored."""
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.plans.refresh import jobs
+from sojourn import scratch
+from sojourn.operators import cleaning
+from sojourn.plans import loads
+from sojourn.plans.refresh import dashboards, jobs
+from sojourn.plans.reservations.queries import LATEST_FILES_FROM
 from sojourn.plans.runs import Published, Run
+from sojourn.plans.weather.jobs import publish_weather
+from sojourn.sources import feeds
 
 
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,20 @@ def rebuild_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (_summary(outcome.published) for outcome in outcomes))
 
 
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, cut: datetime.datetime = LATEST_FILES_FROM
+) -> DataFrame:
+    """What two publications change in the dashboard tables: one as of ``cut``, then one of all."""
+    run = Run.in_scratch(spark, data_dir)
+    publish_weather(run)
+    bookings, changes = run.feed(feeds.RESERVATIONS), []
+    for run_no, landed in enumerate([loads.split_at(bookings, cut)[0], bookings], start=1):
+        run.publish("reservations", cleaning.clean_reservations(landed))
+        published = dashboards.publish_dashboard_tables(run).rows
+        changes.append(scratch.checkpoint(published.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.union, changes)
+
+
 def _summary(published: Published, *totals: Column) -> DataFrame:
     name = F.lit(published.table.name).alias("table_name")
     return published.rows.agg(name, F.count("*").alias("row_count"), *totals)

@@ -1,5 +1,6 @@
 """Jobs that build, update and export the reservation tables."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sojourn import scratch
 from sojourn.functions.dates import month_start
-from sojourn.operators import booking_reports, cleaning, merging, quality, sketches
+from sojourn.operators import booking_reports, cleaning, history, merging, quality, sketches
 from sojourn.operators.ordering import with_running_total
 from sojourn.plans import loads
 from sojourn.plans.runs import Published, Run
@@ -41,6 +42,19 @@ def publish_client_sketches(run: Run) -> Published:
     return run.publish("client_sketches", sketches.client_sketches(reservations))
 
 
+def publish_reservation_history(run: Run) -> Published:
+    """Rebuild ``reservation_history``: every version of each booking, and when it held."""
+    versions = history.booking_versions(run.feed(feeds.RESERVATIONS))
+    return run.publish("reservation_history", versions)
+
+
+def publish_bookings_as_of(run: Run, moment: datetime.datetime | None = None) -> Published:
+    """Rebuild ``bookings_as_of`` from the stored history: the books at a moment, or else now."""
+    versions = run.table("reservation_history").read()
+    now = datetime.datetime.now(datetime.UTC)
+    return run.publish("bookings_as_of", history.as_of(versions, moment or now))
+
+
 def update_current_bookings(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
     """Merge loads into ``current_bookings``, where an amendment replaces the earlier version.
 

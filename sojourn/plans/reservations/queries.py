@@ -67,6 +67,11 @@ def upsert_reservations(spark: SparkSession, data_dir: str, n_loads: int = 3) ->
     return jobs.update_current_bookings(run, backlog).rows
 
 
+def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history: every version of each booking with the period in which it held."""
+    return jobs.publish_reservation_history(Run.in_scratch(spark, data_dir)).rows
+
+
 def refresh_reservation_months(
     spark: SparkSession, data_dir: str, cut: datetime.datetime = LATEST_FILES_FROM
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,18 @@ def publish_review_sentiment(run: Run) -> Published:
     return _with_sentiment_reports(run.publish("reviews_sentiment", scored))
 
 
+def publish_default_vocabulary(run: Run) -> Published:
+    """Rebuild ``default_lexicon``, and report how the reviews that use each word are rated.
+
+    These words score the reviews when no lexicon has landed. To adapt them, land an edited copy
+    of the table as ``sentiment_lexicon``.
+    """
+    published = run.publish("default_lexicon", dimensions.sentiment_lexicon(run.spark))
+    usage = sentiment.word_ratings(run.table("reviews").read())
+    rated = published.rows.join(usage, "word", "left").fillna({"n_reviews": 0})
+    return published.with_reports(ratings=rated)
+
+
 def publish_external_sentiment(run: Run, scorer: Scorer = word_list_polarity) -> Published:
     """Rebuild ``reviews_sentiment`` with a Python analyser in place of the lexicon."""
     scored = sentiment.score_reviews_with(run.table("reviews").read(), scorer)
@@ -60,11 +71,12 @@ def train_sentiment_model(run: Run) -> Published:
     earlier table and the earlier model in force together.
     """
     targets = sentiment_model.with_targets(run.table("reviews").read())
-    model, model_id = sentiment_model.train(targets), uuid.uuid4().hex
-    model.save(_model_path(run, model_id))
+    model_id = uuid.uuid4().hex
+    sentiment_model.train(targets).write.parquet(_model_path(run, model_id))
+    model = run.spark.read.parquet(_model_path(run, model_id))
     table = run.table("reviews_learned_sentiment")
     columns = ("review_text", "rated_sentiment", "held_out", "predicted_sentiment")
-    table.replace(sentiment_model.predict(model, targets).select(*columns), label=model_id)
+    table.publish(sentiment_model.predict(model, targets).select(*columns), label=model_id)
     published = run.published(table)
     return published.with_reports(held_out=sentiment_model.held_out_accuracy(published.rows))
 
@@ -75,12 +87,12 @@ def publish_predicted_sentiment(run: Run) -> Published:
     return run.publish("reviews_predicted_sentiment", labelled)
 
 
-def load_sentiment_model(run: Run) -> PipelineModel:
+def load_sentiment_model(run: Run) -> DataFrame:
     """The model of the last finished ``train_sentiment_model``, for labelling later reviews."""
     writes = run.table("reviews_learned_sentiment").writes()
     if not writes:
         raise FileNotFoundError(f"No sentiment model has been trained in {run.curated}.")
-    return PipelineModel.load(_model_path(run, writes[0].label))
+    return run.spark.read.parquet(_model_path(run, writes[0].label))
 
 
 def _model_path(run: Run, model_id: str) -> str:

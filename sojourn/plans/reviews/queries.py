@@ -55,10 +55,32 @@ def rating_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.select("review_text", "rating", "polarity", "sentiment")
 
 
-def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words worth adding to the lexicon, going by the ratings of the reviews that use them."""
+def lexicon_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    min_reviews: int = sentiment.MIN_REVIEWS,
+    min_shift: float = sentiment.MIN_SHIFT,
+) -> DataFrame:
+    """Words worth adding to the lexicon, going by the ratings of the reviews that use them.
+
+    A word needs ``min_reviews`` reviews, 20 by default, whose mean rating is ``min_shift`` stars
+    from that of all reviews, 0.5 by default. With 1 and 0 every unlisted word is returned.
+    """
+    reviews, lexicon = inputs.reviews(spark, data_dir), dimensions.sentiment_lexicon(spark, data_dir)
+    return sentiment.lexicon_candidates(reviews, lexicon, min_reviews, min_shift)
+
+
+def review_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What guests praise and criticise each month: rooms, food, staff, facilities and location."""
     lexicon = dimensions.sentiment_lexicon(spark, data_dir)
-    return sentiment.lexicon_candidates(inputs.reviews(spark, data_dir), lexicon)
+    return sentiment.topic_sentiment(inputs.reviews(spark, data_dir), lexicon)
+
+
+def publish_default_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in lexicon as stored, with the number and mean stars of each word's reviews."""
+    run = Run.in_scratch(spark, data_dir)
+    jobs.publish_reviews(run)
+    return jobs.publish_default_vocabulary(run).reports["ratings"]
 
 
 def incremental_review_sentiment(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.operators import clients, segmentation
+from sojourn.operators import clients, recommendations, segmentation
 from sojourn.operators.clients import PROFILE_INPUTS, Scaling
 from sojourn.plans import inputs
 from sojourn.plans.refresh.jobs import rebuild_from_landing
@@ -74,6 +74,14 @@ def assign_segments(
     return jobs.assign_from_stored_model(run, clients.client_profiles(reservations))
 
 
+def recommend_destinations(
+    spark: SparkSession, data_dir: str, top: int = recommendations.SUGGESTIONS
+) -> DataFrame:
+    """For every client, destinations that it has not booked but that clients like it have."""
+    reservations = inputs.reservations(spark, data_dir, "client_id", "destination")
+    return recommendations.suggest_destinations(reservations, top)
+
+
 def _repeatable_segments(profiles: DataFrame) -> DataFrame:
     profiles = scratch.checkpoint(profiles)
     return segmentation.fit_repeatable(profiles).assign(profiles).drop("distance")

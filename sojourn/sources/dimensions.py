@@ -5,6 +5,7 @@ published table, overrides the default of that name.
 """
 
 import logging
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,23 +39,6 @@ NATIONALITIES = [
     ("Autre", 3),
 ]
 
-# Opinion words of English hotel reviews, by polarity.
-_OPINIONS = {
-    1.0: "best excellent exceptional flawless magnificent outstanding perfect superb wonderful",
-    0.8: "amazing beautiful brilliant delicious delightful fantastic great immaculate loved "
-    "spotless stunning",
-    0.6: "attentive charming elegant enjoyable enjoyed generous good happy lovely recommend tasty "
-    "welcoming",
-    0.4: "affordable bright clean comfortable convenient cosy cozy efficient fresh friendly "
-    "helpful nice peaceful pleasant polite quiet relaxing safe spacious",
-    0.1: "acceptable adequate decent fine ok okay reasonable",
-    -0.2: "crowded dated expensive mediocre tired worn",
-    -0.4: "bland broken cramped damp gloomy loud noisy overpriced shabby slow stained stale",
-    -0.6: "bad dirty disappointed disappointing poor smelly uncomfortable unfriendly unhelpful "
-    "unpleasant",
-    -0.8: "dreadful filthy hated miserable mouldy rude unacceptable unbearable unsafe",
-    -1.0: "appalling atrocious awful disgusting horrible terrible worst",
-}
 # Words that strengthen or soften the next word, by their factor.
 _MODIFIERS = {
     1.5: "absolutely exceptionally extremely incredibly totally utterly",
@@ -62,10 +46,18 @@ _MODIFIERS = {
     0.8: "fairly pretty quite rather",
     0.5: "barely slightly somewhat",
 }
-POLARITIES = {word: value for value, words in _OPINIONS.items() for word in words.split()}
 INTENSITIES = {word: value for value, words in _MODIFIERS.items() for word in words.split()}
 
 
+def _read_polarities() -> dict[str, float]:
+    text = resources.files(__package__).joinpath("opinion_words.txt").read_text(encoding="utf-8")
+    groups = (paragraph.split() for paragraph in text.split("\n\n") if paragraph[0] != "#")
+    return {word: float(value) for value, *words in groups for word in words}
+
+
+POLARITIES = _read_polarities()
+
+
 def destinations(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """One row per destination, with its popularity, price, peak months and position."""
     return _read_or_default(spark, folder, feeds.DESTINATIONS, DESTINATIONS)
