@@ -1,6 +1,8 @@
 """Lexicon scores, external analysers and the model learned from ratings."""
 
 from collections import Counter
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +120,13 @@ def test_held_out_ratings_never_reach_the_model(spark, trained_on, answer):
     targets = sentiment_model.with_targets(reviews)
     predicted = sentiment_model.predict(sentiment_model.train(targets), targets)
     assert {row.predicted_sentiment for row in predicted.collect()} == {answer}
+
+
+def test_a_rare_telling_word_counts_however_many_words_are_commoner(spark):
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 60_000)))
+    rows = [(common, stars, 11) for stars in (1, 5) for _ in range(4)]
+    rows += [("bedbugs", 1, 11)] * 3 + [("hotel", 5, 11)] * 4
+    reviews = spark.createDataFrame(rows, "review_text string, rating int, review_length int")
+    model = sentiment_model.train(sentiment_model.with_targets(reviews))
+    predicted = sentiment_model.predict(model, reviews_of(spark, ["bedbugs", "unheard"]))
+    assert dict(predicted.collect()) == {"bedbugs": "negative", "unheard": "positive"}

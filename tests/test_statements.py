@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what DuckDB makes of that statement."""
 
+from pathlib import Path
+
 import pytest
 
 from sojourn.plans.catalog import QUERIES
@@ -9,6 +11,16 @@ from tests.helpers import assert_matches_sql
 STATED = [name for name in QUERIES if name in statement_files()]
 
 
+@pytest.fixture(autouse=True)
+def no_query_changes_its_input(awkward_dir, empty_dir):
+    def listing() -> set[Path]:
+        return {*Path(awkward_dir).rglob("*"), *Path(empty_dir).rglob("*")}
+
+    before = listing()
+    yield
+    assert listing() == before
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_statement(spark, request, name, data):
