@@ -29,7 +29,8 @@ def document_key() -> Column:
 
 def ascii_lower(value: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no result depends on a Unicode version."""
-    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(value) == F.octet_length(value), F.lower(value)).otherwise(by_letter)
 
 
 def words(value: Column) -> Column:

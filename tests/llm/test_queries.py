@@ -10,7 +10,7 @@ import pytest
 
 from sojourn.llm import queries
 from sojourn.llm.statements import statement
-from tests.helpers import assert_matches_sql, executed_plan, run_sql, tuples
+from tests.helpers import assert_matches_sql, run_sql, tuples
 from tests.llm import brute_force
 from tests.llm.helpers import assert_same
 
@@ -73,10 +73,17 @@ def test_every_url_gets_a_verdict(spark, sample_dir):
     assert any(row.mined_rule for row in rows)
 
 
-def test_a_licence_scan_shuffles_no_text_and_runs_no_python(spark, sample_dir):
-    findings = queries.license_findings(spark, sample_dir)
-    plan = executed_plan(findings)
+def test_license_findings(spark, sample_dir):
+    found = queries.license_findings(spark, sample_dir).collect()
+    for column, label, wording in [("base_labels", "mit", "MIT License"), ("labels", "cc-by-nc", "BY-NC")]:
+        named = run_sql(sample_dir, f"SELECT doc_id FROM documents WHERE text LIKE '%{wording}%'")
+        assert_same([(row.doc_id,) for row in found if label in row[column]], tuples(named))
+
+
+def test_a_licence_scan_shuffles_no_text_and_runs_no_python(spark, settings, capsys, small_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    queries.license_findings(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not re.search(r"\b(text|words)#", " ".join(shuffled))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
-    assert "text#" not in plan.partition("Exchange")[0]
-    named = "SELECT doc_id FROM documents WHERE text LIKE '%the MIT License%'"
-    assert_same(tuples(findings.where("base_labels LIKE '%mit%'").select("doc_id")), tuples(run_sql(sample_dir, named)))
