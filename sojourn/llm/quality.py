@@ -33,6 +33,9 @@ STATISTICS = (
     "repeated_lines",
 )
 _WIDTH = len(STATISTICS)
+# Repeats are counted as if a text had this many more units, a tenth of them repeats, so that one
+# repeat does not condemn a short text.
+_UNSEEN = 10
 _SYMBOLS = string.punctuation.replace(".", "").replace(",", "").encode()
 
 
@@ -73,7 +76,7 @@ class QualityModel:
 def fit(
     docs: DataFrame,
     labels: DataFrame,
-    pooling: float = 0.05,
+    pooling: float = 0.3,
     shrinkage: float = 0.05,
     refits: int = 1,
 ) -> QualityModel:
@@ -132,9 +135,9 @@ def _measure(text: bytes) -> tuple[float, ...]:
         (text.count(b".") + text.count(b",")) / n_bytes,
         sum(map(bytes.isupper, words)) / n_words,
         np.count_nonzero(lengths <= 3) / n_words,
-        (max(counts.values(), default=1) - 1) / n_words,
-        (len(words) - len(counts)) / n_words,
-        (len(lines) - len(set(lines))) / n_lines,
+        (max(counts.values(), default=0) - 1 + _UNSEEN / 10) / (n_words + _UNSEEN),
+        (len(words) - len(counts) + _UNSEEN / 10) / (n_words + _UNSEEN),
+        (len(lines) - len(set(lines)) + _UNSEEN / 10) / (n_lines + _UNSEEN),
     )
 
 
