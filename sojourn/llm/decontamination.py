@@ -101,9 +101,8 @@ def _sightings(docs: DataFrame, elements: DataFrame) -> DataFrame:
     slot = F.pmod("hash", F.lit(_FILTER_SLOTS)).alias("slot")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (32, 40, 48)))
     bloom = elements.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
-    worded = docs.select(texts.document_key().alias("doc"), texts.words(texts.text()).alias("words"))
     return (
-        texts.word_grams(worded, lengths)
+        texts.word_grams(texts.document_words(docs), lengths)
         .withColumn("hash", F.xxhash64("gram"))
         .select("*", slot)
         .join(F.broadcast(bloom), "slot")

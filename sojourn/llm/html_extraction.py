@@ -34,7 +34,8 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2)
 
     ballots = pages.select(_host().alias("host"), vote(_markup()).alias("vote"))
     with Workspace(pages.sparkSession) as workspace:
-        counted = ballots.groupBy("host", "vote.path_id", "vote.path").agg(F.count("*").alias("votes"))
+        by_path = ballots.groupBy("host", "vote.path_id", "vote.path")
+        counted = by_path.agg(F.count("*").alias("votes"))
         tally = workspace.store(counted).where("host != '' AND path_id IS NOT NULL")
         totals = tally.groupBy("host").agg(F.sum("votes").alias("total"))
         ranked = F.sort_array(F.collect_list(F.struct("votes", "path", "path_id")), asc=False)

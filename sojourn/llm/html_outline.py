@@ -142,7 +142,7 @@ class Outline:
         return self._elements[-1]
 
     def _mark_furniture(self) -> None:
-        """Clear what wraps the main part or a headlined article; mark all inside other furniture."""
+        """Clear what wraps the main part or a headlined article. Mark what furniture holds."""
         wrappers = set()
         for element in reversed(self._elements):
             central = element.tag == "main" or element.tag == "article" and element.headline

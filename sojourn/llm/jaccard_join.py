@@ -139,7 +139,8 @@ class _PrefixJoin:
             .groupBy("text_id", "n")
             .agg(F.count("*").alias("shared"), by_rarity.alias("ordered"))
             .where(room > 0)
-            .select("text_id", "n", "shared", F.slice("ordered", 1, room.cast("int")).alias("prefix"))
+            .withColumn("prefix", F.slice("ordered", 1, room.cast("int")))
+            .drop("ordered")
             .withColumn("group", F.unhex(F.sha2(F.to_json(F.struct("n", "prefix")), 256)))
         )
 
@@ -206,7 +207,8 @@ class _PrefixJoin:
             named = sets.selectExpr(f"text_id AS {side}", f"struct(n, shingles) AS {side}_set")
             pairs = pairs.join(named, side)
         overlap = F.size(F.array_intersect("a_set.shingles", "b_set.shingles")).cast("bigint")
-        return pairs.where(self._enough(overlap, F.col("a_set.n"), F.col("b_set.n"))).select("a", "b")
+        similar = self._enough(overlap, F.col("a_set.n"), F.col("b_set.n"))
+        return pairs.where(similar).select("a", "b")
 
     def _connect(self, roots: DataFrame, links: DataFrame) -> DataFrame:
         """The roots after the components that the links touch have been merged."""

@@ -55,9 +55,9 @@ def _template_positions(spark: SparkSession, templates: Sequence[Template], k: i
 
 def _votes(docs: DataFrame, positions: DataFrame) -> DataFrame:
     lengths = [row[0] for row in positions.select(F.size("expected")).distinct().collect()]
-    worded = docs.select(texts.document_key().alias("doc"), texts.words(texts.text()).alias("words"))
-    grams = texts.word_grams(worded, lengths).drop("words").withColumn("hash", F.xxhash64("gram"))
-    return lookup(grams, positions, "hash", "inner").where(_same_words("gram", "expected"))
+    grams = texts.word_grams(texts.document_words(docs), lengths).drop("words")
+    hashed = grams.withColumn("hash", F.xxhash64("gram"))
+    return lookup(hashed, positions, "hash", "inner").where(_same_words("gram", "expected"))
 
 
 def _same_words(gram: str, expected: str) -> Column:

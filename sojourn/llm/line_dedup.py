@@ -121,9 +121,8 @@ def _generalised(
     of the tokens that must stay fixed sets the bar, and tokens with under half its support vary.
     """
     tokens = F.split("shape", " ")
-    fields = shapes.select(
-        "shape_id", "leaf", "n_documents", F.posexplode(tokens).alias("place", "token")
-    ).select("shape_id", "n_documents", "place", F.xxhash64("leaf", "place", "token").alias("field"))
+    placed = shapes.select("*", F.posexplode(tokens).alias("place", "token"))
+    fields = placed.withColumn("field", F.xxhash64("leaf", "place", "token"))
     supported = fields.groupBy("field").agg(F.sum("n_documents").alias("support"))
     strongest_first = F.sort_array(F.collect_list(F.struct("support", "place")), asc=False)
     evidence = (
@@ -153,7 +152,8 @@ def _marked(places: Column, fixed: bool) -> Column:
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     counted = lines.groupBy("template").agg(
-        F.count_distinct("doc.text_hash").alias("n_documents"), F.min("doc.doc_id").alias("first_id")
+        F.count_distinct("doc.text_hash").alias("n_documents"),
+        F.min("doc.doc_id").alias("first_id"),
     )
     return counted.where(F.col("n_documents") >= min_documents)
 

@@ -88,7 +88,8 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFra
     level = 0.0
     while True:
         full = weight * level >= cap
-        held, open_weight = sources.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))).first()
+        sums = sources.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, weight)))
+        held, open_weight = sums.first()
         raised = (total - (held or 0)) / open_weight if open_weight else level
         if raised <= level:
             break

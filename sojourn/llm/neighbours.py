@@ -102,7 +102,8 @@ def build_index(
         usable = workspace.store(_usable(vectors))
         shards = max(math.ceil(usable.count() / shard_rows), 1)
         sharded = usable.withColumn("shard", _part(shards)).groupBy("dimension", "shard")
-        return ProjectionIndex(stored(sharded.applyInArrow(build, _LEAVES)), shards, projections, seed)
+        leaves = stored(sharded.applyInArrow(build, _LEAVES))
+    return ProjectionIndex(leaves, shards, projections, seed)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -142,7 +143,7 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _scaled(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, scaled by powers of two: no square overflows, no cosine moves."""
+    """The vectors and their norms, scaled by powers of two so that no square overflows."""
     points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
     return points, np.sqrt(np.square(points).sum(axis=1))
 

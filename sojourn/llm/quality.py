@@ -142,7 +142,7 @@ def _measure(text: bytes) -> tuple[float, ...]:
 
 
 def _moments(examples: DataFrame, judge: QualityModel | None) -> np.ndarray:
-    """Per class, the sums of products of (1, features), over the rows that ``judge`` agrees with."""
+    """Per class, the sums of products of (1, features) in the rows that ``judge`` agrees with."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, _WIDTH + 1, _WIDTH + 1))

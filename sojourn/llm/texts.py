@@ -43,6 +43,11 @@ def count_of(pattern: str, value: Column) -> Column:
     return F.regexp_count(value, F.lit(pattern)).cast("bigint")
 
 
+def document_words(docs: DataFrame) -> DataFrame:
+    """Each document's key, as ``doc``, and its ``words``."""
+    return docs.select(document_key().alias("doc"), words(text()).alias("words"))
+
+
 def word_grams(rows: DataFrame, lengths: Column | Collection[int]) -> DataFrame:
     """One row per run of consecutive ``words`` of each length, as ``gram`` at ``position``."""
     if not isinstance(lengths, Column):

@@ -24,7 +24,8 @@ def test_the_excess_is_reshared_until_no_source_is_over(spark):
     rows = ROWS + [(900, "large", None), (None, "large", " "), (901, "hollow", "")]
     found = mixed(spark, rows, budget=1.401).collect()
     # Of 4,203 words "small" takes its 200, which lifts "medium" over its 900; 3,103 remain.
-    targets = {"small": 200, "medium": 900, "large": 1861.8, None: 1241.2, "unlisted": 0, "hollow": 0}
+    targets = {"small": 200, "medium": 900, "large": 1861.8, None: 1241.2}
+    targets |= {"unlisted": 0, "hollow": 0}
     assert {row.source: row.target for row in found} == pytest.approx(targets)
     taken = Counter()
     for row in found:

@@ -13,7 +13,9 @@ from tests.llm.helpers import pairs, with_clashing_columns
 SCHEMA = "vec_id bigint, embedding array<double>"
 
 
-@pytest.mark.parametrize("p, degrees, value", [(0.95, 1, 3.841), (0.95, 12, 21.026), (0.5, 7, 6.346)])
+@pytest.mark.parametrize(
+    "p, degrees, value", [(0.95, 1, 3.841), (0.95, 12, 21.026), (0.5, 7, 6.346)]
+)
 def test_quantiles_match_the_printed_table(p, degrees, value):
     assert chi_square_quantile(p, degrees) == pytest.approx(value, abs=1e-3)
 

@@ -34,7 +34,7 @@ def test_nearest_neighbours_recall(spark, sample_dir):
     vectors = dict(tuples(run_sql(sample_dir, "SELECT vec_id, embedding FROM embeddings")))
     asked = [vec_id for vec_id in vectors if vec_id % 50 == 0]
     truth = {(q, other) for q in asked for other, _ in brute_force.nearest(vectors, q, 5)}
-    found = {(r.query_id, r.vec_id) for r in queries.nearest_neighbours(spark, sample_dir).collect()}
+    found = set(tuples(queries.nearest_neighbours(spark, sample_dir).select("query_id", "vec_id")))
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
@@ -60,7 +60,8 @@ def test_quality_on_held_out_labels(spark, sample_dir):
     labels = dict(tuples(run_sql(sample_dir, "SELECT doc_id, quality FROM labels")))
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in rows)
-    seen = Counter((labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels)
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    seen = Counter((labels[row.doc_id], row.predicted) for row in tested)
     assert seen[0, 0] + seen[1, 1] >= 0.95 * seen.total()
     assert seen[0, 0] > 3 * seen[0, 1]
 
@@ -75,7 +76,8 @@ def test_every_url_gets_a_verdict(spark, sample_dir):
 
 def test_license_findings(spark, sample_dir):
     found = queries.license_findings(spark, sample_dir).collect()
-    for column, label, wording in [("base_labels", "mit", "MIT License"), ("labels", "cc-by-nc", "BY-NC")]:
+    cases = [("base_labels", "mit", "MIT License"), ("labels", "cc-by-nc", "BY-NC")]
+    for column, label, wording in cases:
         named = run_sql(sample_dir, f"SELECT doc_id FROM documents WHERE text LIKE '%{wording}%'")
         assert_same([(row.doc_id,) for row in found if label in row[column]], tuples(named))
 

@@ -40,7 +40,8 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_mined_rules_are_the_simplest_confident_ones(spark):
     draw, examples, baskets = random.Random(0), [], []
     for number in range(400):
-        site, topic = draw.choice(["casino", "news", "shop", "blog"]), draw.choice(["free", "a", "b"])
+        site = draw.choice(["casino", "news", "shop", "blog"])
+        topic = draw.choice(["free", "a", "b"])
         unwanted = site == "casino" or (site, topic) == ("shop", "free") or draw.random() < 0.05
         examples.append((f"https://{site}.org/{topic}/{number}", unwanted))
         baskets.append(({f"host:{site}", "host:org", f"path:{topic}"}, unwanted))
@@ -64,7 +65,8 @@ def test_mined_rules_are_the_simplest_confident_ones(spark):
         ("http://news.example.net/es/", "block", None),
         (None, "allow", None),
     ]
-    found = judge_urls(pages(spark, [c[0] for c in cases]), corpus.url_rules(spark), rules).collect()
+    asked = pages(spark, [case[0] for case in cases])
+    found = judge_urls(asked, corpus.url_rules(spark), rules).collect()
     assert_same([(row.url, row.verdict, row.mined_rule) for row in found], cases)
     assert_clashing_columns_kept(found)
 
