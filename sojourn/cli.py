@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_functions(members, functions, parent, handler)
 
     profile = commands.add_parser("profile", help=_summary(_profile))
-    profile.add_argument("path", help="a published or Parquet table, or headed CSV files with --csv")
+    profile.add_argument("path", help="a published or Parquet table, or CSV files with --csv")
     profile.add_argument("--csv", nargs="?", const=",", metavar="SEPARATOR")
     profile.set_defaults(handler=_profile)
 

@@ -58,7 +58,7 @@ def read_reviews(records: DataFrame) -> DataFrame:
 
 def read_weather(records: DataFrame) -> DataFrame:
     """Typed weather rows, each column taken from under its name in the file's own header."""
-    columns = (parse_as(field_under(name), kind).alias(name) for name, kind in WEATHER_FIELDS.items())
+    columns = (parse_as(field_under(n), kind).alias(n) for n, kind in WEATHER_FIELDS.items())
     return _body(records).select("file_id", *columns)
 
 

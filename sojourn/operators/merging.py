@@ -32,7 +32,8 @@ def latest_bookings(raw: DataFrame) -> DataFrame:
         .groupBy(*BOOKING_KEY)
         .agg(latest, F.min("delivery.landed_at").alias("first_landed_at"))
         .select(*BOOKING_KEY, "latest.*", "first_landed_at")
-        .select(*BOOKING_KEY, *_DELIVERY, lead_time_days().alias("lead_time_days"), "first_landed_at")
+        .withColumn("lead_time_days", lead_time_days())
+        .select(*BOOKING_KEY, *_DELIVERY, "lead_time_days", "first_landed_at")
     )
 
 
@@ -65,7 +66,7 @@ def starting_weather(weather: DataFrame) -> DataFrame:
 
 
 def revised_weather(weather: DataFrame, merged: DataFrame) -> DataFrame:
-    """Curated weather in which the fetched readings of a merged table replace those of their day."""
+    """Curated weather in which a merged table's fetched readings replace those of their day."""
     fetched = merged.dropna(subset=["fetch_id"]).select(*WEATHER_KEY, *READINGS)
     untouched = weather.join(fetched, WEATHER_KEY, "left_anti")
     revised = untouched.unionByName(fetched, allowMissingColumns=True)

@@ -39,7 +39,8 @@ def train(targets: DataFrame) -> DataFrame:
 
     def weight(name: str, share: float) -> Column:
         lift = (F.col(name) / share + SMOOTHING) / (F.col("n") + SMOOTHING)
-        return F.log(F.when(F.col("term") == _ANY_TEXT, F.col(name) + 1).otherwise(lift)).alias(name)
+        prior = F.when(F.col("term") == _ANY_TEXT, F.col(name) + 1)
+        return F.log(prior.otherwise(lift)).alias(name)
 
     return counts.select("term", *(weight(c, n / sum(totals)) for c, n in zip(CLASSES, totals)))
 

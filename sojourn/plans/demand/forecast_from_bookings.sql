@@ -6,7 +6,10 @@ WITH books AS (
     QUALIFY booking_date <= today
 ),
 held AS (
-    SELECT destination, month AS ds, count(*) AS n FROM books WHERE ahead BETWEEN 1 AND 6 GROUP BY ALL
+    SELECT destination, month AS ds, count(*) AS n
+    FROM books
+    WHERE ahead BETWEEN 1 AND 6
+    GROUP BY ALL
 ),
 gained AS (
     SELECT destination, (month + INTERVAL 1 YEAR)::DATE AS ds, count(*) AS n

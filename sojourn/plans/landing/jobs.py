@@ -26,11 +26,12 @@ def curate_landed_files(run: Run) -> Published:
     ratings, rainy days or readable years, for comparison with the sender's own total.
     """
     found = landed.landed_files(run.spark, run.landing)
+    nights, stars = F.col("duration_nights"), F.col("rating")
     rainy = F.when(F.col("precipitation") > 0, 1)
     tallies = _curate_statistics(run, found.records(";,", only=feeds.TOURISM_STATS.name))
     for feed, rules, clean, control in (
-        (feeds.RESERVATIONS, cleaning.RESERVATION_RULES, cleaning.clean_reservations, "duration_nights"),
-        (feeds.REVIEWS, cleaning.REVIEW_RULES, cleaning.clean_reviews, "rating"),
+        (feeds.RESERVATIONS, cleaning.RESERVATION_RULES, cleaning.clean_reservations, nights),
+        (feeds.REVIEWS, cleaning.REVIEW_RULES, cleaning.clean_reviews, stars),
         (feeds.WEATHER, cleaning.WEATHER_RULES, cleaning.clean_weather, rainy),
     ):
         columns = [_typed(name, kind) for name, kind in feed.columns.items()]

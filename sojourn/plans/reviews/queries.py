@@ -66,7 +66,8 @@ def lexicon_candidates(
     A word needs ``min_reviews`` reviews, 20 by default, whose mean rating is ``min_shift`` stars
     from that of all reviews, 0.5 by default. With 1 and 0 every unlisted word is returned.
     """
-    reviews, lexicon = inputs.reviews(spark, data_dir), dimensions.sentiment_lexicon(spark, data_dir)
+    reviews = inputs.reviews(spark, data_dir)
+    lexicon = dimensions.sentiment_lexicon(spark, data_dir)
     return sentiment.lexicon_candidates(reviews, lexicon, min_reviews, min_shift)
 
 

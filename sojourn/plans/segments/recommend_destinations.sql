@@ -11,7 +11,9 @@ likeness AS (
 candidates AS (
     SELECT * FROM (SELECT client_id, l.* FROM visits v JOIN likeness l ON v.destination = based_on)
     ANTI JOIN visits USING (client_id, destination)
-    QUALIFY row_number() OVER (PARTITION BY client_id, destination ORDER BY score DESC, based_on) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY client_id, destination ORDER BY score DESC, based_on
+    )
 )
 SELECT client_id,
     (row_number() OVER (PARTITION BY client_id ORDER BY score DESC, destination))::INT

@@ -195,8 +195,10 @@ def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]))
 
 
-def _join_lines(lines: pa.Array, separator: str, last: bool) -> tuple[pa.Array, np.ndarray, pa.Array]:
-    """The whole records, which of them have a stray quote, and the lines that must wait for more."""
+def _join_lines(
+    lines: pa.Array, separator: str, last: bool
+) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """The whole records, which of them have a stray quote, and the lines that wait for more."""
     between, inside = re.escape(separator), r'[^"]*(?:""[^"]*)*'
     left_open = rf'(?:(?:"{inside}")?(?:[^"{between}][^{between}]*)?{between})*"{inside}'
     opening = np.flatnonzero(pc.match_substring_regex(lines, f"^{left_open}$"))

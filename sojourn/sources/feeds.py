@@ -140,7 +140,7 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
 def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files under a folder, with the columns of ``name=value`` subfolders."""
     nested = not files.exists(spark, f"{path}/*=*/*")
-    return spark.read.options(pathGlobFilter=PARQUET_NAMES, recursiveFileLookup=nested).parquet(path)
+    return spark.read.parquet(path, pathGlobFilter=PARQUET_NAMES, recursiveFileLookup=nested)
 
 
 def generated_files(

@@ -174,7 +174,7 @@ class Table:
 
     def _write(self, rows: DataFrame, write: Write) -> None:
         if not _LABEL.fullmatch(write.label):
-            raise ValueError(f"The label {write.label!r} may hold only letters, digits, _, . and -.")
+            raise ValueError(f"A label may hold letters, digits, _, . and -, not {write.label!r}.")
         if self._may_move():
             self._set_aside(self._outdated())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -72,8 +72,8 @@ def test_dashboards_are_built_from_plain_folders_which_are_left_alone(run, tmp_p
     with pytest.raises(Exception, match="reservations_weather failed"):
         publish_dashboard_tables(run)
     trips = [
-        {"reservation_id": f"R{month}", "client_id": f"C{month}", "travel_date": f"2024-0{month}-01"}
-        for month in range(1, 9)
+        {"reservation_id": f"R{n}", "client_id": f"C{n}", "travel_date": f"2024-0{n}-01"}
+        for n in range(1, 9)
     ]
     curated = cleaning.clean_reservations(bookings(run.spark, *trips))
     days = run.spark.createDataFrame([], feeds.WEATHER.schema)
@@ -146,7 +146,8 @@ def test_a_stored_key_is_computed_once(run):
 
 
 def test_a_load_of_bookings_is_scanned_and_shuffled_once(spark, small_dir):
-    plan = executed_plan(merging.latest_bookings(feeds.read_feed(spark, small_dir, feeds.RESERVATIONS)))
+    load = feeds.read_feed(spark, small_dir, feeds.RESERVATIONS)
+    plan = executed_plan(merging.latest_bookings(load))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
@@ -162,4 +163,5 @@ def test_the_default_vocabulary_is_broad_and_agrees_with_the_stars(spark, sample
     assert min(sum(row.polarity * sign > 0 for row in rows) for sign in (1, -1)) >= 500
     stars = QUERIES["clean_reviews"](spark, sample_dir).agg(F.avg("rating")).first()[0]
     used = [row for row in rows if row.n_reviews >= 20 and abs(row.polarity) > 0.3]
-    assert sum(row.polarity * (row.avg_rating - stars) > 0 for row in used) >= max(30, 0.9 * len(used))
+    agreeing = sum(row.polarity * (row.avg_rating - stars) > 0 for row in used)
+    assert agreeing >= max(30, 0.9 * len(used))

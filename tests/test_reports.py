@@ -97,7 +97,7 @@ def test_pace_counts_the_very_day_and_looks_back_twelve_months(query):
 
 
 def test_tied_markets_go_by_code_point_and_the_fourth_counts_in_the_share(query):
-    rows = [booking(nationality=name) for name in ("maroc", "maroc", "Éire", "Zambie", "Peru", None)]
+    rows = [booking(nationality=n) for n in ("maroc", "maroc", "Éire", "Zambie", "Peru", None)]
     expect(
         query("top_source_markets", reservations=rows),
         ("Fes", 2024, 1, "maroc", 2, 400.0, 0.4),
@@ -152,7 +152,7 @@ def test_an_invalid_row_is_never_a_duplicate(query):
         query(
             "cleaning_reconciliation",
             reservations=[*rows, booking(reservation_id="a", n_travelers=0)],
-            reviews=[("eleven long", 5, LANDED), (" eleven long ", 1, LANDED), ("short", 3, LANDED)],
+            reviews=[("eleven long", 5, LANDED), (" eleven long ", 1, LANDED), ("tiny", 3, LANDED)],
         ),
         ("reservations", 5, 1, 2, 2),
         ("reviews", 3, 1, 1, 1),
