@@ -12,13 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.llm import texts
-from sojourn.llm.frames import attach, covered, set_aside, span_lists, take_back
+from sojourn.llm.frames import attach, covered, maybe_among, set_aside, span_lists, take_back
 from sojourn.llm.workspace import Workspace, stored
 
-# The filter has at most this many rows of two numbers, which bounds its broadcast. It stays
-# selective up to some ten million benchmark shingles, and right beyond that.
-_FILTER_SLOTS = 1 << 20
-
 
 def find_overlap(
     docs: DataFrame,
@@ -43,7 +39,7 @@ def find_overlap(
         item_ids = F.coalesce(found.item_ids, F.array())
         return {"hit_spans": spans, "n_hit": covered(spans), "item_ids": item_ids}
 
-    return attach(docs, texts.document_key(), findings, outputs)
+    return attach(docs, texts.document_key(), findings, outputs, salts=1)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **matching) -> DataFrame:
@@ -90,7 +86,7 @@ def _elements(windows: DataFrame, containment: float, k: int) -> DataFrame:
         (count - needed).alias("spare"),
         F.col("position").alias("offset"),
         F.size("gram").alias("k"),
-        F.xxhash64("gram").alias("hash"),
+        "gram",
         F.array_join("gram", " ").alias("shingle"),
     )
 
@@ -98,21 +94,9 @@ def _elements(windows: DataFrame, containment: float, k: int) -> DataFrame:
 def _sightings(docs: DataFrame, elements: DataFrame) -> DataFrame:
     """Every place at which a document has a shingle of the benchmark, and a few others."""
     lengths = [row.k for row in elements.select("k").distinct().collect()]
-    slot = F.pmod("hash", F.lit(_FILTER_SLOTS)).alias("slot")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (32, 40, 48)))
-    bloom = elements.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
-    return (
-        texts.word_grams(texts.document_words(docs), lengths)
-        .withColumn("hash", F.xxhash64("gram"))
-        .select("*", slot)
-        .join(F.broadcast(bloom), "slot")
-        .where(F.col("set_bits").bitwiseAND(bits) == bits)
-        .select(
-            "doc",
-            F.size("words").alias("n_words"),
-            "position",
-            F.array_join("gram", " ").alias("shingle"),
-        )
+    grams = texts.word_grams(texts.document_words(docs), lengths)
+    return maybe_among(grams, elements.select("gram")).selectExpr(
+        "doc", "size(words) AS n_words", "position", "array_join(gram, ' ') AS shingle"
     )
 
 

@@ -1,4 +1,4 @@
-"""Steps that several operators share: merging ranges and joining findings to their rows."""
+"""Steps that several operators share: narrowing rows, merging ranges and attaching findings."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -9,29 +9,44 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import quoted
 from sojourn.operators.joins import lookup
 
+# A Bloom filter has at most this many rows of two numbers, which bounds its broadcast. It stays
+# selective up to some ten million values, and right beyond that.
+_FILTER_SLOTS = 1 << 20
+
 
 def attach(
     rows: DataFrame,
     key: Column,
     findings: DataFrame,
     outputs: Callable[[Column], dict[str, Column]],
-    few: bool = False,
+    salts: int | None = None,
 ) -> DataFrame:
     """Add columns to ``rows`` from ``findings``, whose first column is a unique ``key``.
 
     ``outputs`` gets the other columns of a row's finding as a struct, null if it has none. Both
     sides travel as structs, so no column name of ``rows`` can clash. Adaptive execution splits hot
-    keys. With ``few``, the findings are measured and then broadcast or joined with a salt.
+    keys. Give ``salts`` where findings are far fewer than rows: they are then measured, broadcast
+    if small, and otherwise copied that many times.
     """
     name, *details = findings.columns
     left = rows.select(key.alias("key"), F.struct("*").alias("row"))
     right = findings.select(F.col(name).alias("key"), F.struct(*details).alias("found"))
-    joined = lookup(left, right, "key") if few else left.join(right, "key", "left")
+    joined = lookup(left, right, "key", salts=salts) if salts else left.join(right, "key", "left")
     found = _unused_name()
     unpacked = joined.select("row.*", F.col("found").alias(found))
     return unpacked.withColumns(outputs(F.col(found))).drop(found)
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have a value of ``wanted``'s one column, and some others, without a shuffle."""
+    hashed = F.xxhash64(*wanted.columns).alias("_hash")
+    slot = F.pmod("_hash", F.lit(_FILTER_SLOTS)).alias("_slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {low} & 63))" for low in (32, 40, 48)))
+    bloom = wanted.select(hashed).groupBy(slot).agg(F.bit_or(bits).alias("_set_bits"))
+    probed = rows.select("*", hashed).select("*", slot).join(F.broadcast(bloom), "_slot")
+    return probed.where(F.col("_set_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def set_aside(docs: DataFrame) -> DataFrame:
     """The id and the text, with all other columns packed where no operator can replace them."""
     others = map(quoted, docs.drop("doc_id", "text").columns)

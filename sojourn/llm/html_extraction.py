@@ -14,7 +14,7 @@ from sojourn.llm import urls
 from sojourn.llm.frames import attach
 from sojourn.llm.html_outline import Outline
 from sojourn.llm.workspace import Workspace, stored
-from sojourn.operators.joins import splittable_left_join
+from sojourn.operators.joins import SALTS, splittable_left_join
 
 # Of several containers on one path, those with less than this share of the best score are left out.
 _MINOR_PART = 0.2
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
         return {"text": extracted(_markup(), found.paths.path_id)}
 
     winners = winning_paths(pages) if winners is None else winners
-    return attach(pages, _host(), winners, outputs, few=True)
+    return attach(pages, _host(), winners, outputs, salts=SALTS)
 
 
 def _main_text(outline: Outline, path_ids: list[int]) -> str:

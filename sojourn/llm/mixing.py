@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sojourn.llm import texts
 from sojourn.llm.frames import attach
 from sojourn.llm.workspace import Workspace, stored
-from sojourn.operators.joins import lookup
+from sojourn.operators.joins import SALTS, lookup
 from sojourn.operators.ordering import with_running_total
 
 _DRAW_BITS = 60
@@ -51,7 +51,7 @@ def mix_sources(
             "copies": F.when(F.col("size") > 0, copies).otherwise(0),
         }
 
-    return attach(docs.withColumn("size", size), _source(), plan, outputs, few=True)
+    return attach(docs.withColumn("size", size), _source(), plan, outputs, salts=SALTS)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:
