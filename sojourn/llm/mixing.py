@@ -4,7 +4,7 @@ Each source is offered a share of the budget by its weight. A source that would
 clamped, and the excess goes to the others by weight until none is above. Every document is then
 taken once per whole epoch, and a seeded draw picks those that are taken once more.
 
-Sources are a table like any other and never reach the driver; nor does any task sort a source.
+Sources are a table like any other and are never collected; nor does any task sort a source.
 """
 
 from collections.abc import Sequence
@@ -81,7 +81,7 @@ def _weighted_sources(draws: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Raise the ``target`` per unit of weight until the budget is spent. A round is one sum."""
+    """Raise the ``target`` per unit of weight until the budget is spent. A step is one sum."""
     weight = F.col("weight")
     cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
     total = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)

@@ -25,6 +25,8 @@ _LEAVES = (
     "dimension int, shard bigint, low array<double>, high array<double>, "
     "vec_ids array<bigint>, vectors array<double>"
 )
+# Queries that step through a shard together, which bounds the arrays of a step.
+_IN_STEP = 256
 # Rounding may put an exact copy this far from its query, in squared distance.
 _ROUNDING = 1e-12
 
@@ -39,7 +41,7 @@ class ProjectionIndex:
     seed: int
 
     def search(
-        self, queries: DataFrame, k: int = 5, confidence: float = 0.95, block_rows: int = 512
+        self, queries: DataFrame, k: int = 5, confidence: float = 0.99, block_rows: int = 4096
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -52,7 +54,10 @@ class ProjectionIndex:
         projections, seed = self.projections, self.seed
 
         def search_shard(leaves: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(leaves, block, k, quantile, projections, seed)
+            parts = (block[low : low + _IN_STEP] for low in range(0, len(block) or 1, _IN_STEP))
+            return pa.concat_tables(
+                _search_shard(leaves, part, k, quantile, projections, seed) for part in parts
+            )
 
         usable = stored(_usable(queries))
         blocks = max(math.ceil(usable.count() / block_rows), 1)
