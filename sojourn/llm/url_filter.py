@@ -5,6 +5,8 @@ confident, and that no simpler rule implies, become rules, as in Li, Han and Pei
 Rules are matched through an inverted index on their rarest token. All of it runs in the JVM.
 """
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +20,39 @@ ALLOW, BLOCK = "allow", "block"
 
 
 def mine_rules(
-    examples: DataFrame, min_support: float = 0.02, min_count: int = 5, min_confidence: float = 0.9
+    examples: DataFrame,
+    min_support: float = 0.02,
+    min_count: int = 5,
+    min_confidence: float = 0.9,
+    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Rules ``tokens``, ``support`` and ``confidence`` from rows of a ``url`` and ``unwanted``.
 
     A rule's tokens stand together in at least ``min_count`` unwanted URLs and in the share
     ``min_support`` of them. At least ``min_confidence`` of all examples with these tokens are
     unwanted. Repeated examples count once, and those with a null label not at all.
+
+    URLs that share n tokens have 2^n frequent combinations, so combinations are drawn from each
+    URL's ``tokens_per_url`` most telling frequent tokens. They are counted and matched on all.
     """
     labelled = examples.select("url", "unwanted").where("unwanted IS NOT NULL").distinct()
     with Workspace(examples.sparkSession) as workspace:
-        baskets = workspace.store(labelled.select(url_tokens().alias("basket"), "unwanted"))
-        unwanted = baskets.where("unwanted")
-        needed = max(min_support, (min_count - 0.5) / max(unwanted.count(), min_count))
-        growth = FPGrowth(itemsCol="basket", minSupport=needed).fit(unwanted)
+        baskets = workspace.store(labelled.withColumn("basket", url_tokens()))
+        n_unwanted = baskets.where("unwanted").count()
+        needed = max(math.ceil(min_support * n_unwanted), min_count)
+        telling = workspace.store(_telling_tokens(baskets, needed, tokens_per_url))
+        share = (needed - 0.5) / max(telling.count(), needed)
+        growth = FPGrowth(itemsCol="basket", minSupport=share).fit(telling)
         itemsets = workspace.store(
-            growth.freqItemsets.where(F.col("freq") >= min_count).select(
+            growth.freqItemsets.select(
                 F.sort_array("items").alias("tokens"), F.col("freq").alias("support")
             )
         )
         indexed = workspace.store(_with_rarest_token(itemsets))
         confident = workspace.store(
             _matches(baskets, indexed)
-            .groupBy(*indexed.columns)
-            .agg(F.avg(F.col("unwanted").cast("int")).alias("confidence"))
+            .groupBy("tokens", "token")
+            .agg(*_support_and_confidence())
             .where(F.col("confidence") >= min_confidence)
         )
         implied = _matches(confident.selectExpr("tokens AS basket"), confident).where(
@@ -124,12 +135,27 @@ def _distinct_urls(pages: DataFrame) -> DataFrame:
     return pages.select(_url().alias("url")).distinct()
 
 
+def _support_and_confidence() -> tuple[Column, Column]:
+    support = F.count_if("unwanted")
+    return support.alias("support"), (support / F.count("*")).alias("confidence")
+
+
+def _telling_tokens(baskets: DataFrame, min_support: int, most: int) -> DataFrame:
+    """Per unwanted URL, a ``basket`` of its frequent tokens of highest confidence."""
+    tokens = baskets.select("url", "unwanted", F.explode("basket").alias("token"))
+    judged = tokens.groupBy("token").agg(*_support_and_confidence())
+    frequent = judged.where(F.col("support") >= min_support)
+    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+    by_url = lookup(tokens.where("unwanted"), frequent, "token", "inner").groupBy("url")
+    return by_url.agg(F.slice(ranked.token, 1, most).alias("basket"))
+
+
 def _with_rarest_token(itemsets: DataFrame) -> DataFrame:
     """Add the ``token`` under which each itemset is indexed."""
     singles = itemsets.where(F.size("tokens") == 1).selectExpr("tokens[0] AS token", "support AS n")
     members = lookup(itemsets.withColumn("token", F.explode("tokens")), singles, "token", "inner")
     rarest = F.min(F.struct("n", "token")).token
-    return members.groupBy("tokens", "support").agg(rarest.alias("token"))
+    return members.groupBy("tokens").agg(rarest.alias("token"))
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:

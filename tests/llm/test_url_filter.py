@@ -71,6 +71,13 @@ def test_mined_rules_are_the_simplest_confident_ones(spark):
     assert_clashing_columns_kept(found)
 
 
+def test_urls_that_share_very_many_tokens_give_few_rules(spark):
+    query = "&".join(f"key{number}x" for number in range(500))
+    examples = [(f"http://a.org/{number}?{query}", True) for number in range(5)]
+    rules = mine_rules(spark.createDataFrame([*examples, ("http://a.org/", False)], EXAMPLES))
+    assert [(len(r.tokens), r.token[:9]) for r in rules.collect()] == [(1, "query:key")] * 10
+
+
 def test_empty_tables(spark):
     rules, listed = mine_rules(spark.createDataFrame([], EXAMPLES)), corpus.url_rules(spark)
     assert judge_urls(pages(spark, []), listed, rules).collect() == []
