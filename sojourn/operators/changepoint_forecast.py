@@ -30,7 +30,7 @@ CHANGE_SCALE = 0.05
 TREND_SCALE = 5.0
 SEASON_SCALE = 10.0
 
-# Fits converge within some hundred rounds. One that has not by this many is an error.
+# Fits converge within some hundred steps. One that has not by this many is an error.
 _MAX_ITERATIONS = 200_000
 _TOLERANCE = 1e-5
 _SMALLEST_CHANGE = 1e-3

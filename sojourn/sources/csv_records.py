@@ -79,7 +79,7 @@ def read_heads(
     """Look at the start of every file, on the executors.
 
     A file's separator is the first of ``separators`` that its header holds, or else the last. A
-    header with none of the ``expected`` names is an error, and is not sent to the driver.
+    header with none of the ``expected`` names is an error, and is not collected.
     """
     line = F.col("value")
     lines = (

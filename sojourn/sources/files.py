@@ -31,8 +31,8 @@ def listing(reader: DataFrameReader | DataStreamReader, path: str, names: str) -
 
 
 def holds(spark: SparkSession, path: str, names: str) -> bool:
-    """Return whether a folder has, at any depth, a file of a matching name that is not empty."""
-    return exists(spark, path) and not listing(spark.read, path, names).isEmpty()
+    """Return whether a folder has, at any depth, a file of a matching name."""
+    return exists(spark, path) and len(listing(spark.read, path, names)._jdf.inputFiles()) > 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
