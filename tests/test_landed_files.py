@@ -4,6 +4,7 @@ import csv
 import datetime
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -152,6 +153,48 @@ def test_one_value_is_enough_to_widen_an_inferred_type(spark, data_dir):
     assert_same_rows(tuples(queries.infer_landing_schemas(spark, data_dir)), expected)
 
 
+def judged(feed, file, row):
+    """A record's key, precedence and control value under the cleaning rules; None if invalid."""
+
+    def read(name, kind):
+        text = row.get(name, "")
+        return as_figure(text) if kind == "int" and as_double(text) else READ[kind](text)
+
+    if feed == "reservations":
+        key, *rest = (read(*field) for field in landed_files.RESERVATION_FIELDS.items())
+        valid = rest[1] and all((rest[place] or 0) > 0 for place in (4, 5, 7))
+        return (key, [file["landed_at"], *rest], rest[4]) if valid else None
+    if feed == "reviews":
+        text, stars = row.get("Review", "").strip(" "), read("Rating", "int") or 0
+        valid = len(text) > 10 and 0 < stars < 6
+        return (text, [file["landed_at"], stars], stars) if valid else None
+    if feed == "weather":
+        date, *values, place = (read(*field) for field in landed_files.WEATHER_FIELDS.items())
+        valid = place and values[0] is not None
+        return ((date, place), values, (values[2] or 0) > 0) if valid else None
+    years = [as_figure(text) for name, text in row.items() if re.fullmatch("[0-9]{4}", name)]
+    return (object(), [], len(years) - years.count(None)) if row.get("provinces") else None
+
+
+def test_the_account_of_the_sample_files(spark, sample_dir):
+    counts, winners = Counter(), {}
+    for file, header, records in parsed_files(sample_dir):
+        for record in records:
+            verdict = judged(file["feed"], file, dict(reversed(list(zip(header, record)))))
+            counts[file["file_id"], "n_records"] += 1
+            counts[file["file_id"], "n_duplicate" if verdict else "n_invalid"] += 1
+            if verdict:
+                key, precedence, control = verdict
+                entry = [(value is None, value) for value in precedence], file["file_id"], control
+                winners[file["feed"], key] = min(entry, winners.get((file["feed"], key), entry))
+    for _, file_id, control in winners.values():
+        changes = {"n_duplicate": -1, "n_kept": 1, "control_total": control}
+        counts.update({(file_id, name): change for name, change in changes.items()})
+    account = queries.curate_landed_files(spark, sample_dir)
+    rows, names = account.collect(), account.columns[3:]
+    assert Counter({(row.file_id, name): row[name] for row in rows for name in names}) == counts
+
+
 def test_folders_of_files_read_like_the_table(spark, data_dir, tmp_path):
     for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist():
         write_text(tmp_path / file["feed"] / f"{file['file_id']}.csv", file["csv_text"])

@@ -9,6 +9,7 @@ from sojourn.plans.statements import statement, statement_files
 from tests.helpers import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in statement_files()]
+VOCABULARY = "publish_default_vocabulary"
 
 
 @pytest.fixture(autouse=True)
@@ -28,6 +29,12 @@ def test_query_matches_its_statement(spark, request, name, data):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in [*STATED, VOCABULARY]])
 def test_other_queries_are_empty_without_input(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_vocabulary_is_whole_and_unused_without_input(spark, empty_dir):
+    rows = QUERIES[VOCABULARY](spark, empty_dir).collect()
+    assert len(rows) > 1000
+    assert {(row.n_reviews, row.avg_rating) for row in rows} == {(0, None)}
