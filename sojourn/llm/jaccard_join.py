@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm import texts
 from sojourn.llm.components import smallest_reachable
-from sojourn.llm.frames import attach, set_aside, take_back
+from sojourn.llm.frames import attach, maybe_among, set_aside, take_back
 from sojourn.llm.workspace import Workspace, stored
 from sojourn.operators.dedup import keep_first
 from sojourn.operators.joins import splittable_left_join
@@ -75,15 +75,16 @@ class _PrefixJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per text digest, the size ``n`` of its set and its ``component_id``."""
         rows = docs.select(texts.text_digest().alias("digest"), "doc_id", "text")
-        distinct = self.store(self._distinct_texts(rows))
-        sets = self.store(self._sets(rows, self.store(self._possibly_linked(distinct))))
+        with Workspace(docs.sparkSession) as briefly:
+            distinct = self.store(self._screened(briefly.store(self._distinct_texts(rows))))
+        sets = self.store(self._sets(rows, distinct.where("may_link").select("digest", "text_id")))
         members = self.store(self._prefixes(sets))
         roots = members.selectExpr("text_id", "text_id AS root")
         for candidates in (self._pairs_with_leaders, self._pairs_across_components):
-            pairs = candidates(members.join(roots, "text_id"))
+            pairs = self.store(candidates(members.join(roots, "text_id")))
             roots = self.store(self._connect(roots, self._verified(pairs, sets)))
 
-        rooted = self.store(distinct.drop("sample").join(roots, "text_id", "left"))
+        rooted = self.store(distinct.join(roots, "text_id", "left"))
         linked = rooted.where("root IS NOT NULL")
         names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         alone = rooted.where("root IS NULL").withColumn("component_id", F.col("doc_id"))
@@ -101,8 +102,8 @@ class _PrefixJoin:
             .withColumn("text_id", F.monotonically_increasing_id())
         )
 
-    def _possibly_linked(self, distinct: DataFrame) -> DataFrame:
-        """Leave out the texts that can fill a whole prefix with shingles that no other text has.
+    def _screened(self, distinct: DataFrame) -> DataFrame:
+        """A text ``may_link`` unless it can fill a prefix with shingles that no other text has.
 
         Whether a shingle is unique is known exactly within any part of the hash range, so counting
         a part proves this for most texts, at a fraction of the shuffle.
@@ -116,8 +117,8 @@ class _PrefixJoin:
             .agg(F.count("*").alias("n_unique"))
         )
         open_prefix = F.coalesce("n_unique", F.lit(0)) < self._prefix_length(F.col("n"))
-        counted = distinct.where("n > 0").join(unique, "text_id", "left")
-        return counted.where(open_prefix).select("digest", "text_id")
+        counted = distinct.drop("sample").join(unique, "text_id", "left")
+        return counted.withColumn("may_link", (F.col("n") > 0) & open_prefix)
 
     def _sets(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         chosen = rows.join(wanted, "digest").groupBy("text_id").agg(F.first("text").alias("text"))
@@ -203,8 +204,9 @@ class _PrefixJoin:
         return rows.withColumn("rest", rest).drop("group", "prefix", "shared", "place")
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        paired = maybe_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("text_id")))
         for side in ("a", "b"):
-            named = sets.selectExpr(f"text_id AS {side}", f"struct(n, shingles) AS {side}_set")
+            named = paired.selectExpr(f"text_id AS {side}", f"struct(n, shingles) AS {side}_set")
             pairs = pairs.join(named, side)
         overlap = F.size(F.array_intersect("a_set.shingles", "b_set.shingles")).cast("bigint")
         similar = self._enough(overlap, F.col("a_set.n"), F.col("b_set.n"))
