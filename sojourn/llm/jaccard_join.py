@@ -30,6 +30,7 @@ from sojourn.operators.dedup import keep_first
 from sojourn.operators.joins import splittable_left_join
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BITS = 2048
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -125,15 +126,19 @@ class _PrefixJoin:
         return chosen.select("text_id", self._shingled(1).alias("set")).select("text_id", "set.*")
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``group`` and ``prefix``, and how many of its shingles are ``shared``.
+        """Each set's ``prefix`` and ``group``, and how many of its shingles are ``shared``.
 
         Unique shingles come first in the order and match nothing, so only their number is kept.
-        Texts that differ in nothing else thereby fall into one group.
+        Texts that differ in nothing else are ``twins``: they overlap any third text alike.
         """
         postings = sets.select("text_id", "n", F.explode("shingles").alias("shingle"))
         shared = self.store(postings.groupBy("shingle").count().where("count > 1"))
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
         room = self._prefix_length(F.col("n")) - (F.col("n") - F.col("shared"))
+
+        def with_size(shingles: str) -> Column:
+            return F.struct("n", *(F.xxhash64(F.lit(seed), shingles) for seed in (0, 1)))
+
         return (
             postings.join(shared, "shingle")
             .repartition("text_id")
@@ -141,67 +146,82 @@ class _PrefixJoin:
             .agg(F.count("*").alias("shared"), by_rarity.alias("ordered"))
             .where(room > 0)
             .withColumn("prefix", F.slice("ordered", 1, room.cast("int")))
+            .withColumns({"group": with_size("prefix"), "twins": with_size("ordered")})
+            .withColumn("bitmap", F.arrow_udf(_bitmaps, "array<bigint>")("ordered"))
             .drop("ordered")
-            .withColumn("group", F.unhex(F.sha2(F.to_json(F.struct("n", "prefix")), 256)))
         )
 
     def _pairs_with_leaders(self, members: DataFrame) -> DataFrame:
-        """Each member with its group's leader, and each group with the best of each shingle."""
+        """All members of each group with the one most promising text of each prefix shingle."""
         groups = self._groups(members, "group")
         postings = self._postings(groups)
         promise = (F.col("rest") / F.col("n")).alias("promise")
         best = postings.groupBy("shingle").agg(
-            F.max(F.struct(promise, "leader", "n", "rest")).alias("best")
-        )
-        between = (
-            splittable_left_join(postings, best, ["shingle"])
-            .where(self._enough(F.least("rest", "best.rest"), F.col("n"), F.col("best.n")))
-            .select("leader", "best.leader")
+            F.max(F.struct(promise, "leader", "n", "rest")).alias("b")
         )
-        within = members.join(groups.select("group", "leader"), "group").select("text_id", "leader")
-        return _unordered(between.toDF("a", "b").union(within))
+        paired = splittable_left_join(postings, best, ["shingle"]).where(self._within_reach())
+        return self._expanded(paired.select("leader", "b.leader"), groups, members, "group")
 
     def _pairs_across_components(self, members: DataFrame) -> DataFrame:
-        """All members of all pairs of groups that pass the filters and are not yet connected.
+        """The members of all pairs of groups that pass the filters and are not yet connected.
 
-        A shingle is first matched with the other components that have it, so the pairs inside a
-        component are never formed. Of two sets, the smaller must reach the threshold against one
-        of its own size, which leaves it a shorter prefix to be looked up by.
+        Groups are narrowed to twins, so that bitmaps can rule out near misses inside the join. The
+        ``main`` component of a shingle is never paired with itself. Of two sets, the smaller must
+        reach the threshold against its own size, which leaves it a shorter prefix to be found by.
         """
-        groups = self._groups(members, "group", "root")
-        probes = self._postings(groups)
-        index = probes.where(self._enough(F.col("rest"), F.col("n"), F.col("n"))).select(
-            "shingle", F.col("root").alias("other_root"), F.struct("leader", "n", "rest").alias("b")
+        one_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("root")
+        groups = self._groups(members, "twins", one_root, F.first("bitmap").alias("bitmap"))
+        postings, n = self._postings(groups, "root"), F.col("n")
+        indexed = self._enough(F.col("rest"), n, n)
+        contested = (
+            postings.groupBy("shingle", "root")
+            .agg(F.count_if(indexed).alias("entries"))
+            .groupBy("shingle")
+            .agg(
+                F.max_by("root", "entries").alias("main"),
+                F.expr("sum(entries) > 0 AND (count(*) > 1 OR count(root) = 0) AS contested"),
+            )
         )
-        cells = index.groupBy("shingle", "other_root").agg(
-            F.min("b.n").alias("least_n"), F.max("b.rest").alias("most_rest")
+        live = self.store(
+            postings.join(self.store(contested.where("contested")), "shingle")
+            .join(groups.select("leader", "shared", "bitmap"), "leader")
+            .withColumn("side", F.expr("(root = main) IS TRUE"))
         )
-        n = F.col("n")
-        group_pairs = (
-            probes.join(self.store(cells), "shingle")
-            .where("root != other_root AND least_n <= n")
-            .where(self._enough(F.least("rest", "most_rest"), n, F.col("least_n")))
-            .join(index, ["shingle", "other_root"])
-            .where((F.col("b.n") <= n) & self._enough(F.least("rest", "b.rest"), n, F.col("b.n")))
-            .select("leader", "b.leader")
+        index = live.where(indexed).select("shingle", "side", F.struct("*").alias("b"))
+        sides = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("side"))))
+        unlike = " + ".join(f"bit_count(bitmap[{i}] ^ b.bitmap[{i}])" for i in range(_BITS // 64))
+        at_most = F.expr(f"(shared + b.shared - ({unlike})) div 2")
+        pairs = self.store(
+            live.withColumn("side", sides)
+            .join(index, ["shingle", "side"])
+            .where("(root = b.root) IS NOT TRUE AND b.n <= n")
+            .where(self._within_reach() & self._enough(at_most, n, F.col("b.n")))
+            .selectExpr("leader AS a", "b.leader AS b")
+            .distinct()
         )
-        pairs = self.store(_unordered(group_pairs.toDF("a", "b")))
-        led = members.join(groups.select("group", "root", "leader"), ["group", "root"])
-        for side in ("a", "b"):
-            expanded = pairs.join(led.select(F.col("leader").alias(side), "text_id"), side)
-            pairs = expanded.withColumn(side, F.col("text_id")).drop("text_id")
-        return pairs
+        return self._expanded(pairs.union(pairs.select("b", "a")), groups, members, "twins")
 
-    def _groups(self, members: DataFrame, *key: str) -> DataFrame:
+    def _groups(self, members: DataFrame, key: str, *more: Column) -> DataFrame:
         same = [F.first(name).alias(name) for name in ("n", "shared", "prefix")]
-        return self.store(members.groupBy(*key).agg(F.min("text_id").alias("leader"), *same))
+        return self.store(members.groupBy(key).agg(F.min("text_id").alias("leader"), *same, *more))
 
     @staticmethod
-    def _postings(groups: DataFrame) -> DataFrame:
+    def _postings(groups: DataFrame, *more: str) -> DataFrame:
         """A row per prefix shingle. ``rest`` bounds the overlap if it is the first in common."""
         rows = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        rest = F.col("shared") - F.col("place")
-        return rows.withColumn("rest", rest).drop("group", "prefix", "shared", "place")
+        return rows.selectExpr("shingle", "leader", "n", "shared - place AS rest", *more)
+
+    def _within_reach(self) -> Column:
+        """The length and positional filters for a posting and the posting ``b``."""
+        return self._enough(F.least("rest", "b.rest"), F.col("n"), F.col("b.n"))
+
+    @staticmethod
+    def _expanded(pairs: DataFrame, groups: DataFrame, members: DataFrame, key: str) -> DataFrame:
+        """For pairs of leaders, each member of the first one's group with the second."""
+        led = members.join(groups.select(key, "leader"), key).select("leader", "text_id")
+        joined = pairs.toDF("leader", "other").distinct().join(led, "leader")
+        ends = "least(text_id, other) AS a", "greatest(text_id, other) AS b"
+        return joined.where("text_id != other").selectExpr(*ends).distinct()
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         paired = maybe_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("text_id")))
@@ -258,6 +278,10 @@ def _shingle_hashes(text: bytes, length: int) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return pairs.where("a != b").select(*ends).distinct()
+def _bitmaps(sets: pa.Array) -> pa.Array:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
+
+    Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins", 2020.
+    """
+    flips = (np.bincount(row.values.to_numpy() % _BITS, minlength=_BITS) % 2 for row in sets)
+    return pa.array([np.packbits(bits).view(np.int64) for bits in flips], pa.list_(pa.int64()))
