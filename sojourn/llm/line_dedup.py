@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm import texts
-from sojourn.llm.frames import attach
+from sojourn.llm.frames import attach, maybe_among
 from sojourn.llm.workspace import Workspace, stored
 
 WILDCARD = "<*>"
@@ -53,7 +53,7 @@ def drop_recurring_lines(
             "n_dropped": F.coalesce(F.array_size(found.numbers), F.lit(0)).cast("bigint"),
         }
 
-    return attach(docs, texts.document_key(), findings, outputs)
+    return attach(docs, texts.document_key(), findings, outputs, salts=1)
 
 
 def recurring_templates(
@@ -71,7 +71,7 @@ def _templated_lines(
     """The ``template`` of line ``number`` of each ``doc``, for the leaves that can recur."""
     lines = _lines(docs, depth)
     busy = workspace.store(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    reached = lines.join(busy, "leaf", "left_semi")
+    reached = maybe_among(lines, busy.select("leaf")).join(busy, "leaf", "left_semi")
     shaped = workspace.store(reached.select("doc", "number", "leaf", _shape().alias("shape")))
     shapes = workspace.store(
         shaped.groupBy("leaf", "shape")
