@@ -31,6 +31,10 @@ FILE_NAMES = f"*.{{{','.join(SUFFIXES)}}}"
 HEAD_LINES = 100
 # A quote that is still open after this many bytes is taken for a stray one.
 LONGEST_RECORD = 64 * 1024 * 1024
+# A quote that opens this few lines before the end of a split is taken for a record cut in two.
+CUT_LINES = 10
+# Set this to true if quoted fields may span lines anywhere in any feed.
+MULTI_LINE = "spark.sojourn.multiLine"
 
 _RECORDS = (
     "file_id bigint, landed_at timestamp, layout int, is_header boolean, stray_quote boolean, "
@@ -125,9 +129,9 @@ def read_records(lines: DataFrame, heads: Heads, multi_line: bool = False) -> Da
 
     Large files are split at line ends over many tasks. If ``multi_line`` is set, or a file's first
     lines show a quoted line break, that file's lines are first brought together in order, since a
-    split might fall inside a record. The other files are not affected.
+    split might fall inside a record. In any other file, a split that does so is an error.
     """
-    if multi_line:
+    if multi_line or lines.sparkSession.conf.get(MULTI_LINE, "false") == "true":
         ordered = _in_file_order(lines)
     elif heads.multi_line_files:
         listed = ", ".join(f"{file}L" for file in heads.multi_line_files)
@@ -153,9 +157,11 @@ def _without_cr(line: Column) -> Column:
 
 
 def _by_split(lines: DataFrame, *more: Column) -> DataFrame:
+    split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
     return lines.select(
         file_id(),
         F.col("_metadata.file_block_start").alias("split"),
+        (split_end < F.col("_metadata.file_size")).alias("continued"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").cast("binary").alias("line"),
         *more,
@@ -165,17 +171,19 @@ def _by_split(lines: DataFrame, *more: Column) -> DataFrame:
 def _in_file_order(lines: DataFrame) -> DataFrame:
     placed = _by_split(lines, line_order().alias("place")).repartition("file_id")
     ordered = placed.sortWithinPartitions("file_id", "place").drop("place")
-    return ordered.withColumn("split", F.lit(0).cast("bigint"))
+    return ordered.withColumns({"split": F.lit(0).cast("bigint"), "continued": F.lit(False)})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.RecordBatch]:
     def origin(part: pa.RecordBatch) -> tuple[pa.Scalar, ...]:
-        return part["file_id"][0], part["split"][0], part["landed_at"][0]
+        return tuple(part[name][0] for name in ("file_id", "split", "continued", "landed_at"))
 
-    for (file, split, landed_at), parts in groupby(_cut_at_splits(batches), origin):
+    for (file, split, continued, landed_at), parts in groupby(_cut_at_splits(batches), origin):
         layout = heads.other_layouts.get(file.as_py(), heads.usual_layout)
         header_due, waiting = split.as_py() == 0, pa.array([], pa.binary())
         for part in chain(parts, [None]):
+            if part is None and continued.as_py() and 0 < len(waiting) <= CUT_LINES:
+                raise ValueError(f"A split cuts the record {waiting[0]}. Set {MULTI_LINE} to true.")
             lines = waiting if part is None else pa.concat_arrays([waiting, part["line"]])
             records, stray, waiting = _join_lines(lines, heads.separators[layout], part is None)
             is_header = np.zeros(len(records), bool)

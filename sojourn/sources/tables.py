@@ -190,11 +190,7 @@ class Table:
 
     def _set_aside(self, writes: Sequence[Write]) -> None:
         for write in writes:
-            target = f"{self._superseded}/{write.name}"
-            # A fold that was stopped has been tried again under the same name.
-            while files.exists(self.spark, target):
-                target += "-again"
-            files.move(self.spark, write.path, target)
+            files.move(self.spark, write.path, f"{self._superseded}/{write.name}")
 
     def _may_move(self) -> bool:
         return self.spark.conf.get(MOVE_FOLDERS, "true") == "true"
@@ -214,7 +210,9 @@ class Table:
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         # Each write is the root of its own partition folders, which Spark takes for a conflict.
-        return reader.option("ignoreInvalidPartitionPaths", "true").parquet(*paths)
+        reader = reader.option("ignoreInvalidPartitionPaths", "true")
+        # A later load may have brought columns that the earlier ones lack.
+        return reader.parquet(*paths, mergeSchema=len(paths) > 1)
 
 
 class CsvTable(Table):

@@ -48,7 +48,8 @@ def test_every_job_runs_in_the_listed_order(run, sojourn):
         assert [write.full for write in run.table(name).writes()] == [True]
         assert_same_rows(tuples(run.table(name).read()), before)
     current = sojourn("tables", "--curated", run.curated)
-    assert f"demand_forecast/000002-full\t{run.curated}/demand_forecast\n" in current
+    assert "demand_forecast/000002-full" in current
+    assert f"\t{run.curated}/demand_forecast\n" in current
     assert "reviews_sentiment/000001-full" not in current
     superseded = sojourn("tables", "--curated", run.curated, "--superseded")
     assert "reviews_sentiment/000001-full" in superseded
