@@ -35,8 +35,10 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe toolbar".split()
 )
+# Classes that start like this describe an element's neighbours or subject, not what it is.
+_NOT_TELLING = ("category-", "has-", "no-", "tag-", "with-")
 
 # A container gets this much of its children's scores, so a child with more of the text beats it.
 _INHERITED = 0.8
@@ -168,6 +170,6 @@ def _marked_as_furniture(values: dict[str, str]) -> bool:
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
         return True
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    telling = [name for name in names if not name.startswith(("has-", "no-", "with-"))]
+    telling = [name for name in names if not name.startswith(_NOT_TELLING)]
     words = re.findall("[a-z]+", " ".join(telling))
     return "header" in telling or not _FURNITURE_WORDS.isdisjoint(words)
