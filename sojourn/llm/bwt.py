@@ -2,7 +2,8 @@
 
 Holt and McMillan, "Merging of multi-string BWTs with applications", 2014. Common prefixes come out
 of the same passes, as in Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
-algorithm", 2017. A shard is read as a circle, and suffixes are compared over ``depth`` bytes.
+algorithm", 2017. A shard is read as a circle. A symbol is ``width`` bytes, so that one pass refines
+by several bytes, and suffixes start at every byte and are compared over ``depth`` symbols.
 """
 
 from collections.abc import Sequence
@@ -12,55 +13,70 @@ import numpy as np
 
 
 class Transform(NamedTuple):
-    """A shard's suffixes in sorted order: where each starts, and the byte that stands before it."""
+    """A shard's suffixes in sorted order: where each starts, and the symbol just before it."""
 
     starts: np.ndarray
     preceding: np.ndarray
 
 
-def transform(shard: np.ndarray, depth: int) -> Transform:
-    """Sort one shard's suffixes. Each round packs as many earlier ranks as fit into a sort key."""
-    rank, span = shard.astype(np.uint64), 1
-    starts = np.argsort(shard, kind="stable")
-    while span < depth:
-        bits = max(int(rank.max()).bit_length(), 1)
-        parts = min(64 // bits, -(-depth // span))
-        key = rank.copy()
-        for part in range(1, parts):
-            key = key << bits | np.roll(rank, -part * span)
-        starts = np.argsort(key)
-        ordered = key[starts]
-        rank[starts] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
-        span *= parts
-    return Transform(starts, shard[starts - 1])
+def transform(shard: np.ndarray, depth: int, width: int = 1) -> Transform:
+    """Sort one shard's suffixes. Each step packs as many earlier ranks as fit into a sort key."""
+    key, span = _packed(shard.astype(np.uint64), bits=8, parts=8, span=1), 8
+    symbols = key >> 8 * (8 - width)
+    starts, bits = np.argsort(key), len(shard).bit_length()
+    while span < depth * width:
+        key[starts] = np.cumsum(_differs(key[starts]))
+        parts = min(64 // bits, -(-depth * width // span))
+        key, span = _packed(key, bits, parts, span), span * parts
+        starts = _deal(key)
+    return Transform(starts, symbols.take(starts - width, mode="wrap"))
 
 
 def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of all shards, and each suffix's common prefix with the one before it.
+    """The suffix array of all shards, and the symbols that each suffix shares with the last one.
 
     Positions count through the shards in the order given. No suffixes are compared: the interleave
-    starts as one shard after the other, and each pass deals its rows out by their preceding byte,
-    which puts it in order over one more byte. Rows that a pass parts stay parted.
+    starts as one shard after the other, and each pass deals its rows out by their preceding symbol,
+    which puts it in order over one more symbol. Rows that a pass parts stay parted.
     """
     offsets = np.cumsum([0, *(len(shard.starts) for shard in shards)])
     preceding = np.concatenate([shard.preceding for shard in shards])
-    interleave = np.arange(len(preceding))
-    # For each row of a shard, the row of the suffix that is one byte longer.
-    longer = np.empty_like(interleave)
+    # For each row of a shard, the row of the suffix that is one symbol longer.
+    longer = np.empty(len(preceding), np.intp)
     for shard, low, high in zip(shards, offsets, offsets[1:]):
-        longer[low + np.argsort(shard.preceding, kind="stable")] = np.arange(low, high)
+        longer[low + _deal(shard.preceding)] = np.arange(low, high)
 
-    first_bytes = np.sort(preceding, kind="stable")
-    parted = np.append(True, first_bytes[1:] != first_bytes[:-1])
+    dealt = _deal(preceding)
+    interleave, parted = longer.take(dealt), _differs(preceding.take(dealt))
     common = (~parted).astype(np.int32)
-    interleave = longer[np.argsort(preceding, kind="stable")]
     for _ in range(1, depth):
         if parted.all():
             break
-        dealt = np.argsort(preceding.take(interleave), kind="stable")
+        dealt = _deal(preceding.take(interleave))
         interleave = longer.take(interleave.take(dealt))
-        came_from = np.cumsum(parted, dtype=np.int32).take(dealt)
-        parted[1:] |= came_from[1:] != came_from[:-1]
+        parted |= _differs(np.cumsum(parted, dtype=np.int32).take(dealt))
         common += ~parted
     starts = np.concatenate([shard.starts + low for shard, low in zip(shards, offsets)])
     return starts[interleave], common
+
+
+def _deal(symbols: np.ndarray) -> np.ndarray:
+    """The rows by symbol, in their given order where symbols are equal."""
+    row_bits = len(symbols).bit_length()
+    if int(symbols.max()).bit_length() + row_bits > 64:
+        return np.argsort(symbols, kind="stable")
+    # Plain numbers sort several times faster than their indices do.
+    keys = np.sort(symbols << row_bits | np.arange(len(symbols), dtype=np.uint64))
+    return (keys & (1 << row_bits) - 1).view(np.int64)
+
+
+def _packed(values: np.ndarray, bits: int, parts: int, span: int) -> np.ndarray:
+    """Each value followed by those that stand one, two and more spans after it."""
+    key = values
+    for part in range(1, parts):
+        key = key << bits | np.roll(values, -part * span)
+    return key
+
+
+def _differs(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])

@@ -16,10 +16,11 @@ Hashes only choose where bytes go. A collision costs time and changes no result.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from sojourn.operators.joins import splittable_left_join
 # Windows in a piece of a text, in a piece under a crowded anchor, and in one home.
 _TEXT_PIECE, _CROWDED_PIECE, _HOME = 1 << 14, 1 << 7, 1 << 10
 _SHARDS_PER_BLOCK = 4
+_WIDEST_SYMBOL = 5
 
 
 def remove_repeats(
@@ -130,34 +132,40 @@ def _split_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _repeated_ranges(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        block, size = [], 0
-        for _, members in groupby(rows, lambda row: row["home"]):
-            for piece in members:
-                block.append(piece)
-                size += len(piece["bytes"])
-            if size >= _SHARDS_PER_BLOCK * shard_bytes:
-                yield _block_repeats(block, window, shard_bytes)
-                block, size = [], 0
-        if block:
+        for block in _blocks(batches, _SHARDS_PER_BLOCK * shard_bytes):
             yield _block_repeats(block, window, shard_bytes)
 
     by_home = pieces.repartition("home").sortWithinPartitions("home")
     return by_home.mapInArrow(search, "digest binary, start int, end int")
 
 
-def _block_repeats(pieces: list[dict], window: int, shard_bytes: int) -> pa.RecordBatch:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut pieces that are sorted by home into blocks of whole homes and of about the given size."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        pieces = pa.concat_batches([*rest, batch])
+        last_of_home = np.flatnonzero(np.diff(pieces["home"].to_numpy()))
+        filled = np.cumsum(pc.binary_length(pieces["bytes"]))[last_of_home] // block_bytes
+        cuts = [0, *(last_of_home[np.diff(filled, prepend=0) > 0] + 1)]
+        yield from (pieces[low:high] for low, high in pairwise(cuts))
+        rest = [pieces[cuts[-1] :]]
+    yield from rest
+
+
+def _block_repeats(pieces: pa.RecordBatch, window: int, shard_bytes: int) -> pa.RecordBatch:
     """The ranges of the pieces' texts that a piece of an earlier document also holds."""
-    lengths = np.array([len(piece["bytes"]) for piece in pieces])
+    lengths = pc.binary_length(pieces["bytes"]).to_numpy()
     ends = np.cumsum(lengths)
-    data = np.frombuffer(b"".join(piece["bytes"] for piece in pieces), np.uint8)
-    cuts = ends[:-1][np.diff((ends - lengths) // shard_bytes) > 0]
-    suffixes, common = bwt.merge([bwt.transform(s, window) for s in np.split(data, cuts)], window)
+    data = np.frombuffer(b"".join(pieces["bytes"].to_numpy(zero_copy_only=False)), np.uint8)
+    shards = np.split(data, ends[:-1][np.diff((ends - lengths) // shard_bytes) > 0])
+    width = max(width for width in range(1, _WIDEST_SYMBOL + 1) if window % width == 0)
+    depth = window // width
+    suffixes, common = bwt.merge([bwt.transform(shard, depth, width) for shard in shards], depth)
 
     owner = np.repeat(np.arange(len(pieces)), lengths)
     whole = (np.arange(len(data)) + window <= ends[owner])[suffixes]
-    doc_ids = np.array([piece["doc_id"] for piece in pieces])[owner[suffixes]]
-    opens = common < window
+    doc_ids = pieces["doc_id"].to_numpy()[owner[suffixes]]
+    opens = common < depth
     competing = np.where(whole, doc_ids, np.iinfo(np.int64).max)
     earliest = np.minimum.reduceat(competing, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     repeated = np.zeros(len(data), bool)
@@ -166,10 +174,10 @@ def _block_repeats(pieces: list[dict], window: int, shard_bytes: int) -> pa.Reco
     continues = repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1])
     first = np.flatnonzero(repeated & ~np.append(False, continues))
     last = np.flatnonzero(repeated & ~np.append(continues, False))
-    shift = (np.array([piece["origin"] for piece in pieces]) - ends + lengths)[owner[first]]
+    shift = (pieces["origin"].to_numpy() - ends + lengths)[owner[first]]
     return pa.record_batch(
         {
-            "digest": pa.array([pieces[i]["digest"] for i in owner[first]], pa.binary()),
+            "digest": pieces["digest"].take(owner[first]),
             "start": (first + shift).astype(np.int32),
             "end": (last + shift + window).astype(np.int32),
         }

@@ -1,5 +1,8 @@
 """Merged transforms against sorted rotations, and removed bytes against a dictionary of windows."""
 
+from itertools import pairwise
+from os.path import commonprefix
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,17 +24,17 @@ SHARD = st.lists(st.sampled_from([0, 97, 98, 255]), min_size=1, max_size=60).map
 
 
 @settings(deadline=None)
-@given(st.lists(SHARD, min_size=1, max_size=5), st.integers(1, 70))
-def test_merging_sorts_all_rotations_and_finds_their_common_prefixes(shards, depth):
-    prefixes = [(s * (depth + 1))[start : start + depth] for s in shards for start in range(len(s))]
-    transforms = [bwt.transform(np.frombuffer(shard, np.uint8), depth) for shard in shards]
+@given(st.lists(SHARD, min_size=1, max_size=5), st.integers(1, 70), st.integers(1, 8))
+def test_merging_sorts_all_rotations_and_finds_their_common_prefixes(shards, depth, width):
+    size = depth * width
+    prefixes = [(s * (size + 1))[start : start + size] for s in shards for start in range(len(s))]
+    transforms = [bwt.transform(np.frombuffer(shard, np.uint8), depth, width) for shard in shards]
     suffixes, common = bwt.merge(transforms, depth)
 
     ordered = [prefixes[start] for start in suffixes]
     assert sorted(suffixes) == list(range(len(prefixes)))
     assert ordered == sorted(prefixes)
-    lengths = [max(n for n in range(depth + 1) if a[:n] == b[:n]) for a, b in zip(ordered, ordered[1:])]
-    assert list(common) == [0, *lengths]
+    assert list(common) == [0, *(len(commonprefix(pair)) // width for pair in pairwise(ordered))]
 
 
 def check(spark, rows, min_bytes=50, **tuning):
