@@ -116,7 +116,12 @@ def _route(
     if crowded is not None:
         anchors = anchors.withColumn("home", F.when(F.col("n") <= crowded, F.col("home")))
     recurring = workspace.store(anchors.where("n > 1").drop("n"))
-    stretches = workspace.store(merge_ranges(runs.join(recurring, "anchor"), ["piece_id", "home"]))
+    # This is the largest shuffle, so both ends of a run travel in one number.
+    narrow = runs.selectExpr("anchor", "piece_id", "start << 16 | end AS ends")
+    housed = narrow.join(recurring, "anchor").selectExpr(
+        "piece_id", "home", "ends >> 16 AS start", "ends & 65535 AS end"
+    )
+    stretches = workspace.store(merge_ranges(housed, ["piece_id", "home"]))
     return workspace.store(pieces.join(stretches, "piece_id").select("home", *_part(window)))
 
 
