@@ -39,11 +39,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     Two documents link when their similarity is at least ``threshold``. A document without words
     is its own component. Rows with a null id link like others, but never name a component.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    with Workspace(docs.sparkSession) as workspace:
-        join = _PrefixJoin(workspace, Fraction(threshold).limit_denominator(10**6), shingle_words)
-        findings = stored(join.components(docs))
+    findings = _findings(docs, threshold, shingle_words)
 
     def outputs(found: Column) -> dict[str, Column]:
         linked = F.when(found.n > 0, found.component_id).otherwise(F.col("doc_id"))
@@ -57,11 +53,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component, that of the smallest id. Adds no column.
 
-    Rows of which no near duplicate has an id lose only their exact copies.
+    Documents without words stay, and rows of which no near duplicate has an id lose only their
+    exact copies. Texts are shuffled once, by digest and id, which spreads any group of copies.
     """
-    linked = near_duplicates(set_aside(docs), threshold, shingle_words)
-    firsts = linked.where("doc_id <=> component_id").withColumn("digest", texts.text_digest())
-    return take_back(keep_first(firsts, ["doc_id", "digest"], ["to_json(others)"]), docs)
+    first_key = F.struct("digest", F.col("component_id").alias("doc_id"))
+    firsts = _findings(docs, threshold, shingle_words).select(first_key.alias("key"), "n")
+    key = F.struct(texts.text_digest().alias("digest"), "doc_id")
+    rows = keep_first(set_aside(docs).withColumn("key", key), ["key"], ["to_json(others)"])
+    stays = F.col("n").isNotNull() | ~texts.text().rlike(texts.TOKEN)
+    return take_back(rows.join(firsts, "key", "left").where(stays), docs)
+
+
+def _findings(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    with Workspace(docs.sparkSession) as workspace:
+        join = _PrefixJoin(workspace, Fraction(threshold).limit_denominator(10**6), shingle_words)
+        return stored(join.components(docs))
 
 
 class _PrefixJoin:
