@@ -2,6 +2,7 @@
 
 Spark's FP-growth finds the token combinations that are frequent among unwanted URLs. Those that are
 confident, and that no simpler rule implies, become rules, as in Li, Han and Pei, "CMAR", ICDM 2001.
+Where URLs share too many tokens to list all combinations, the same rules are grown size by size.
 Rules are matched through an inverted index on their rarest token. All of it runs in the JVM.
 """
 
@@ -17,6 +18,9 @@ from sojourn.llm.workspace import Workspace, stored
 from sojourn.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
+# FP-growth lists up to 2^n combinations of n tokens. This picks the search, never the result.
+_SHORT_BASKET = 12
+_COUNTS = ("support", "n_wanted", "confidence")
 
 
 def mine_rules(
@@ -24,7 +28,6 @@ def mine_rules(
     min_support: float = 0.02,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Rules ``tokens``, ``support`` and ``confidence`` from rows of a ``url`` and ``unwanted``.
 
@@ -32,33 +35,35 @@ def mine_rules(
     ``min_support`` of them. At least ``min_confidence`` of all examples with these tokens are
     unwanted. Repeated examples count once, and those with a null label not at all.
 
-    URLs that share n tokens have 2^n frequent combinations, so combinations are drawn from each
-    URL's ``tokens_per_url`` most telling frequent tokens. They are counted and matched on all.
+    All such combinations are returned, except those that hold a smaller one. So a token that is a
+    rule by itself is combined no further, and tokens of exactly the same URLs are searched as one.
     """
     labelled = examples.select("url", "unwanted").where("unwanted IS NOT NULL").distinct()
+    confident = F.col("confidence") >= min_confidence
     with Workspace(examples.sparkSession) as workspace:
         baskets = workspace.store(labelled.withColumn("basket", url_tokens()))
         n_unwanted = baskets.where("unwanted").count()
-        needed = max(math.ceil(min_support * n_unwanted), min_count)
-        telling = workspace.store(_telling_tokens(baskets, needed, tokens_per_url))
-        share = (needed - 0.5) / max(telling.count(), needed)
-        growth = FPGrowth(itemsCol="basket", minSupport=share).fit(telling)
-        itemsets = workspace.store(
-            growth.freqItemsets.select(
-                F.sort_array("items").alias("tokens"), F.col("freq").alias("support")
-            )
+        needed = max(math.ceil(min_support * n_unwanted), min_count, 1)
+        tokens = baskets.select("url", "unwanted", F.explode("basket").alias("token"))
+        groups = workspace.store(_token_groups(tokens, needed))
+        singles = groups.select(F.array("token").alias("tokens"), "token", *_COUNTS)
+        weak, rules = singles.where(~confident), singles.where(confident)
+        folded = workspace.store(
+            lookup(tokens, weak.select("token"), "token", "inner")
+            .groupBy("url", "unwanted")
+            .agg(F.collect_list("token").alias("basket"))
+            .where(F.size("basket") > 1)
+            .drop("url")
         )
-        indexed = workspace.store(_with_rarest_token(itemsets))
-        confident = workspace.store(
-            _matches(baskets, indexed)
-            .groupBy("tokens", "token")
-            .agg(*_support_and_confidence())
-            .where(F.col("confidence") >= min_confidence)
-        )
-        implied = _matches(confident.selectExpr("tokens AS basket"), confident).where(
-            F.size("tokens") < F.size("basket")
-        )
-        return stored(confident.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti"))
+        sizes = folded.where("unwanted").agg(F.count("*"), F.max(F.size("basket")))
+        n_baskets, longest = sizes.first()
+        if n_baskets >= needed:
+            if longest <= _SHORT_BASKET:
+                combined = _fp_growth(folded, (needed - 0.5) / n_baskets, workspace)
+            else:
+                combined = _grown_by_size(folded, weak, needed, confident, workspace)
+            rules = rules.unionByName(_simplest(workspace.store(combined.where(confident))))
+        return stored(_unfolded(workspace.store(rules), groups))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -135,19 +140,90 @@ def _distinct_urls(pages: DataFrame) -> DataFrame:
     return pages.select(_url().alias("url")).distinct()
 
 
-def _support_and_confidence() -> tuple[Column, Column]:
-    support = F.count_if("unwanted")
-    return support.alias("support"), (support / F.count("*")).alias("confidence")
+def _counts() -> list[Column]:
+    support, n_examples = F.count_if("unwanted"), F.count("*")
+    values = (support, n_examples - support, support / n_examples)
+    return [value.alias(name) for value, name in zip(values, _COUNTS)]
+
+
+def _token_groups(tokens: DataFrame, needed: int) -> DataFrame:
+    """Frequent tokens as ``members`` of a group per set of examples, named by its first ``token``.
+
+    The sets are compared by their counts and a 128-bit digest, so none is collected.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "url", "unwanted")) for seed in (0, 1))
+    judged = tokens.groupBy("token").agg(*_counts(), F.array(*halves).alias("digest"))
+    alike = judged.where(F.col("support") >= needed).groupBy("digest", *_COUNTS)
+    return alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+
+
+def _fp_growth(baskets: DataFrame, share: float, workspace: Workspace) -> DataFrame:
+    """The counts of every combination that stands in this share of the unwanted baskets."""
+    growth = FPGrowth(itemsCol="basket", minSupport=share).fit(baskets.where("unwanted"))
+    itemsets = workspace.store(
+        growth.freqItemsets.select(
+            F.sort_array("items").alias("tokens"), F.col("freq").alias("support")
+        )
+    )
+    indexed = workspace.store(_with_rarest_token(itemsets).where(F.size("tokens") > 1))
+    return _matches(baskets, indexed).groupBy("tokens", "token").agg(*_counts())
+
 
+def _grown_by_size(
+    baskets: DataFrame, weak: DataFrame, needed: int, confident: Column, workspace: Workspace
+) -> DataFrame:
+    """The counts of the frequent combinations of ``weak`` tokens that can lead to a rule.
 
-def _telling_tokens(baskets: DataFrame, min_support: int, most: int) -> DataFrame:
-    """Per unwanted URL, a ``basket`` of its frequent tokens of highest confidence."""
-    tokens = baskets.select("url", "unwanted", F.explode("basket").alias("token"))
-    judged = tokens.groupBy("token").agg(*_support_and_confidence())
-    frequent = judged.where(F.col("support") >= min_support)
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    by_url = lookup(tokens.where("unwanted"), frequent, "token", "inner").groupBy("url")
-    return by_url.agg(F.slice(ranked.token, 1, most).alias("basket"))
+    A combination is of no use if a part of it is confident. Nor is it if one of its tokens excludes
+    no wanted URL: whatever is added, the result is at least as confident without that token.
+    """
+    found = weak.limit(0)
+    later = F.filter("basket", lambda token: token > F.element_at("tokens", -1))
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    while not weak.isEmpty():
+        frequent = (
+            _matches(baskets, weak.select("tokens", "token"))
+            .select("unwanted", "tokens", F.explode(later).alias("added"))
+            .groupBy(F.array_append("tokens", F.col("added")).alias("tokens"))
+            .agg(*_counts())
+            .where(F.col("support") >= needed)
+        )
+        smaller = weak.selectExpr("tokens AS part", "struct(support, token, n_wanted) AS smaller")
+        grown = workspace.store(
+            frequent.withColumn("part", F.explode(parts))
+            .join(smaller, "part")
+            .where("n_wanted < smaller.n_wanted")
+            .groupBy("tokens", *_COUNTS)
+            .agg(F.min("smaller").token.alias("token"), F.count("*").alias("n_parts"))
+            .where("n_parts = size(tokens)")
+            .drop("n_parts")
+        )
+        found, weak = found.unionByName(grown), grown.where(~confident)
+    return found
+
+
+def _simplest(rules: DataFrame) -> DataFrame:
+    """The rules that hold no smaller one."""
+    held = _matches(rules.selectExpr("tokens AS basket"), rules)
+    implied = held.where(F.size("tokens") < F.size("basket"))
+    return rules.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti")
+
+
+def _unfolded(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each rule once for every choice of a member per group, indexed by its rarest ``token``."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    named = rules.withColumn("token", F.explode("tokens"))
+    ranked = groups.select("token", F.struct("support", "members").alias("group"))
+    chosen = (
+        lookup(named, ranked, "token", "inner")
+        .groupBy("tokens", "support", "confidence")
+        .agg(F.sort_array(F.collect_list("group")).members.alias("choices"))
+    )
+    names = [f"member_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*names))).alias("tokens")
+    return chosen.select(tokens, F.col(names[0]).alias("token"), "support", "confidence")
 
 
 def _with_rarest_token(itemsets: DataFrame) -> DataFrame:

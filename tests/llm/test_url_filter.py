@@ -71,11 +71,46 @@ def test_mined_rules_are_the_simplest_confident_ones(spark):
     assert_clashing_columns_kept(found)
 
 
-def test_urls_that_share_very_many_tokens_give_few_rules(spark):
+def test_each_of_very_many_shared_tokens_is_a_rule(spark):
     query = "&".join(f"key{number}x" for number in range(500))
     examples = [(f"http://a.org/{number}?{query}", True) for number in range(5)]
     rules = mine_rules(spark.createDataFrame([*examples, ("http://a.org/", False)], EXAMPLES))
-    assert [(len(r.tokens), r.token[:9]) for r in rules.collect()] == [(1, "query:key")] * 10
+    assert [(len(r.tokens), r.token[:9]) for r in rules.collect()] == [(1, "query:key")] * 500
+    asked = pages(spark, [f"http://b.org/?key{number}x" for number in range(500)])
+    judged = judge_urls(asked, corpus.url_rules(spark), rules)
+    assert [row.verdict for row in judged.collect()] == ["block"] * 500
+
+
+def mined_from_paths(spark, baskets):
+    rows = [(f"http:///{n}/{'/'.join(words)}", bad) for n, (words, bad) in enumerate(baskets)]
+    rules = mine_rules(spark.createDataFrame(rows, EXAMPLES)).collect()
+    assert all(rule.token in rule.tokens for rule in rules)
+    return sorted(
+        (tuple(t.removeprefix("path:") for t in r.tokens), r.support, r.confidence) for r in rules
+    )
+
+
+def test_tokens_that_are_weak_alone_combine_in_long_urls(spark):
+    words = [f"w{number:02}" for number in range(40)]
+    baskets = [(words, True)] * 5 + [([word], False) for word in words]
+    assert mined_from_paths(spark, baskets) == [(pair, 5, 1.0) for pair in combinations(words, 2)]
+
+
+@pytest.mark.parametrize("letters", ["abcdefghij", "abcdefghijklm"])
+def test_long_urls_with_twin_tokens_lose_no_rule(spark, letters):
+    draw, twins = random.Random(1), {"a": "x", "b": "y"}
+    baskets = [(set(letters), True)] * 3
+    for unwanted, density in [(True, 0.6)] * 15 + [(False, 0.4)] * 25:
+        baskets.append(({letter for letter in letters if draw.random() < density}, unwanted))
+    baskets = [(b | {twins[word] for word in b & twins.keys()}, bad) for b, bad in baskets]
+    words, expected = sorted(baskets[0][0]), []
+    for tokens in (c for n in range(len(words)) for c in combinations(words, n + 1)):
+        verdicts = [unwanted for basket, unwanted in baskets if basket.issuperset(tokens)]
+        support, confidence = sum(verdicts), sum(verdicts) / len(verdicts)
+        implied = (set(rule) < set(tokens) for rule, *_ in expected)
+        if support >= 5 and confidence >= 0.9 and not any(implied):
+            expected.append((tokens, support, confidence))
+    assert mined_from_paths(spark, baskets) == sorted(expected) != []
 
 
 def test_empty_tables(spark):
