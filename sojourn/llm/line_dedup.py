@@ -4,6 +4,7 @@ Lines are parsed as log messages are in He et al., "Drain", ICWS 2017: a tree of
 them by their number of tokens and their leading tokens, and within a leaf the fields that vary
 become wildcards. Drain depends on the order in which lines arrive. Here the variable fields follow
 from counts over the whole leaf, so the result does not depend on order or partitioning.
+A long line also goes to a leaf that only its verbatim copies reach, where two texts are enough.
 
 Only leaves that enough lines reach are parsed further, and every step is a partial aggregate or a
 join that adaptive execution can split, so a line in a third of all documents is no hot spot.
@@ -12,6 +13,7 @@ join that adaptive execution can split, so a line in a third of all documents is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.text import digest
 from sojourn.llm import texts
 from sojourn.llm.frames import attach, maybe_among
 from sojourn.llm.workspace import Workspace, stored
@@ -26,6 +28,7 @@ def drop_recurring_lines(
     depth: int = 2,
     similarity: float = 0.6,
     keep_first: bool = False,
+    long_line: int = 50,
 ) -> DataFrame:
     """Take the lines of recurring templates out of ``text``; add ``n_lines`` and ``n_dropped``.
 
@@ -33,14 +36,15 @@ def drop_recurring_lines(
     each other. Tokens with a digit are variable, unless that leaves a line no letter. Another token
     is variable if few lines of the leaf have it in its place, provided that the share
     ``similarity`` of the line, and two tokens beyond the leading ``depth``, stay fixed.
+    A line of over ``long_line`` tokens also recurs if two different texts have it token for token.
 
     With ``keep_first``, the document of smallest id keeps its lines of each template. Blank lines
     and the order and bytes of the other lines are kept. A null text stays null and has no lines.
     """
     with Workspace(docs.sparkSession) as workspace:
-        lines = _templated_lines(docs, min_documents, depth, similarity, workspace)
-        recurring = workspace.store(_recurring(lines, min_documents))
-        dropped = lines.join(recurring, "template")
+        lines = _templated_lines(docs, min_documents, depth, similarity, long_line, workspace)
+        recurring = workspace.store(_recurring(lines, min_documents).drop("template"))
+        dropped = lines.join(recurring, ["digest", "verbatim"])
         if keep_first:
             dropped = dropped.where(~F.col("doc.doc_id").eqNullSafe(F.col("first_id")))
         findings = stored(dropped.groupBy("doc").agg(F.collect_set("number").alias("numbers")))
@@ -57,42 +61,69 @@ def drop_recurring_lines(
 
 
 def recurring_templates(
-    docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.6
+    docs: DataFrame,
+    min_documents: int = 5,
+    depth: int = 2,
+    similarity: float = 0.6,
+    long_line: int = 50,
 ) -> DataFrame:
     """What ``drop_recurring_lines`` would drop: ``template``, ``n_documents`` and ``first_id``."""
     with Workspace(docs.sparkSession) as workspace:
-        lines = _templated_lines(docs, min_documents, depth, similarity, workspace)
-        return stored(_recurring(lines, min_documents))
+        lines = _templated_lines(docs, min_documents, depth, similarity, long_line, workspace)
+        return stored(
+            _recurring(lines, min_documents)
+            .groupBy("template")
+            .agg(F.max("n_documents").alias("n_documents"), F.min("first_id").alias("first_id"))
+        )
 
 
 def _templated_lines(
-    docs: DataFrame, min_documents: int, depth: int, similarity: float, workspace: Workspace
+    docs: DataFrame,
+    min_documents: int,
+    depth: int,
+    similarity: float,
+    long_line: int,
+    workspace: Workspace,
 ) -> DataFrame:
     """The ``template`` of line ``number`` of each ``doc``, for the leaves that can recur."""
-    lines = _lines(docs, depth)
-    busy = workspace.store(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    reached = maybe_among(lines, busy.select("leaf")).join(busy, "leaf", "left_semi")
-    shaped = workspace.store(reached.select("doc", "number", "leaf", _shape().alias("shape")))
+    lines = _lines(docs, depth, long_line)
+    counted = lines.groupBy("leaf", "verbatim").count()
+    busy = workspace.store(counted.where(F.col("count") >= _enough(min_documents)))
+    reached = maybe_among(lines, busy.select("leaf"))
+    shaped = workspace.store(
+        reached.select("doc", "number", "leaf", "verbatim", _shape().alias("shape"))
+    )
+    # Before the store, Spark would move this join below the Bloom filter and shuffle every line.
+    masked = shaped.where("NOT verbatim").join(busy.where("NOT verbatim"), "leaf", "left_semi")
     shapes = workspace.store(
-        shaped.groupBy("leaf", "shape")
+        masked.groupBy("leaf", "shape")
         .agg(F.count_distinct("doc.text_hash").alias("n_documents"))
         .withColumn("shape_id", F.monotonically_increasing_id())
     )
     general = workspace.store(_generalised(shapes, min_documents, depth, similarity, workspace))
     template = F.coalesce("template", "shape").alias("template")
-    return workspace.store(shaped.join(general, "shape", "left").select("doc", "number", template))
+    parsed = masked.join(general, "shape", "left").select("doc", "number", "verbatim", template)
+    copied = shaped.where("verbatim").select("doc", "number", "verbatim", "shape")
+    return workspace.store(parsed).union(copied).withColumn("digest", digest(F.col("template")))
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """The lines that are not blank, each with the ``leaf`` that the tree sorts it into."""
+def _lines(docs: DataFrame, depth: int, long_line: int) -> DataFrame:
+    """The lines that are not blank, each with its ``leaf``; long ones again as ``verbatim``."""
     keyed = docs.select(texts.document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
-    def leaf(tokens: Column) -> Column:
-        leading = _masked(F.array_join(F.slice(tokens, 1, depth), " "))
-        return F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.size(tokens), leading)))
+    def leaves(tokens: Column) -> Column:
+        size, leading = F.size(tokens), _masked(F.array_join(F.slice(tokens, 1, depth), " "))
+        leaf = F.xxhash64(size, leading)
+        both = F.array(leaf, F.xxhash64(tokens))
+        return F.when(size > long_line, both).when(size > 0, F.array(leaf))
+
+    found = F.posexplode(texts.let(_tokens(F.col("line")), leaves)).alias("verbatim", "leaf")
+    return lines.select("*", found).withColumn("verbatim", F.col("verbatim") == 1)
+
 
-    return lines.withColumn("leaf", F.explode(texts.let(_tokens(F.col("line")), leaf)))
+def _enough(min_documents: int) -> Column:
+    return F.when(F.col("verbatim"), min(2, min_documents)).otherwise(min_documents)
 
 
 def _tokens(line: Column) -> Column:
@@ -104,10 +135,11 @@ def _masked(line: Column) -> Column:
 
 
 def _shape() -> Column:
-    """The line with single spaces and its numbers masked. Rows of figures are data and stay."""
+    """The line with single spaces. Numbers are masked, unless it is verbatim or all figures."""
 
     def shape(line: Column) -> Column:
-        return texts.let(_masked(line), lambda m: F.when(m.rlike(r"\p{L}"), m).otherwise(line))
+        masked = texts.let(_masked(line), lambda m: F.when(m.rlike(r"\p{L}"), m).otherwise(line))
+        return F.when(F.col("verbatim"), line).otherwise(masked)
 
     return texts.let(F.array_join(_tokens(F.col("line")), " "), shape)
 
@@ -151,11 +183,12 @@ def _marked(places: Column, fixed: bool) -> Column:
 
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    counted = lines.groupBy("template").agg(
+    counted = lines.groupBy("digest", "verbatim").agg(
+        F.min("template").alias("template"),
         F.count_distinct("doc.text_hash").alias("n_documents"),
         F.min("doc.doc_id").alias("first_id"),
     )
-    return counted.where(F.col("n_documents") >= min_documents)
+    return counted.where(F.col("n_documents") >= _enough(min_documents))
 
 
 def _without(numbers: Column) -> Column:

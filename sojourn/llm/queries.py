@@ -63,7 +63,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template five different texts have."""
+    """Every document without the templates of five different texts and the long lines of two."""
     cleaned = line_dedup.drop_recurring_lines(corpus.read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text", _n_chars())
 

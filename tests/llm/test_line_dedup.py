@@ -66,5 +66,20 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert {row.doc_id: row.text for row in cleaned.collect()} == expected
 
 
+def test_a_long_line_recurs_from_two_different_texts(spark):
+    shared, shorter, copied, dated = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 60)
+    spaced = shared.replace(" ", "  ")
+    rows = {0: f"{shared}\nfirst", 1: f"second\n{spaced}", 2: f"{shorter}\na", 3: f"{shorter}\nb"}
+    rows |= {4: f"{copied}\n{copied}", 5: f"{copied}\n{copied}", 6: f"{dated} 1", 7: f"{dated} 2"}
+    docs = documents(spark, rows.items())
+
+    def cleaned(**options):
+        return {row.doc_id: row.text for row in drop_recurring_lines(docs, **options).collect()}
+
+    assert cleaned() == rows | {0: "first", 1: "second"}
+    assert cleaned(keep_first=True) == rows | {1: "second"}
+    assert pairs(recurring_templates(docs).collect()) == [(shared, 2, 0)]
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
