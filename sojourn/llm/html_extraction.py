@@ -16,9 +16,6 @@ from sojourn.llm.html_outline import Outline
 from sojourn.llm.workspace import Workspace, stored
 from sojourn.operators.joins import SALTS, splittable_left_join
 
-# Of several containers on one path, those with less than this share of the best score are left out.
-_MINOR_PART = 0.2
-
 
 def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
     """Per ``host``, the ``paths`` with ``min_votes`` and ``min_share`` of its votes, best first.
@@ -53,7 +50,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out,
     character references are decoded and white space becomes single spaces. The text comes from
     the first of the host's ``winners`` that the page has, or else from the page's own best
-    container. ``winners`` defaults to the ``winning_paths`` of these pages. Null or empty markup
+    container. All containers on a winning path count, however short, except teasers, which are
+    mostly links. ``winners`` defaults to the ``winning_paths`` of these pages. Null or empty markup
     gives an empty text, and broken markup is read as far as it goes.
     """
 
@@ -72,8 +70,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 def _main_text(outline: Outline, path_ids: list[int]) -> str:
     for path_id in path_ids:
         if parts := [part for part in outline.containers if part.path_id == path_id]:
-            least = _MINOR_PART * max(part.score for part in parts)
-            return outline.text([part for part in parts if part.score >= least])
+            best = max(parts, key=lambda part: part.score)
+            return outline.text([part for part in parts if part is best or not part.is_teaser()])
     best = outline.best()
     return outline.text([best]) if best.score else ""
 

@@ -58,8 +58,13 @@ class Element:
     furniture: bool = False
     headline: bool = False
     weight: float = 0.0
+    linked: int = 0
     score: float = 0.0
 
+    def is_teaser(self) -> bool:
+        """Whether most of the text inside stands in links."""
+        return self.linked > self.weight
+
     def path(self) -> str:
         """The steps from the root, such as ``body>div.post>article``."""
         steps, element = [], self
@@ -124,7 +129,9 @@ class Outline:
 
     def _add_text(self, holder: Element, run: str, linked: bool) -> None:
         self._runs.append((holder, run))
-        if not linked:
+        if linked:
+            holder.linked += len(run.strip())
+        else:
             holder.weight += len(run.strip())
 
     def _open(self, parent: Element, tag: str, attributes: str, in_article: bool) -> Element:
@@ -161,6 +168,7 @@ class Outline:
         for container in reversed(self.containers):
             if container.parent:
                 container.parent.weight += container.weight
+                container.parent.linked += container.linked
                 container.parent.score += _INHERITED * container.score
             factor = _VOUCHED.get(container.tag, _HEADLINE if container.headline else 0)
             container.score = max(container.score, factor * container.weight)
