@@ -34,18 +34,16 @@ def read_csv(
     path: str | list[str],
     separators: str = ",",
     expected: Sequence[str] = (),
-    multi_line: bool = False,
 ) -> DataFrame:
     """Read files, folders or globs as text columns, matched by each file's own header.
 
     Files may reorder, lack or add columns; names match whatever their case. Each file is split at
     the first of ``separators`` that its header holds. ``FILE_TIME`` is when the file arrived.
     A header with none of the ``expected`` names is an error: all its rows would read as null.
-    Set ``multi_line`` if quoted fields may span lines anywhere in a large file.
     """
     lines = csv_records.read_lines(spark, path)
     heads = csv_records.read_heads(spark, path, separators, expected)
-    records = csv_records.read_records(lines, heads, multi_line).where("NOT is_header")
+    records = csv_records.read_records(lines, heads).where("NOT is_header")
     names = _distinct_names(heads.headers)
     positions = zip(*(_positions(names, header) for header in heads.headers))
     columns = []

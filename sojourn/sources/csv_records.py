@@ -3,6 +3,10 @@
 Spark's own reader either cuts every quoted line break or lets one unclosed quote swallow the rest
 of a file. Here files are read as lines, and lines are joined only where a quoted field is properly
 closed later. Any other opening quote is a *stray* one, and its line is a record by itself.
+
+A split of a large file has three parts. Its *lead* reads differently after an open quote, its
+*body* holds whole records either way, and its *tail* begins with a quote that is still open.
+Only a tail and the leads after it meet in one task, so records do not depend on where splits fall.
 """
 
 import csv
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions import csv_text
@@ -27,19 +31,18 @@ from sojourn.session import fork_session
 
 SUFFIXES = ("csv", "CSV", "csv.gz", "CSV.gz", "csv.bz2", "CSV.bz2")
 FILE_NAMES = f"*.{{{','.join(SUFFIXES)}}}"
-# How many lines of each file are looked at before the scan.
-HEAD_LINES = 100
 # A quote that is still open after this many bytes is taken for a stray one.
 LONGEST_RECORD = 64 * 1024 * 1024
-# A quote that opens this few lines before the end of a split is taken for a record cut in two.
-CUT_LINES = 10
-# Set this to true if quoted fields may span lines anywhere in any feed.
-MULTI_LINE = "spark.sojourn.multiLine"
 
 _RECORDS = (
     "file_id bigint, landed_at timestamp, layout int, is_header boolean, stray_quote boolean, "
     "record binary"
 )
+_BLOCKS = (
+    "file_id bigint, landed_at timestamp, part bigint, number bigint, opens boolean, "
+    "filled boolean, lines array<binary>"
+)
+_PARTS = _LEAD, _BODY, _TAIL = range(3)
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -58,7 +61,7 @@ class Heads(NamedTuple):
     separators: list[str]
     usual_layout: int
     other_layouts: dict[int, int]
-    multi_line_files: list[int]
+    largest_file: int
 
 
 def file_id() -> Column:
@@ -89,23 +92,23 @@ def read_heads(
     lines = (
         read_lines(fork_session(spark, _ONE_TASK_PER_FILE), path)
         .where(~line.isin("", "\r") & (F.col("_metadata.file_block_start") == 0))
-        .select(file_id(), "_metadata.file_path", _without_cr(line).alias("value"))
+        .select(file_id(), "_metadata.file_path", "_metadata.file_size", "value")
+        .withColumn("value", _without_cr(line))
         .withColumn("first", F.monotonically_increasing_id() % 2**33 == 0)
     )
     names, edge = "|".join(map(re.escape, expected)), re.escape(separators)
     sound = line.rlike(rf'(?i)(\A|[{edge}])"?({names})"?([{edge}]|\z)') if expected else F.lit(True)
     header = F.when(F.col("first") & sound, F.struct(F.xxhash64(line).alias("key"), line))
-    unbalanced = F.regexp_count(line, F.lit('"')) % 2 == 1
     seen = Observation()
     observed = lines.observe(
         seen,
         F.min(F.when(F.col("first") & ~sound, F.col("file_path"))).alias("unsound"),
         F.collect_set(header).alias("headers"),
         F.collect_set(F.when(F.col("first"), F.array("file_id", header.key))).alias("files"),
-        F.collect_set(F.when(unbalanced, F.col("file_id"))).alias("multi_line"),
+        F.max("file_size").alias("largest"),
     )
     # Every task applies the limit for itself, and so stops reading its file.
-    observed.limit(HEAD_LINES).select("first").write.format("noop").mode("append").save()
+    observed.limit(1).select("first").write.format("noop").mode("append").save()
     found = seen.get
     if found["unsound"]:
         raise ValueError(f"The header of {found['unsound']} has none of the columns {expected}.")
@@ -120,23 +123,21 @@ def read_heads(
         chosen or [separators[-1]],
         usual,
         {file: layout for file, layout in layouts.items() if layout != usual},
-        found["multi_line"],
+        found["largest"] or 0,
     )
 
 
-def read_records(lines: DataFrame, heads: Heads, multi_line: bool = False) -> DataFrame:
+def read_records(lines: DataFrame, heads: Heads) -> DataFrame:
     """Every record's ``fields``, with its file's id, time and layout and two flags.
 
-    Large files are split at line ends over many tasks. If ``multi_line`` is set, or a file's first
-    lines show a quoted line break, that file's lines are first brought together in order, since a
-    split might fall inside a record. In any other file, a split that does so is an error.
+    Large files are split at line ends over many tasks, and are scanned when this is called. A
+    record that splits cut is joined again, however many of them it spans.
     """
-    if multi_line or lines.sparkSession.conf.get(MULTI_LINE, "false") == "true":
-        ordered = _in_file_order(lines)
-    elif heads.multi_line_files:
-        listed = ", ".join(f"{file}L" for file in heads.multi_line_files)
-        tall = F.expr(f"xxhash64(_metadata.file_path) IN ({listed})")
-        ordered = _by_split(lines.where(~tall)).union(_in_file_order(lines.where(tall)))
+    conf = lines.sparkSession._jsparkSession.sessionState().conf()
+    never_split = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    if heads.largest_file > never_split:
+        large = F.col("_metadata.file_size") > never_split
+        ordered = _by_split(lines.where(~large)).union(_in_whole_runs(lines.where(large), heads))
     else:
         ordered = _by_split(lines)
 
@@ -156,7 +157,7 @@ def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _by_split(lines: DataFrame, *more: Column) -> DataFrame:
+def _by_split(lines: DataFrame) -> DataFrame:
     split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
     return lines.select(
         file_id(),
@@ -164,26 +165,102 @@ def _by_split(lines: DataFrame, *more: Column) -> DataFrame:
         (split_end < F.col("_metadata.file_size")).alias("continued"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").cast("binary").alias("line"),
-        *more,
     )
 
 
-def _in_file_order(lines: DataFrame) -> DataFrame:
-    placed = _by_split(lines, line_order().alias("place")).repartition("file_id")
-    ordered = placed.sortWithinPartitions("file_id", "place").drop("place")
-    return ordered.withColumns({"split": F.lit(0).cast("bigint"), "continued": F.lit(False)})
+def _in_whole_runs(lines: DataFrame, heads: Heads) -> DataFrame:
+    """Like ``_by_split``, but each ``split`` is a run of whole records; run 0 has the header."""
+    splits = _by_split(lines)
+    packed = splits.mapInArrow(lambda batches: _pack(batches, heads), _BLOCKS)
+    blocks = _scanned_once(packed, splits.rdd.getNumPartitions())
+    placed = blocks.join(F.broadcast(_runs(blocks)), ["file_id", "part"])
 
+    def unpacked(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("file_id", "part", "number").selectExpr(
+            "file_id", "split", "false AS continued", "landed_at", "explode(lines) AS line"
+        )
+
+    fragments = placed.where("cut").repartition("file_id", "split")
+    return unpacked(placed.where("NOT cut")).union(unpacked(fragments))
+
+
+def _scanned_once(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows as shuffle files, which all readers share and Spark can rebuild unchanged."""
+    spark = rows.sparkSession
+    held = rows.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(held.rdd(), held.schema()), spark)
+
+
+def _runs(blocks: DataFrame) -> DataFrame:
+    """Per part of a file, whether an open quote may reach it, as ``cut``, and its run."""
+    part, file = F.col("part"), Window.partitionBy("file_id")
+
+    def latest(condition: Column) -> Column:
+        return F.max(F.when(condition, part).otherwise(-1)).over(file.orderBy("part"))
+
+    body = latest(part % len(_PARTS) == _BODY)
+    run = F.when(F.col("cut"), -2 - body).otherwise(part - part % len(_PARTS) + 1)
+    with_header = F.min_by("run", F.when(F.col("filled"), part)).over(file)
+    return (
+        blocks.groupBy("file_id", "part")
+        .agg(F.bool_or("opens").alias("opens"), F.bool_or("filled").alias("filled"))
+        .withColumn("cut", latest(F.col("opens")) > body)
+        .withColumn("run", run)
+        .withColumn("split", F.when(F.col("run") == with_header, 0).otherwise(F.col("run")))
+        .select("file_id", "part", "cut", "split")
+    )
 
-def _assemble(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.RecordBatch]:
-    def origin(part: pa.RecordBatch) -> tuple[pa.Scalar, ...]:
-        return tuple(part[name][0] for name in ("file_id", "split", "continued", "landed_at"))
 
-    for (file, split, continued, landed_at), parts in groupby(_cut_at_splits(batches), origin):
+def _pack(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.RecordBatch]:
+    """One row per block of lines. A file's blocks sort by ``part`` and ``number``."""
+    for (file, split, _, landed_at), group in groupby(_cut_at_splits(batches), _origin):
+        separator = heads.separators[heads.other_layouts.get(file.as_py(), heads.usual_layout)]
+        blocks = _divide((batch["line"] for batch in group), separator, split.as_py() == 0)
+        for number, (part, opens, lines) in enumerate(blocks):
+            filled = any(line.as_py() not in (b"", b"\r") for line in lines)
+            values = (file, landed_at, split.as_py() * len(_PARTS) + part, number, opens, filled)
+            block = pa.ListArray.from_arrays([0, len(lines)], lines)
+            yield pa.record_batch([*(pa.repeat(v, 1) for v in values), block], _names(_BLOCKS))
+
+
+def _divide(
+    batches: Iterator[pa.Array], separator: str, first: bool
+) -> Iterator[tuple[int, bool, pa.Array]]:
+    """A split's lines in blocks, each with its part and whether it may leave a quote open."""
+    in_body, waiting = first, pa.array([], pa.binary())
+    for lines in batches:
+        if not in_body:
+            opens, stays_open, closes = (
+                np.asarray(pc.match_substring_regex(lines, p)) for p in _patterns(separator)
+            )
+            decisive = np.flatnonzero(~stays_open & ~(closes & opens))
+            in_body = len(decisive) > 0
+            end = decisive[0] + closes[decisive[0]] if in_body else len(lines)
+            yield _LEAD, bool(opens[:end].any()), lines[:end]
+            lines = lines[end:]
+        if in_body:
+            lines = pa.concat_arrays([waiting, lines])
+            *_, waiting = _join_lines(lines, separator, last=False)
+            yield _BODY, False, lines[: len(lines) - len(waiting)]
+    if len(waiting):
+        yield _TAIL, True, waiting
+
+
+def _origin(part: pa.RecordBatch) -> tuple[pa.Scalar, ...]:
+    return tuple(part[name][0] for name in ("file_id", "split", "continued", "landed_at"))
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _assemble(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.RecordBatch]:
+    for (file, split, continued, landed_at), parts in groupby(_cut_at_splits(batches), _origin):
         layout = heads.other_layouts.get(file.as_py(), heads.usual_layout)
         header_due, waiting = split.as_py() == 0, pa.array([], pa.binary())
         for part in chain(parts, [None]):
-            if part is None and continued.as_py() and 0 < len(waiting) <= CUT_LINES:
-                raise ValueError(f"A split cuts the record {waiting[0]}. Set {MULTI_LINE} to true.")
+            if part is None and continued.as_py() and len(waiting):
+                raise ValueError("The split size was lowered after this read was planned.")
             lines = waiting if part is None else pa.concat_arrays([waiting, part["line"]])
             records, stray, waiting = _join_lines(lines, heads.separators[layout], part is None)
             is_header = np.zeros(len(records), bool)
@@ -192,8 +269,7 @@ def _assemble(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.Re
                     is_header[place], header_due = True, False
                     break
             same = (pa.repeat(value, len(records)) for value in (file, landed_at, np.int32(layout)))
-            names = [column.split()[0] for column in _RECORDS.split(", ")]
-            yield pa.record_batch([*same, is_header, stray, records], names)
+            yield pa.record_batch([*same, is_header, stray, records], _names(_RECORDS))
 
 
 def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,19 +279,28 @@ def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]))
 
 
+def _patterns(separator: str) -> tuple[str, str, str]:
+    """For lines that leave a quote of their own open, keep an earlier one open, and close one."""
+    between, inside = re.escape(separator), r'[^"]*(?:""[^"]*)*'
+    left_open = rf'(?:(?:"{inside}")?(?:[^"{between}][^{between}]*)?{between})*"{inside}'
+    return (
+        f"^{left_open}$",
+        f'^{inside}(?:"{between}{left_open})?$',
+        rf'^{inside}"(?:{between}|\r?$)',
+    )
+
+
 def _join_lines(
     lines: pa.Array, separator: str, last: bool
 ) -> tuple[pa.Array, np.ndarray, pa.Array]:
     """The whole records, which of them have a stray quote, and the lines that wait for more."""
-    between, inside = re.escape(separator), r'[^"]*(?:""[^"]*)*'
-    left_open = rf'(?:(?:"{inside}")?(?:[^"{between}][^{between}]*)?{between})*"{inside}'
-    opening = np.flatnonzero(pc.match_substring_regex(lines, f"^{left_open}$"))
+    opens, *continuations = _patterns(separator)
+    opening = np.flatnonzero(pc.match_substring_regex(lines, opens))
     stray = np.zeros(len(lines), bool)
     if not len(opening):
         return lines, stray, lines[:0]
 
-    stays_open = re.compile(rf'{inside}(?:"{between}{left_open})?'.encode()).fullmatch
-    closes = re.compile(rf'{inside}"(?:{between}|\r?\Z)'.encode()).match
+    stays_open, closes = (re.compile(pattern.encode()).match for pattern in continuations)
     texts, kept = lines.to_numpy(zero_copy_only=False), np.ones(len(lines), bool)
     settled, complete = 0, len(texts)
     for first in opening:

@@ -26,16 +26,12 @@ _ALL_NAMES = f"*.{{parquet,{','.join(csv_records.SUFFIXES)}}}"
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw input: its declared columns, other names they go by and its CSV separators.
-
-    ``multi_line`` says that quoted fields are expected to span lines.
-    """
+    """A raw input: its declared columns, other names they go by and its CSV separators."""
 
     name: str
     columns: dict[str, str]
     aliases: dict[str, str] = field(default_factory=dict)
     separators: str = ","
-    multi_line: bool = False
 
     @property
     def schema(self) -> str:
@@ -60,9 +56,7 @@ RESERVATIONS = Feed(
         "landed_at": "timestamp",
     },
 )
-REVIEWS = Feed(
-    "reviews", {"review": "string", "rating": "int", "landed_at": "timestamp"}, multi_line=True
-)
+REVIEWS = Feed("reviews", {"review": "string", "rating": "int", "landed_at": "timestamp"})
 WEATHER = Feed(
     "weather",
     {
@@ -77,7 +71,6 @@ WEATHER = Feed(
 WEATHER_PAYLOADS = Feed(
     "weather_payloads",
     {"fetch_id": "bigint", "destination": "string", "fetched_at": "timestamp", "payload": "string"},
-    multi_line=True,
 )
 # The year columns are left undeclared on purpose: they pass through, so a new year is never lost.
 TOURISM_STATS = Feed("tourism_stats", {"provinces": "string"}, separators=";,")
@@ -90,7 +83,6 @@ LANDING_FILES = Feed(
         "landed_at": "timestamp",
         "csv_text": "string",
     },
-    multi_line=True,
 )
 DESTINATIONS = Feed(
     "destinations",
@@ -194,7 +186,7 @@ def read_weather_payloads(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
-    return csv_files.read_csv(spark, path, feed.separators, list(feed.columns), feed.multi_line)
+    return csv_files.read_csv(spark, path, feed.separators, list(feed.columns))
 
 
 def _combined(spark: SparkSession, parts: Sequence[DataFrame], feed: Feed) -> DataFrame:

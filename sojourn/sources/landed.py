@@ -100,7 +100,7 @@ class FolderFiles:
         lines = csv_records.read_lines(self.spark, path)
         heads = csv_records.read_heads(self.spark, path, separators)
         header = constant(heads.headers, "array<array<string>>")[F.col("layout")]
-        records = csv_records.read_records(lines, heads, feed.multi_line)
+        records = csv_records.read_records(lines, heads)
         return records.withColumns({"feed": F.lit(feed.name), "header": header}).select(*_RECORD)
 
 
