@@ -57,8 +57,16 @@ def with_mentions(
     reviews: DataFrame, lexicon: DataFrame, inline_words: int = INLINE_WORDS
 ) -> DataFrame:
     """Add ``mentions``: an array with the ``word``, ``score`` and ``negated`` of each one."""
+    tokenized, entry_of = _tokenized(reviews, words(F.col("review_text")), lexicon, inline_words)
+    mentions = evaluated_once(_mentions(entry_of))
+    return tokenized.withColumn("mentions", mentions).drop("_words", "_own")
+
+
+def _tokenized(
+    reviews: DataFrame, text_words: Column, lexicon: DataFrame, inline_words: int
+) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """The reviews with their ``_words``, and a way to look such a word up."""
     lexicon = lexicon.select("word", F.struct("polarity", "intensity").alias("entry"))
-    text_words = words(F.col("review_text"))
     entries = lexicon.withColumn("hash", F.hash("word")).take(inline_words + 1)
     if len(entries) <= inline_words:
         # Spark searches a map from start to end, so the words are hashed into many tiny maps.
@@ -66,12 +74,10 @@ def with_mentions(
         for word, entry, hashed in entries:
             buckets[hashed % len(buckets)][word] = entry.asDict()
         table = constant(buckets, _BUCKETS)
-        mentions = _mentions(lambda word: table[F.pmod(F.hash(word), len(buckets))][word])
-    else:
-        reviews = _with_own_entries(reviews, text_words, lexicon)
-        mentions = _mentions(lambda word: F.col("_own")[word])
-    tokenized = reviews.withColumn("_words", text_words)
-    return tokenized.withColumn("mentions", evaluated_once(mentions)).drop("_words", "_own")
+        tokenized = reviews.withColumn("_words", text_words)
+        return tokenized, lambda word: table[F.pmod(F.hash(word), len(buckets))][word]
+    tokenized = _with_own_entries(reviews, text_words, lexicon).withColumn("_words", text_words)
+    return tokenized, lambda word: F.col("_own")[word]
 
 
 def _with_own_entries(reviews: DataFrame, text_words: Column, lexicon: DataFrame) -> DataFrame:
@@ -118,6 +124,29 @@ def _mean_score() -> Column:
     return F.round(total / F.greatest(F.size("mentions"), F.lit(1)), 9)
 
 
+def score_by_word_list(
+    reviews: DataFrame, lexicon: DataFrame, inline_words: int = INLINE_WORDS
+) -> DataFrame:
+    """Like ``score_reviews``, as the plain mean of the listed words: no modifier or negation."""
+    text_words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{N}_]+"), 0)
+    tokenized, entry_of = _tokenized(reviews, text_words, lexicon, inline_words)
+    found = F.filter(F.transform("_words", lambda w: entry_of(w)["polarity"]), lambda p: p != 0)
+    mean = F.coalesce(F.try_divide(_compensated_sum("_found"), F.array_size("_found")), F.lit(0.0))
+    scored = _labelled(tokenized.withColumn("_found", evaluated_once(found)), mean)
+    return scored.drop("_words", "_own", "_found")
+
+
+def _compensated_sum(values: str) -> Column:
+    """An array's sum with its rounding errors added back, so that word order decides no label."""
+
+    def add(so_far: Column, value: Column) -> Column:
+        total = so_far[0] + value
+        taken = total - so_far[0]
+        return F.array(total, so_far[1] + ((so_far[0] - (total - taken)) + (value - taken)))
+
+    return F.aggregate(values, F.array(F.lit(0.0), F.lit(0.0)), add, lambda s: s[0] + s[1])
+
+
 def score_reviews_with(reviews: DataFrame, scorer: Callable[[str], float]) -> DataFrame:
     """Like ``score_reviews``, with the polarity from the caller's own Python analyser.
 

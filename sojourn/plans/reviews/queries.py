@@ -9,7 +9,7 @@ from sojourn.operators import sentiment
 from sojourn.plans import inputs, loads
 from sojourn.plans.refresh.jobs import rebuild_from_landing
 from sojourn.plans.reviews import jobs
-from sojourn.plans.reviews.scorers import Scorer, word_list_polarity
+from sojourn.plans.reviews.scorers import Scorer
 from sojourn.plans.runs import Run
 from sojourn.sources import dimensions, feeds
 
@@ -27,10 +27,13 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentiment_external_scorer(
-    spark: SparkSession, data_dir: str, scorer: Scorer = word_list_polarity
+    spark: SparkSession, data_dir: str, scorer: Scorer | None = None
 ) -> DataFrame:
     """Every curated review scored by the caller's Python analyser, or by a plain word list."""
-    return sentiment.score_reviews_with(inputs.reviews(spark, data_dir), scorer)
+    reviews = inputs.reviews(spark, data_dir)
+    if scorer is None:
+        return sentiment.score_by_word_list(reviews, dimensions.sentiment_lexicon(spark))
+    return sentiment.score_reviews_with(reviews, scorer)
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

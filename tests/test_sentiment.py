@@ -84,6 +84,15 @@ def test_an_external_scorer_sees_every_whole_text(spark, sample_dir):
         assert (row.sentiment == "neutral") == (abs(polarity) <= 0.1)
 
 
+def test_the_word_list_is_scored_in_the_jvm(spark, awkward_dir):
+    native = queries.review_sentiment_external_scorer(spark, awkward_dir)
+    assert "EvalPython" not in native._jdf.queryExecution().executedPlan().toString()
+    in_python = queries.review_sentiment_external_scorer(spark, awkward_dir, word_list_polarity)
+    columns = ("review_text", "polarity", "sentiment")
+    assert native.dtypes == in_python.dtypes
+    assert_same_rows(tuples(native.select(*columns)), tuples(in_python.select(*columns)))
+
+
 def test_an_external_scorers_answers_are_tamed(spark):
     answers = {"huge": 7, "edge": 0.1, "none": None, "nan": float("nan"), "low": -0.2}
     scored = sentiment.score_reviews_with(reviews_of(spark, [*answers, None]), answers.get)
