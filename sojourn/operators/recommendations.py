@@ -1,58 +1,139 @@
-"""Destinations to suggest to each client, from what the clients of its destinations also booked."""
+"""Destinations to suggest to each client, from what the clients of its destinations also booked.
+
+Destinations are numbered in the order of their names, so pairs of them travel as two integers and
+ties still go by name.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn import scratch
-from sojourn.operators.joins import lookup
+from sojourn.operators.joins import BROADCAST_BYTES, lookup, splittable_left_join
+from sojourn.operators.ordering import with_running_total
 
 SUGGESTIONS = 3
+# A short list has this many more neighbours than there are suggestions to make.
+SPARE_NEIGHBOURS = 3
+
+# Look-ups are measured as JSON, which repeats the field names for every neighbour in a list.
+_SHORT_LIST_BYTES = 4 * BROADCAST_BYTES
+_SHORT_LIST_SALTS = 8
 
 
 def suggest_destinations(reservations: DataFrame, top: int = SUGGESTIONS) -> DataFrame:
     """Each client's ``top`` unbooked destinations, by their likeness to one that it has booked.
 
-    Two destinations are as alike as the share of their clients that booked both. A client with n
-    destinations has booked at most n - 1 neighbours of each, so only the first ``top`` + n - 1
-    neighbours can matter and no others are joined. No row holds more than a list of destinations.
+    Two destinations are as alike as the share of their clients that booked both.
     """
-    baskets = scratch.checkpoint(
-        reservations.dropna(subset=["client_id", "destination"])
+    booked = scratch.as_table(reservations.select("client_id", "destination").dropna())
+    names = scratch.checkpoint(booked.select("destination").distinct())
+    numbered = with_running_total(names, "place", F.lit(1), [F.asc("destination")])
+    places = scratch.checkpoint(numbered.select("destination", F.col("place").cast("int")))
+    baskets = scratch.as_table(
+        lookup(booked, places, "destination", "inner")
         .groupBy("client_id")
-        .agg(F.collect_set("destination").alias("booked"))
+        .agg(F.sort_array(F.collect_set("place")).alias("booked"))
     )
-    visits = baskets.withColumn("based_on", F.explode("booked"))
-    nearest = F.slice("neighbours", 1, F.size("booked") + top - 1)
-    unbooked = F.filter(nearest, lambda other: ~F.array_contains("booked", other.destination))
-    strongest = F.min(F.struct("unlikeness", "based_on", "shared_clients")).alias("best")
-    ranking = Window.partitionBy("client_id").orderBy("best.unlikeness", "destination")
-    return (
-        lookup(visits, scratch.checkpoint(_neighbours(visits)), "based_on", "inner")
-        .select("client_id", "based_on", F.inline(F.slice(unbooked, 1, top)))
-        .repartition("client_id")
-        .groupBy("client_id", "destination")
-        .agg(strongest)
-        .select(
-            "client_id",
-            F.row_number().over(ranking).alias("suggestion_no"),
-            "destination",
-            (-F.col("best.unlikeness")).alias("score"),
-            "best.based_on",
-            "best.shared_clients",
+    chosen = _choose(baskets, scratch.as_table(_neighbours(baskets, top)), top)
+    origins = places.toDF("based_on", "origin")
+    return lookup(lookup(chosen, places, "place"), origins, "origin").select(
+        "client_id",
+        "suggestion_no",
+        "destination",
+        (-F.col("unlikeness")).alias("score"),
+        "based_on",
+        "shared_clients",
+    )
+
+
+def _neighbours(baskets: DataFrame, top: int) -> DataFrame:
+    """Per destination ``origin``, those that share a client with it, the most alike first.
+
+    A client with n destinations has booked at most n - 1 neighbours of each. Only the first
+    ``top`` + n - 1 can therefore matter, for the largest n among the destination's clients.
+    """
+    visits = baskets.select("booked", F.posexplode("booked").alias("position", "origin"))
+    totals = scratch.checkpoint(
+        visits.groupBy("origin").agg(
+            F.count("*").alias("clients"), (F.max(F.size("booked")) + top - 1).alias("depth")
         )
-        .where(F.col("suggestion_no") <= top)
-    )
-
-
-def _neighbours(visits: DataFrame) -> DataFrame:
-    """Per destination ``based_on``, those that share a client with it, the most alike first."""
-    pairs = visits.select("based_on", F.explode("booked").alias("destination"))
-    shared = scratch.checkpoint(pairs.groupBy("based_on", "destination").count())
-    clients = shared.where("based_on = destination")
-    linked = shared.where("based_on != destination").withColumnRenamed("count", "shared_clients")
-    for side in ("based_on", "destination"):
-        linked = linked.join(clients.select(side, F.col("count").alias(f"{side}_clients")), side)
-    either = F.expr("based_on_clients + destination_clients - shared_clients")
-    unlikeness = (-F.col("shared_clients") / either).alias("unlikeness")
-    neighbours = F.sort_array(F.collect_list(F.struct(unlikeness, "destination", "shared_clients")))
-    return linked.groupBy("based_on").agg(neighbours.alias("neighbours"))
+    )
+    later = F.slice("booked", F.col("position") + 2, F.size("booked"))
+    links = (
+        visits.select(F.col("origin").alias("low"), F.explode(later).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("shared_clients"))
+        .selectExpr("stack(2, low, high, high, low) AS (origin, place)", "shared_clients")
+        .repartition("origin")
+    )
+    others = totals.selectExpr("origin AS place", "clients AS other_clients")
+    either = F.expr("clients + other_clients - shared_clients")
+    rank = F.row_number().over(Window.partitionBy("origin").orderBy("unlikeness", "place"))
+    neighbour = F.struct("unlikeness", "place", "origin", "shared_clients")
+    return (
+        lookup(lookup(links, others, "place"), totals, "origin")
+        .withColumn("unlikeness", -F.col("shared_clients") / either)
+        .withColumn("rank", rank)
+        .where("rank <= depth")
+        .groupBy("origin")
+        .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
+    )
+
+
+def _choose(baskets: DataFrame, neighbours: DataFrame, top: int) -> DataFrame:
+    """Each client's suggestions, from short lists of neighbours wherever those decide them.
+
+    Only a client who has booked too much of a short list is joined to the whole lists.
+    """
+    length = top + SPARE_NEIGHBOURS
+    short = neighbours.select(
+        "origin",
+        F.slice("neighbours", 1, length).alias("neighbours"),
+        (F.size("neighbours") <= length).alias("whole"),
+    )
+    unbooked = F.filter(
+        F.slice("neighbours", 1, F.size("booked") + top - 1),
+        lambda other: ~F.array_contains("booked", other.place),
+    )
+    offered = F.flatten(F.collect_list("offers")).alias("offers")
+    offers = F.slice(unbooked, 1, top).alias("offers")
+    decided = F.col("whole") | (F.size("offers") == top)
+
+    def visits(clients: DataFrame) -> DataFrame:
+        return clients.withColumn("origin", F.explode("booked"))
+
+    def short_offers(clients: DataFrame) -> DataFrame:
+        return lookup(
+            visits(clients), short, "origin", "inner", _SHORT_LIST_BYTES, _SHORT_LIST_SALTS
+        ).select("client_id", "booked", "whole", offers)
+
+    # Offers far outweigh the baskets, so Spark must not merge these partitions by their bytes.
+    width = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = (
+        short_offers(baskets.repartition(width, "client_id"))
+        .groupBy("client_id")
+        .agg(offered, F.bool_and(decided).alias("decided"))
+        .where("decided")
+        .drop("decided")
+    )
+    travelled = baskets.where(F.size("booked") - 1 > SPARE_NEIGHBOURS)
+    undecided = short_offers(travelled).where(~decided).select(*baskets.columns).distinct()
+    searched = (
+        splittable_left_join(visits(undecided), neighbours, ["origin"])
+        .select("client_id", offers)
+        .groupBy("client_id")
+        .agg(offered)
+    )
+    return _best_offers(settled.unionByName(searched), top)
+
+
+def _best_offers(clients: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` different places among each client's ``offers``, each by its best offer."""
+    first_places = F.slice(F.array_distinct("offers.place"), 1, top)
+    best = F.element_at("offers", F.array_position("offers.place", F.col("place")).cast("int"))
+    return (
+        clients.withColumn("offers", F.sort_array("offers"))
+        .select("*", F.posexplode(first_places).alias("position", "place"))
+        .select("client_id", (F.col("position") + 1).alias("suggestion_no"), best.alias("best"))
+        .select("client_id", "suggestion_no", "best.*")
+    )

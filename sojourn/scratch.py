@@ -6,6 +6,8 @@ can reach. Only a local session without that setting falls back on a temporary f
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and store them in the shared working folder, partitions unchanged."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` for many rows: as compressed Parquet, which is partitioned anew."""
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``as_table``, in a folder of its own that is removed when the block ends."""
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    try:
+        yield _written(rows, folder)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
