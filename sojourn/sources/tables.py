@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.operators import key_filters
 from sojourn.operators.dedup import keep_first
 from sojourn.sources import csv_files, files
 
 MOVE_FOLDERS = "spark.sojourn.moveFolders"
 # This many added parts of like extent are folded into one.
 FOLD = 10
+# More keys than this are never broadcast. Spark's own estimate of their size rests on compressed
+# files and ignores exploded arrays, so it can be far too low.
+BROADCAST_KEYS = 200_000
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 _NAME = re.compile(r"(\d{6,})-(full|part|from\d+)(?:-(.+))?")
@@ -263,7 +267,13 @@ class KeyedTable(Table):
     def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         keys = rows.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        return stored.join(keys, same_key, how)
+        if keys.count() <= BROADCAST_KEYS:
+            return stored.join(keys, same_key, how)
+        if how == "left_semi":
+            typed = (F.col(f"_{name}").try_cast(stored.schema[name].dataType) for name in self.key)
+            wanted = keys.select(key_filters.fingerprint(*typed).alias("mark"))
+            stored, _ = key_filters.split(stored, key_filters.fingerprint(*self.key), wanted)
+        return stored.join(keys.hint("merge"), same_key, how)
 
 
 def _parse(name: str, path: str) -> Write:

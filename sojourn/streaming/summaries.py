@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.functions.dates import month_start, utc_date
 from sojourn.operators.cleaning import RESERVATION_RULES
 from sojourn.operators.clients import MEANS
@@ -52,7 +53,8 @@ class Summary:
         if anew or not table.writes():
             table.publish(added, label)
         else:
-            table.add(self._totals(table.read_matching(added).unionByName(added)), label)
+            with scratch.temporary_table(added) as once:
+                table.add(self._totals(table.read_matching(once).unionByName(once)), label)
 
     def _totals(self, terms: DataFrame) -> DataFrame:
         totals = terms.groupBy(*self.key).agg(
