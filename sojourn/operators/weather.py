@@ -147,29 +147,33 @@ def stay_weather(reservations: DataFrame, weather: DataFrame) -> DataFrame:
 def weather_gaps(weather: DataFrame, reservations: DataFrame) -> DataFrame:
     """The runs of days missing inside each destination's record, and the arrivals within them.
 
-    Readings and daily arrivals share one timeline. Everything up to and including a reading is
-    filed under the reading before it, so no gap is ever compared with all of the arrivals.
+    Gaps and daily arrivals share one timeline, on which each day looks back to the latest gap. No
+    gap is ever compared with all of the arrivals, and only the days inside a gap are added up.
     """
-    readings = _dated(weather).select("destination", "date", F.col("date").alias("reading"))
-    arrivals = daily_arrivals(reservations).withColumnRenamed("travel_date", "date")
-    by_date = Window.partitionBy("destination").orderBy("date")
-    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    timeline = (
-        readings.unionByName(_dated(arrivals), allowMissingColumns=True)
-        .repartition("destination")
-        .groupBy("destination", "date")
-        .agg(F.max("reading").alias("reading"), F.sum("arrivals").alias("arrivals"))
-        .withColumn("gap_start", F.date_add(F.max("reading").over(before), 1))
+    destination = Window.partitionBy("destination")
+    gap = F.struct(
+        F.date_add(F.lag("date").over(destination.orderBy("date")), 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+    )
+    gaps = (
+        _dated(weather)
+        .select("destination", gap.alias("gap"))
+        .where("gap.gap_start <= gap.gap_end")
+        .withColumns({"date": F.col("gap.gap_start"), "arrivals": F.lit(0)})
     )
-    unserved = F.when(F.col("reading").isNull(), F.col("arrivals")).otherwise(0)
+    arrivals = daily_arrivals(reservations).withColumnRenamed("travel_date", "date")
+    # A gap has no arrivals of its own, so it sorts before those of its first day.
+    so_far = destination.orderBy("date", "arrivals").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.groupBy("destination", "gap_start")
+        gaps.unionByName(_dated(arrivals), allowMissingColumns=True)
+        .withColumn("gap", F.last("gap", ignorenulls=True).over(so_far))
+        .where("date <= gap.gap_end")
+        .select("destination", "gap.*", "arrivals")
+        .groupBy("destination", "gap_start", "gap_end")
         .agg(
-            F.date_sub(F.max("reading"), 1).alias("gap_end"),
-            F.datediff(F.max("reading"), "gap_start").alias("n_days"),
-            F.sum(unserved).alias("reservations"),
+            (F.datediff("gap_end", "gap_start") + 1).alias("n_days"),
+            F.sum("arrivals").alias("reservations"),
         )
-        .where(F.col("n_days") > 0)
     )
 
 
