@@ -5,13 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn import scratch
 from sojourn.functions.columns import quoted
-from sojourn.operators.joins import lookup
+from sojourn.operators import key_filters
 
 _FINAL = -1
-# Repeated keys can be a tenth of all rows, so they are copied fewer times than a dimension is.
-_REPEAT_SALTS = 8
 
 
 def ascending(names: Iterable[str]) -> list[str]:
@@ -28,16 +25,22 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return rows.withColumn("_place", _place(key, order)).where("_place = 1").drop("_place")
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key certainly does not.
+
+    A first pass counts hashes of the keys. No row is sorted or shuffled in full.
+    """
+    mark = key_filters.fingerprint(*key)
+    repeats = rows.groupBy(mark.alias("mark")).count().where("count > 1")
+    return key_filters.split(rows, mark, repeats.select("mark"))
+
+
 def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, and at most a few others.
+    """All rows whose key occurs more than once, and some others.
 
-    A first pass counts 64-bit hashes of the keys. An audit of repeats can then leave out the
-    great majority of rows before it sorts or shuffles them in full.
+    An audit of repeats can thus leave out most rows before it sorts or shuffles them in full.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    repeats = scratch.checkpoint(hashed.groupBy("_key_hash").count().where("count > 1"))
-    matched = lookup(hashed, repeats.drop("count"), "_key_hash", "left_semi", salts=_REPEAT_SALTS)
-    return matched.drop("_key_hash")
+    return split_repeated(rows, key)[0]
 
 
 def all_but_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
