@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.columns import quoted
 from sojourn.functions.parsing import empty_as_null, parse_date
-from sojourn.operators.dedup import ascending, keep_first
+from sojourn.operators.dedup import ascending, keep_first, split_repeated
 
 # What a delivery says about a reservation, in table order.
 BOOKING_COLUMNS = (
@@ -64,11 +64,16 @@ class Rules:
         ]
         return [name for name in self.precedence if name in rows.columns] + unknown
 
-    def survivors(self, raw: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
+    def survivors(
+        self, raw: DataFrame, needed: Sequence[str] = (), rescan: bool = False
+    ) -> DataFrame:
         """One valid row per key, with at least the ``needed`` columns, or with all.
 
         Rows that agree up to the last needed column in order of precedence are interchangeable
         for the caller, so the columns after it are neither read nor shuffled.
+
+        Set ``rescan`` if ``raw`` is cheap to read several times, as Parquet is. The keys are then
+        counted first, and only rows whose key may be repeated are sorted and shuffled.
         """
         valid = self.valid_rows(raw)
         order = self.order(valid)
@@ -76,7 +81,10 @@ class Rules:
             last = max((order.index(name) for name in needed if name in order), default=0)
             order = order[: last + 1]
             valid = valid.selectExpr(*map(quoted, dict.fromkeys([*self.key, *order, *needed])))
-        return keep_first(valid, self.key, ascending(order))
+        if not rescan:
+            return keep_first(valid, self.key, ascending(order))
+        repeated, single = split_repeated(valid, self.key)
+        return single.union(keep_first(repeated, self.key, ascending(order)))
 
 
 def _as_date(name: str) -> Column:
@@ -134,13 +142,15 @@ def _stamp(at: datetime.datetime | None) -> Column:
     return F.current_timestamp() if at is None else F.lit(at)
 
 
-def clean_reservations(raw: DataFrame, at: datetime.datetime | None = None) -> DataFrame:
+def clean_reservations(
+    raw: DataFrame, at: datetime.datetime | None = None, rescan: bool = False
+) -> DataFrame:
     """The earliest valid delivery of each reservation, with its lead time and ingestion time.
 
     A valid row has a destination and a positive total, stay and party. Null dates and clients
-    stay, and all rows without an id count as one reservation.
+    stay, and all rows without an id count as one reservation. For ``rescan``, see ``Rules``.
     """
-    return RESERVATION_RULES.survivors(raw).withColumns(
+    return RESERVATION_RULES.survivors(raw, rescan=rescan).withColumns(
         {"lead_time_days": lead_time_days(), "ingested_at": _stamp(at)}
     )
 

@@ -1,5 +1,6 @@
 """The tables that dashboards open, and what each publication changes in them."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,25 +32,32 @@ def publish_dashboard_tables(run: Run) -> Published:
     missing one is an error. Each table replaces the plain files in the folder of its name. The
     changes count its rows, and the keys that it gained and lost.
     """
-    earlier = [name for name in KEYS if run.table(name).writes()]
-    before = [scratch.checkpoint(_keys(run, name, now=False)) for name in earlier]
-    build(run, OUTPUTS)
-    changes = (
-        reduce(DataFrame.union, [*before, *(_keys(run, name, now=True) for name in KEYS)])
-        .groupBy("table_name", "key")
+    with ExitStack() as held:
+        before = {
+            name: held.enter_context(scratch.temporary_table(_keys(run, name, now=False)))
+            for name in KEYS
+            if run.table(name).writes()
+        }
+        build(run, OUTPUTS)
+        changes = (_changes(name, _keys(run, name, now=True), before.get(name)) for name in KEYS)
+        return run.publish("dashboard_changes", reduce(DataFrame.union, changes))
+
+
+def _keys(run: Run, name: str, now: bool) -> DataFrame:
+    key = (F.col(column).cast("string") for column in KEYS[name])
+    return run.table(name).read().select(*key, F.lit(now).alias("now"))
+
+
+def _changes(name: str, now: DataFrame, before: DataFrame | None) -> DataFrame:
+    """One row that compares a table's keys with those it had, if it existed."""
+    return (
+        (now if before is None else now.union(before))
+        .groupBy(*KEYS[name])
         .agg(F.count_if("now").alias("rows"), F.bool_and("now").alias("is_new"))
-        .groupBy("table_name")
         .agg(
-            F.sum("rows").alias("row_count"),
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
             F.count_if("is_new").alias("added"),
             F.count_if(F.col("rows") == 0).alias("removed"),
         )
     )
-    names = run.spark.range(1).select(F.explode(F.lit(list(KEYS))).alias("table_name"))
-    return run.publish("dashboard_changes", names.join(changes, "table_name", "left").fillna(0))
-
-
-def _keys(run: Run, name: str, now: bool) -> DataFrame:
-    key = F.array(*(F.col(column).cast("string") for column in KEYS[name])).alias("key")
-    rows = run.table(name).read()
-    return rows.select(F.lit(name).alias("table_name"), key, F.lit(now).alias("now"))

@@ -44,11 +44,12 @@ def publish_dashboard_tables(
     """What two publications change in the dashboard tables: one as of ``cut``, then one of all."""
     run = Run.in_scratch(spark, data_dir)
     publish_weather(run)
-    bookings, changes = run.feed(feeds.RESERVATIONS), []
-    for run_no, landed in enumerate([loads.split_at(bookings, cut)[0], bookings], start=1):
-        run.publish("reservations", cleaning.clean_reservations(landed))
-        published = dashboards.publish_dashboard_tables(run).rows
-        changes.append(scratch.checkpoint(published.select(F.lit(run_no).alias("run_no"), "*")))
+    changes = []
+    with run.columnar_feed(feeds.RESERVATIONS) as bookings:
+        for run_no, landed in enumerate([loads.split_at(bookings, cut)[0], bookings], start=1):
+            run.publish("reservations", cleaning.clean_reservations(landed, rescan=True))
+            published = dashboards.publish_dashboard_tables(run).rows
+            changes.append(scratch.checkpoint(published.select(F.lit(run_no).alias("run_no"), "*")))
     return reduce(DataFrame.union, changes)
 
 

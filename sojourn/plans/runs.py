@@ -1,5 +1,6 @@
 """What every job is given and what it gives back."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sojourn import scratch
-from sojourn.sources.feeds import Feed, generated_files, has_feed, read_feed
+from sojourn.sources.feeds import Feed, generated_files, has_csv, has_feed, read_feed
 from sojourn.sources.tables import CsvTable, KeyedTable, Table
 
 # The curated tables that are not plain Parquet.
@@ -78,6 +79,12 @@ class Run:
         """The raw rows of a landed feed."""
         return read_feed(self.spark, self.landing, feed)
 
+    def columnar_feed(self, feed: Feed) -> AbstractContextManager[DataFrame]:
+        """The same rows for a block that reads them several times: CSV is parsed only once."""
+        rows = self.feed(feed)
+        is_text = has_csv(self.spark, self.landing, feed)
+        return scratch.temporary_table(rows) if is_text else nullcontext(rows)
+
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The curated table of that name, in the form in which it is stored."""
         if name in KEYED_TABLES:

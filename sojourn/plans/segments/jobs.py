@@ -12,12 +12,13 @@ def publish_client_segments(
     run: Run, k: int = SEGMENTS, seed: int = SEED, repeatable: bool = False
 ) -> Published:
     """Rebuild ``client_segments`` and its ``segment_model`` from the curated reservations."""
-    profiles = scratch.checkpoint(clients.client_profiles(run.table("reservations").read()))
-    if repeatable:
-        model = segmentation.fit_repeatable(profiles, k)
-    else:
-        model = segmentation.fit(profiles, k, seed)
-    return publish_fitted_segments(run, model, profiles)
+    reservations = run.table("reservations").read()
+    with scratch.temporary_table(clients.client_profiles(reservations)) as profiles:
+        if repeatable:
+            model = segmentation.fit_repeatable(profiles, k)
+        else:
+            model = segmentation.fit(profiles, k, seed)
+        return publish_fitted_segments(run, model, profiles)
 
 
 def publish_fitted_segments(run: Run, model: SegmentModel, profiles: DataFrame) -> Published:

@@ -106,6 +106,11 @@ def has_feed(spark: SparkSession, landing: str, feed: Feed) -> bool:
     return files.exists(spark, f"{landing}/{{{feed.name},{feed.name}.parquet}}")
 
 
+def has_csv(spark: SparkSession, landing: str, feed: Feed) -> bool:
+    """Return whether any of the feed has landed as CSV, which every read must parse again."""
+    return files.holds(spark, f"{landing}/{feed.name}", csv_records.FILE_NAMES)
+
+
 def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     """Read a feed: the declared columns first, then any others unchanged.
 
@@ -122,7 +127,7 @@ def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
         parts.append(spark.read.parquet(f"{path}.parquet"))
     if files.holds(spark, path, PARQUET_NAMES):
         parts.append(read_parquet_folder(spark, path))
-    if files.holds(spark, path, csv_records.FILE_NAMES):
+    if has_csv(spark, landing, feed):
         parts.append(_read_csv(spark, path, feed))
     if not parts and files.holds(spark, path, "*"):
         raise ValueError(f"{path} has files, but none of them is named {_ALL_NAMES}.")
