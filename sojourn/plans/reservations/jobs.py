@@ -22,8 +22,8 @@ MAX_EXPORT_FILES = 100_000
 def publish_reservations(run: Run) -> Published:
     """Rebuild ``reservations`` from all landed bookings, with the dimensions that describe them."""
     run.carry_over(feeds.DESTINATIONS, feeds.NATIONALITIES)
-    cleaned = cleaning.clean_reservations(run.feed(feeds.RESERVATIONS))
-    published = run.publish("reservations", cleaned)
+    with run.columnar_feed(feeds.RESERVATIONS) as landed:
+        published = run.publish("reservations", cleaning.clean_reservations(landed, rescan=True))
     counts = booking_reports.reservations_by_destination(published.rows)
     busiest_first = counts.orderBy(F.desc("reservations"), "destination")
     return published.with_reports(by_destination=busiest_first)

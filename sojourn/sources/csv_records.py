@@ -92,7 +92,7 @@ def read_heads(
     lines = (
         read_lines(fork_session(spark, _ONE_TASK_PER_FILE), path)
         .where(~line.isin("", "\r") & (F.col("_metadata.file_block_start") == 0))
-        .select(file_id(), "_metadata.file_path", "_metadata.file_size", "value")
+        .select(file_id(), "_metadata.file_path", _splittable_size().alias("file_size"), "value")
         .withColumn("value", _without_cr(line))
         .withColumn("first", F.monotonically_increasing_id() % 2**33 == 0)
     )
@@ -136,7 +136,7 @@ def read_records(lines: DataFrame, heads: Heads) -> DataFrame:
     conf = lines.sparkSession._jsparkSession.sessionState().conf()
     never_split = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
     if heads.largest_file > never_split:
-        large = F.col("_metadata.file_size") > never_split
+        large = _splittable_size() > never_split
         ordered = _by_split(lines.where(~large)).union(_in_whole_runs(lines.where(large), heads))
     else:
         ordered = _by_split(lines)
@@ -153,6 +153,13 @@ def read_records(lines: DataFrame, heads: Heads) -> DataFrame:
     )
 
 
+def _splittable_size() -> Column:
+    """The size of a row's file, or 0 for gzip, which one task always reads from start to end."""
+    return F.when(F.col("_metadata.file_name").endswith(".gz"), 0).otherwise(
+        F.col("_metadata.file_size")
+    )
+
+
 def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
