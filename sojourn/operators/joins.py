@@ -39,15 +39,14 @@ def splittable_left_join(facts: DataFrame, details: DataFrame, key: Sequence[str
 
     Spark splits a skewed partition only if both sides come straight from a shuffle made for the
     join. A side that was just grouped by the same key would skip that shuffle and silently turn
-    the splitting off. A hash of the key as one more join column rules this out, and is quicker
-    to sort by than a name that many rows share.
+    the splitting off. A hash of the key as one more join condition rules this out, and is quicker
+    to sort by than a name that many rows share. It is no column, since it would not compress.
     """
-    hashed = F.xxhash64(*key)
-    return (
-        facts.withColumn("_hash", hashed)
-        .join(details.withColumn("_hash", hashed), ["_hash", *key], "left")
-        .selectExpr(*map(quoted, facts.columns + details.drop(*key).columns))
-    )
+    theirs = [f"_detail_{name}" for name in key]
+    same = [F.xxhash64(*key) == F.xxhash64(*theirs)]
+    same += [F.col(name) == F.col(other) for name, other in zip(key, theirs)]
+    joined = facts.join(details.withColumnsRenamed(dict(zip(key, theirs))), same, "left")
+    return joined.selectExpr(*map(quoted, facts.columns + details.drop(*key).columns))
 
 
 def not_stored(
