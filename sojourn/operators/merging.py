@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.columns import quoted
 from sojourn.operators.cleaning import BOOKING_COLUMNS, READINGS, RESERVATION_RULES, lead_time_days
-from sojourn.operators.dedup import keep_first
+from sojourn.operators.dedup import keep_first, split_repeated
 
 BOOKING_KEY = ["reservation_id"]
 WEATHER_KEY = ["destination", "date"]
@@ -19,12 +19,24 @@ _DELIVERY = (*BOOKING_COLUMNS, "landed_at")
 _ORIGIN = {"fetched_at": "timestamp", "fetch_id": "bigint", "position": "int"}
 
 
-def latest_bookings(raw: DataFrame) -> DataFrame:
+def latest_bookings(raw: DataFrame, rescan: bool = False) -> DataFrame:
     """The latest valid delivery of each reservation id in a load, and when its first landed.
 
-    Of deliveries that landed together the smallest by its columns counts, as in cleaning.
+    Of deliveries that landed together the smallest by its columns counts, as in cleaning. Set
+    ``rescan`` if ``raw`` is cheap to read several times: only repeated ids are then shuffled.
     """
     valid = RESERVATION_RULES.valid_rows(raw).where("reservation_id IS NOT NULL")
+    if rescan:
+        repeated, single = split_repeated(valid, BOOKING_KEY)
+        only = single.select(*BOOKING_KEY, *_DELIVERY, F.col("landed_at").alias("first_landed_at"))
+        latest = only.unionByName(_latest_deliveries(repeated))
+    else:
+        latest = _latest_deliveries(valid)
+    lead_time = lead_time_days().alias("lead_time_days")
+    return latest.select(*BOOKING_KEY, *_DELIVERY, lead_time, "first_landed_at")
+
+
+def _latest_deliveries(valid: DataFrame) -> DataFrame:
     delivery = F.struct(*_DELIVERY).alias("delivery")
     latest = F.min_by("delivery", _staleness("delivery")).alias("latest")
     return (
@@ -32,8 +44,6 @@ def latest_bookings(raw: DataFrame) -> DataFrame:
         .groupBy(*BOOKING_KEY)
         .agg(latest, F.min("delivery.landed_at").alias("first_landed_at"))
         .select(*BOOKING_KEY, "latest.*", "first_landed_at")
-        .withColumn("lead_time_days", lead_time_days())
-        .select(*BOOKING_KEY, *_DELIVERY, "lead_time_days", "first_landed_at")
     )
 
 

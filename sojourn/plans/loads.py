@@ -57,7 +57,7 @@ def merge(
 ) -> None:
     """Write what ``changes`` makes of the offered rows and the stored rows with the same keys."""
     if table.writes():
-        once = scratch.checkpoint(offered)
-        table.add(changes(table.read_matching(once), once))
+        with scratch.temporary_table(offered) as once:
+            table.add(changes(table.read_matching(once), once))
     else:
         table.replace(offered)

@@ -55,14 +55,17 @@ def publish_bookings_as_of(run: Run, moment: datetime.datetime | None = None) ->
     return run.publish("bookings_as_of", history.as_of(versions, moment or now))
 
 
-def update_current_bookings(run: Run, deliveries: Sequence[DataFrame] = ()) -> Published:
+def update_current_bookings(
+    run: Run, deliveries: Sequence[DataFrame] = (), rescan: bool = False
+) -> Published:
     """Merge loads into ``current_bookings``, where an amendment replaces the earlier version.
 
-    Without ``deliveries`` the landed bookings are the one load.
+    Without ``deliveries`` the landed bookings are the one load. ``rescan`` saves most of a load's
+    shuffle by reading it three times, which suits Parquet but not CSV.
     """
     table = run.table("current_bookings")
     for load in deliveries or [run.feed(feeds.RESERVATIONS)]:
-        loads.merge(table, merging.latest_bookings(load), merging.booking_changes)
+        loads.merge(table, merging.latest_bookings(load, rescan), merging.booking_changes)
     return run.published(table)
 
 

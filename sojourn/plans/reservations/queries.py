@@ -63,8 +63,9 @@ def unknown_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_reservations(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """The current version of every booking, backfilled by merging the feed in successive loads."""
     run = Run.in_scratch(spark, data_dir)
-    backlog = loads.split_evenly(run.feed(feeds.RESERVATIONS), n_loads)
-    return jobs.update_current_bookings(run, backlog).rows
+    with run.columnar_feed(feeds.RESERVATIONS) as landed:
+        backlog = loads.split_evenly(landed, n_loads)
+        return jobs.update_current_bookings(run, backlog, rescan=True).rows
 
 
 def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
