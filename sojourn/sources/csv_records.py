@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sojourn import scratch
 from sojourn.functions import csv_text
 from sojourn.functions.columns import evaluated_once
 from sojourn.functions.literals import constant
@@ -40,7 +41,7 @@ _RECORDS = (
 )
 _BLOCKS = (
     "file_id bigint, landed_at timestamp, part bigint, number bigint, opens boolean, "
-    "filled boolean, lines array<binary>"
+    "layout int, first_filled int, strays array<boolean>, lines array<binary>"
 )
 _PARTS = _LEAD, _BODY, _TAIL = range(3)
 _ONE_TASK_PER_FILE = {
@@ -137,11 +138,11 @@ def read_records(lines: DataFrame, heads: Heads) -> DataFrame:
     never_split = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
     if heads.largest_file > never_split:
         large = _splittable_size() > never_split
-        ordered = _by_split(lines.where(~large)).union(_in_whole_runs(lines.where(large), heads))
+        whole = _assembled(_by_split(lines.where(~large)), heads)
+        records = whole.union(_across_splits(lines.where(large), heads))
     else:
-        ordered = _by_split(lines)
+        records = _assembled(_by_split(lines), heads)
 
-    records = ordered.mapInArrow(lambda batches: _assemble(batches, heads), _RECORDS)
     text = F.col("record").cast("string")
     separator = constant(heads.separators, "array<string>")[F.col("layout")]
     fields = csv_text.by_separator(csv_text.fields, F.col("record"), separator, heads.separators)
@@ -175,20 +176,39 @@ def _by_split(lines: DataFrame) -> DataFrame:
     )
 
 
-def _in_whole_runs(lines: DataFrame, heads: Heads) -> DataFrame:
-    """Like ``_by_split``, but each ``split`` is a run of whole records; run 0 has the header."""
+def _assembled(runs: DataFrame, heads: Heads) -> DataFrame:
+    """The records of lines whose ``split`` is a run of whole records; run 0 has the header."""
+    return runs.mapInArrow(lambda batches: _assemble(batches, heads), _RECORDS)
+
+
+def _across_splits(lines: DataFrame, heads: Heads) -> DataFrame:
+    """The records of split files. Only lines that an open quote may reach are looked at twice."""
     splits = _by_split(lines)
     packed = splits.mapInArrow(lambda batches: _pack(batches, heads), _BLOCKS)
     blocks = _scanned_once(packed, splits.rdd.getNumPartitions())
-    placed = blocks.join(F.broadcast(_runs(blocks)), ["file_id", "part"])
-
-    def unpacked(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("file_id", "part", "number").selectExpr(
-            "file_id", "split", "false AS continued", "landed_at", "explode(lines) AS line"
+    placed = blocks.join(F.broadcast(scratch.checkpoint(_runs(blocks))), ["file_id", "part"])
+
+    place = F.col("place")
+    is_header = (F.col("number") == F.col("header_block")) & (place == F.col("first_filled"))
+    settled = (
+        placed.where("NOT cut")
+        .select("*", F.posexplode("lines").alias("place", "record"))
+        .select(
+            "file_id",
+            "landed_at",
+            "layout",
+            is_header.eqNullSafe(True).alias("is_header"),
+            F.get("strays", place).eqNullSafe(True).alias("stray_quote"),
+            "record",
         )
-
-    fragments = placed.where("cut").repartition("file_id", "split")
-    return unpacked(placed.where("NOT cut")).union(unpacked(fragments))
+    )
+    fragments = (
+        placed.where("cut")
+        .repartition("file_id", "split")
+        .sortWithinPartitions("file_id", "part", "number")
+        .selectExpr("file_id", "split", "false AS continued", "landed_at", "explode(lines) AS line")
+    )
+    return settled.union(_assembled(fragments, heads))
 
 
 def _scanned_once(rows: DataFrame, tasks: int) -> DataFrame:
@@ -199,7 +219,10 @@ def _scanned_once(rows: DataFrame, tasks: int) -> DataFrame:
 
 
 def _runs(blocks: DataFrame) -> DataFrame:
-    """Per part of a file, whether an open quote may reach it, as ``cut``, and its run."""
+    """Per part of a file, whether an open quote may reach it, as ``cut``, and its run.
+
+    The part in which the header begins also has the number of its ``header_block``.
+    """
     part, file = F.col("part"), Window.partitionBy("file_id")
 
     def latest(condition: Column) -> Column:
@@ -207,33 +230,42 @@ def _runs(blocks: DataFrame) -> DataFrame:
 
     body = latest(part % len(_PARTS) == _BODY)
     run = F.when(F.col("cut"), -2 - body).otherwise(part - part % len(_PARTS) + 1)
-    with_header = F.min_by("run", F.when(F.col("filled"), part)).over(file)
+    first_block = F.min(F.when(F.col("first_filled") >= 0, F.col("number")))
+    filled = F.when(F.col("first_block").isNotNull(), part)
+    with_header = F.min_by("run", filled).over(file)
     return (
         blocks.groupBy("file_id", "part")
-        .agg(F.bool_or("opens").alias("opens"), F.bool_or("filled").alias("filled"))
+        .agg(F.bool_or("opens").alias("opens"), first_block.alias("first_block"))
         .withColumn("cut", latest(F.col("opens")) > body)
         .withColumn("run", run)
         .withColumn("split", F.when(F.col("run") == with_header, 0).otherwise(F.col("run")))
-        .select("file_id", "part", "cut", "split")
+        .withColumn("header_block", F.when(part == F.min(filled).over(file), F.col("first_block")))
+        .select("file_id", "part", "cut", "split", "header_block")
     )
 
 
 def _pack(batches: Iterator[pa.RecordBatch], heads: Heads) -> Iterator[pa.RecordBatch]:
     """One row per block of lines. A file's blocks sort by ``part`` and ``number``."""
     for (file, split, _, landed_at), group in groupby(_cut_at_splits(batches), _origin):
-        separator = heads.separators[heads.other_layouts.get(file.as_py(), heads.usual_layout)]
-        blocks = _divide((batch["line"] for batch in group), separator, split.as_py() == 0)
-        for number, (part, opens, lines) in enumerate(blocks):
-            filled = any(line.as_py() not in (b"", b"\r") for line in lines)
-            values = (file, landed_at, split.as_py() * len(_PARTS) + part, number, opens, filled)
-            block = pa.ListArray.from_arrays([0, len(lines)], lines)
-            yield pa.record_batch([*(pa.repeat(v, 1) for v in values), block], _names(_BLOCKS))
+        layout = heads.other_layouts.get(file.as_py(), heads.usual_layout)
+        texts = (batch["line"] for batch in group)
+        blocks = _divide(texts, heads.separators[layout], split.as_py() == 0)
+        for number, (part, opens, lines, stray) in enumerate(blocks):
+            filled = (n for n, line in enumerate(lines) if line.as_py() not in (b"", b"\r"))
+            where = (file, landed_at, split.as_py() * len(_PARTS) + part, number)
+            values = (*where, opens, np.int32(layout), np.int32(next(filled, -1)))
+            strays = pa.array(stray if np.any(stray) else [], pa.bool_())
+            lists = (pa.ListArray.from_arrays([0, len(items)], items) for items in (strays, lines))
+            yield pa.record_batch([*(pa.repeat(v, 1) for v in values), *lists], _names(_BLOCKS))
 
 
 def _divide(
     batches: Iterator[pa.Array], separator: str, first: bool
-) -> Iterator[tuple[int, bool, pa.Array]]:
-    """A split's lines in blocks, each with its part and whether it may leave a quote open."""
+) -> Iterator[tuple[int, bool, pa.Array, Sequence[bool]]]:
+    """A split's lines in blocks, each with its part and whether it may leave a quote open.
+
+    The lines of the body are joined into records, and come with which of them have a stray quote.
+    """
     in_body, waiting = first, pa.array([], pa.binary())
     for lines in batches:
         if not in_body:
@@ -243,14 +275,14 @@ def _divide(
             decisive = np.flatnonzero(~stays_open & ~(closes & opens))
             in_body = len(decisive) > 0
             end = decisive[0] + closes[decisive[0]] if in_body else len(lines)
-            yield _LEAD, bool(opens[:end].any()), lines[:end]
+            yield _LEAD, bool(opens[:end].any()), lines[:end], ()
             lines = lines[end:]
         if in_body:
             lines = pa.concat_arrays([waiting, lines])
-            *_, waiting = _join_lines(lines, separator, last=False)
-            yield _BODY, False, lines[: len(lines) - len(waiting)]
+            records, stray, waiting = _join_lines(lines, separator, last=False)
+            yield _BODY, False, records, stray
     if len(waiting):
-        yield _TAIL, True, waiting
+        yield _TAIL, True, waiting, ()
 
 
 def _origin(part: pa.RecordBatch) -> tuple[pa.Scalar, ...]:
