@@ -227,4 +227,7 @@ def _from_text(text: Column, data_type: str) -> Column:
         return F.from_json(text, data_type)
     if data_type not in ("int", "bigint"):
         return text.try_cast(data_type)
-    return F.coalesce(text.try_cast(data_type), parse_whole_number(text).try_cast(data_type))
+    # Inside a lambda the long and rarely needed parser stays out of the code generated for every
+    # row, which would otherwise be too large for the JVM to compile.
+    decimal = F.transform(F.array(text), parse_whole_number)[0]
+    return F.coalesce(text.try_cast(data_type), decimal.try_cast(data_type))
